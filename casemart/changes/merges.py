@@ -4,12 +4,13 @@ Rows are first reduced to one per case and run, so a window over a case holds at
 rows as there are runs.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casemart.functions.labels import differing_fields
 from casemart.models.staging import deliveries
 from casemart.operators.counts import fill_with_zeros, for_each
+from casemart.operators.upserts import distinct_keys, having_keys
 from casemart.operators.versions import PRECEDENCE, greatest_row, latest_per_case
 from casemart.schemas import CLOSED, OPEN, REQUEST
 from casemart.storage.namespace import Table
@@ -39,8 +40,9 @@ def change_feed(history: DataFrame, changes: DataFrame) -> DataFrame:
         .when(F.col("changed_columns").isNull(), "unchanged")
         .otherwise("update")
     )
+    replacements = _replacements(deliveries(history, changes), _CONTENT)
     return (
-        _replacements(deliveries(history, changes), _CONTENT)
+        _of_changed_cases(replacements, changes)
         .where("run_date is not null")
         .withColumn("changed_columns", F.when(old.isNotNull(), differing_fields(old, new, _CONTENT)))
         .withColumn("merge_action", action)
@@ -52,14 +54,16 @@ def change_feed(history: DataFrame, changes: DataFrame) -> DataFrame:
 def outdated_by_merging(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Cases whose last run delivered another version than the newest that was ever delivered."""
     merged, rebuilt = F.col("merged"), F.col("rebuilt")
-    return (
+    winners = (
         deliveries(history, changes)
-        .where("case_id is not null")
         .groupBy("case_id")
         .agg(
             greatest_row(["run_date", *PRECEDENCE]).alias("merged"),
             greatest_row(PRECEDENCE).alias("rebuilt"),
         )
+    )
+    return (
+        _of_changed_cases(winners, changes)
         .select(
             "case_id",
             merged["run_date"].alias("merged_run_date"),
@@ -137,5 +141,10 @@ def _replacements(delivered: DataFrame, columns: list[str]) -> DataFrame:
     return versions.withColumn("old", F.lag("new").over(_case_by_run()))
 
 
-def _case_by_run():
+def _of_changed_cases(per_case: DataFrame, changes: DataFrame) -> DataFrame:
+    """When the changed ids can be broadcast, Spark applies this before it groups the history."""
+    return having_keys(per_case, distinct_keys(changes, ["case_id"]))
+
+
+def _case_by_run() -> WindowSpec:
     return Window.partitionBy("case_id").orderBy("run_date")

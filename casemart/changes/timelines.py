@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.ordered import max_before, min_after, sum_before, with_running
-from casemart.operators.upserts import having_keys
+from casemart.operators.upserts import distinct_keys, having_keys
 from casemart.operators.versions import deciding_columns, latest_per_case
 from casemart.schemas import CLOSED, OPEN, request_columns
 from casemart.session import side_by_side
@@ -65,8 +65,9 @@ def versions(case_edits: DataFrame) -> DataFrame:
 def merge_versions(draft: Draft, delivered: DataFrame) -> None:
     """Add delivered rows to the stored history, working out anew the versions of their cases."""
     columns = list(CASE_EDITS.columns)
-    stored = having_keys(draft.read(CASE_EDITS), delivered, ["case_id"])
-    outdated = having_keys(draft.read(CASE_VERSIONS), delivered, ["case_id"])
+    touched = distinct_keys(delivered, ["case_id"])
+    stored = having_keys(draft.read(CASE_EDITS), touched)
+    outdated = having_keys(draft.read(CASE_VERSIONS), touched)
     merged = materialize(edits(stored.unionByName(delivered.select(columns)), columns), "edits")
     side_by_side(
         draft.spark,

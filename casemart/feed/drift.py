@@ -7,7 +7,7 @@ from casemart.feed.documents import FEATURE_FIELDS, RECORD, page_records
 from casemart.feed.watermarks import is_in_delta, with_watermark
 from casemart.functions.documents import with_parsed
 from casemart.functions.labels import differing_fields
-from casemart.operators.upserts import having_keys
+from casemart.operators.upserts import distinct_keys, having_keys
 from casemart.operators.versions import latest_per_case
 from casemart.schemas import NAMES, REQUEST, TIMES
 from casemart.storage.scratch import materialize
@@ -69,7 +69,8 @@ def unfetched_drift(pages: DataFrame, load_log: DataFrame, delivered: DataFrame)
         ),
         "source",
     )
-    cases = latest_per_case(having_keys(delivered, source, ["case_id"]), compared, by_run=True)
+    cases = latest_per_case(delivered, compared, by_run=True)
+    cases = having_keys(cases, distinct_keys(source, ["case_id"]))
     stored = materialize(cases.select("case_id", F.struct(*compared).alias("stored")), "stored")
 
     def differs(fields: list[str]) -> Column:

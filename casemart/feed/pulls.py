@@ -12,7 +12,7 @@ from casemart.feed.documents import (
     with_request,
 )
 from casemart.functions.documents import whole_number, with_document
-from casemart.operators.upserts import having_keys
+from casemart.operators.upserts import distinct_keys
 from casemart.schemas import PAGE_ANSWER
 from casemart.storage.namespace import Table
 from casemart.storage.scratch import materialize
@@ -116,9 +116,9 @@ def unusable_fetches(fetches: DataFrame) -> DataFrame:
     )
     verdicts = materialize(verdicts.drop("features"), "verdicts")
     bad = verdicts.where("not is_good").drop("is_good")
-    made_up_for = having_keys(verdicts.where("is_good"), bad, PAGE).select(*PAGE, "is_good")
+    good_pages = distinct_keys(verdicts.where("is_good"), [*PAGE, "is_good"])
     return (
         diagnosed(bad)
-        .join(materialize(made_up_for.distinct(), "recovered"), PAGE, "left")
+        .join(good_pages, PAGE, "left")
         .select(*BAD_FETCH, F.col("is_good").isNotNull().alias("recovered"))
     )

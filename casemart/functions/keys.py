@@ -14,30 +14,45 @@ NULL_TOKEN = "_null_"
 CATEGORY_KEY = {"category_id": "string", "name_lengths": "string"}
 
 
-def surrogate_key(*expressions: str) -> Column:
-    """Hex MD5 of SQL expressions as text, joined by ``-``, with a token in place of null."""
-    parts = ", ".join(f"coalesce(cast({part} as string), '{NULL_TOKEN}')" for part in expressions)
-    return F.expr(f"md5(concat_ws('-', {parts}))")
-
-
 def category_key() -> list[Column]:
     """The two columns of :data:`CATEGORY_KEY`, from the four raw names.
 
-    Names can contain the separator, so ``a-b, c`` and ``a, b-c`` share a ``category_id``. Their
-    lengths tell them apart: joins and upserts use both columns and never mix the two up.
+    ``category_id`` is the MD5 of the names joined by ``-``, which any tool can reproduce. Names
+    can contain the separator, though, so ``a-b, c`` and ``a, b-c`` share an id. Their lengths tell
+    them apart: joins and upserts use both columns and never mix the two up.
     """
+    names = ", ".join(f"coalesce({name}, '{NULL_TOKEN}')" for name in NAMES)
     lengths = ", ".join(f"coalesce(octet_length({name}), -1)" for name in NAMES)
     return [
-        surrogate_key(*NAMES).alias("category_id"),
-        F.expr(f"concat_ws(',', {lengths})").alias("name_lengths"),
+        F.expr(f"md5(concat_ws('-', {names})) as category_id"),
+        F.expr(f"concat_ws(',', {lengths}) as name_lengths"),
     ]
 
 
+def checksum(*expressions: str) -> Column:
+    """A 64-bit hash of SQL expressions. Unlike plain ``xxhash64``, it tells where the nulls are."""
+    return F.expr(_hash(expressions, seed=0))
+
+
+def fingerprint(*expressions: str) -> Column:
+    """A 128-bit hash of SQL expressions as 32 hex digits, wide enough to serve as their key.
+
+    The values are hashed as they are stored. Printing them first would take longer than the
+    hashing, and Java versions differ in how they print doubles.
+    """
+    halves = (f"lpad(hex({_hash(expressions, seed)}), 16, '0')" for seed in (1, 2))
+    return F.expr(f"lower(concat({', '.join(halves)}))")
+
+
 def date_id() -> Column:
     """The key of a request's opening, closing and update times."""
-    return surrogate_key(*TIMES).alias("date_id")
+    return fingerprint(*TIMES).alias("date_id")
 
 
 def geography_id() -> Column:
-    """The key of a request's four coordinates. Adding zero makes -0.0 print as 0.0."""
-    return surrogate_key(*(f"{name} + 0d" for name in COORDINATES)).alias("geography_id")
+    """The key of a request's four coordinates; -0.0 hashes as 0.0."""
+    return fingerprint(*COORDINATES).alias("geography_id")
+
+
+def _hash(expressions: tuple[str, ...], seed: int) -> str:
+    return f"xxhash64({seed}, {', '.join(f'isnull({value}), {value}' for value in expressions)})"

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.coordinates import length
+from casemart.functions.keys import fingerprint
 from casemart.functions.times import floor_to
 from casemart.storage.scratch import materialize
 
-TILE = ["kind", "tile_x", "tile_y", "period"]
+TILE = ["tile", "kind"]
 
-_CELLS_PER_TILE = 8
+_CELLS_PER_TILE = 16
+_PERIODS_PER_TILE = 4
 _PARTS_PER_AXIS = 4
 _SMALL_BOX = 32
 
@@ -65,72 +67,59 @@ class Reach:
 
     def in_cells(self, points: DataFrame) -> DataFrame:
         """Add the ``key`` of each point's cell. All points of a cell are near each other."""
-        at = F.col("point")
-        key = F.struct(
-            "kind",
-            _index(at["x"], self.cell_side).alias("i"),
-            _index(at["y"], self.cell_side).alias("j"),
-            self._period(at["t"]).alias("k"),
-        )
-        return points.withColumn("key", key)
+        at, side = F.col("point"), self.cell_side
+        period = floor_to(at["t"], self.window + 1)
+        return _keyed(points, "kind", _index(at["x"], side), _index(at["y"], side), period)
 
     def in_own_tile(self, rows: DataFrame, at: Column) -> DataFrame:
-        """Add the :data:`TILE` that point ``at`` lies in, to be joined with :meth:`in_tiles_around`.
+        """Add the :data:`TILE` that point ``at`` lies in, to join with :meth:`in_tiles_around`.
 
         A tile has a fixed number of cells, which bounds the boxes that anything in it can meet.
         """
-        return rows.withColumns(
-            {
-                "tile_x": self._tile(at["x"]),
-                "tile_y": self._tile(at["y"]),
-                "period": self._period(at["t"]),
-            }
-        )
+        position = self._across(at["x"]), self._across(at["y"]), self._along(at["t"])
+        return rows.withColumn("tile", F.xxhash64("kind", *position))
 
     def in_tiles_around(self, rows: DataFrame, box: Column) -> DataFrame:
-        """Repeat each row, at most 8 times, for the tiles of the cells that its box can reach.
+        """Repeat each row for the tiles with cells that its box can reach forward in time.
 
-        Only cells of the box's own and the following period count, so a pair meets just once.
+        That makes at most eight copies, and about two on average.
         """
         margin = self.radius + self.cell_side
         ends = {
-            "tile_x": (self._tile(box["x0"] - margin), self._tile(box["x1"] + margin)),
-            "tile_y": (self._tile(box["y0"] - margin), self._tile(box["y1"] + margin)),
-            "period": (
-                self._period(box["first"]["t"]),
-                self._period(box["last"]["t"] + self.window),
-            ),
+            "tile_x": (self._across(box["x0"] - margin), self._across(box["x1"] + margin)),
+            "tile_y": (self._across(box["y0"] - margin), self._across(box["y1"] + margin)),
+            "tile_t": (self._along(box["first"]["t"]), self._along(box["last"]["t"] + self.window)),
         }
         for name, both in ends.items():
             rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(*both))))
-        return rows
+        return rows.withColumn("tile", F.xxhash64("kind", *ends)).drop(*ends)
 
     def may_reach(self, earlier: Column, later: Column) -> Column:
         """False if no point of the ``earlier`` box can be near one of the ``later`` box."""
         in_time = later["first"]["t"] - earlier["last"]["t"] <= self.window
         return in_time & (box_distance(earlier, later) <= self.radius)
 
-    def _tile(self, coordinate: Column) -> Column:
+    def _across(self, coordinate: Column) -> Column:
         return _index(coordinate, self.cell_side * _CELLS_PER_TILE)
 
-    def _period(self, t: Column) -> Column:
-        return floor_to(t, self.window + 1)
+    def _along(self, t: Column) -> Column:
+        return floor_to(t, (self.window + 1) * _PERIODS_PER_TILE)
 
 
-def summarize(members: DataFrame, *extras: Column) -> DataFrame:
-    """One ``box`` for each ``key`` among the points, with any extra aggregates."""
+def summarize(members: DataFrame, within: str, *extras: Column) -> DataFrame:
+    """One ``box`` per ``key`` of the points, with the column it lies ``within`` and any extras."""
     box = F.expr(
         """struct(key, count(*) as size, min(point) as first, max(point) as last,
                   min(point.x) as x0, max(point.x) as x1, min(point.y) as y0, max(point.y) as y1)"""
     )
-    return members.groupBy("key").agg(box.alias("box"), *extras)
+    return members.groupBy("key", within).agg(box.alias("box"), *extras).drop("key")
 
 
 def split(members: DataFrame, boxes: DataFrame, *, in_time: bool) -> DataFrame:
     """The points of the given boxes, each with the ``key`` of a smaller box.
 
     A box falls into at most 64 parts: a small one into its single positions, a large one along a
-    grid over its extent. A part's ``key.parent`` is the first point of the box it came from.
+    grid over its extent. ``parent`` is the key of the box that a point was in before.
     """
     at, box = F.col("point"), F.col("box")
 
@@ -142,23 +131,25 @@ def split(members: DataFrame, boxes: DataFrame, *, in_time: bool) -> DataFrame:
     at_one_place = (box["x0"] == box["x1"]) & (box["y0"] == box["y1"])
     along = F.when(at_one_place, _PARTS_PER_AXIS**3).otherwise(across)
     moment = part(at["t"], box["first"]["t"], box["last"]["t"], along) if in_time else F.lit(0)
-    key = F.struct(
-        box["first"].alias("parent"),
-        part(at["x"], box["x0"], box["x1"], across).alias("i"),
-        part(at["y"], box["y0"], box["y1"], across).alias("j"),
-        moment.alias("k"),
-    )
+    x, y = (part(at[axis], box[f"{axis}0"], box[f"{axis}1"], across) for axis in "xy")
+
     chosen = materialize(boxes.distinct().select("box.key", "box"), "boxes")
-    return materialize(members.join(chosen, "key").select("point", key.alias("key")), "members")
+    inside = members.join(chosen, "key").selectExpr("point", "box", "key as parent")
+    return materialize(_keyed(inside, "parent", x, y, moment).drop("box"), "members")
 
 
 def with_parts(rows: DataFrame, name: str, members: DataFrame) -> DataFrame:
-    """Repeat each row with its box, in column ``name``, replaced by each part of a :func:`split`."""
-    parts = summarize(members).select(F.col("key.parent").alias("parent"), F.col("box").alias(name))
-    whole = rows.withColumn("parent", F.col(name)["first"]).drop(name)
+    """Repeat each row with the box in column ``name`` replaced by each part of its :func:`split`."""
+    parts = summarize(members, "parent").withColumnRenamed("box", name)
+    whole = rows.withColumn("parent", F.col(name)["key"]).drop(name)
     return whole.join(parts, "parent").drop("parent")
 
 
+def _keyed(points: DataFrame, within: str, *position: Column) -> DataFrame:
+    placed = points.withColumn("key", F.struct(*position))
+    return placed.withColumn("key", fingerprint(within, "key"))
+
+
 def _index(coordinate: Column, side: float) -> Column:
     """A grid index kept as a double, which no coordinate can overflow."""
     return F.rint(coordinate / side) + 0.0

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.keys import checksum
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables that have the same columns."""
@@ -39,14 +41,14 @@ def fill_with_zeros(counts: DataFrame, grid: DataFrame) -> DataFrame:
 
 def table_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the ``row_count`` afterwards, and ``rows_changed``, keys added, lost or altered."""
-    copies = totals_side_by_side(
-        before.columns,
-        "copies",
-        before=before.withColumn("copies", F.lit(1)),
-        after=after.withColumn("copies", F.lit(1)),
+    sides = (
+        table.select(*key, checksum(*before.columns).alias("content"), F.lit(side).alias("is_after"))
+        for side, table in ((False, before), (True, after))
+    )
+    per_key = union_all(sides).groupBy(*key).agg(
+        F.expr("count_if(is_after) as rows_after"),
+        F.expr("bit_xor(content) != 0 or 2 * count_if(is_after) != count(*) as is_changed"),
     )
-    changed_key = F.when(F.col("before") != F.col("after"), F.struct(*key))
-    return copies.agg(
-        F.coalesce(F.sum("after"), F.lit(0)).alias("row_count"),
-        F.count_distinct(changed_key).alias("rows_changed"),
+    return per_key.selectExpr(
+        "zeroifnull(sum(rows_after)) as row_count", "count_if(is_changed) as rows_changed"
     )

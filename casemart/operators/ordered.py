@@ -1,12 +1,14 @@
 """Running aggregates over ordered groups of any size.
 
-A window sends each group to one task. Here the rows are cut into equal *slices* of the order
-(group, position), so a large group spans many slices. Windows run within a slice, and a total is
-carried into it from the slices before or after. Only one group can cross each cut, so the
-carried totals number at most two per slice, whatever the size of the data.
+A window sends each group to one task, so it is only used once the groups are counted and found
+small. Otherwise the rows are cut into equal *slices* of the order (group, position), so that a
+large group spans many slices. Windows then run within a slice, and a total is carried into it
+from the slices before or after. Only one group can cross each cut, so the carried totals number
+at most two per slice, whatever the size of the data.
 """
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from casemart.storage.scratch import materialize
 
+MAX_WINDOW_ROWS = 50_000
+
 _PIECE = ["_group", "_slice"]
 
 
@@ -25,16 +29,18 @@ class Running:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     direction: Callable[[str], Column] = F.asc
+    of_nothing: int | None = None
 
     def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
         """The aggregate as a plain window."""
         window = Window.partitionBy(*group).orderBy(*map(self.direction, order))
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        total = self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(total, F.lit(self.of_nothing))
 
 
 def sum_before(value: Column) -> Running:
     """The sum over earlier rows, 0 for the first."""
-    return Running(value, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
+    return Running(value, F.sum, operator.add, of_nothing=0)
 
 
 def max_before(value: Column) -> Running:
@@ -48,9 +54,24 @@ def min_after(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    max_window_rows: int = MAX_WINDOW_ROWS,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates to ``rows``. Within a ``group``, ``order`` must have no ties."""
+    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest > max_window_rows:
+        return _in_slices(rows, group, order, columns)
+    return rows.withColumns(
+        {name: running.over(running.value, group, order) for name, running in columns.items()}
+    )
+
+
+def _in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
     ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(ranged, "slices").withColumn("_group", F.struct(*group))
 

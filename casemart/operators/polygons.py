@@ -2,7 +2,7 @@
 
 Each ring is filed on a grid whose cells are between a quarter of its own extent and all of it, so
 it lies in at most 25 cells whether it is a block or a county. A point looks into one cell of each
-grid in use and is tested only against the rings there.
+grid in use, and is tested only against the rings there, and only against their edges at its level.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,15 +26,12 @@ def locate(points: DataFrame, x: str, y: str, areas: DataFrame, area_id: str) ->
         .withColumn("_side", F.explode_outer("_side"))
         .withColumns({"_cell_x": _cell(at_x), "_cell_y": _cell(at_y)})
     )
-    filed = rings.withColumn("_edges", _edges(F.col("boundary")))
-    for axis in "xy":
-        cells = F.sequence(_cell(F.col(f"_{axis}0")), _cell(F.col(f"_{axis}1")))
-        filed = filed.withColumn(f"_cell_{axis}", F.explode(cells))
-
+    in_cell = [F.col(f"probe.{name}") == F.col(f"ring.{name}") for name in _CELL]
     in_extent = at_x.between(F.col("_x0"), F.col("_x1")) & at_y.between(F.col("_y0"), F.col("_y1"))
-    match = F.when(in_extent & _encloses(F.col("_edges"), at_x, at_y), F.col(area_id))
+    match = F.when(_encloses(F.col("_edges"), at_x, at_y), F.col(area_id))
     return (
-        probes.join(filed, _CELL, "left")
+        probes.alias("probe")
+        .join(_filed(rings).alias("ring"), [*in_cell, in_extent], "left")
         .select(*points.columns, match.alias(area_id))
         .groupBy(*points.columns)
         .agg(F.min(area_id).alias(area_id), F.count(area_id).alias("match_count"))
@@ -60,15 +57,30 @@ def _measured(areas: DataFrame) -> DataFrame:
     )
 
 
-def _cell(coordinate: Column) -> Column:
-    return F.floor(coordinate / F.col("_side"))
-
+def _filed(rings: DataFrame) -> DataFrame:
+    """Each ring once per cell of its extent, with the ``_edges`` that touch that row of cells."""
+    ring, row = F.col("boundary"), F.col("_cell_y")
 
-def _edges(ring: Column) -> Column:
-    def edge(corner: Column, position: Column) -> Column:
+    def edge_from(corner: Column, position: Column) -> Column:
         return F.struct(corner.alias("start"), ring[(position + 1) % F.size(ring)].alias("end"))
 
-    return F.transform(ring, edge)
+    def touches_row(edge: Column) -> Column:
+        ends = _cell(edge["start"]["y"]), _cell(edge["end"]["y"])
+        return row.between(F.least(*ends), F.greatest(*ends))
+
+    def cells(low: str, high: str) -> Column:
+        return F.explode(F.sequence(_cell(F.col(low)), _cell(F.col(high))))
+
+    return (
+        rings.withColumn("_cell_y", cells("_y0", "_y1"))
+        .withColumn("_edges", F.filter(F.transform(ring, edge_from), touches_row))
+        .withColumn("_cell_x", cells("_x0", "_x1"))
+        .drop("boundary")
+    )
+
+
+def _cell(coordinate: Column) -> Column:
+    return F.floor(coordinate / F.col("_side"))
 
 
 def _encloses(edges: Column, x: Column, y: Column) -> Column:

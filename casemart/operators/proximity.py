@@ -31,7 +31,7 @@ def first_nearby(points: DataFrame, reach: Reach) -> DataFrame:
     best_hit = F.min(F.when(is_hit, box["first"])).over(Window.partitionBy(at["id"]))
 
     members = materialize(reach.in_cells(points), "members")
-    cells = summarize(members).select("key.kind", "box")
+    cells = summarize(members, "kind")
     probes = (
         reach.in_own_tile(members, at)
         .join(reach.in_tiles_around(cells, box), TILE)
@@ -57,7 +57,7 @@ def chained_clusters(points: DataFrame, reach: Reach) -> DataFrame:
     number of edges.
     """
     members = materialize(reach.in_cells(points), "members")
-    summaries = summarize(members, F.min("point.id").alias("least_id"))
+    summaries = summarize(members, "kind", F.min("point.id").alias("least_id"))
     cells = materialize(summaries.withColumn("node", F.monotonically_increasing_id()), "cells")
 
     grouped = cells.join(connected_components(_links(members, cells, reach)), "node", "left")
@@ -65,7 +65,8 @@ def chained_clusters(points: DataFrame, reach: Reach) -> DataFrame:
     clusters = grouped.groupBy("component").agg(
         F.min("least_id").alias("cluster_id"), F.sum("box.size").alias("cluster_size")
     )
-    labelled = grouped.select("key", "component").join(materialize(clusters, "sizes"), "component")
+    clusters = materialize(clusters, "clusters")
+    labelled = grouped.select("box.key", "component").join(clusters, "component")
     return members.join(labelled, "key").select(*points.columns, "cluster_id", "cluster_size")
 
 
@@ -94,8 +95,8 @@ def _links(members: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
     earlier, later = F.col("earlier"), F.col("later")
     witnessed = distance(earlier["last"], later["first"]) <= reach.radius
 
-    sources = cells.selectExpr("key.kind", "node as source", "box as earlier")
-    targets = cells.selectExpr("key.kind", "node as target", "box as later")
+    sources = cells.selectExpr("kind", "node as source", "box as earlier")
+    targets = cells.selectExpr("kind", "node as target", "box as later")
     pairs = (
         reach.in_own_tile(targets, later["first"])
         .join(reach.in_tiles_around(sources, earlier), TILE)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REMOVED = "_removed"
+from casemart.storage.scratch import materialize
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -13,34 +13,38 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFram
     return target.join(source, list(key), "left_anti").unionByName(source)
 
 
-def apply_increments(
-    base: DataFrame, increments: DataFrame, key: Sequence[str], order: str
+def upsert_in_order(
+    target: DataFrame, sources: DataFrame, key: Sequence[str], order: str
 ) -> DataFrame:
-    """``base`` after a series of upserts, in one join however long the series is.
+    """``target`` after a series of upserts, in one join however long the series is.
 
-    The increment with the greatest ``order`` decides each key. A row flagged :data:`REMOVED`
-    deletes its key, unless the same increment also has a real row for it.
+    Of the rows of ``sources`` that share a key, the greatest by the expression ``order`` counts.
     """
     has_key = F.expr(" and ".join(f"{name} is not null" for name in key))
     newest = (
-        increments.where(has_key)
+        sources.where(has_key)
         .groupBy(*key)
-        .agg(F.expr(f"max_by(struct(*), struct({order}, {REMOVED} is null)) as newest"))
+        .agg(F.expr(f"max_by(struct(*), {order}) as newest"))
         .select("newest.*")
     )
-    added = newest.unionByName(increments.where(~has_key)).where(f"{REMOVED} is null")
-    return base.join(increments, list(key), "left_anti").unionByName(added).select(base.columns)
+    untouched = target.join(sources, list(key), "left_anti")
+    return untouched.unionByName(newest).unionByName(sources.where(~has_key))
 
 
-def having_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch."""
-    return table.join(batch.select(*key).distinct(), list(key), "left_semi")
+def distinct_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A batch's keys, for :func:`having_keys`."""
+    return materialize(batch.select(*key).distinct(), "keys")
+
+
+def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match one of the distinct rows of ``keys``."""
+    return table.join(keys, keys.columns, "left_semi")
 
 
 def not_yet_in(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key a large table lacks.
+    """The rows of a batch whose key a large table lacks. Each holds a key at most once.
 
     An anti join can't broadcast its left side, so it would shuffle the table however small the
     batch is. Narrowing the table to the batch's keys first can.
     """
-    return batch.join(having_keys(table.select(*key), batch, key), list(key), "left_anti")
+    return batch.join(having_keys(table.select(*key), batch.select(*key)), list(key), "left_anti")

@@ -1,14 +1,13 @@
-"""The checks on staged requests. A check is a query for whatever violates it."""
+"""The checks on staged requests, and the queries that list what fails them."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.coordinates import is_finite, length, web_mercator
-from casemart.models.categories import unlisted_names
-from casemart.schemas import CLOSED, COORDINATES, OPEN, REQUEST
+from casemart.schemas import CLOSED, COORDINATES, NAMES, OPEN, REQUEST
 
 WARN = "warn"
 ERROR = "error"
@@ -18,6 +17,7 @@ LACKS_CASE_ID = "case_id is null"
 UNKNOWN_STATUS = f"case_status not in ({CLOSED}, {OPEN})"
 STATUS_CONTRADICTS_CLOSING = f"case_status = if(closed_datetime is null, {CLOSED}, {OPEN})"
 OPENED_AFTER_CLOSING = "open_datetime > closed_datetime"
+UNLISTED_CATEGORY = "is_listed is null"
 
 MAX_LONGITUDE = 180
 MAX_LATITUDE = 85
@@ -26,14 +26,32 @@ MAX_OFFSET_METERS = 1
 
 @dataclass(frozen=True)
 class Check:
-    """``failures`` takes requests with a ``batch`` column, and the category list.
+    """A check, of which severity :data:`ERROR` blocks the batch.
 
-    It returns one row, with its ``batch``, per failure. An :data:`ERROR` blocks the batch.
+    Each row that meets the SQL ``condition`` is a failure. With ``per``, such rows are grouped by
+    those columns instead, and each group of more than ``tolerated_rows`` is one failure.
     """
 
     name: str
     severity: str
-    failures: Callable[[DataFrame, DataFrame], DataFrame]
+    condition: str
+    per: Sequence[str] = ()
+    tolerated_rows: int = 0
+
+
+STAGING_CHECKS = (
+    Check("unique_case_id", WARN, "case_id is not null", per=["case_id"], tolerated_rows=1),
+    Check("not_null_case_id", WARN, LACKS_CASE_ID),
+    Check("accepted_case_status", ERROR, UNKNOWN_STATUS, per=["case_status"]),
+    Check("status_closed_mismatch", WARN, STATUS_CONTRADICTS_CLOSING),
+    Check("open_after_closed", WARN, OPENED_AFTER_CLOSING),
+    Check("new_category", WARN, UNLISTED_CATEGORY, per=NAMES),
+)
+
+
+def with_listing(requests: DataFrame, category_map: DataFrame) -> DataFrame:
+    """Add ``is_listed`` for conditions to use: true if the list has the four names, else null."""
+    return requests.join(category_map.selectExpr(*NAMES, "true as is_listed"), NAMES, "left")
 
 
 def repeated_case_ids(requests: DataFrame, per: str) -> DataFrame:
@@ -51,16 +69,6 @@ def unknown_statuses(requests: DataFrame, per: str) -> DataFrame:
     )
 
 
-STAGING_CHECKS = (
-    Check("unique_case_id", WARN, lambda rows, _: repeated_case_ids(rows, "batch")),
-    Check("not_null_case_id", WARN, lambda rows, _: rows.where(LACKS_CASE_ID)),
-    Check("accepted_case_status", ERROR, lambda rows, _: unknown_statuses(rows, "batch")),
-    Check("status_closed_mismatch", WARN, lambda rows, _: rows.where(STATUS_CONTRADICTS_CLOSING)),
-    Check("open_after_closed", WARN, lambda rows, _: rows.where(OPENED_AFTER_CLOSING)),
-    Check("new_category", WARN, lambda rows, listed: unlisted_names(rows, listed, "batch")),
-)
-
-
 def duplicate_versions(requests: DataFrame) -> DataFrame:
     """Each repeated case id with its rows, and how many of them really differ."""
     return (

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casemart.models.staging import HISTORY, Run
-from casemart.operators.counts import union_all
-from casemart.quality.checks import ERROR, STAGING_CHECKS, Check
+from casemart.quality.checks import ERROR, STAGING_CHECKS, Check, with_listing
 from casemart.storage.namespace import Draft, Table
 
 RESULT = {
@@ -23,55 +22,69 @@ CHECK_RESULTS = Table("check_results", RESULT | {"release": "bigint"})
 
 def in_batches(delivered: DataFrame) -> DataFrame:
     """Add ``batch``: the run's date as text, or 'history'."""
-    batch = F.coalesce(F.col("run_date").cast("string"), F.lit(HISTORY))
-    return delivered.withColumn("batch", batch)
+    return delivered.selectExpr("*", f"coalesce(string(run_date), '{HISTORY}') as batch")
 
 
 def check_results(
     requests: DataFrame,
-    batches: Sequence[str],
     category_map: DataFrame,
+    expected_batch: str,
     checks: Sequence[Check] = STAGING_CHECKS,
 ) -> DataFrame:
-    """One :data:`RESULT` row for each check and each of ``batches``, empty ones included.
+    """One :data:`RESULT` row per check and ``batch``; ``expected_batch`` has them even if empty.
 
-    All checks and batches form one query, in which each check reads only its own columns.
+    All checks and batches share one scan and one aggregation.
     """
-    failures = union_all(
-        check.failures(requests, category_map).select(
-            "batch", F.lit(check.name).alias("check_name"), F.lit(1).alias("failures")
-        )
-        for check in checks
-    )
-    none = (
-        requests.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(batches))).alias("batch"), F.lit(0).alias("failures"))
-        .withColumn("check_name", F.explode(F.lit([check.name for check in checks])))
+    grouping = list(dict.fromkeys(name for check in checks for name in check.per))
+
+    def as_suspect(number: int, check: Check) -> str:
+        group = (name if name in check.per else "null" for name in grouping)
+        return ", ".join([str(number), check.condition, *group])
+
+    def as_failures(number: int, check: Check) -> str:
+        weight = f"bigint(count > {check.tolerated_rows})" if check.per else "count"
+        return f"sum(if(check_no = {number}, {weight}, 0L)) as {check.name}"
+
+    suspects = ", ".join(as_suspect(*numbered) for numbered in enumerate(checks))
+    columns = ", ".join(["check_no", "is_suspect", *grouping])
+    expected = requests.sparkSession.sql("select ? as batch", [expected_batch])
+    failures = (
+        with_listing(requests, category_map)
+        .selectExpr("batch", f"stack({len(checks)}, {suspects}) as ({columns})")
+        .where("is_suspect")
+        .groupBy("batch", "check_no", *grouping)
+        .count()
+        .unionByName(expected, allowMissingColumns=True)
+        .groupBy("batch")
+        .agg(*(F.expr(as_failures(*numbered)) for numbered in enumerate(checks)))
     )
-    severities = ", ".join(f"'{check.name}', '{check.severity}'" for check in checks)
+
+    results = ", ".join(f"'{check.name}', '{check.severity}', {check.name}" for check in checks)
+    errors = [f"{check.name} > 0" for check in checks if check.severity == ERROR]
     return (
-        failures.unionByName(none)
-        .groupBy("batch", "check_name")
-        .agg(F.sum("failures").alias("failures"))
-        .withColumn("severity", F.expr(f"map({severities})[check_name]"))
+        failures.selectExpr(
+            "batch",
+            f"stack({len(checks)}, {results}) as (check_name, severity, failures)",
+            f"{' or '.join(errors or ['false'])} as blocked",
+        )
         .withColumn("outcome", F.expr("if(failures = 0, 'pass', severity)"))
-        .withColumn("blocked", F.max(F.col("outcome") == ERROR).over(Window.partitionBy("batch")))
-        .select(*RESULT)
+        .selectExpr(*RESULT)
     )
 
 
 def blocked_batches(
-    draft: Draft, requests: DataFrame, batches: Sequence[str], category_map: DataFrame
+    draft: Draft, requests: DataFrame, category_map: DataFrame, expected_batch: str = HISTORY
 ) -> list[str]:
     """Run the checks, keep their results, and name the batches that must not be built."""
-    release = draft.number + 1
-    results = check_results(requests, batches, category_map)
-    draft.append(CHECK_RESULTS, results.withColumn("release", F.lit(release)))
-    errors = draft.read(CHECK_RESULTS).where(f"release = {release} and outcome = '{ERROR}'")
-    return sorted({row.batch for row in errors.select("batch").collect()})
+    verdict = Observation()
+    results = check_results(requests, category_map, expected_batch).observe(
+        verdict, F.expr("collect_set(if(blocked, batch, null)) as blocked")
+    )
+    draft.append(CHECK_RESULTS, results.withColumn("release", F.lit(draft.number + 1)))
+    return sorted(verdict.get["blocked"])
 
 
 def passes_gate(draft: Draft, run: Run, category_map: DataFrame) -> bool:
     """:func:`blocked_batches` for a single run."""
     requests = run.rows.withColumn("batch", F.lit(run.name))
-    return not blocked_batches(draft, requests, [run.name], category_map)
+    return not blocked_batches(draft, requests, category_map, run.name)

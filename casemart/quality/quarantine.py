@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.labels import names_that_hold
 from casemart.quality import checks
-from casemart.schemas import NAMES, REQUEST_CHANGE
+from casemart.schemas import REQUEST_CHANGE
 from casemart.session import side_by_side
 from casemart.storage.namespace import Namespace, Table
 from casemart.storage.scratch import materialize
@@ -24,12 +24,12 @@ def with_reasons(changes: DataFrame, category_map: DataFrame) -> DataFrame:
             "bad_status": F.expr(checks.UNKNOWN_STATUS),
             "status_mismatch": F.expr(checks.STATUS_CONTRADICTS_CLOSING),
             "open_after_closed": F.expr(checks.OPENED_AFTER_CLOSING),
-            "new_category": F.col("is_listed").isNull(),
+            "new_category": F.expr(checks.UNLISTED_CATEGORY),
         }
     )
     return (
-        changes.join(repeated.selectExpr("*", "true as is_repeated"), repeated.columns, "left")
-        .join(category_map.selectExpr(*NAMES, "true as is_listed"), NAMES, "left")
+        checks.with_listing(changes, category_map)
+        .join(repeated.selectExpr("*", "true as is_repeated"), repeated.columns, "left")
         .select(*changes.columns, reasons.alias("reasons"))
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.models.categories import unlisted_names
-from casemart.models.staging import HISTORY, deliveries, run_dates
+from casemart.models.staging import deliveries
 from casemart.quality import audits, checks, gate, profile, quarantine
 from casemart.sources.inputs import Inputs
 from casemart.storage.namespace import Namespace
@@ -13,10 +13,9 @@ def quality_gate_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all six checks on the history and on every run, and show which of them are blocked."""
     inputs = Inputs(spark, data_dir)
     requests = gate.in_batches(deliveries(inputs.history, inputs.changes))
-    batches = [HISTORY, *(day.isoformat() for day in run_dates(inputs.changes))]
     warehouse = Namespace.scratch(spark)
     with warehouse.publishing() as draft:
-        gate.blocked_batches(draft, requests, batches, inputs.category_map)
+        gate.blocked_batches(draft, requests, inputs.category_map)
     return warehouse.read(gate.CHECK_RESULTS).select(*gate.RESULT)
 
 

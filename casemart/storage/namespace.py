@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.upserts import REMOVED, apply_increments
+from casemart.operators.upserts import upsert, upsert_in_order
 from casemart.schemas import Columns, casts, ddl
 from casemart.storage import files
 from casemart.storage.scratch import scratch_folder, temporary_scratch
@@ -30,6 +30,8 @@ DEVELOPMENT = "development"
 MAX_INCREMENTS = 16
 MAX_APPENDS = 256
 
+_REMOVED = "_removed"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -51,13 +53,22 @@ class Release:
         self.parts: dict[str, list[str]] = stored.get("parts", {})
         self.notes: dict[str, str | int] = stored.get("notes", {})
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return table.name in self.parts
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
         parts = self.parts.get(table.name, [])
-        if table.key and len(parts) > 1:
-            base, increments = self._scan(table, parts[:1]), self._scan(table, parts[1:])
-            return apply_increments(base, increments, table.key, "part").selectExpr(*table.columns)
-        return self._scan(table, parts).selectExpr(*table.columns)
+        if not table.key or len(parts) < 2:
+            return self._scan(table, parts).selectExpr(*table.columns)
+        base, increments = self._scan(table, parts[:1]), self._scan(table, parts[1:])
+        is_row = f"{_REMOVED} is null"
+        if len(parts) == 2:
+            merged = upsert(base, increments, table.key)
+        else:
+            merged = upsert_in_order(base, increments, table.key, f"struct(part, {is_row})")
+        return merged.where(is_row).selectExpr(*table.columns)
 
     def partitions(self, table: Table) -> dict[str, str]:
         """For a table written by :meth:`Draft.replace_partitions`: ``a=1/b=2`` to its folder."""
@@ -66,7 +77,7 @@ class Release:
 
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         folder = f"{self.path}/{table.name}"
-        columns = {**table.columns, REMOVED: "boolean", "part": "string"}
+        columns = {**table.columns, _REMOVED: "boolean", "part": "string"}
         if not parts:
             nulls = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in columns.items())
             return self.spark.sql(f"select {nulls} where false")
@@ -101,7 +112,7 @@ class Draft(Release):
         if not table.key:
             raise ValueError(f"{table.name} has no key; append to it")
         if outdated is not None and self.parts.get(table.name):
-            removals = outdated.select(*table.key, F.lit(True).alias(REMOVED))
+            removals = outdated.select(*table.key, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self._extend(table, rows, MAX_INCREMENTS)
 
@@ -130,7 +141,7 @@ class Draft(Release):
 
     def _write(self, table: Table, rows: DataFrame, position: int) -> str:
         part = f"part={position:04d}-{uuid.uuid4().hex}"
-        marker = [REMOVED] if REMOVED in rows.columns else []
+        marker = [_REMOVED] if _REMOVED in rows.columns else []
         rows.selectExpr(*casts(table.columns), *marker).write.parquet(
             f"{self.path}/{table.name}/{part}",
             partitionBy=list(table.partition_by),

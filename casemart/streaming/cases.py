@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casemart.changes.timelines import EDIT, status_edits, status_transitions
-from casemart.models.report import MONTHLY_REPORT, report_after, report_moves
-from casemart.operators.upserts import having_keys
+from casemart.models.report import (
+    MONTHLY_REPORT,
+    monthly_raw_counts,
+    report_after,
+    report_from_counts,
+    report_moves,
+)
+from casemart.operators.upserts import distinct_keys, having_keys
 from casemart.operators.versions import PRECEDENCE, latest_per_case
 from casemart.schemas import REQUEST, request_columns
 from casemart.session import side_by_side
@@ -44,7 +50,8 @@ def keep_cases_current(
         upgrades = _upgrades(draft.read(CURRENT_CASES), rows)
         draft.upsert(CURRENT_CASES, upgrades.select("case_id", "new.*"))
 
-    _start_from(history, warehouse, CURRENT_CASES, apply)
+    if not warehouse.latest().has(CURRENT_CASES):
+        warehouse.publish(CURRENT_CASES, latest_per_case(history))
     return exactly_once(changes, warehouse, CURRENT_CASES.name, apply)
 
 
@@ -64,7 +71,11 @@ def keep_report_live(
             lambda: draft.replace(LIVE_REPORT, report_after(moves)),
         )
 
-    _start_from(history, warehouse, REPORTED_CASES, apply)
+    if not warehouse.latest().has(LIVE_REPORT):
+        with warehouse.publishing() as first:
+            first.replace(REPORTED_CASES, latest_per_case(history))
+            counts = monthly_raw_counts(first.read(REPORTED_CASES))
+            first.replace(LIVE_REPORT, report_from_counts(counts, category_map))
     return exactly_once(changes, warehouse, LIVE_REPORT.name, apply)
 
 
@@ -73,8 +84,9 @@ def follow_statuses(warehouse: Namespace, changes: DataFrame) -> DataStreamWrite
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         news = materialize(status_edits(rows), "statuses")
-        known = having_keys(draft.read(STATUS_EDITS), news, ["case_id"]).unionByName(news)
-        outdated = having_keys(draft.read(STATUS_TRANSITIONS), news, ["case_id"])
+        touched = distinct_keys(news, ["case_id"])
+        known = having_keys(draft.read(STATUS_EDITS), touched).unionByName(news)
+        outdated = having_keys(draft.read(STATUS_TRANSITIONS), touched)
         side_by_side(
             draft.spark,
             lambda: draft.append(STATUS_EDITS, news),
@@ -90,11 +102,6 @@ def _upgrades(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The cases of which ``rows`` bring a ``new`` version, with the ``old`` stored one if any."""
     version = F.struct(*PRECEDENCE)
     offered = latest_per_case(rows).select("case_id", version.alias("new"))
-    held = having_keys(stored, rows, ["case_id"]).select("case_id", version.alias("old"))
+    held = having_keys(stored, rows.select("case_id").distinct())
+    held = held.select("case_id", version.alias("old"))
     return offered.join(held, "case_id", "left").where("old is null or new > old")
-
-
-def _start_from(history: DataFrame, warehouse: Namespace, table: Table, apply) -> None:
-    if table.name not in warehouse.latest().parts:
-        with warehouse.publishing() as draft:
-            apply(draft, history)

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from casemart.feed.documents import PAGE, announced_counts, page_records, with_features
 from casemart.feed.pulls import BAD_FETCH, diagnosed
 from casemart.functions.coordinates import unsigned_zeros
+from casemart.functions.keys import fingerprint
 from casemart.operators.ordered import sum_before, with_running
-from casemart.operators.upserts import having_keys, not_yet_in
+from casemart.operators.upserts import distinct_keys, having_keys, not_yet_in
 from casemart.schemas import REQUEST
 from casemart.session import side_by_side
 from casemart.storage.namespace import Draft, Namespace, Table
@@ -16,7 +17,7 @@ from casemart.storage.scratch import materialize
 from casemart.streaming.runner import exactly_once
 
 FEED_RECORD = {"feed_year": "bigint"} | REQUEST
-FEED_RECORDS = Table("feed_records", FEED_RECORD | {"digest": "binary"}, partition_by=["feed_year"])
+FEED_RECORDS = Table("feed_records", FEED_RECORD | {"digest": "string"}, partition_by=["feed_year"])
 BAD_FETCHES = Table("bad_fetches", BAD_FETCH)
 
 PULL_EVIDENCE = Table(
@@ -79,10 +80,9 @@ def _ingest(draft: Draft, fetches: DataFrame) -> None:
     def append_new_records() -> None:
         records = page_records(parsed).withColumns(unsigned_zeros()).select(*FEED_RECORD).distinct()
         # Repeats are recognized by a digest, the only column of the table that a batch reads.
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*FEED_RECORD)), 256))
-        records = materialize(records.withColumn("digest", digest), "records")
+        records = materialize(records.withColumn("digest", fingerprint(*FEED_RECORD)), "records")
         stored = draft.read(FEED_RECORDS)
-        draft.append(FEED_RECORDS, not_yet_in(stored, records, ["feed_year", "digest"]))
+        draft.append(FEED_RECORDS, not_yet_in(stored, records, ["digest"]))
 
     side_by_side(
         draft.spark,
@@ -93,9 +93,9 @@ def _ingest(draft: Draft, fetches: DataFrame) -> None:
 
 def _judge_pulls(draft: Draft, evidence: DataFrame) -> None:
     news = materialize(evidence, "evidence")
-    known = having_keys(draft.read(PULL_EVIDENCE), news, ["pull_id"]).unionByName(news)
+    known = having_keys(draft.read(PULL_EVIDENCE), distinct_keys(news, ["pull_id"]))
     side_by_side(
         draft.spark,
         lambda: draft.append(PULL_EVIDENCE, news),
-        lambda: draft.upsert(COMPLETED_PULLS, completed_pulls(known)),
+        lambda: draft.upsert(COMPLETED_PULLS, completed_pulls(known.unionByName(news))),
     )
