@@ -7,6 +7,7 @@ rows as there are runs.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from casemart.functions.keys import digest
 from casemart.functions.labels import differing_fields
 from casemart.models.staging import deliveries
 from casemart.operators.counts import fill_with_zeros, for_each
@@ -40,11 +41,12 @@ def change_feed(history: DataFrame, changes: DataFrame) -> DataFrame:
         .when(F.col("changed_columns").isNull(), "unchanged")
         .otherwise("update")
     )
+    changed = F.when(old.isNotNull(), differing_fields(old, new, _CONTENT))
     replacements = _replacements(deliveries(history, changes), _CONTENT)
     return (
         _of_changed_cases(replacements, changes)
         .where("run_date is not null")
-        .withColumn("changed_columns", F.when(old.isNotNull(), differing_fields(old, new, _CONTENT)))
+        .withColumn("changed_columns", changed)
         .withColumn("merge_action", action)
         .withColumns({"old_status": old["case_status"], "new_status": new["case_status"]})
         .select(*CHANGE_FEED.columns)
@@ -108,8 +110,13 @@ def cases_after_each_run(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 def late_rows(changes: DataFrame) -> DataFrame:
     """Per run and year: the rows delivered before, those already outdated, and the longest lag."""
-    copies = changes.groupBy(*REQUEST, "run_date", "feed_year").agg(F.count("*").alias("copies"))
-    first_run = F.min("run_date").over(Window.partitionBy(*REQUEST))
+    version = ["case_id", "last_update_datetime", "content"]
+    copies = (
+        changes.withColumn("content", digest(*REQUEST))
+        .groupBy(*version, "run_date", "feed_year")
+        .agg(F.count("*").alias("copies"))
+    )
+    first_run = F.min("run_date").over(Window.partitionBy(*version))
 
     earlier_runs = _case_by_run().rowsBetween(Window.unboundedPreceding, -1)
     known_updates = (
@@ -121,7 +128,7 @@ def late_rows(changes: DataFrame) -> DataFrame:
     )
     return (
         copies.withColumn("first_run", first_run)
-        .join(known_updates, ["case_id", "run_date"], "left")
+        .join(materialize(known_updates, "updates"), ["case_id", "run_date"], "left")
         .groupBy("run_date", "feed_year")
         .agg(
             F.sum("copies").alias("row_count"),

@@ -1,19 +1,17 @@
 """Each case's edits in the order in which they were made, whenever they were delivered.
 
 A case can have any number of edits, so all ordering goes through
-:func:`~casemart.operators.ordered.with_running`, which spreads a long timeline over many tasks.
+:func:`~casemart.operators.ordered.in_order`, which spreads a long timeline over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.ordered import max_before, min_after, sum_before, with_running
+from casemart.operators.ordered import Ordered, following, in_order, previous, sum_before
 from casemart.operators.upserts import distinct_keys, having_keys
 from casemart.operators.versions import deciding_columns, latest_per_case
 from casemart.schemas import CLOSED, OPEN, request_columns
-from casemart.session import side_by_side
 from casemart.storage.namespace import Draft, Table
-from casemart.storage.scratch import materialize
 
 EDIT = ["case_id", "last_update_datetime"]
 _TRACKED = ["case_status", "subject_name", "type_name"]
@@ -36,60 +34,58 @@ def edits(rows: DataFrame, columns: list[str]) -> DataFrame:
     return latest_per_case(timed, columns, per=["last_update_datetime"])
 
 
-def with_previous_edit(case_edits: DataFrame, *columns: str) -> DataFrame:
-    """Add ``previous``: the update time and these columns of the case's edit before, or null."""
-    previous = max_before(F.struct("last_update_datetime", *columns))
-    return with_running(case_edits, ["case_id"], ["last_update_datetime"], previous=previous)
+def timelines(case_edits: DataFrame, made_from: DataFrame) -> Ordered:
+    """Edits in each case's order. The rows that they are ``made_from`` bound a case's edits."""
+    case_ids = made_from.select("case_id").dropna()
+    return in_order(case_edits, ["case_id"], ["last_update_datetime"], sized_by=case_ids)
 
 
 def versions(case_edits: DataFrame) -> DataFrame:
     """The periods in which a case kept one status, subject and type, numbered from 1."""
     states = case_edits.select(*EDIT, F.struct(*_TRACKED).alias("state"))
-    starts = (
-        with_previous_edit(states, "state")
-        .where("state is distinct from previous.state")
-        .selectExpr("case_id", "state.*", "last_update_datetime as valid_from")
+    periods = (
+        timelines(states, case_edits)
+        .adding(state_before=previous("state"))
+        .where("state is distinct from state_before")
+        .adding(earlier_versions=sum_before("1"), valid_to=following("last_update_datetime"))
     )
-    periods = with_running(
-        starts,
-        ["case_id"],
-        ["valid_from"],
-        earlier_versions=sum_before(F.lit(1)),
-        valid_to=min_after(F.col("valid_from")),
+    return periods.rows.selectExpr(
+        "case_id",
+        "earlier_versions + 1 as version_no",
+        "state.*",
+        "last_update_datetime as valid_from",
+        "valid_to",
+        "valid_to is null as is_current",
     )
-    return periods.withColumns(
-        {"version_no": F.col("earlier_versions") + 1, "is_current": F.col("valid_to").isNull()}
-    ).select(*CASE_VERSIONS.columns)
 
 
 def merge_versions(draft: Draft, delivered: DataFrame) -> None:
     """Add delivered rows to the stored history, working out anew the versions of their cases."""
     columns = list(CASE_EDITS.columns)
-    touched = distinct_keys(delivered, ["case_id"])
-    stored = having_keys(draft.read(CASE_EDITS), touched)
-    outdated = having_keys(draft.read(CASE_VERSIONS), touched)
-    merged = materialize(edits(stored.unionByName(delivered.select(columns)), columns), "edits")
-    side_by_side(
-        draft.spark,
-        lambda: draft.upsert(CASE_EDITS, merged),
-        lambda: draft.upsert(CASE_VERSIONS, versions(merged), outdated),
-    )
+    rows, outdated = delivered.select(columns), None
+    if draft.has(CASE_EDITS):
+        touched = distinct_keys(delivered, ["case_id"])
+        rows = rows.unionByName(having_keys(draft.read(CASE_EDITS), touched))
+        outdated = having_keys(draft.read(CASE_VERSIONS), touched)
+    draft.upsert(CASE_EDITS, edits(rows, columns))
+    draft.upsert(CASE_VERSIONS, versions(draft.written(CASE_EDITS)), outdated)
 
 
 def transfers(delivered: DataFrame) -> DataFrame:
     """How often an edit handed a case from one subject to another."""
     routed = edits(delivered.where("subject_name is not null"), ["subject_name", "case_status"])
+    earlier = previous("struct(subject_name, case_status)")
+    steps = timelines(routed, delivered).adding(earlier=earlier).rows
     return (
-        with_previous_edit(routed, "subject_name", "case_status")
-        .where("previous.subject_name != subject_name")
+        steps.where("earlier.subject_name != subject_name")
         .groupBy(
-            F.col("previous.subject_name").alias("from_subject"),
+            F.col("earlier.subject_name").alias("from_subject"),
             F.col("subject_name").alias("to_subject"),
         )
         .agg(
             F.count("*").alias("transfer_count"),
             F.count_distinct("case_id").alias("case_count"),
-            F.count_if(F.col("previous.case_status") == OPEN).alias("while_open_count"),
+            F.count_if(F.col("earlier.case_status") == OPEN).alias("while_open_count"),
         )
     )
 
@@ -100,15 +96,14 @@ def status_edits(rows: DataFrame) -> DataFrame:
     return usable.groupBy(*EDIT).agg(F.max("case_status").alias("case_status"))
 
 
-def status_transitions(statuses: DataFrame) -> DataFrame:
-    """The :func:`status_edits` that 'closed' or 'reopened' their case."""
-    return (
-        with_previous_edit(statuses, "case_status")
-        .where("previous.case_status != case_status")
-        .selectExpr(
-            "case_id",
-            "last_update_datetime as changed_at",
-            f"if(case_status = {CLOSED}, 'closed', 'reopened') as transition",
-            "previous.last_update_datetime as previous_update",
-        )
+def status_transitions(rows: DataFrame) -> DataFrame:
+    """The rows' :func:`status_edits` that 'closed' or 'reopened' their case."""
+    steps = timelines(status_edits(rows), rows).adding(
+        previous_status=previous("case_status"), previous_update=previous("last_update_datetime")
+    )
+    return steps.rows.where("previous_status != case_status").selectExpr(
+        "case_id",
+        "last_update_datetime as changed_at",
+        f"if(case_status = {CLOSED}, 'closed', 'reopened') as transition",
+        "previous_update",
     )

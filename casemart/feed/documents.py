@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.documents import whole_number, with_document, with_parsed
+from casemart.functions.documents import whole_number, with_document
 from casemart.functions.times import from_epoch_millis
 from casemart.schemas import REQUEST
 
@@ -36,7 +36,7 @@ FEATURE_FIELDS = {
 
 METADATA_DOCUMENT = "struct<maxRecordCount:string, editingInfo:struct<dataLastEditDate:string>>"
 COUNT_DOCUMENT = "struct<count:string>"
-PAGE_DOCUMENT = "struct<features:array<string>>"
+PAGE_DOCUMENT = "struct<features:array<{feature}>>"
 ERROR_DOCUMENT = "struct<error:struct<code:string>>"
 
 
@@ -59,38 +59,57 @@ def announced_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def with_features(fetches: DataFrame) -> DataFrame:
-    """Add ``features``, each record's JSON text; null unless the fetch holds a whole page."""
-    parsed = with_document(fetches, "page_json", PAGE_DOCUMENT)
+def with_features(fetches: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Add ``features``, each with the fields of these request columns; null unless a whole page.
+
+    A page is parsed once, and its other fields are skipped. Only a page that doesn't fit the
+    schema, as when a geometry is a string, is parsed again feature by feature.
+    """
+    feature = _feature_type(columns)
+    parsed = with_document(fetches, "page_json", PAGE_DOCUMENT.format(feature=feature))
+    misfit = F.when(F.col("document").isNull(), F.col("page_json"))
+    parsed = with_document(parsed, misfit, PAGE_DOCUMENT.format(feature="string"), "texts")
+    one_by_one = F.transform("texts.features", lambda text: F.from_json(text, feature))
+    features = F.coalesce("document.features", one_by_one).alias("features")
+    return parsed.select(*fetches.columns, features)
+
+
+def with_feature_texts(fetches: DataFrame) -> DataFrame:
+    """:func:`with_features`, but with each feature's whole JSON text."""
+    parsed = with_document(fetches, "page_json", PAGE_DOCUMENT.format(feature="string"))
     return parsed.select(*fetches.columns, "document.features")
 
 
-def usable_pages(fetches: DataFrame) -> DataFrame:
-    """The ``feed_year`` and ``features`` of the last good fetch of each page."""
+def last_good_fetches(parsed: DataFrame) -> DataFrame:
+    """The ``feed_year`` and ``features`` of the last fetch of each page that has features."""
     return (
-        with_features(fetches)
-        .where("features is not null")
+        parsed.where("features is not null")
         .groupBy(*PAGE)
-        .agg(F.max_by(F.struct("feed_year", "features"), "fetch_id").alias("page"))
+        .agg(F.expr("max_by(struct(feed_year, features), fetch_id) as page"))
         .select(*PAGE, "page.*")
     )
 
 
-def page_records(pages: DataFrame, columns: Sequence[str] = tuple(REQUEST)) -> DataFrame:
-    """One row per feature of the pages: its ``feature_index`` and the typed request columns."""
-    features = pages.select("*", F.posexplode("features").alias("feature_index", "feature"))
-    indexed = features.withColumn("feature_index", F.col("feature_index").cast("bigint"))
-    return with_request(indexed.drop("features"), columns)
+def page_records(fetches: DataFrame, columns: Sequence[str] = tuple(REQUEST)) -> DataFrame:
+    """One row per feature of each page's last good fetch, with the typed request columns."""
+    pages = last_good_fetches(with_features(fetches, columns))
+    features = pages.selectExpr(*PAGE, "feed_year", "posexplode(features) as (position, feature)")
+    return features.select(
+        *PAGE, F.expr("bigint(position) as feature_index"), "feed_year", *request_values(columns)
+    )
+
+
+def request_values(columns: Sequence[str]) -> list[Column]:
+    """Request columns, converted from an element of :func:`with_features` in column ``feature``."""
+    return [_converted(name).alias(name) for name in columns]
 
 
-def with_request(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace the JSON text in ``feature`` with the given request columns."""
-    sections: dict[str, list[str]] = {}
+def _feature_type(columns: Sequence[str]) -> str:
+    sections: dict[str, list[str]] = {"attributes": []}
     for section, field in map(FEATURE_FIELDS.get, columns):
         sections.setdefault(section, []).append(f"{field}:string")
-    schema = ", ".join(f"{name} struct<{', '.join(fields)}>" for name, fields in sections.items())
-    parsed = with_parsed(features, "feature", F.from_json("feature", schema))
-    return parsed.withColumns({name: _converted(name) for name in columns}).drop("feature")
+    parts = (f"{name}:struct<{', '.join(fields)}>" for name, fields in sections.items())
+    return f"struct<{', '.join(parts)}>"
 
 
 def _converted(name: str) -> Column:

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.feed.documents import FEATURE_FIELDS, RECORD, page_records
+from casemart.feed.documents import (
+    FEATURE_FIELDS,
+    RECORD,
+    last_good_fetches,
+    page_records,
+    with_feature_texts,
+)
 from casemart.feed.watermarks import is_in_delta, with_watermark
 from casemart.functions.documents import with_parsed
 from casemart.functions.labels import differing_fields
@@ -20,8 +26,9 @@ _ATTRIBUTE_TYPES = {
 _STATUS = ["case_status", "closed_datetime"]
 
 
-def attribute_drift(pages: DataFrame) -> DataFrame:
+def attribute_drift(fetches: DataFrame) -> DataFrame:
     """Per year and attribute name: how many features have it, lack it, or hold a wrong value."""
+    pages = last_good_fetches(with_feature_texts(fetches))
     features = pages.select("feed_year", F.explode("features").alias("feature"))
     attributes = F.from_json("feature", "attributes map<string,variant>")["attributes"]
     name, value = F.col("attribute_name"), F.col("attributes")[F.col("attribute_name")]
@@ -58,10 +65,10 @@ def attribute_drift(pages: DataFrame) -> DataFrame:
     )
 
 
-def unfetched_drift(pages: DataFrame, load_log: DataFrame, delivered: DataFrame) -> DataFrame:
+def unfetched_drift(fetches: DataFrame, load_log: DataFrame, delivered: DataFrame) -> DataFrame:
     """Source records that differ from their stored case, yet lie before the year's cutoff."""
     compared = [*_STATUS, *NAMES]
-    records = page_records(pages, ["case_id", "case_status", *NAMES, *TIMES])
+    records = page_records(fetches, ["case_id", "case_status", *NAMES, *TIMES])
     passed_over = with_watermark(records, load_log).where(~is_in_delta())
     source = materialize(
         passed_over.where("case_id is not null").select(

@@ -7,9 +7,9 @@ from casemart.feed.documents import (
     ERROR_DOCUMENT,
     PAGE,
     announced_counts,
-    usable_pages,
+    last_good_fetches,
+    request_values,
     with_features,
-    with_request,
 )
 from casemart.functions.documents import whole_number, with_document
 from casemart.operators.upserts import distinct_keys
@@ -60,17 +60,16 @@ def with_page_state(planned: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def reconcile_pulls(counts: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Each pull's announced, received and distinct records, and the ``outcome`` of comparing them."""
-    features = usable_pages(fetches).select(
-        "pull_id", F.posexplode_outer("features").alias("position", "feature")
-    )
+    """Each pull's announced, received and distinct records, and the ``outcome`` of comparing."""
+    pages = last_good_fetches(with_features(fetches, ["object_id"]))
+    features = pages.selectExpr("pull_id", "posexplode_outer(features) as (position, feature)")
     measures = {
         "page_count": F.count_if(F.zeroifnull("position") == 0),
         "received_rows": F.count("position"),
         "distinct_objects": F.count_distinct("object_id"),
     }
     received = (
-        with_request(features, ["object_id"])
+        features.select("pull_id", "position", *request_values(["object_id"]))
         .groupBy("pull_id")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.feed import drift, pulls, watermarks
-from casemart.feed.documents import (
-    PAGE,
-    RECORD,
-    announced_counts,
-    layer_facts,
-    page_records,
-    usable_pages,
-)
+from casemart.feed.documents import PAGE, RECORD, announced_counts, layer_facts, page_records
 from casemart.models.staging import deliveries
 from casemart.schemas import REQUEST
 from casemart.sources.inputs import Inputs
@@ -20,7 +13,7 @@ from casemart.storage.namespace import Namespace
 def changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which years were edited since their last load, and from what time to ask for records."""
     inputs = Inputs(spark, data_dir)
-    return watermarks.year_states(inputs.layers, inputs.load_log)
+    return watermarks.year_states(inputs.layers, inputs.load_log).drop("cutoff")
 
 
 def page_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,15 +26,14 @@ def page_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, renamed row per record of each page's last good fetch."""
-    return page_records(usable_pages(Inputs(spark, data_dir).pages)).select(*RECORD, *REQUEST)
+    return page_records(Inputs(spark, data_dir).pages).select(*RECORD, *REQUEST)
 
 
 def delta_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source records opened or updated since their year's last load."""
     inputs = Inputs(spark, data_dir)
-    columns = ["case_id", "open_datetime", "last_update_datetime"]
-    records = page_records(usable_pages(inputs.pages), columns)
-    return watermarks.delta_records(records.select(*RECORD, "feed_year", *columns), inputs.load_log)
+    records = page_records(inputs.pages, ["case_id", "open_datetime", "last_update_datetime"])
+    return watermarks.delta_records(records, inputs.load_log)
 
 
 def pull_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +53,11 @@ def feed_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's record attributes against the load schema: extra, absent, null or mistyped."""
-    return drift.attribute_drift(usable_pages(Inputs(spark, data_dir).pages))
+    return drift.attribute_drift(Inputs(spark, data_dir).pages)
 
 
 def source_warehouse_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source records that differ from the warehouse, but that no incremental load would fetch."""
     inputs = Inputs(spark, data_dir)
     delivered = deliveries(inputs.history, inputs.changes)
-    return drift.unfetched_drift(usable_pages(inputs.pages), inputs.load_log, delivered)
+    return drift.unfetched_drift(inputs.pages, inputs.load_log, delivered)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casemart.feed.documents import layer_facts
 from casemart.functions.times import floor_to, from_epoch_millis
+from casemart.storage.scratch import materialize
 
 
 def with_watermark(rows: DataFrame, load_log: DataFrame) -> DataFrame:
@@ -19,8 +20,7 @@ def with_watermark(rows: DataFrame, load_log: DataFrame) -> DataFrame:
     marks = load_log.groupBy("feed_year").agg(
         F.floor(F.max("data_last_edit_date")).cast("bigint").alias("watermark")
     )
-    # One row per calendar year, however long the log grows.
-    marked = rows.join(F.broadcast(marks), "feed_year", "left").fillna({"watermark": 0})
+    marked = rows.join(materialize(marks, "marks"), "feed_year", "left").fillna({"watermark": 0})
     return marked.withColumn("cutoff", from_epoch_millis(floor_to(F.col("watermark"), 1000)))
 
 
@@ -37,13 +37,14 @@ def is_in_delta() -> Column:
 def year_states(
     layers: DataFrame, load_log: DataFrame, years: Sequence[int] | None = None
 ) -> DataFrame:
-    """For each year (default all): whether it ``needs_load``, and from what time to ask."""
+    """For each year (default all): whether it ``needs_load``, and the ``cutoff`` to ask from."""
     chosen = layers if years is None else layers.where(F.col("feed_year").isin(list(years)))
     return with_watermark(layer_facts(chosen), load_log).selectExpr(
         "feed_year",
         "max_record_cnt",
         "data_last_edit_date",
         "watermark",
+        "cutoff",
         "cast(cutoff as string) as cutoff_text",
         "coalesce(data_last_edit_date > watermark, false) as needs_load",
     )

@@ -19,7 +19,9 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(parsed)))
 
 
-def with_document(rows: DataFrame, text: str, kind: str, name: str = "document") -> DataFrame:
+def with_document(
+    rows: DataFrame, text: Column | str, kind: str, name: str = "document"
+) -> DataFrame:
     """Add the JSON in column ``text`` as a value of type ``kind``, or null unless all of it fits.
 
     ``from_json`` alone returns the start of a damaged document and ignores whatever follows a

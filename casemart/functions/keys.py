@@ -34,12 +34,17 @@ def checksum(*expressions: str) -> Column:
     return F.expr(_hash(expressions, seed=0))
 
 
-def fingerprint(*expressions: str) -> Column:
-    """A 128-bit hash of SQL expressions as 32 hex digits, wide enough to serve as their key.
+def digest(*expressions: str) -> Column:
+    """A 128-bit hash of SQL expressions, wide enough to be shuffled and compared in their place.
 
     The values are hashed as they are stored. Printing them first would take longer than the
     hashing, and Java versions differ in how they print doubles.
     """
+    return F.expr(f"struct({_hash(expressions, 1)} as high, {_hash(expressions, 2)} as low)")
+
+
+def fingerprint(*expressions: str) -> Column:
+    """The :func:`digest` as 32 hex digits, to serve as the values' key."""
     halves = (f"lpad(hex({_hash(expressions, seed)}), 16, '0')" for seed in (1, 2))
     return F.expr(f"lower(concat({', '.join(halves)}))")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casemart.functions.coordinates import has_place
 from casemart.functions.times import resolution_minutes
 from casemart.models.cases import standard_cases
-from casemart.operators.ordered import sum_before, with_running
+from casemart.operators.ordered import in_order, sum_before
 from casemart.schemas import PLACE
 from casemart.storage.scratch import materialize
 
@@ -52,7 +52,7 @@ def unusual_cases(requests: DataFrame, category_map: DataFrame) -> DataFrame:
         F.when(total > 0, F.lit(list(aspects))[strongest]).alias("main_aspect"),
         (-total).alias("descending"),
     )
-    ranked = with_running(scored, [], ["descending", "case_id"], above=sum_before(F.lit(1)))
+    ranked = in_order(scored, [], ["descending", "case_id"]).adding(above=sum_before("1")).rows
     return ranked.withColumn("anomaly_rank", F.col("above") + 1).drop("descending", "above")
 
 
@@ -61,7 +61,8 @@ def _learn_surprises(cases: DataFrame, aspects: list[str]) -> DataFrame:
     distribution = ["type_name", "aspect"]
     values = cases.unpivot("type_name", aspects, "aspect", "value").dropna()
     counts = materialize(values.groupBy(*distribution, "value").count(), "counts")
-    usual = counts.groupBy(*distribution).agg(F.expr("sum(count * ln(count)) / sum(count) as usual"))
+    mean_log_count = F.expr("sum(count * ln(count)) / sum(count)")
+    usual = counts.groupBy(*distribution).agg(mean_log_count.alias("usual"))
     return (
         counts.join(materialize(usual, "usual"), distribution)
         .selectExpr(*distribution, "value", "round(usual - ln(count), 6) as surprise")

@@ -11,6 +11,8 @@ from casemart.functions.times import open_month, open_year
 from casemart.schemas import NAMES
 from casemart.storage.namespace import Table
 
+# With the opening month on the fact, the monthly report takes a scan instead of a join of the
+# warehouse's two largest tables.
 _COLUMNS = {
     "case_id": "bigint",
     "object_id": "bigint",
@@ -18,14 +20,11 @@ _COLUMNS = {
     "date_id": "string",
     "case_status": "bigint",
     "geography_id": "string",
+    "open_year": "bigint",
+    "open_month": "bigint",
 }
 FACT_REQUESTS = Table("fact_requests", _COLUMNS)
-
-# The incremental warehouse rewrites its report after every run. With the opening month on the
-# fact, that takes a scan instead of a join of its two largest tables.
-FACT_CASES = Table(
-    "fact_requests", _COLUMNS | {"open_year": "bigint", "open_month": "bigint"}, key=["case_id"]
-)
+FACT_CASES = Table("fact_requests", _COLUMNS, key=["case_id"])
 
 
 def facts(requests: DataFrame) -> DataFrame:

@@ -37,21 +37,16 @@ def report_from_counts(
     return _summed(standardized(monthly_counts, category_map, listed_only=listed_only))
 
 
-def report_from_facts(dated_facts: DataFrame, dim_categories: DataFrame) -> DataFrame:
-    """The report of facts that carry their opening month, named by the category dimension."""
-    counts = dated_facts.groupBy(*CATEGORY_KEY, *MONTH).agg(F.count("*").alias("rec_count"))
+def report_from_facts(facts: DataFrame, dim_categories: DataFrame) -> DataFrame:
+    """The report of the fact table, under the category dimension's names."""
+    counts = facts.groupBy(*CATEGORY_KEY, *MONTH).agg(F.count("*").alias("rec_count"))
     return _summed(counts.join(dim_categories, list(CATEGORY_KEY)))
 
 
-def with_opening_month(facts: DataFrame, dim_dates: DataFrame) -> DataFrame:
-    """Facts with the opening month of their row in the date dimension."""
-    return facts.join(dim_dates.select("date_id", "open_year", open_month()), "date_id")
-
-
 def report_moves(
     report: DataFrame, leaving: DataFrame, arriving: DataFrame, category_map: DataFrame
 ) -> DataFrame:
-    """``old_count`` and ``new_count`` of each group, as cases leave the report and others arrive."""
+    """Each group's ``old_count`` and ``new_count`` as cases leave the report and others arrive."""
     signed = monthly_raw_counts(leaving).withColumn("rec_count", -F.col("rec_count"))
     moved = standardized(signed.unionByName(monthly_raw_counts(arriving)), category_map)
     totals = totals_side_by_side(list(REPORT_GROUP), "rec_count", old_count=report, moved=moved)

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from casemart.schemas import REQUEST, casts
 from casemart.storage.namespace import Table
+from casemart.storage.scratch import materialize
 
 HISTORY = "history"
 
+# The temporary view under which jobs show what they have staged to ``spark.sql``.
+STAGING_VIEW = "staged_requests"
+
 STAGING = Table("staging", REQUEST | {"open_year": "bigint"}, partition_by=["open_year"])
 
 
 @dataclass(frozen=True)
 class Run:
-    """One delivery of requests. ``rows`` carry their ``run_date``, which is null for the history."""
+    """One delivery of requests. ``rows`` carry their ``run_date``, null for the history."""
 
     name: str
     rows: DataFrame
@@ -38,12 +42,17 @@ def deliveries(history: DataFrame, changes: DataFrame) -> DataFrame:
     return Run.of(history).rows.unionByName(staging_view(changes, "run_date"))
 
 
-def run_dates(changes: DataFrame) -> list[date]:
-    """The days on which runs delivered rows, in order."""
-    return sorted(changes.agg(F.collect_set("run_date")).first()[0])
+def split_by_run(changes: DataFrame) -> dict[date, DataFrame]:
+    """The rows of each run, in date order.
+
+    They are filed by run once, so that going through the runs doesn't scan all rows for each.
+    """
+    filed = materialize(changes, "runs", partition_by=["run_date"])
+    days = sorted(filed.agg(F.collect_set("run_date")).first()[0])
+    return {day: filed.where(F.col("run_date") == day) for day in days}
 
 
 def runs_in_order(history: DataFrame, changes: DataFrame) -> list[Run]:
     """The history, then the changes of each run date."""
-    later = [Run.of(changes.where(F.col("run_date") == day), day) for day in run_dates(changes)]
-    return [Run.of(history), *later]
+    later = split_by_run(staging_view(changes, "run_date"))
+    return [Run.of(history), *(Run.of(rows, day) for day, rows in later.items())]

@@ -94,6 +94,11 @@ class Reach:
             rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(*both))))
         return rows.withColumn("tile", F.xxhash64("kind", *ends)).drop(*ends)
 
+    def reaches(self, earlier: Column, later: Column) -> Column:
+        """Whether a point is near a ``later`` one."""
+        in_time = later["t"] - earlier["t"] <= self.window
+        return in_time & (distance(earlier, later) <= self.radius)
+
     def may_reach(self, earlier: Column, later: Column) -> Column:
         """False if no point of the ``earlier`` box can be near one of the ``later`` box."""
         in_time = later["first"]["t"] - earlier["last"]["t"] <= self.window
@@ -138,11 +143,13 @@ def split(members: DataFrame, boxes: DataFrame, *, in_time: bool) -> DataFrame:
     return materialize(_keyed(inside, "parent", x, y, moment).drop("box"), "members")
 
 
-def with_parts(rows: DataFrame, name: str, members: DataFrame) -> DataFrame:
-    """Repeat each row with the box in column ``name`` replaced by each part of its :func:`split`."""
-    parts = summarize(members, "parent").withColumnRenamed("box", name)
+def with_parts(rows: DataFrame, name: str, parts: DataFrame) -> DataFrame:
+    """Repeat each row with the box in column ``name`` replaced by each of its ``parts``.
+
+    ``parts`` are the boxes of a :func:`split`, summarized within their ``parent``.
+    """
     whole = rows.withColumn("parent", F.col(name)["key"]).drop(name)
-    return whole.join(parts, "parent").drop("parent")
+    return whole.join(parts.withColumnRenamed("box", name), "parent").drop("parent")
 
 
 def _keyed(points: DataFrame, within: str, *position: Column) -> DataFrame:

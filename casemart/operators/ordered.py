@@ -1,4 +1,4 @@
-"""Running aggregates over ordered groups of any size.
+"""Looking back and ahead within ordered groups of any size.
 
 A window sends each group to one task, so it is only used once the groups are counted and found
 small. Otherwise the rows are cut into equal *slices* of the order (group, position), so that a
@@ -7,11 +7,10 @@ from the slices before or after. Only one group can cross each cut, so the carri
 at most two per slice, whatever the size of the data.
 """
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.storage.scratch import materialize
@@ -23,81 +22,112 @@ _PIECE = ["_group", "_slice"]
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over a group's rows strictly before, or after, the current one."""
+    """A column worked out from the SQL ``value`` of a group's other rows.
 
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-    direction: Callable[[str], Column] = F.asc
-    of_nothing: int | None = None
+    The rest are SQL templates. ``window`` computes it within a slice, ``total`` is what a slice
+    hands on to the others, and ``combine`` puts together a row's own and its carried result.
+    """
 
-    def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
-        """The aggregate as a plain window."""
-        window = Window.partitionBy(*group).orderBy(*map(self.direction, order))
-        total = self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-        return F.coalesce(total, F.lit(self.of_nothing))
+    value: str
+    window: str
+    total: str
+    combine: str = "coalesce({own}, {carried})"
 
+    def over(self, value: str, group: Sequence[str], order: Sequence[str]) -> str:
+        """The SQL of the plain window."""
+        rows = f"partition by {', '.join(group)} order by {', '.join(order)}"
+        return self.window.format(value=value, rows=rows)
 
-def sum_before(value: Column) -> Running:
+
+def sum_before(value: str) -> Running:
     """The sum over earlier rows, 0 for the first."""
-    return Running(value, F.sum, operator.add, of_nothing=0)
+    frame = "rows between unbounded preceding and 1 preceding"
+    window = "zeroifnull(sum({value}) over ({rows} " + frame + "))"
+    return Running(value, window, "sum({value})", "{own} + zeroifnull({carried})")
 
 
-def max_before(value: Column) -> Running:
-    """The greatest earlier value. For a struct that starts with the order, the previous row."""
-    return Running(value, F.max, F.greatest)
+def previous(value: str) -> Running:
+    """The value of the nearest earlier row in which it isn't null."""
+    total = "max_by({value}, {position}) filter (where {value} is not null)"
+    return Running(value, "lag({value}) ignore nulls over ({rows})", total)
 
 
-def min_after(value: Column) -> Running:
-    """The least later value. For a struct that starts with the order, the next row."""
-    return Running(value, F.min, F.least, F.desc)
+def following(value: str) -> Running:
+    """The value of the nearest later row in which it isn't null."""
+    total = "min_by({value}, {position}) filter (where {value} is not null)"
+    return Running(value, "lead({value}) ignore nulls over ({rows})", total)
 
 
-def with_running(
+@dataclass(frozen=True)
+class Ordered:
+    """Rows prepared by :func:`in_order`. If sliced, ``at_cuts`` has each slice's outer groups."""
+
+    prepared: DataFrame
+    group: Sequence[str]
+    order: Sequence[str]
+    at_cuts: DataFrame | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
+        return self.prepared.drop(*_PIECE)
+
+    def where(self, condition: Column | str) -> "Ordered":
+        """Keep some rows, to go on among those alone without slicing again."""
+        return replace(self, prepared=self.prepared.where(condition))
+
+    def adding(self, **columns: Running) -> "Ordered":
+        """Add running columns."""
+        if self.at_cuts is not None:
+            return replace(self, prepared=self._across_slices(columns))
+        windows = (
+            f"{running.over(running.value, self.group, self.order)} as {name}"
+            for name, running in columns.items()
+        )
+        return replace(self, prepared=self.prepared.selectExpr("*", *windows))
+
+    def _across_slices(self, columns: dict[str, Running]) -> DataFrame:
+        position = f"struct({', '.join(self.order)})"
+        totals, handed_on, results = [], [], []
+        for name, running in columns.items():
+            own, carried = running.over(running.value, _PIECE, self.order), f"_carried_{name}"
+            total = running.total.format(value=running.value, position=position)
+            totals.append(F.expr(f"{total} as {carried}"))
+            handed_on.append(f"{running.over(carried, ['_group'], ['_slice'])} as {carried}")
+            results.append(f"{running.combine.format(own=own, carried=carried)} as {name}")
+
+        carries = (
+            self.prepared.join(F.broadcast(self.at_cuts), _PIECE, "left_semi")
+            .groupBy(*_PIECE)
+            .agg(*totals)
+            .selectExpr(*_PIECE, *handed_on)
+        )
+        joined = self.prepared.join(F.broadcast(carries), _PIECE, "left")
+        return joined.selectExpr(*self.prepared.columns, *results)
+
+
+def in_order(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    max_window_rows: int = MAX_WINDOW_ROWS,
-    **columns: Running,
-) -> DataFrame:
-    """Add running aggregates to ``rows``. Within a ``group``, ``order`` must have no ties."""
-    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest > max_window_rows:
-        return _in_slices(rows, group, order, columns)
-    return rows.withColumns(
-        {name: running.over(running.value, group, order) for name, running in columns.items()}
-    )
-
+    *,
+    sized_by: DataFrame | None = None,
+) -> Ordered:
+    """Prepare rows for running columns. Within a ``group``, ``order`` must have no ties.
+
+    To size the groups ``rows`` are computed an extra time. Where that is costly, ``sized_by``
+    stands in for them: a cheap table that repeats a row about as often as its group has rows.
+    """
+    if group:
+        keys = rows.select(*group) if sized_by is None else sized_by
+        if keys.groupBy(*keys.columns).count().where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
+            return Ordered(rows, group, order)
 
-def _in_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
-) -> DataFrame:
     ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(ranged, "slices").withColumn("_group", F.struct(*group))
-
     at_cuts = (
         sliced.groupBy("_slice")
-        .agg(F.array(F.min("_group"), F.max("_group")).alias("ends"))
-        .select("_slice", F.explode("ends").alias("_group"))
-    )
-    totals = (
-        sliced.join(F.broadcast(at_cuts), _PIECE, "left_semi")
-        .groupBy(*_PIECE)
-        .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
-    )
-    carried = totals.select(
-        *_PIECE,
-        *(
-            running.over(F.col(name), ["_group"], ["_slice"]).alias(f"_carried_{name}")
-            for name, running in columns.items()
-        ),
-    )
-    return sliced.join(F.broadcast(carried), _PIECE, "left").select(
-        *rows.columns,
-        *(
-            running.combine(
-                running.over(running.value, _PIECE, order), F.col(f"_carried_{name}")
-            ).alias(name)
-            for name, running in columns.items()
-        ),
+        .agg(F.expr("array(min(_group), max(_group)) as ends"))
+        .selectExpr("_slice", "explode(ends) as _group")
     )
+    return Ordered(sliced, group, order, at_cuts)

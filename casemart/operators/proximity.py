@@ -25,10 +25,11 @@ def first_nearby(points: DataFrame, reach: Reach) -> DataFrame:
     """
     at, box = F.col("point"), F.col("box")
     may_help = reach.may_reach(box, box_of(at)) & (box["first"] < F.col("best"))
-    is_hit = (distance(at, box["first"]) <= reach.radius) & (
-        at["t"] - box["first"]["t"] <= reach.window
-    )
+    is_hit = reach.reaches(box["first"], at)
     best_hit = F.min(F.when(is_hit, box["first"])).over(Window.partitionBy(at["id"]))
+    # A part that starts after a near point of the part before it is dropped within the join.
+    rival = F.lag(box["first"]).over(Window.partitionBy("parent").orderBy(box["first"]))
+    is_outdone = F.coalesce(reach.reaches(F.col("rival"), at), F.lit(False))
 
     members = materialize(reach.in_cells(points), "members")
     cells = summarize(members, "kind")
@@ -46,7 +47,8 @@ def first_nearby(points: DataFrame, reach: Reach) -> DataFrame:
         if undecided.isEmpty():
             return union_all(hits).groupBy("point").agg(F.min("best").alias("first"))
         members = split(members, undecided.select("box"), in_time=True)
-        probes = with_parts(undecided, "box", members)
+        parts = materialize(summarize(members, "parent").withColumn("rival", rival), "parts")
+        probes = with_parts(undecided, "box", parts).where(~is_outdone).drop("rival")
 
 
 def chained_clusters(points: DataFrame, reach: Reach) -> DataFrame:
@@ -112,4 +114,5 @@ def _links(members: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
             return materialize(union_all(links), "links")
         boxes = undecided.select(F.explode(F.array(earlier, later)).alias("box"))
         members = split(members, boxes, in_time=False)
-        pairs = with_parts(with_parts(undecided, "earlier", members), "later", members)
+        parts = summarize(members, "parent")
+        pairs = with_parts(with_parts(undecided, "earlier", parts), "later", parts)

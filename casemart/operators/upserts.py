@@ -13,12 +13,10 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFram
     return target.join(source, list(key), "left_anti").unionByName(source)
 
 
-def upsert_in_order(
-    target: DataFrame, sources: DataFrame, key: Sequence[str], order: str
-) -> DataFrame:
-    """``target`` after a series of upserts, in one join however long the series is.
+def last_per_key(sources: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The one source that has the effect of a series of upserts, however long the series is.
 
-    Of the rows of ``sources`` that share a key, the greatest by the expression ``order`` counts.
+    Of the rows that share a key, the greatest by the expression ``order`` counts.
     """
     has_key = F.expr(" and ".join(f"{name} is not null" for name in key))
     newest = (
@@ -27,8 +25,7 @@ def upsert_in_order(
         .agg(F.expr(f"max_by(struct(*), {order}) as newest"))
         .select("newest.*")
     )
-    untouched = target.join(sources, list(key), "left_anti")
-    return untouched.unionByName(newest).unionByName(sources.where(~has_key))
+    return newest.unionByName(sources.where(~has_key))
 
 
 def distinct_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from casemart.functions.times import (
 )
 from casemart.models.cases import standard_cases
 from casemart.operators.boxes import Reach, distance, point
-from casemart.operators.ordered import min_after, with_running
+from casemart.operators.ordered import following, in_order
 from casemart.operators.proximity import chained_clusters, first_nearby
 from casemart.schemas import PLACE
 from casemart.storage.scratch import materialize
@@ -50,7 +50,9 @@ def incidents(
     return chained.unionByName(alone)
 
 
-def repeats_after_closure(requests: DataFrame, category_map: DataFrame, days: int = 30) -> DataFrame:
+def repeats_after_closure(
+    requests: DataFrame, category_map: DataFrame, days: int = 30
+) -> DataFrame:
     """Closed cases after which one of the same type opened at the same place within ``days``.
 
     This is an as-of join done by sorting: closings and openings share one timeline per type and
@@ -67,12 +69,11 @@ def repeats_after_closure(requests: DataFrame, category_map: DataFrame, days: in
     )
     time, follower = F.col("time"), F.col("follower")
     # At equal times openings sort first, so a closing only sees those strictly after it.
-    followed = with_running(
-        events.where(time.isNotNull()),
-        group,
-        ["time", "is_closing", "case_id"],
-        follower=min_after(F.when(~F.col("is_closing"), F.struct("time", "case_id"))),
-    )
+    order = ["time", "is_closing", "case_id"]
+    places = requests.where(has_place()).select(*PLACE)
+    timelines = in_order(events.where(time.isNotNull()), group, order, sized_by=places)
+    next_opening = following("if(is_closing, null, struct(time, case_id))")
+    followed = timelines.adding(follower=next_opening).rows
     is_soon = follower["time"] - time <= F.make_dt_interval(F.lit(days))
     return followed.where(F.col("is_closing") & is_soon).select(
         "case_id",

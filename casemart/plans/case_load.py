@@ -4,13 +4,12 @@ Each step's writes are published together with a note that names the step. The s
 that a restart needs: it carries on with the next step, and repeats none.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.models.staging import run_dates
 from casemart.operators.versions import latest_per_case
 from casemart.schemas import LANDED_REQUEST
 from casemart.storage.namespace import Draft, Namespace, Table
@@ -44,16 +43,18 @@ STEPS = (stage, publish, audit)
 
 
 def load_runs(
-    warehouse: Namespace, changes: DataFrame, stop_after: tuple[date, Step] | None = None
+    warehouse: Namespace,
+    runs: Mapping[date, DataFrame],
+    stop_after: tuple[date, Step] | None = None,
 ) -> None:
     """Do every step not yet done, run by run; ``stop_after`` ends early, as for maintenance."""
     notes = warehouse.latest().notes
     done = (notes.get("case_load_run", ""), notes.get("case_load_step", 0))
-    for day in run_dates(changes):
+    for day in sorted(runs):
         for number, step in enumerate(STEPS):
             if (day.isoformat(), number) > done:
                 progress = {"case_load_run": day.isoformat(), "case_load_step": number}
                 with warehouse.publishing(**progress) as draft:
-                    step(draft, changes.where(F.col("run_date") == day))
+                    step(draft, runs[day])
             if (day, step) == stop_after:
                 return

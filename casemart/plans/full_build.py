@@ -9,8 +9,8 @@ from casemart.models.categories import DIM_CATEGORIES, listed_categories
 from casemart.models.dates import DIM_DATES, distinct_dates
 from casemart.models.facts import FACT_REQUESTS, listed_facts
 from casemart.models.geography import DIM_GEOGRAPHY, distinct_locations
-from casemart.models.report import MONTHLY_REPORT, report_from_facts, with_opening_month
-from casemart.models.staging import Run
+from casemart.models.report import MONTHLY_REPORT, report_from_facts
+from casemart.models.staging import STAGING_VIEW, Run
 from casemart.quality.audits import star_integrity
 from casemart.quality.gate import passes_gate
 from casemart.session import side_by_side
@@ -25,12 +25,13 @@ def rebuild(warehouse: Namespace, history: DataFrame, category_map: DataFrame) -
     Returns False if a check blocks. Its results are kept then, and the tables stay as they were.
     """
     run = Run.of(history)
+    run.rows.createOrReplaceTempView(STAGING_VIEW)
     with warehouse.publishing() as draft:
         if not passes_gate(draft, run, category_map):
             return False
         write_star(draft, run.rows, category_map)
-        dated = with_opening_month(draft.read(FACT_REQUESTS), draft.read(DIM_DATES))
-        draft.replace(MONTHLY_REPORT, report_from_facts(dated, draft.read(DIM_CATEGORIES)))
+        report = report_from_facts(draft.read(FACT_REQUESTS), draft.read(DIM_CATEGORIES))
+        draft.replace(MONTHLY_REPORT, report)
     return True
 
 
@@ -45,6 +46,17 @@ def write_star(draft: Draft, staged: DataFrame, category_map: DataFrame) -> None
     )
 
 
+def request_details(release: Release) -> DataFrame:
+    """The fact table joined to its three dimensions: one row per fact."""
+    return (
+        release.read(FACT_REQUESTS)
+        .drop("open_year")
+        .join(release.read(DIM_GEOGRAPHY), "geography_id")
+        .join(release.read(DIM_DATES), "date_id")
+        .join(release.read(DIM_CATEGORIES), list(DIM_CATEGORIES.key))
+    )
+
+
 def audit(release: Release, staged: DataFrame) -> DataFrame:
     """The :func:`~casemart.quality.audits.star_integrity` of a rebuilt star."""
     return star_integrity(

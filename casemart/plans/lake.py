@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.times import open_year
-from casemart.models.staging import STAGING, staging_view
+from casemart.models.staging import STAGING, STAGING_VIEW, staging_view
 from casemart.operators.versions import latest_per_case
 from casemart.schemas import LANDED_REQUEST, REQUEST
 from casemart.storage.namespace import Draft, Namespace, Release, Table
@@ -41,12 +41,12 @@ def append_to_staging(draft: Draft, run_date: date, years: Sequence[int] | None
     draft.append(STAGING, landed.select("*", open_year()))
 
 
-def stage_run(warehouse: Namespace, run_date: date) -> DataFrame:
-    """Make staging hold exactly one run of the lake, and return the staging view."""
+def stage_run(warehouse: Namespace, run_date: date) -> None:
+    """Make staging, and the staging view, hold exactly one run of the lake."""
     with warehouse.publishing() as draft:
         draft.clear(STAGING)
         append_to_staging(draft, run_date)
-    return staged_requests(warehouse.latest())
+    staged_requests(draft).createOrReplaceTempView(STAGING_VIEW)
 
 
 def staged_requests(release: Release) -> DataFrame:

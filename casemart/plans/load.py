@@ -18,8 +18,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.feed.documents import announced_counts, page_records, usable_pages
-from casemart.feed.watermarks import is_in_delta, with_watermark, year_states
+from casemart.feed.documents import announced_counts, page_records
+from casemart.feed.watermarks import is_in_delta, year_states
 from casemart.models.staging import HISTORY, STAGING, Run
 from casemart.plans import lake
 from casemart.plans.incremental_build import apply_run, merge_run
@@ -104,13 +104,12 @@ def stage_changed_years(
         draft.clear(STAGING)
 
     with warehouse.publishing(load_step=STAGED) as draft:
-        load_log = draft.read(LOAD_LOG)
-        states = materialize(year_states(landing.read("layers"), load_log, years), "years")
-        pulls = announced_counts(landing.read("counts"))
-        pulls = pulls.join(states.where("needs_load"), "feed_year", "left_semi")
-        records = materialize(_pulled_records(landing.read("pages"), pulls, load_log), "records")
+        states = year_states(landing.read("layers"), draft.read(LOAD_LOG), years)
+        pulls = states.join(announced_counts(landing.read("counts")), "feed_year", "left")
+        pulls = materialize(pulls, "pulls")
+        records = materialize(_pulled_records(landing.read("pages"), pulls), "records")
 
-        draft.replace(YEAR_OUTCOMES, _year_outcomes(states, pulls, records))
+        draft.replace(YEAR_OUTCOMES, _year_outcomes(pulls, records))
         loaded = [row.feed_year for row in _loaded(draft.read(YEAR_OUTCOMES)).collect()]
         delta = records.where(F.col("in_delta") & F.col("feed_year").isin(loaded))
         draft.drop_partitions(lake.LAKE, [lake.lake_partition(run_date, year) for year in loaded])
@@ -136,31 +135,29 @@ def record_loads(warehouse: Namespace) -> None:
         draft.append(LOAD_LOG, audit_rows)
 
 
-def _pulled_records(fetches: DataFrame, pulls: DataFrame, load_log: DataFrame) -> DataFrame:
-    """The pulls' records under their pull's year. Pages of other pulls aren't even parsed."""
-    wanted = fetches.drop("feed_year").join(pulls.select("pull_id", "feed_year"), "pull_id")
-    records = with_watermark(page_records(usable_pages(wanted)), load_log)
+def _pulled_records(fetches: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The records of the changed years' pulls, each under its pull's year."""
+    wanted = pulls.where("needs_load").select("pull_id", "feed_year", "cutoff")
+    records = page_records(fetches).drop("feed_year").join(wanted, "pull_id")
     return records.select("pull_id", "feed_year", *REQUEST, is_in_delta().alias("in_delta"))
 
 
-def _year_outcomes(states: DataFrame, pulls: DataFrame, records: DataFrame) -> DataFrame:
+def _year_outcomes(pulls: DataFrame, records: DataFrame) -> DataFrame:
+    """``pulls`` carry their year's state. A year without any has one row with a null pull."""
     received = records.groupBy("pull_id").agg(
         F.count("*").alias("received_rows"), F.count_if("in_delta").alias("delta_rows")
     )
-    is_whole = F.col("expected_rows").eqNullSafe(F.zeroifnull("received_rows"))
-    totals = (
-        pulls.join(received, "pull_id", "left")
-        .groupBy("feed_year")
-        .agg(F.count_if(~is_whole).alias("bad_pulls"), F.sum("delta_rows").alias("delta_rows"))
-    )
+    is_bad = "pull_id is not null and expected_rows is distinct from zeroifnull(received_rows)"
     outcome = (
         F.when(F.col("data_last_edit_date").isNull(), "failed")
         .when(~F.col("needs_load"), "skipped")
-        .when(F.col("bad_pulls") > 0, "failed")
+        .when(F.col("has_bad_pull"), "failed")
         .otherwise("loaded")
     )
     return (
-        states.join(totals, "feed_year", "left")
+        pulls.join(received, "pull_id", "left")
+        .groupBy("feed_year", "max_record_cnt", "data_last_edit_date", "watermark", "needs_load")
+        .agg(F.expr(f"bool_or({is_bad}) as has_bad_pull"), F.sum("delta_rows").alias("delta_rows"))
         .withColumn("outcome", outcome)
         .selectExpr(
             "*",

@@ -13,7 +13,7 @@ from casemart.models.dates import DIM_CASE_DATES, DIM_DATES, distinct_dates
 from casemart.models.facts import FACT_CASES, FACT_REQUESTS
 from casemart.models.geography import DIM_GEOGRAPHY, distinct_locations
 from casemart.models.report import MONTHLY_REPORT, REPORT_GROUP, monthly_raw_counts, raw_counts
-from casemart.models.staging import HISTORY, Run, deliveries, run_dates, runs_in_order
+from casemart.models.staging import HISTORY, Run, deliveries, runs_in_order, split_by_run
 from casemart.operators.counts import totals_side_by_side, union_all
 from casemart.plans import (
     case_load,
@@ -25,7 +25,7 @@ from casemart.plans import (
     report_refresh,
 )
 from casemart.plans.incremental_build import merge_each
-from casemart.schemas import NAMES, PLACE, REQUEST, TIMES
+from casemart.schemas import COORDINATES, NAMES, PLACE, REQUEST, TIMES
 from casemart.session import side_by_side
 from casemart.sources.inputs import Inputs
 from casemart.sources.landing import Landing
@@ -55,8 +55,10 @@ def yearly_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, stage and record each changed year, and say which were loaded, skipped or failed."""
     inputs = Inputs(spark, data_dir)
     warehouse = Namespace.scratch(spark)
-    load.adopt_load_log(warehouse, inputs.load_log)
-    return load.load_years(warehouse, _landed(inputs), load.today())
+    landing, _ = side_by_side(
+        spark, lambda: _landed(inputs), lambda: load.adopt_load_log(warehouse, inputs.load_log)
+    )
+    return load.load_years(warehouse, landing, load.today())
 
 
 def initial_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,11 +96,11 @@ def history_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all runs, stopping the last after staging and after publishing; return the audit."""
-    changes = Inputs(spark, data_dir).changes
+    runs = split_by_run(Inputs(spark, data_dir).changes)
     root = scratch_folder(spark, "warehouse")
-    last_run = max(run_dates(changes), default=None)
+    last_run = max(runs, default=None)
     for stop in [(last_run, case_load.stage), (last_run, case_load.publish), None]:
-        case_load.load_runs(Namespace(spark, root), changes, stop_after=stop)
+        case_load.load_runs(Namespace(spark, root), runs, stop_after=stop)
 
     stored = Namespace(spark, root).latest()
     return totals_side_by_side(
@@ -140,6 +142,13 @@ def fact_requests_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return _full_star(Inputs(spark, data_dir)).read(FACT_REQUESTS).select(*_FACT)
 
 
+def star_request_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star and join it back together: the flat table that a dashboard drills into."""
+    return full_build.request_details(_full_star(Inputs(spark, data_dir))).select(
+        "case_id", "object_id", *NAMES, "source", "case_status", *TIMES, *_DURATIONS, *COORDINATES
+    )
+
+
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star, and count lost rows, unused dimension rows and facts with broken keys."""
     inputs = Inputs(spark, data_dir)

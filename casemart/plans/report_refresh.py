@@ -23,14 +23,15 @@ REPORT_CHANGES = Table(
 
 def refresh_report(draft: Draft, run: Run, category_map: DataFrame) -> None:
     """Move a run's cases out of their old groups and into their new ones, and log the changes."""
-    cases = materialize(latest_per_case(run.rows, list(COUNTED_CASES.columns)), "cases")
-    replaced = having_keys(draft.read(COUNTED_CASES), cases.select("case_id"))
+    counted = draft.read(COUNTED_CASES)
+    draft.upsert(COUNTED_CASES, latest_per_case(run.rows, list(COUNTED_CASES.columns)))
+    cases = draft.written(COUNTED_CASES)
+    replaced = having_keys(counted, cases.select("case_id"))
     moves = report_moves(draft.read(MONTHLY_REPORT), replaced, cases, category_map)
     moves = materialize(moves, "moves")
     changed = moves.where("old_count != new_count").withColumn("batch", F.lit(run.name))
     side_by_side(
         draft.spark,
-        lambda: draft.upsert(COUNTED_CASES, cases),
         lambda: draft.replace(MONTHLY_REPORT, report_after(moves)),
         lambda: draft.append(REPORT_CHANGES, changed),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.coordinates import is_finite, length, web_mercator
+from casemart.functions.keys import digest
 from casemart.schemas import CLOSED, COORDINATES, NAMES, OPEN, REQUEST
 
 WARN = "warn"
@@ -73,7 +74,7 @@ def duplicate_versions(requests: DataFrame) -> DataFrame:
     """Each repeated case id with its rows, and how many of them really differ."""
     return (
         requests.where("case_id is not null")
-        .groupBy(*REQUEST)
+        .groupBy("case_id", digest(*REQUEST).alias("version"))
         .count()
         .groupBy("case_id")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))

@@ -16,19 +16,23 @@ def column_profile(requests: DataFrame) -> DataFrame:
     Each row becomes one cell per column. A cell keeps its value in a slot of its own type, which
     is cheaper than printing it and compares as the column does.
     """
-    kinds = list(dict.fromkeys(REQUEST.values()))
+    slots = {kind: f"as_{kind}" for kind in REQUEST.values()}
 
-    def cell(name: str) -> str:
-        slots = (f"{name if REQUEST[name] == kind else 'null'} as as_{kind}" for kind in kinds)
-        return f"struct('{name}' as column_name, {name} is null as is_null, {', '.join(slots)})"
+    def cell(number: int, name: str) -> str:
+        values = (name if REQUEST[name] == kind else "null" for kind in slots)
+        return ", ".join([str(number), *values])
 
-    cells = requests.select(open_year(), F.expr(f"inline(array({', '.join(map(cell, REQUEST))}))"))
-    rows, is_null = F.col("count"), F.col("is_null")
-    is_placeholder = F.col("as_string").isin(PLACEHOLDERS)
+    stacked = ", ".join(cell(*numbered) for numbered in enumerate(REQUEST))
+    cells = requests.select(
+        open_year(), F.expr(f"stack({len(REQUEST)}, {stacked})").alias("number", *slots.values())
+    )
+    rows = F.col("count")
+    is_null = F.expr(" and ".join(f"{slot} is null" for slot in slots.values()))
+    is_placeholder = F.col(slots["string"]).isin(PLACEHOLDERS)
     return (
         cells.groupBy(*cells.columns)
         .count()
-        .groupBy("open_year", "column_name")
+        .groupBy("open_year", F.lit(list(REQUEST))[F.col("number")].alias("column_name"))
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(is_null, rows).otherwise(0)).alias("null_count"),

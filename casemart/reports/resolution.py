@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemart.functions.times import elapsed, open_year, resolution_minutes, utc
 from casemart.models.cases import standard_cases
 from casemart.operators.counts import fill_with_zeros, for_each
-from casemart.operators.ordered import sum_before, with_running
+from casemart.operators.ordered import in_order, sum_before
 from casemart.operators.percentiles import histogram, percentile, ranked
 from casemart.operators.versions import latest_per_case
 from casemart.schemas import OPEN
@@ -63,7 +63,9 @@ def against_prior_year(requests: DataFrame, category_map: DataFrame) -> DataFram
     )
 
 
-def overdue(requests: DataFrame, category_map: DataFrame, as_of: str = END_OF_HISTORY) -> DataFrame:
+def overdue(
+    requests: DataFrame, category_map: DataFrame, as_of: str = END_OF_HISTORY
+) -> DataFrame:
     """Open cases older than their type's target, with their place in its queue, oldest first."""
     is_waiting = (F.col("case_status") == OPEN) & F.col("closed_datetime").isNull()
     cases = _timed_cases(requests, category_map).select(
@@ -76,14 +78,15 @@ def overdue(requests: DataFrame, category_map: DataFrame, as_of: str = END_OF_HI
         .join(materialize(targets, "targets"), "type_name")
         .where("age_minutes > target_minutes")
     )
-    queued = with_running(late, ["type_name"], ["since", "case_id"], ahead=sum_before(F.lit(1)))
-    return queued.selectExpr(
+    waiting = cases.where("since is not null").select("type_name")
+    queues = in_order(late, ["type_name"], ["since", "case_id"], sized_by=waiting)
+    return queues.adding(ahead=sum_before("1")).rows.selectExpr(
         "case_id", "type_name", "age_minutes", "target_minutes", "ahead + 1 as queue_position"
     )
 
 
 def daily_backlog(requests: DataFrame) -> DataFrame:
-    """Each subject's openings, closings and unfinished cases on every day with or between openings."""
+    """Each subject's daily openings, closings and unfinished cases, up to the last opening."""
     events = _plausible_cases(requests).selectExpr(
         "subject_name",
         "stack(2, open_datetime, true, closed_datetime, false) as (time, is_opening)",

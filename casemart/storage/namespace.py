@@ -12,12 +12,12 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.upserts import upsert, upsert_in_order
+from casemart.operators.upserts import last_per_key, upsert
 from casemart.schemas import Columns, casts, ddl
 from casemart.storage import files
 from casemart.storage.scratch import scratch_folder, temporary_scratch
@@ -25,10 +25,12 @@ from casemart.storage.scratch import scratch_folder, temporary_scratch
 PRODUCTION = "production"
 DEVELOPMENT = "development"
 
-# A table is rewritten as one part once it has gathered this many. Increments cost each reader a
-# join, whereas appended parts only cost a listing.
+# The parts added to a table are folded into one when there are more than this many. Increments
+# cost each reader an aggregation, whereas appended parts only cost a listing.
 MAX_INCREMENTS = 16
 MAX_APPENDS = 256
+# The table's first part is rewritten along with them only if they have reached this share of it.
+REWRITE_SHARE = 0.25
 
 _REMOVED = "_removed"
 
@@ -50,51 +52,71 @@ class Release:
     def __init__(self, spark: SparkSession, path: str, number: int):
         self.spark, self.path, self.number = spark, path, number
         stored = json.loads(files.read_text(spark, _release_file(path, number))) if number else {}
+        self.tables = {declared["name"]: Table(**declared) for declared in stored.get("tables", [])}
         self.parts: dict[str, list[str]] = stored.get("parts", {})
         self.notes: dict[str, str | int] = stored.get("notes", {})
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
-        return table.name in self.parts
+        return table.name in self.tables
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        parts = self.parts.get(table.name, [])
+        parts = self._parts_of(table)
         if not table.key or len(parts) < 2:
             return self._scan(table, parts).selectExpr(*table.columns)
-        base, increments = self._scan(table, parts[:1]), self._scan(table, parts[1:])
-        is_row = f"{_REMOVED} is null"
-        if len(parts) == 2:
-            merged = upsert(base, increments, table.key)
-        else:
-            merged = upsert_in_order(base, increments, table.key, f"struct(part, {is_row})")
-        return merged.where(is_row).selectExpr(*table.columns)
+        merged = upsert(self._scan(table, parts[:1]), self._added(table), table.key)
+        return merged.where(f"{_REMOVED} is null").selectExpr(*table.columns)
+
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for table in self.tables.values():
+            self.read(table).createOrReplaceTempView(table.name)
 
     def partitions(self, table: Table) -> dict[str, str]:
         """For a table written by :meth:`Draft.replace_partitions`: ``a=1/b=2`` to its folder."""
-        parts = self.parts.get(table.name, [])
-        return {_partition_of(part): f"{self.path}/{table.name}/{part}" for part in parts}
+        return {_partition_of(part): self._folder(table, part) for part in self._parts_of(table)}
+
+    def _parts_of(self, table: Table) -> list[str]:
+        stored_key = list(self.tables.get(table.name, table).key)
+        if stored_key != list(table.key):
+            raise ValueError(f"{self.path} has a different {table.name}, with the key {stored_key}")
+        return self.parts.get(table.name, [])
+
+    def _added(self, table: Table) -> DataFrame:
+        """The net effect of all parts after the first. Within a part, a row beats a removal."""
+        parts = self._parts_of(table)[1:]
+        rows = self._scan(table, parts)
+        if not table.key or len(parts) < 2:
+            return rows
+        return last_per_key(rows, table.key, f"struct(part, {_REMOVED} is null)")
 
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        folder = f"{self.path}/{table.name}"
         columns = {**table.columns, _REMOVED: "boolean", "part": "string"}
         if not parts:
             nulls = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in columns.items())
             return self.spark.sql(f"select {nulls} where false")
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{part}" for part in parts))
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder(table, ""))
+        return reader.parquet(*(self._folder(table, part) for part in parts))
+
+    def _folder(self, table: Table, part: str) -> str:
+        return f"{self.path}/{table.name}/{part}"
 
 
 class Draft(Release):
     """The next release. It reads its own writes; different tables may be written concurrently."""
 
+    def __init__(self, spark: SparkSession, path: str, number: int):
+        super().__init__(spark, path, number)
+        self._last_parts: dict[str, str] = {}
+
     def clear(self, table: Table) -> None:
         """Empty the table."""
-        self.parts[table.name] = []
+        self._list(table, [])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self.parts[table.name] = [self._write(table, rows, position=0)]
+        self._list(table, [self._write(table, rows, position=0)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
@@ -111,39 +133,56 @@ class Draft(Release):
         """
         if not table.key:
             raise ValueError(f"{table.name} has no key; append to it")
-        if outdated is not None and self.parts.get(table.name):
+        if outdated is not None and self._parts_of(table):
             removals = outdated.select(*table.key, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self._extend(table, rows, MAX_INCREMENTS)
 
+    def written(self, table: Table) -> DataFrame:
+        """The rows just appended or upserted, read back instead of computed a second time."""
+        rows = self._scan(table, [self._last_parts[table.name]])
+        return rows.where(f"{_REMOVED} is null").selectExpr(*table.columns)
+
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall into, and leave the others."""
         part = self._write(table, rows, position=0)
         pattern = "/".join(f"{name}=*" for name in table.partition_by)
-        written = files.matching(self.spark, f"{self.path}/{table.name}/{part}", pattern)
-        self.drop_partitions(table, written)
-        self.parts[table.name] += [f"{part}/{partition}" for partition in written]
+        partitions = files.matching(self.spark, self._folder(table, part), pattern)
+        self.drop_partitions(table, partitions)
+        self.parts[table.name] += [f"{part}/{partition}" for partition in partitions]
 
     def drop_partitions(self, table: Table, partitions: Sequence[str]) -> None:
         """Take partitions, named as in :meth:`partitions`, out of the table."""
-        parts = self.parts.get(table.name, [])
-        self.parts[table.name] = [part for part in parts if _partition_of(part) not in partitions]
+        parts, dropped = self._parts_of(table), set(partitions)
+        self._list(table, [part for part in parts if _partition_of(part) not in dropped])
 
     def compact(self, table: Table) -> None:
-        """Rewrite an appended or upserted table as one part."""
+        """Rewrite an appended or upserted table as one part, which any Parquet reader can read."""
         self.replace(table, self.read(table))
 
     def _extend(self, table: Table, rows: DataFrame, max_added: int) -> None:
-        parts = self.parts.setdefault(table.name, [])
-        parts.append(self._write(table, rows, position=len(parts)))
-        if len(parts) > 1 + max_added:
+        parts = self._parts_of(table)
+        self._last_parts[table.name] = self._write(table, rows, position=len(parts))
+        self._list(table, [*parts, self._last_parts[table.name]])
+        if len(parts) > max_added:
+            self._fold(table)
+
+    def _fold(self, table: Table) -> None:
+        parts = self._parts_of(table)
+        first, *added = (files.size(self.spark, self._folder(table, part)) for part in parts)
+        if sum(added) >= REWRITE_SHARE * first:
             self.compact(table)
+        else:
+            self._list(table, [parts[0], self._write(table, self._added(table), position=1)])
+
+    def _list(self, table: Table, parts: list[str]) -> None:
+        self.tables[table.name], self.parts[table.name] = table, parts
 
     def _write(self, table: Table, rows: DataFrame, position: int) -> str:
         part = f"part={position:04d}-{uuid.uuid4().hex}"
         marker = [_REMOVED] if _REMOVED in rows.columns else []
         rows.selectExpr(*casts(table.columns), *marker).write.parquet(
-            f"{self.path}/{table.name}/{part}",
+            self._folder(table, part),
             partitionBy=list(table.partition_by),
             compression=table.compression,
         )
@@ -166,7 +205,11 @@ class Namespace:
 
     def latest(self) -> Release:
         """The newest release. Tables read through one release always fit together."""
-        return Release(self.spark, self.path, self._latest_number())
+        return self.release(self._latest_number())
+
+    def release(self, number: int) -> Release:
+        """An earlier release, readable until its :meth:`unused_folders` are expired."""
+        return Release(self.spark, self.path, number)
 
     def read(self, table: Table) -> DataFrame:
         """A table of the newest release."""
@@ -182,8 +225,13 @@ class Namespace:
         draft = Draft(self.spark, self.path, self._latest_number())
         with temporary_scratch(self.spark):
             yield draft
-        content = json.dumps({"parts": draft.parts, "notes": draft.notes | notes}, indent=1)
-        files.create_text(self.spark, _release_file(self.path, draft.number + 1), content)
+        content = {
+            "notes": draft.notes | notes,
+            "parts": draft.parts,
+            "tables": [asdict(table) for table in draft.tables.values()],
+        }
+        path = _release_file(self.path, draft.number + 1)
+        files.create_text(self.spark, path, json.dumps(content, indent=1))
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a single table, and return it as stored."""
@@ -193,11 +241,13 @@ class Namespace:
 
     def unused_folders(self, keep_releases: int) -> list[str]:
         """Parts that none of the newest releases lists, to be expired while no job is writing."""
+        if keep_releases < 1:
+            raise ValueError("the newest release must be kept")
         newest = self._latest_number()
         used = {
             f"{table}/{part.partition('/')[0]}"
             for number in range(max(newest - keep_releases, 0) + 1, newest + 1)
-            for table, parts in Release(self.spark, self.path, number).parts.items()
+            for table, parts in self.release(number).parts.items()
             for part in parts
         }
         written = files.matching(self.spark, self.path, "*/part=*")

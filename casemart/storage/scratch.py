@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once, and continue from the written table.
 
     Besides cutting lineage, this tells the planner the table's true size. It then broadcasts the
@@ -41,7 +41,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     adaptive execution can split a hot key.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

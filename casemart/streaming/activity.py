@@ -127,12 +127,8 @@ def _count_openings(draft: Draft, rows: DataFrame) -> None:
 
 def _regroup_places(draft: Draft, rows: DataFrame) -> None:
     """Work out anew the sessions of the batch's places, since a late opening can join two."""
-    news = materialize(rows.select(*PLACED_OPENINGS.columns).distinct(), "openings")
-    touched = distinct_keys(news, PLACE)
-    known = having_keys(draft.read(PLACED_OPENINGS), touched).unionByName(news)
+    draft.append(PLACED_OPENINGS, rows.select(*PLACED_OPENINGS.columns).distinct())
+    touched = distinct_keys(draft.written(PLACED_OPENINGS), PLACE)
+    known = having_keys(draft.read(PLACED_OPENINGS), touched)
     outdated = having_keys(draft.read(LOCATION_SESSIONS), touched)
-    side_by_side(
-        draft.spark,
-        lambda: draft.append(PLACED_OPENINGS, news),
-        lambda: draft.upsert(LOCATION_SESSIONS, bursts(known), outdated),
-    )
+    draft.upsert(LOCATION_SESSIONS, bursts(known), outdated)

@@ -83,17 +83,11 @@ def follow_statuses(warehouse: Namespace, changes: DataFrame) -> DataStreamWrite
     """Keep :data:`STATUS_TRANSITIONS`. A late edit corrects or withdraws those around it."""
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        news = materialize(status_edits(rows), "statuses")
-        touched = distinct_keys(news, ["case_id"])
-        known = having_keys(draft.read(STATUS_EDITS), touched).unionByName(news)
+        draft.append(STATUS_EDITS, status_edits(rows))
+        touched = distinct_keys(draft.written(STATUS_EDITS), ["case_id"])
+        known = having_keys(draft.read(STATUS_EDITS), touched)
         outdated = having_keys(draft.read(STATUS_TRANSITIONS), touched)
-        side_by_side(
-            draft.spark,
-            lambda: draft.append(STATUS_EDITS, news),
-            lambda: draft.upsert(
-                STATUS_TRANSITIONS, status_transitions(status_edits(known)), outdated
-            ),
-        )
+        draft.upsert(STATUS_TRANSITIONS, status_transitions(known), outdated)
 
     return exactly_once(changes, warehouse, STATUS_TRANSITIONS.name, apply)
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from casemart.feed.documents import PAGE, announced_counts, page_records, with_features
+from casemart.feed.documents import PAGE, announced_counts, request_values, with_features
 from casemart.feed.pulls import BAD_FETCH, diagnosed
 from casemart.functions.coordinates import unsigned_zeros
 from casemart.functions.keys import fingerprint
-from casemart.operators.ordered import sum_before, with_running
+from casemart.operators.ordered import in_order, sum_before
 from casemart.operators.upserts import distinct_keys, having_keys, not_yet_in
 from casemart.schemas import REQUEST
 from casemart.session import side_by_side
@@ -63,10 +63,11 @@ def completed_pulls(evidence: DataFrame) -> DataFrame:
     fullest = F.max("page_rows").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     gains = sizes.withColumn("gain", F.col("page_rows") - F.zeroifnull(fullest)).where("gain > 0")
     order = ["landed_at", "result_offset", "page_rows"]
-    totals = with_running(gains, ["pull_id"], order, before=sum_before(F.col("gain")))
+    landings = in_order(gains, ["pull_id"], order, sized_by=evidence.select("pull_id"))
+    totals = landings.adding(before=sum_before("gain")).rows
 
     pulls = evidence.where("expected_rows is not null").drop("result_offset", "page_rows")
-    reached = pulls.join(totals, "pull_id").where("expected_rows between before + 1 and before + gain")
+    reached = pulls.join(totals, "pull_id").where("expected_rows - before between 1 and gain")
     return (
         reached.unionByName(pulls.where("expected_rows <= 0"), allowMissingColumns=True)
         .withColumn("completed_at", F.greatest("fetched_at", "landed_at"))
@@ -75,27 +76,25 @@ def completed_pulls(evidence: DataFrame) -> DataFrame:
 
 
 def _ingest(draft: Draft, fetches: DataFrame) -> None:
-    parsed = with_features(fetches)
-
     def append_new_records() -> None:
-        records = page_records(parsed).withColumns(unsigned_zeros()).select(*FEED_RECORD).distinct()
+        records = (
+            with_features(fetches, list(REQUEST))
+            .selectExpr("feed_year", "explode(features) as feature")
+            .select("feed_year", *request_values(list(REQUEST)))
+            .withColumns(unsigned_zeros())
+            .distinct()
+        )
         # Repeats are recognized by a digest, the only column of the table that a batch reads.
         records = materialize(records.withColumn("digest", fingerprint(*FEED_RECORD)), "records")
-        stored = draft.read(FEED_RECORDS)
-        draft.append(FEED_RECORDS, not_yet_in(stored, records, ["digest"]))
+        draft.append(FEED_RECORDS, not_yet_in(draft.read(FEED_RECORDS), records, ["digest"]))
 
-    side_by_side(
-        draft.spark,
-        append_new_records,
-        lambda: draft.append(BAD_FETCHES, diagnosed(parsed.where("features is null"))),
-    )
+    def quarantine_bad_fetches() -> None:
+        draft.append(BAD_FETCHES, diagnosed(with_features(fetches).where("features is null")))
+
+    side_by_side(draft.spark, append_new_records, quarantine_bad_fetches)
 
 
 def _judge_pulls(draft: Draft, evidence: DataFrame) -> None:
-    news = materialize(evidence, "evidence")
-    known = having_keys(draft.read(PULL_EVIDENCE), distinct_keys(news, ["pull_id"]))
-    side_by_side(
-        draft.spark,
-        lambda: draft.append(PULL_EVIDENCE, news),
-        lambda: draft.upsert(COMPLETED_PULLS, completed_pulls(known.unionByName(news))),
-    )
+    draft.append(PULL_EVIDENCE, evidence)
+    touched = distinct_keys(draft.written(PULL_EVIDENCE), ["pull_id"])
+    draft.upsert(COMPLETED_PULLS, completed_pulls(having_keys(draft.read(PULL_EVIDENCE), touched)))
