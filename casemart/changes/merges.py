@@ -11,7 +11,7 @@ from casemart.functions.keys import digest
 from casemart.functions.labels import differing_fields
 from casemart.models.staging import deliveries
 from casemart.operators.counts import fill_with_zeros, for_each
-from casemart.operators.upserts import distinct_keys, having_keys
+from casemart.operators.upserts import narrowed_to
 from casemart.operators.versions import PRECEDENCE, greatest_row, latest_per_case
 from casemart.schemas import CLOSED, OPEN, REQUEST
 from casemart.storage.namespace import Table
@@ -42,9 +42,8 @@ def change_feed(history: DataFrame, changes: DataFrame) -> DataFrame:
         .otherwise("update")
     )
     changed = F.when(old.isNotNull(), differing_fields(old, new, _CONTENT))
-    replacements = _replacements(deliveries(history, changes), _CONTENT)
     return (
-        _of_changed_cases(replacements, changes)
+        _replacements(_around_changes(history, changes), _CONTENT)
         .where("run_date is not null")
         .withColumn("changed_columns", changed)
         .withColumn("merge_action", action)
@@ -57,24 +56,21 @@ def outdated_by_merging(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Cases whose last run delivered another version than the newest that was ever delivered."""
     merged, rebuilt = F.col("merged"), F.col("rebuilt")
     winners = (
-        deliveries(history, changes)
+        _around_changes(history, changes)
         .groupBy("case_id")
         .agg(
             greatest_row(["run_date", *PRECEDENCE]).alias("merged"),
             greatest_row(PRECEDENCE).alias("rebuilt"),
         )
     )
-    return (
-        _of_changed_cases(winners, changes)
-        .select(
-            "case_id",
-            merged["run_date"].alias("merged_run_date"),
-            merged["last_update_datetime"].alias("merged_update"),
-            rebuilt["last_update_datetime"].alias("rebuilt_update"),
-            differing_fields(merged, rebuilt, _CONTENT).alias("differing_columns"),
-        )
-        .where("differing_columns is not null")
+    compared = winners.select(
+        "case_id",
+        merged["run_date"].alias("merged_run_date"),
+        merged["last_update_datetime"].alias("merged_update"),
+        rebuilt["last_update_datetime"].alias("rebuilt_update"),
+        differing_fields(merged, rebuilt, _CONTENT).alias("differing_columns"),
     )
+    return compared.where("differing_columns is not null")
 
 
 def cases_after_each_run(history: DataFrame, changes: DataFrame) -> DataFrame:
@@ -148,9 +144,10 @@ def _replacements(delivered: DataFrame, columns: list[str]) -> DataFrame:
     return versions.withColumn("old", F.lag("new").over(_case_by_run()))
 
 
-def _of_changed_cases(per_case: DataFrame, changes: DataFrame) -> DataFrame:
-    """When the changed ids can be broadcast, Spark applies this before it groups the history."""
-    return having_keys(per_case, distinct_keys(changes, ["case_id"]))
+def _around_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """All rows of the changed cases. Most other cases of the history are left out at the scan."""
+    narrowed = narrowed_to(history, changes, ["case_id"])
+    return deliveries(narrowed, changes).where("case_id is not null")
 
 
 def _case_by_run() -> WindowSpec:

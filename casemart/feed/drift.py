@@ -13,7 +13,7 @@ from casemart.feed.documents import (
 from casemart.feed.watermarks import is_in_delta, with_watermark
 from casemart.functions.documents import with_parsed
 from casemart.functions.labels import differing_fields
-from casemart.operators.upserts import distinct_keys, having_keys
+from casemart.operators.upserts import narrowed_to
 from casemart.operators.versions import latest_per_case
 from casemart.schemas import NAMES, REQUEST, TIMES
 from casemart.storage.scratch import materialize
@@ -76,8 +76,7 @@ def unfetched_drift(fetches: DataFrame, load_log: DataFrame, delivered: DataFram
         ),
         "source",
     )
-    cases = latest_per_case(delivered, compared, by_run=True)
-    cases = having_keys(cases, distinct_keys(source, ["case_id"]))
+    cases = latest_per_case(narrowed_to(delivered, source, ["case_id"]), compared, by_run=True)
     stored = materialize(cases.select("case_id", F.struct(*compared).alias("stored")), "stored")
 
     def differs(fields: list[str]) -> Column:

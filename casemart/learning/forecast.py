@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casemart.functions.times import month_number
 from casemart.learning.metrics import report_metrics
 from casemart.operators.counts import fill_with_zeros, for_each
+from casemart.operators.upserts import having_keys
 from casemart.reports.volume import dated, listed_counts
 from casemart.storage.namespace import Namespace, Table
 from casemart.storage.scratch import materialize
@@ -40,7 +41,8 @@ def forecast_year(requests: DataFrame, category_map: DataFrame, year: int) -> Da
     counts = materialize(counts.where(month < january + 12), "counts")
     past = counts.where(month < january)
     months = past.agg(F.sequence(F.min(month), F.lit(january + 11)))
-    series = fill_with_zeros(counts, for_each(past.select("subject_name").distinct(), months, "month"))
+    subjects = past.select("subject_name").distinct()
+    series = fill_with_zeros(having_keys(counts, subjects), for_each(subjects, months, "month"))
 
     past_month, past_count = F.when(month < january, month), F.when(month < january, count)
     seasons = series.groupBy("subject_name", (month % 12 + 1).alias("open_month")).agg(

@@ -53,6 +53,38 @@ def box_distance(one: Column, other: Column) -> Column:
     return length(gap("x0", "x1"), gap("y0", "y1"))
 
 
+@dataclass(frozen=True)
+class Tiles:
+    """A grid over space and time on which whatever lies close together meets in an equi-join.
+
+    A box is offered to all tiles within ``margin`` around it and ``window`` after it. With those
+    added it must fit a tile's ``side`` and ``span``, which makes at most eight copies.
+    """
+
+    side: float
+    margin: float
+    span: int = 1
+    window: int = 0
+
+    def own(self, rows: DataFrame, at: Column) -> DataFrame:
+        """Add the :data:`TILE` that point ``at`` lies in."""
+        across = (_index(at[axis], self.side) for axis in "xy")
+        return rows.withColumn("tile", F.xxhash64("kind", *across, floor_to(at["t"], self.span)))
+
+    def around(self, rows: DataFrame, box: Column) -> DataFrame:
+        """Repeat each row for every :data:`TILE` that its box is offered to."""
+
+        def across(axis: str) -> list[Column]:
+            edges = box[f"{axis}0"] - self.margin, box[f"{axis}1"] + self.margin
+            return [_index(edge, self.side) for edge in edges]
+
+        along = [floor_to(t, self.span) for t in (box["first"]["t"], box["last"]["t"] + self.window)]
+        ends = {"tile_x": across("x"), "tile_y": across("y"), "tile_t": along}
+        for name, both in ends.items():
+            rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(*both))))
+        return rows.withColumn("tile", F.xxhash64("kind", *ends)).drop(*ends)
+
+
 @dataclass(frozen=True)
 class Reach:
     """Two points are near if at most ``radius`` apart in the plane and ``window`` in time."""
@@ -71,28 +103,16 @@ class Reach:
         period = floor_to(at["t"], self.window + 1)
         return _keyed(points, "kind", _index(at["x"], side), _index(at["y"], side), period)
 
-    def in_own_tile(self, rows: DataFrame, at: Column) -> DataFrame:
-        """Add the :data:`TILE` that point ``at`` lies in, to join with :meth:`in_tiles_around`.
-
-        A tile has a fixed number of cells, which bounds the boxes that anything in it can meet.
-        """
-        position = self._across(at["x"]), self._across(at["y"]), self._along(at["t"])
-        return rows.withColumn("tile", F.xxhash64("kind", *position))
-
-    def in_tiles_around(self, rows: DataFrame, box: Column) -> DataFrame:
-        """Repeat each row for the tiles with cells that its box can reach forward in time.
-
-        That makes at most eight copies, and about two on average.
-        """
-        margin = self.radius + self.cell_side
-        ends = {
-            "tile_x": (self._across(box["x0"] - margin), self._across(box["x1"] + margin)),
-            "tile_y": (self._across(box["y0"] - margin), self._across(box["y1"] + margin)),
-            "tile_t": (self._along(box["first"]["t"]), self._along(box["last"]["t"] + self.window)),
-        }
-        for name, both in ends.items():
-            rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(*both))))
-        return rows.withColumn("tile", F.xxhash64("kind", *ends)).drop(*ends)
+    @property
+    def cell_tiles(self) -> Tiles:
+        """Tiles of a fixed number of cells, which bounds the boxes that anything can meet."""
+        side, span = self.cell_side * _CELLS_PER_TILE, (self.window + 1) * _PERIODS_PER_TILE
+        return Tiles(side, self.radius + self.cell_side, span, self.window)
+
+    @property
+    def point_tiles(self) -> Tiles:
+        """Tiles for single points of one time. The margin has room for rounding."""
+        return Tiles(side=3 * self.radius, margin=1.01 * self.radius)
 
     def reaches(self, earlier: Column, later: Column) -> Column:
         """Whether a point is near a ``later`` one."""
@@ -104,12 +124,6 @@ class Reach:
         in_time = later["first"]["t"] - earlier["last"]["t"] <= self.window
         return in_time & (box_distance(earlier, later) <= self.radius)
 
-    def _across(self, coordinate: Column) -> Column:
-        return _index(coordinate, self.cell_side * _CELLS_PER_TILE)
-
-    def _along(self, t: Column) -> Column:
-        return floor_to(t, (self.window + 1) * _PERIODS_PER_TILE)
-
 
 def summarize(members: DataFrame, within: str, *extras: Column) -> DataFrame:
     """One ``box`` per ``key`` of the points, with the column it lies ``within`` and any extras."""

@@ -39,16 +39,20 @@ def fill_with_zeros(counts: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def table_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: the ``row_count`` afterwards, and ``rows_changed``, keys added, lost or altered."""
-    sides = (
-        table.select(*key, checksum(*before.columns).alias("content"), F.lit(side).alias("is_after"))
-        for side, table in ((False, before), (True, after))
+def table_checksum(table: DataFrame) -> DataFrame:
+    """One row: the ``row_count``, and a ``checksum`` of all rows that their order doesn't affect."""
+    return table.select(checksum(*table.columns).alias("row")).selectExpr(
+        "count(*) as row_count",
+        "array(count(*), bit_xor(row), sum(shiftright(row, 44))) as checksum",
     )
-    per_key = union_all(sides).groupBy(*key).agg(
-        F.expr("count_if(is_after) as rows_after"),
-        F.expr("bit_xor(content) != 0 or 2 * count_if(is_after) != count(*) as is_changed"),
-    )
-    return per_key.selectExpr(
-        "zeroifnull(sum(rows_after)) as row_count", "count_if(is_changed) as rows_changed"
+
+
+def changed_keys(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose rows were added, lost or altered between two states of a table."""
+    content = checksum(*before.columns).alias("content")
+    sides = union_all(
+        table.select(*key, content, F.lit(sign).alias("sign"))
+        for sign, table in ((-1, before), (1, after))
     )
+    is_changed = F.expr("bit_xor(content) != 0 or sum(sign) != 0 as is_changed")
+    return sides.groupBy(*key).agg(is_changed).where("is_changed").select(*key)

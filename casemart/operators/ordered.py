@@ -1,10 +1,10 @@
 """Looking back and ahead within ordered groups of any size.
 
-A window sends each group to one task, so it is only used once the groups are counted and found
-small. Otherwise the rows are cut into equal *slices* of the order (group, position), so that a
-large group spans many slices. Windows then run within a slice, and a total is carried into it
-from the slices before or after. Only one group can cross each cut, so the carried totals number
-at most two per slice, whatever the size of the data.
+A window sends each group to one task, so only small groups go through a plain one. The rows of hot
+groups are cut into equal *slices* of the order (group, position), so that each such group spans
+many slices. Windows then run within a slice, and a total is carried into it from the slices before
+or after. Only one group can cross each cut, so the carried totals number at most two per slice,
+whatever the size of the data.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.operators import skew
 from casemart.storage.scratch import materialize
 
-MAX_WINDOW_ROWS = 50_000
-
 _PIECE = ["_group", "_slice"]
 
 
@@ -35,8 +34,8 @@ class Running:
 
     def over(self, value: str, group: Sequence[str], order: Sequence[str]) -> str:
         """The SQL of the plain window."""
-        rows = f"partition by {', '.join(group)} order by {', '.join(order)}"
-        return self.window.format(value=value, rows=rows)
+        partition = f"partition by {', '.join(group)} " if group else ""
+        return self.window.format(value=value, rows=f"{partition}order by {', '.join(order)}")
 
 
 def sum_before(value: str) -> Running:
@@ -60,31 +59,37 @@ def following(value: str) -> Running:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows prepared by :func:`in_order`. If sliced, ``at_cuts`` has each slice's outer groups."""
+    """Rows prepared by :func:`in_order`: the small groups ``whole``, and any hot ones ``sliced``.
+
+    ``at_cuts`` has the first and last group of each slice.
+    """
 
-    prepared: DataFrame
     group: Sequence[str]
     order: Sequence[str]
+    whole: DataFrame
+    sliced: DataFrame | None = None
     at_cuts: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.prepared.drop(*_PIECE)
+        if self.sliced is None:
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop(*_PIECE))
 
     def where(self, condition: Column | str) -> "Ordered":
         """Keep some rows, to go on among those alone without slicing again."""
-        return replace(self, prepared=self.prepared.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def adding(self, **columns: Running) -> "Ordered":
         """Add running columns."""
-        if self.at_cuts is not None:
-            return replace(self, prepared=self._across_slices(columns))
         windows = (
             f"{running.over(running.value, self.group, self.order)} as {name}"
             for name, running in columns.items()
         )
-        return replace(self, prepared=self.prepared.selectExpr("*", *windows))
+        sliced = None if self.sliced is None else self._across_slices(columns)
+        return replace(self, whole=self.whole.selectExpr("*", *windows), sliced=sliced)
 
     def _across_slices(self, columns: dict[str, Running]) -> DataFrame:
         position = f"struct({', '.join(self.order)})"
@@ -97,13 +102,13 @@ class Ordered:
             results.append(f"{running.combine.format(own=own, carried=carried)} as {name}")
 
         carries = (
-            self.prepared.join(F.broadcast(self.at_cuts), _PIECE, "left_semi")
+            self.sliced.join(F.broadcast(self.at_cuts), _PIECE, "left_semi")
             .groupBy(*_PIECE)
             .agg(*totals)
             .selectExpr(*_PIECE, *handed_on)
         )
-        joined = self.prepared.join(F.broadcast(carries), _PIECE, "left")
-        return joined.selectExpr(*self.prepared.columns, *results)
+        joined = self.sliced.join(F.broadcast(carries), _PIECE, "left")
+        return joined.selectExpr(*self.sliced.columns, *results)
 
 
 def in_order(
@@ -116,18 +121,24 @@ def in_order(
     """Prepare rows for running columns. Within a ``group``, ``order`` must have no ties.
 
     To size the groups ``rows`` are computed an extra time. Where that is costly, ``sized_by``
-    stands in for them: a cheap table that repeats a row about as often as its group has rows.
+    stands in for them: a cheap table of some of the group's columns, with at least as many rows.
+    Without a ``group``, all rows are one hot group.
     """
+    is_hot = F.lit(True)
     if group:
         keys = rows.select(*group) if sized_by is None else sized_by
-        if keys.groupBy(*keys.columns).count().where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
-            return Ordered(rows, group, order)
-
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged, "slices").withColumn("_group", F.struct(*group))
+        hot = skew.hot_keys(keys)
+        if not hot:
+            return Ordered(group, order, rows)
+        if len(hot) < skew.MAX_HOT_KEYS:
+            is_hot = skew.is_among(keys.columns, hot)
+
+    ranged = rows.where(is_hot).repartitionByRange(*group, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+    sliced = sliced.withColumn("_group", F.struct(*group))
     at_cuts = (
         sliced.groupBy("_slice")
         .agg(F.expr("array(min(_group), max(_group)) as ends"))
         .selectExpr("_slice", "explode(ends) as _group")
     )
-    return Ordered(sliced, group, order, at_cuts)
+    return Ordered(group, order, rows.where(~is_hot), sliced, at_cuts)

@@ -34,8 +34,8 @@ def first_nearby(points: DataFrame, reach: Reach) -> DataFrame:
     members = materialize(reach.in_cells(points), "members")
     cells = summarize(members, "kind")
     probes = (
-        reach.in_own_tile(members, at)
-        .join(reach.in_tiles_around(cells, box), TILE)
+        reach.cell_tiles.own(members, at)
+        .join(reach.cell_tiles.around(cells, box), TILE)
         .select("point", "box", at.alias("best"))
     )
     hits = []
@@ -81,8 +81,8 @@ def sparse_neighbors(sparse: DataFrame, points: DataFrame, reach: Reach) -> Data
     center = F.col("center")
     centers = sparse.select("kind", F.col("point").alias("center"))
     return (
-        reach.in_own_tile(points, F.col("point"))
-        .join(reach.in_tiles_around(centers, box_of(center)), TILE)
+        reach.point_tiles.own(points, F.col("point"))
+        .join(reach.point_tiles.around(centers, box_of(center)), TILE)
         .where(distance(center, F.col("point")) <= reach.radius)
         .select("center", *points.columns)
     )
@@ -100,8 +100,8 @@ def _links(members: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
     sources = cells.selectExpr("kind", "node as source", "box as earlier")
     targets = cells.selectExpr("kind", "node as target", "box as later")
     pairs = (
-        reach.in_own_tile(targets, later["first"])
-        .join(reach.in_tiles_around(sources, earlier), TILE)
+        reach.cell_tiles.own(targets, later["first"])
+        .join(reach.cell_tiles.around(sources, earlier), TILE)
         .where(earlier["first"] < later["first"])
         .drop(*TILE)
     )

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from casemart.storage.scratch import materialize
 
+# A key filter has at most this many words of 64 bits, some 50 MB when broadcast.
+_FILTER_WORDS = 2**21
+
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """``target`` with matching rows replaced by ``source``, and the rest of ``source`` added."""
@@ -38,6 +41,20 @@ def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys, keys.columns, "left_semi")
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A large table's rows of all keys in ``batch`` and of a few others, without a shuffle.
+
+    The batch's keys are broadcast as a blocked Bloom filter (Putze, Sanders and Singler, 2007).
+    Its size is fixed: for a huge batch it only lets more keys through, each with all its rows.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word = f"pmod({hashed}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (32, 40, 48))
+    words = batch.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    may_match = F.expr(f"_word = {word} and (_bits | {bits}) = _bits")
+    return table.join(F.broadcast(words), may_match, "left_semi")
+
+
 def not_yet_in(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key a large table lacks. Each holds a key at most once.
 

@@ -59,8 +59,9 @@ def repeats_after_closure(
     place, on which each closing reads off the next opening.
     """
     group = ["type_name", *PLACE]
-    cases = standard_cases(requests, category_map, "open_datetime", "closed_datetime", *PLACE)
-    events = cases.where(_is_comparable()).selectExpr(
+    span = ["open_datetime", "closed_datetime"]
+    cases = standard_cases(requests, category_map, *span, *PLACE).where(_is_comparable())
+    events = materialize(cases.select(*group, "case_id", *span), "cases").selectExpr(
         *group,
         "case_id",
         """stack(2, open_datetime, false,
@@ -70,8 +71,7 @@ def repeats_after_closure(
     time, follower = F.col("time"), F.col("follower")
     # At equal times openings sort first, so a closing only sees those strictly after it.
     order = ["time", "is_closing", "case_id"]
-    places = requests.where(has_place()).select(*PLACE)
-    timelines = in_order(events.where(time.isNotNull()), group, order, sized_by=places)
+    timelines = in_order(events.where(time.isNotNull()), group, order)
     next_opening = following("if(is_closing, null, struct(time, case_id))")
     followed = timelines.adding(follower=next_opening).rows
     is_soon = follower["time"] - time <= F.make_dt_interval(F.lit(days))

@@ -5,7 +5,8 @@ is ever deleted. Unlike a full rebuild, this keeps requests of unlisted categori
 writes is proportional to the run, not to the warehouse.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from itertools import pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from casemart.models.facts import FACT_CASES, facts
 from casemart.models.geography import DIM_GEOGRAPHY, distinct_locations
 from casemart.models.report import MONTHLY_REPORT, REPORT_GROUP, report_from_facts
 from casemart.models.staging import Run
-from casemart.operators.counts import table_changes, union_all
+from casemart.operators.counts import changed_keys, table_checksum, union_all
+from casemart.operators.skew import hot_keys, salted_join
 from casemart.operators.versions import latest_per_case
 from casemart.quality.gate import passes_gate
 from casemart.schemas import TIMES
@@ -95,20 +97,35 @@ def merge_geography(draft: Draft, run: Run) -> None:
 
 def case_details(release: Release) -> DataFrame:
     """The fact table joined to its three dimensions: one row per case."""
-    return (
-        release.read(FACT_CASES)
-        .drop("date_id", "open_year")
-        .join(release.read(DIM_CASE_DATES), "case_id")
-        .join(release.read(DIM_GEOGRAPHY), "geography_id")
-        .join(release.read(DIM_CATEGORIES), list(DIM_CATEGORIES.key))
-    )
+    cases = release.read(FACT_CASES).drop("date_id", "open_year")
+    busy_places = hot_keys(cases.select(*DIM_GEOGRAPHY.key))
+    dated = cases.join(release.read(DIM_CASE_DATES), "case_id")
+    placed = salted_join(dated, release.read(DIM_GEOGRAPHY), DIM_GEOGRAPHY.key, busy_places)
+    return placed.join(release.read(DIM_CATEGORIES), list(DIM_CATEGORIES.key))
+
 
+def table_changes(releases: Mapping[str, Release]) -> DataFrame:
+    """What each named ``release`` but the first did to each of the five tables.
 
-def changes_between(before: Release, after: Release) -> DataFrame:
-    """For each of the five tables: its ``row_count`` afterwards, and its ``rows_changed``."""
-    return union_all(
-        table_changes(
-            before.read(table), after.read(table), table.key or list(REPORT_GROUP)
-        ).select(F.lit(table.name).alias("table_name"), "*")
+    Gives the table's ``row_count``, and its ``rows_changed`` since the release before. Checksums
+    take one scan and no shuffle, so only tables whose checksums differ are compared key by key.
+    """
+    sums = union_all(
+        table_checksum(release.read(table)).withColumns(
+            {"release": F.lit(name), "table_name": F.lit(table.name)}
+        )
+        for name, release in releases.items()
         for table in TABLES
     )
+    sums = materialize(sums, "checksums")
+    known = {(row.release, row.table_name): row.checksum for row in sums.collect()}
+
+    changed = F.lit(0).cast("bigint")
+    for (before, after), table in product(pairwise(releases), TABLES):
+        if known[before, table.name] != known[after, table.name]:
+            old, new = (releases[name].read(table) for name in (before, after))
+            count = changed_keys(old, new, table.key or list(REPORT_GROUP)).count()
+            is_this = (F.col("release") == after) & (F.col("table_name") == table.name)
+            changed = F.when(is_this, count).otherwise(changed)
+    later = sums.where(F.col("release") != next(iter(releases)))
+    return later.select("release", "table_name", "row_count", changed.alias("rows_changed"))

@@ -208,14 +208,13 @@ def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = Namespace.scratch(spark)
     staged = inputs.history.where("case_id is not null")
-    built, quiet, replayed = (
-        merge_each(warehouse, [Run.of(rows)], incremental_build.merge_run, inputs.category_map)
-        for rows in (staged, staged.where(F.lit(False)), staged)
-    )
-    return union_all(
-        incremental_build.changes_between(before, after).select(F.lit(name).alias("rerun"), "*")
-        for name, before, after in [("quiet", built, quiet), ("replay", quiet, replayed)]
-    )
+    runs = {"first": staged, "quiet": staged.where(F.lit(False)), "replay": staged}
+    merge = incremental_build.merge_run
+    releases = {
+        name: merge_each(warehouse, [Run.of(rows)], merge, inputs.category_map)
+        for name, rows in runs.items()
+    }
+    return incremental_build.table_changes(releases).withColumnRenamed("release", "rerun")
 
 
 def category_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

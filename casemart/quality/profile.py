@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.times import open_year
+from casemart.operators.counts import union_all
 from casemart.schemas import REQUEST
 
 # What a missing text turns into when it passes through a careless conversion.
@@ -11,33 +12,35 @@ PLACEHOLDERS = ["", "None", "nan"]
 
 
 def column_profile(requests: DataFrame) -> DataFrame:
-    """Exact counts per opening year and column, from one scan.
+    """Exact counts per opening year and column.
 
-    Each row becomes one cell per column. A cell keeps its value in a slot of its own type, which
-    is cheaper than printing it and compares as the column does.
+    The columns of one type are unpivoted and counted together, so that values are compared as they
+    are stored, never printed. Each type's scan reads only its own columns.
     """
-    slots = {kind: f"as_{kind}" for kind in REQUEST.values()}
+    kinds = dict.fromkeys(REQUEST.values())
+    frequencies = union_all(_value_frequencies(requests, kind) for kind in kinds)
+    return frequencies.groupBy("open_year", "column_name").agg(
+        F.expr("sum(count) as row_count"),
+        F.expr("sum(if(is_null, count, 0)) as null_count"),
+        F.expr("count_if(not is_null) as distinct_count"),
+        F.expr("max(if(is_null, 0, count)) as top_count"),
+        F.expr("sum(if(is_placeholder, count, 0)) as placeholder_count"),
+    )
 
-    def cell(number: int, name: str) -> str:
-        values = (name if REQUEST[name] == kind else "null" for kind in slots)
-        return ", ".join([str(number), *values])
 
-    stacked = ", ".join(cell(*numbered) for numbered in enumerate(REQUEST))
-    cells = requests.select(
-        open_year(), F.expr(f"stack({len(REQUEST)}, {stacked})").alias("number", *slots.values())
-    )
-    rows = F.col("count")
-    is_null = F.expr(" and ".join(f"{slot} is null" for slot in slots.values()))
-    is_placeholder = F.col(slots["string"]).isin(PLACEHOLDERS)
+def _value_frequencies(requests: DataFrame, kind: str) -> DataFrame:
+    """The ``count`` of each value of each column of one type, per opening year."""
+    names = [name for name in REQUEST if REQUEST[name] == kind]
+    value = F.col("value")
+    cells = requests.select(open_year(), F.posexplode(F.array(*names)).alias("number", "value"))
     return (
         cells.groupBy(*cells.columns)
         .count()
-        .groupBy("open_year", F.lit(list(REQUEST))[F.col("number")].alias("column_name"))
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(is_null, rows).otherwise(0)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.max(F.when(~is_null, rows).otherwise(0)).alias("top_count"),
-            F.sum(F.when(is_placeholder, rows).otherwise(0)).alias("placeholder_count"),
+        .select(
+            "open_year",
+            F.lit(names)[F.col("number")].alias("column_name"),
+            value.isNull().alias("is_null"),
+            (value.isin(PLACEHOLDERS) if kind == "string" else F.lit(False)).alias("is_placeholder"),
+            "count",
         )
     )

@@ -69,12 +69,15 @@ def heavy_places(requests: DataFrame, share: float = 0.002) -> DataFrame:
         F.concat_ws(" ", *PLACE).alias("place"),
     )
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
-    x, y = (F.split("item", " ")[axis].cast("double") for axis in (0, 1))
+    sketches = located.groupBy("merge_group").agg(
+        F.expr(f"approx_top_k_accumulate(place, {tracked}) as sketch"), F.count("*").alias("rows")
+    )
+    place = (f"double(split(item, ' ')[{index}]) as {axis}" for index, axis in enumerate(PLACE))
+    # Without a grouping column, no sketches would still be merged into one, which fails.
     return (
-        located.groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(place, {tracked}) as sketch"), F.expr("count(*) as n"))
-        .agg(F.expr(merged).alias("heaviest"), F.sum("n").alias("total_rows"))
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(merged).alias("heaviest"), F.sum("rows").alias("total_rows"))
         .select(F.inline("heaviest"), "total_rows")
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
-        .select(x.alias("coord_x"), y.alias("coord_y"), F.col("count").alias("approx_rows"), "total_rows")
+        .selectExpr(*place, "count as approx_rows", "total_rows")
     )

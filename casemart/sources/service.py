@@ -25,6 +25,8 @@ Request = Mapping[str, Any]
 
 Ask = Callable[[Request], str | None]
 
+_BUNDLE_CHARACTERS = 2**20
+
 
 @dataclass(frozen=True)
 class FetchPolicy:
@@ -38,7 +40,7 @@ class FetchPolicy:
 
 @dataclass(frozen=True)
 class FeatureService:
-    """The service's three questions. ``layer_url`` names a year's data set, with ``{year}`` in it."""
+    """The service's three questions. ``layer_url`` names a data set, with ``{year}`` in it."""
 
     layer_url: str
     timeout_seconds: float = 120.0
@@ -126,8 +128,22 @@ def fetch(requests: DataFrame, ask: Ask, policy: FetchPolicy, keep: Sequence[str
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connection = Connection(ask, policy)
-        for batch in batches:
-            for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(connection.attempts(request)), arrow_schema)
+        asked = (request for batch in batches for request in batch.to_pylist())
+        answers = (answer for request in asked for answer in connection.attempts(request))
+        for bundle in _bundles(answers):
+            yield pa.RecordBatch.from_pylist(bundle, arrow_schema)
 
     return requests.repartition(policy.connections, *keep).mapInArrow(ask_all, schema)
+
+
+def _bundles(answers: Iterator[dict[str, Any]]) -> Iterator[list[dict[str, Any]]]:
+    """Answers in lists of bounded size, whether pages hold ten records or thousands."""
+    bundle, size = [], 0
+    for answer in answers:
+        bundle.append(answer)
+        size += len(answer["body"] or "") + 1
+        if size >= _BUNDLE_CHARACTERS:
+            yield bundle
+            bundle, size = [], 0
+    if bundle:
+        yield bundle

@@ -1,0 +1,57 @@
+"""Parquet folders bucketed by key, which Spark joins on that key without shuffling them.
+
+Spark knows about buckets only through its catalog. A folder is entered there as an external table
+just long enough to be written or opened; dropping such an entry leaves the files alone.
+"""
+
+import math
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casemart.schemas import Columns, ddl
+
+BUCKET_BYTES = 256 * 2**20
+# A task reads one bucket, so fewer than this would cost more in parallelism than a shuffle does.
+MIN_BUCKETS = 16
+MAX_BUCKETS = 2**16
+
+
+def bucket_count(table_bytes: int) -> int:
+    """A power of two that suits a table of this size; 0 for one too small to be bucketed."""
+    needed = table_bytes / BUCKET_BYTES
+    return min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS) if needed >= MIN_BUCKETS else 0
+
+
+def write_bucketed(
+    rows: DataFrame, folder: str, key: Sequence[str], buckets: int, **options: str
+) -> None:
+    """Write one sorted file per bucket into a new folder."""
+    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+    with _catalog_entry(rows.sparkSession) as name:
+        writer.saveAsTable(name, format="parquet", path=folder, **options)
+
+
+def read_bucketed(
+    spark: SparkSession, folder: str, columns: Columns, key: Sequence[str], buckets: int
+) -> DataFrame:
+    """Open what :func:`write_bucketed` wrote."""
+    names = ", ".join(key)
+    layout = f"clustered by ({names}) sorted by ({names}) into {buckets} buckets"
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_entry(spark) as name:
+        spark.sql(
+            f"create table {name} ({ddl(columns)}) using parquet {layout} location '{location}'"
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    name = f"casemart_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"drop table if exists {name}")

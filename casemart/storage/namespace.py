@@ -5,6 +5,9 @@ replaced together. So every write here goes to a new folder, a *part*, and a sma
 file, a *release*, lists the parts of each table. Creating that file is the only step that readers
 can see: a job that stops before it has changed nothing.
 
+An upsert writes only its own rows, as a part that readers merge with the table's first. A large
+first part is bucketed by key, so that this merge never shuffles it.
+
 A namespace has one writer at a time.
 """
 
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 from casemart.operators.upserts import last_per_key, upsert
 from casemart.schemas import Columns, casts, ddl
 from casemart.storage import files
-from casemart.storage.scratch import scratch_folder, temporary_scratch
+from casemart.storage.buckets import bucket_count, read_bucketed, write_bucketed
+from casemart.storage.scratch import scratch_folder, temporary_scratch, write_parquet
 
 PRODUCTION = "production"
 DEVELOPMENT = "development"
@@ -33,6 +37,7 @@ MAX_APPENDS = 256
 REWRITE_SHARE = 0.25
 
 _REMOVED = "_removed"
+_BARE_FOOTER_BYTES = 3000
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,20 @@ class Table:
     compression: str = "snappy"
 
 
+@dataclass(frozen=True)
+class Part:
+    """A folder of a table, its size in bytes, and its number of buckets if it has any."""
+
+    folder: str
+    size: int
+    buckets: int = 0
+
+    @property
+    def partition(self) -> str:
+        """For a part that is one partition of a write: its name, such as ``a=1/b=2``."""
+        return self.folder.partition("/")[2]
+
+
 class Release:
     """The tables of a namespace at one moment, and the notes in which jobs keep their progress."""
 
@@ -53,7 +72,7 @@ class Release:
         self.spark, self.path, self.number = spark, path, number
         stored = json.loads(files.read_text(spark, _release_file(path, number))) if number else {}
         self.tables = {declared["name"]: Table(**declared) for declared in stored.get("tables", [])}
-        self.parts: dict[str, list[str]] = stored.get("parts", {})
+        self.parts = {name: [Part(**part) for part in stored["parts"][name]] for name in self.tables}
         self.notes: dict[str, str | int] = stored.get("notes", {})
 
     def has(self, table: Table) -> bool:
@@ -75,9 +94,9 @@ class Release:
 
     def partitions(self, table: Table) -> dict[str, str]:
         """For a table written by :meth:`Draft.replace_partitions`: ``a=1/b=2`` to its folder."""
-        return {_partition_of(part): self._folder(table, part) for part in self._parts_of(table)}
+        return {part.partition: self._path(table, part.folder) for part in self._parts_of(table)}
 
-    def _parts_of(self, table: Table) -> list[str]:
+    def _parts_of(self, table: Table) -> list[Part]:
         stored_key = list(self.tables.get(table.name, table).key)
         if stored_key != list(table.key):
             raise ValueError(f"{self.path} has a different {table.name}, with the key {stored_key}")
@@ -91,16 +110,19 @@ class Release:
             return rows
         return last_per_key(rows, table.key, f"struct(part, {_REMOVED} is null)")
 
-    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         columns = {**table.columns, _REMOVED: "boolean", "part": "string"}
+        paths = [self._path(table, part.folder) for part in parts]
         if not parts:
             nulls = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in columns.items())
             return self.spark.sql(f"select {nulls} where false")
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder(table, ""))
-        return reader.parquet(*(self._folder(table, part) for part in parts))
+        if len(parts) == 1 and parts[0].buckets:
+            return read_bucketed(self.spark, paths[0], columns, table.key, parts[0].buckets)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._path(table, ""))
+        return reader.parquet(*paths)
 
-    def _folder(self, table: Table, part: str) -> str:
-        return f"{self.path}/{table.name}/{part}"
+    def _path(self, table: Table, folder: str) -> str:
+        return f"{self.path}/{table.name}/{folder}"
 
 
 class Draft(Release):
@@ -108,7 +130,7 @@ class Draft(Release):
 
     def __init__(self, spark: SparkSession, path: str, number: int):
         super().__init__(spark, path, number)
-        self._last_parts: dict[str, str] = {}
+        self._last_parts: dict[str, Part] = {}
 
     def clear(self, table: Table) -> None:
         """Empty the table."""
@@ -145,48 +167,57 @@ class Draft(Release):
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall into, and leave the others."""
-        part = self._write(table, rows, position=0)
+        folder = self._write(table, rows, position=0).folder
         pattern = "/".join(f"{name}=*" for name in table.partition_by)
-        partitions = files.matching(self.spark, self._folder(table, part), pattern)
+        partitions = files.matching(self.spark, self._path(table, folder), pattern)
         self.drop_partitions(table, partitions)
-        self.parts[table.name] += [f"{part}/{partition}" for partition in partitions]
+        self.parts[table.name] += [self._measured(table, f"{folder}/{name}") for name in partitions]
 
     def drop_partitions(self, table: Table, partitions: Sequence[str]) -> None:
         """Take partitions, named as in :meth:`partitions`, out of the table."""
-        parts, dropped = self._parts_of(table), set(partitions)
-        self._list(table, [part for part in parts if _partition_of(part) not in dropped])
+        dropped = set(partitions)
+        self._list(table, [part for part in self._parts_of(table) if part.partition not in dropped])
 
     def compact(self, table: Table) -> None:
         """Rewrite an appended or upserted table as one part, which any Parquet reader can read."""
-        self.replace(table, self.read(table))
+        buckets = _buckets_for(table, self._parts_of(table))
+        self._list(table, [self._write(table, self.read(table), position=0, buckets=buckets)])
 
     def _extend(self, table: Table, rows: DataFrame, max_added: int) -> None:
-        parts = self._parts_of(table)
-        self._last_parts[table.name] = self._write(table, rows, position=len(parts))
-        self._list(table, [*parts, self._last_parts[table.name]])
-        if len(parts) > max_added:
-            self._fold(table)
-
-    def _fold(self, table: Table) -> None:
-        parts = self._parts_of(table)
-        first, *added = (files.size(self.spark, self._folder(table, part)) for part in parts)
-        if sum(added) >= REWRITE_SHARE * first:
+        stored = self._parts_of(table)
+        part = self._last_parts[table.name] = self._write(table, rows, position=len(stored))
+        # Quiet runs are common, and their parts would cost every reader a merge for nothing.
+        is_empty = part.size <= _BARE_FOOTER_BYTES and self._scan(table, [part]).isEmpty()
+        self._list(table, stored if is_empty else [*stored, part])
+        if stored and not is_empty:
+            self._tidy(table, max_added)
+
+    def _tidy(self, table: Table, max_added: int) -> None:
+        first, *added = self._parts_of(table)
+        is_crowded = len(added) > max_added
+        has_grown = sum(part.size for part in added) >= REWRITE_SHARE * first.size
+        lacks_buckets = _buckets_for(table, [first]) and not first.buckets
+        if lacks_buckets or (is_crowded and has_grown):
             self.compact(table)
-        else:
-            self._list(table, [parts[0], self._write(table, self._added(table), position=1)])
+        elif is_crowded:
+            self._list(table, [first, self._write(table, self._added(table), position=1)])
 
-    def _list(self, table: Table, parts: list[str]) -> None:
+    def _list(self, table: Table, parts: list[Part]) -> None:
         self.tables[table.name], self.parts[table.name] = table, parts
 
-    def _write(self, table: Table, rows: DataFrame, position: int) -> str:
-        part = f"part={position:04d}-{uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, position: int, buckets: int = 0) -> Part:
+        folder = f"part={position:04d}-{uuid.uuid4().hex}"
+        path = self._path(table, folder)
         marker = [_REMOVED] if _REMOVED in rows.columns else []
-        rows.selectExpr(*casts(table.columns), *marker).write.parquet(
-            self._folder(table, part),
-            partitionBy=list(table.partition_by),
-            compression=table.compression,
-        )
-        return part
+        rows = rows.selectExpr(*casts(table.columns), *marker)
+        if buckets:
+            write_bucketed(rows, path, table.key, buckets, compression=table.compression)
+        else:
+            write_parquet(rows, path, table.partition_by, compression=table.compression)
+        return self._measured(table, folder, buckets)
+
+    def _measured(self, table: Table, folder: str, buckets: int = 0) -> Part:
+        return Part(folder, files.size(self.spark, self._path(table, folder)), buckets)
 
 
 class Namespace:
@@ -194,7 +225,7 @@ class Namespace:
 
     def __init__(self, spark: SparkSession, root: str, target: str = PRODUCTION):
         self.spark = spark
-        self.path = f"{root.rstrip('/')}/{target}"
+        self.path = files.absolute(spark, f"{root}/{target}")
         published = files.matching(spark, f"{self.path}/_releases", "*.json")
         self._number = int(published[-1].removesuffix(".json")) if published else 0
 
@@ -227,7 +258,7 @@ class Namespace:
             yield draft
         content = {
             "notes": draft.notes | notes,
-            "parts": draft.parts,
+            "parts": {name: list(map(asdict, parts)) for name, parts in draft.parts.items()},
             "tables": [asdict(table) for table in draft.tables.values()],
         }
         path = _release_file(self.path, draft.number + 1)
@@ -239,13 +270,20 @@ class Namespace:
             draft.replace(table, rows)
         return draft.read(table)
 
+    def compact(self) -> None:
+        """Fold every upserted table's increments into it, so that reading it is a plain scan."""
+        with self.publishing() as draft:
+            for table in list(draft.tables.values()):
+                if table.key and len(draft.parts[table.name]) > 1:
+                    draft.compact(table)
+
     def unused_folders(self, keep_releases: int) -> list[str]:
         """Parts that none of the newest releases lists, to be expired while no job is writing."""
         if keep_releases < 1:
             raise ValueError("the newest release must be kept")
         newest = self._latest_number()
         used = {
-            f"{table}/{part.partition('/')[0]}"
+            f"{table}/{part.folder.partition('/')[0]}"
             for number in range(max(newest - keep_releases, 0) + 1, newest + 1)
             for table, parts in self.release(number).parts.items()
             for part in parts
@@ -265,5 +303,7 @@ def _release_file(path: str, number: int) -> str:
     return f"{path}/_releases/{number:010d}.json"
 
 
-def _partition_of(part: str) -> str:
-    return part.partition("/")[2]
+def _buckets_for(table: Table, parts: Sequence[Part]) -> int:
+    if not table.key or table.partition_by:
+        return 0
+    return bucket_count(sum(part.size for part in parts))

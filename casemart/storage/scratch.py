@@ -33,6 +33,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str], **options) -> None:
+    """Write a new folder. Nobody learns its name before it is whole, so it needs no marker file."""
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.options(**options).parquet(folder, partitionBy=list(partition_by))
+
+
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once, and continue from the written table.
 
@@ -41,7 +47,7 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     adaptive execution can split a hot key.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    write_parquet(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

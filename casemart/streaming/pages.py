@@ -10,7 +10,7 @@ from casemart.functions.coordinates import unsigned_zeros
 from casemart.functions.keys import fingerprint
 from casemart.operators.ordered import in_order, sum_before
 from casemart.operators.upserts import distinct_keys, having_keys, not_yet_in
-from casemart.schemas import REQUEST
+from casemart.schemas import PAGE_ANSWER, REQUEST
 from casemart.session import side_by_side
 from casemart.storage.namespace import Draft, Namespace, Table
 from casemart.storage.scratch import materialize
@@ -76,22 +76,25 @@ def completed_pulls(evidence: DataFrame) -> DataFrame:
 
 
 def _ingest(draft: Draft, fetches: DataFrame) -> None:
-    def append_new_records() -> None:
-        records = (
-            with_features(fetches, list(REQUEST))
-            .selectExpr("feed_year", "explode(features) as feature")
-            .select("feed_year", *request_values(list(REQUEST)))
-            .withColumns(unsigned_zeros())
-            .distinct()
-        )
-        # Repeats are recognized by a digest, the only column of the table that a batch reads.
-        records = materialize(records.withColumn("digest", fingerprint(*FEED_RECORD)), "records")
-        draft.append(FEED_RECORDS, not_yet_in(draft.read(FEED_RECORDS), records, ["digest"]))
-
-    def quarantine_bad_fetches() -> None:
-        draft.append(BAD_FETCHES, diagnosed(with_features(fetches).where("features is null")))
-
-    side_by_side(draft.spark, append_new_records, quarantine_bad_fetches)
+    """Parse each fetch once, into rows that are either a distinct record or a whole ``bad`` one."""
+    is_bad = F.col("features").isNull()
+    parsed = (
+        with_features(fetches, list(REQUEST))
+        .withColumn("bad", F.when(is_bad, F.struct(*PAGE_ANSWER)))
+        .selectExpr("feed_year", "bad", "explode(coalesce(features, array(null))) as feature")
+        .select("feed_year", "bad", *request_values(list(REQUEST)))
+        .withColumns(unsigned_zeros())
+        .distinct()
+    )
+    # Repeats are recognized by a digest, the only column of the table that a batch reads.
+    parsed = materialize(parsed.withColumn("digest", fingerprint(*FEED_RECORD)), "parsed")
+    fresh = not_yet_in(draft.read(FEED_RECORDS), parsed.where("bad is null"), ["digest"])
+    unusable = diagnosed(parsed.where("bad is not null").select("bad.*"))
+    side_by_side(
+        draft.spark,
+        lambda: draft.append(FEED_RECORDS, fresh),
+        lambda: draft.append(BAD_FETCHES, unusable),
+    )
 
 
 def _judge_pulls(draft: Draft, evidence: DataFrame) -> None:

@@ -3,70 +3,61 @@
 Every function returns the table that its job keeps, as it stands after the last batch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.functions.keys import CATEGORY_KEY
 from casemart.sources.inputs import Inputs
 from casemart.storage.namespace import Namespace
 from casemart.streaming import activity, cases, pages
+from casemart.streaming.jobs import STREAM_JOBS
 from casemart.streaming.runner import catch_up, replayed
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest pages as they land into a typed table, without repeats from retries or overlaps."""
-    inputs, warehouse = Inputs(spark, data_dir), Namespace.scratch(spark)
-    catch_up(pages.ingest_pages(warehouse, replayed(inputs, "feed_pages")))
-    return warehouse.read(pages.FEED_RECORDS).select(*pages.FEED_RECORD)
+    records = _after_replay(spark, data_dir, "page_ingest").read(pages.FEED_RECORDS)
+    return records.select(*pages.FEED_RECORD)
 
 
 def stream_pull_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the streams of counts and pages, and announce each pull once its records have landed."""
-    inputs, warehouse = Inputs(spark, data_dir), Namespace.scratch(spark)
-    counts, fetches = replayed(inputs, "feed_counts"), replayed(inputs, "feed_pages")
-    catch_up(pages.track_pulls(warehouse, counts, fetches))
-    return warehouse.read(pages.COMPLETED_PULLS)
+    """Match the streams of counts and pages, and announce each pull once all of it has landed."""
+    return _after_replay(spark, data_dir, "pull_completion").read(pages.COMPLETED_PULLS)
 
 
 def stream_case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the case table current, never letting a late row overwrite a newer one."""
-    inputs, warehouse = Inputs(spark, data_dir), Namespace.scratch(spark)
-    changes = replayed(inputs, "request_changes")
-    catch_up(cases.keep_cases_current(warehouse, inputs.history, changes))
-    return warehouse.read(cases.CURRENT_CASES)
+    return _after_replay(spark, data_dir, "case_upsert").read(cases.CURRENT_CASES)
 
 
 def stream_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly report live, moving cases that are recategorized or redated."""
-    inputs, warehouse = Inputs(spark, data_dir), Namespace.scratch(spark)
-    changes = replayed(inputs, "request_changes")
-    catch_up(cases.keep_report_live(warehouse, inputs.history, changes, inputs.category_map))
-    return warehouse.read(cases.LIVE_REPORT)
+    return _after_replay(spark, data_dir, "monthly_report").read(cases.LIVE_REPORT)
 
 
 def stream_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when each case is closed or reopened, even if its versions arrive out of order."""
-    inputs, warehouse = Inputs(spark, data_dir), Namespace.scratch(spark)
-    catch_up(cases.follow_statuses(warehouse, replayed(inputs, "request_changes")))
-    return warehouse.read(cases.STATUS_TRANSITIONS)
+    return _after_replay(spark, data_dir, "status_transitions").read(cases.STATUS_TRANSITIONS)
 
 
 def stream_new_category_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving requests for categories that neither the list nor the history has seen."""
-    inputs, warehouse = Inputs(spark, data_dir), Namespace.scratch(spark)
-    changes = replayed(inputs, "request_changes")
-    catch_up(activity.watch_categories(warehouse, inputs.history, changes, inputs.category_map))
-    return warehouse.read(activity.CATEGORY_ALERTS).drop(*CATEGORY_KEY)
+    alerts = _after_replay(spark, data_dir, "new_category_alerts").read(activity.CATEGORY_ALERTS)
+    return alerts.drop(*CATEGORY_KEY)
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a rolling seven-day count of openings per subject, counting redelivered rows once."""
-    inputs, warehouse = Inputs(spark, data_dir), Namespace.scratch(spark)
-    catch_up(activity.count_rolling_volume(warehouse, replayed(inputs, "request_changes")))
-    return warehouse.read(activity.ROLLING_VOLUME)
+    return _after_replay(spark, data_dir, "sliding_volume").read(activity.ROLLING_VOLUME)
 
 
 def stream_location_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of requests at one address as they build up."""
+    return _after_replay(spark, data_dir, "location_sessions").read(activity.LOCATION_SESSIONS)
+
+
+def _after_replay(spark: SparkSession, data_dir: str, job: str) -> Namespace:
     inputs, warehouse = Inputs(spark, data_dir), Namespace.scratch(spark)
-    catch_up(activity.detect_bursts(warehouse, replayed(inputs, "request_changes")))
-    return warehouse.read(activity.LOCATION_SESSIONS)
+    catch_up(STREAM_JOBS[job](warehouse, inputs, partial(replayed, inputs)))
+    return warehouse

@@ -7,24 +7,21 @@ State that grows with the data therefore lives in the stored tables, not in a st
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from casemart.schemas import Columns, ddl
+from casemart.schemas import ddl
 from casemart.sources.inputs import TABLES, Inputs
-from casemart.storage import files
 from casemart.storage.namespace import Draft, Namespace
 from casemart.storage.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 
 
-def arriving(
-    spark: SparkSession, folder: str, columns: Columns, files_per_batch: int, form: str = "parquet"
-) -> DataFrame:
-    """The files that appear in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder, form)
+def arriving(inputs: Inputs, table: str, files_per_batch: int) -> DataFrame:
+    """The files that appear in an input table's folder, as a stream with the declared schema."""
+    reader = inputs.spark.readStream.schema(ddl(TABLES[table]))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inputs.path(table))
 
 
 def replayed(inputs: Inputs, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -32,13 +29,13 @@ def replayed(inputs: Inputs, table: str, batches: int = REPLAY_BATCHES) -> DataF
 
     A table of enough files is streamed where it lies. Any other is first copied into more files.
     """
-    spark, rows, folder = inputs.spark, inputs.read(table), inputs.path(table)
-    file_count = len(rows.inputFiles())
-    if file_count < batches:
-        folder = scratch_folder(spark, table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        file_count = len(files.matching(spark, folder, "*.parquet"))
-    return arriving(spark, folder, TABLES[table], math.ceil(file_count / batches))
+    rows = inputs.read(table)
+    if len(rows.inputFiles()) < batches:
+        inputs = Inputs(inputs.spark, scratch_folder(inputs.spark, "replay"))
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer.parquet(inputs.path(table))
+        rows = inputs.read(table)
+    return arriving(inputs, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def exactly_once(
