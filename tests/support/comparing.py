@@ -15,7 +15,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(data_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(table)
     return connection
 
 
@@ -25,18 +26,18 @@ def assert_matches_specification(actual: pa.Table, spec: Specification, data_dir
     actual = actual.drop_columns(list(spec.open_columns))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    assert_same_rows(actual, expected)
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal as multisets; floats may differ in their last digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_is_close, got, wanted)), f"{got} instead of {wanted}"
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
 
 
 def _order(row: tuple) -> list[tuple]:
