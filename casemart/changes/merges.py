@@ -13,6 +13,8 @@ from casemart.models.staging import deliveries
 from casemart.operators.counts import fill_with_zeros, for_each
 from casemart.operators.upserts import narrowed_to
 from casemart.operators.versions import PRECEDENCE, greatest_row, latest_per_case
+from casemart.quality.checks import UNKNOWN_STATUS
+from casemart.quality.gate import in_batches
 from casemart.schemas import CLOSED, OPEN, REQUEST
 from casemart.storage.namespace import Table
 from casemart.storage.scratch import materialize
@@ -73,6 +75,31 @@ def outdated_by_merging(history: DataFrame, changes: DataFrame) -> DataFrame:
     return compared.where("differing_columns is not null")
 
 
+def held_back_by_blocks(delivered: DataFrame) -> DataFrame:
+    """Cases that are 'missing' or 'outdated' because the last run to deliver them was blocked."""
+    batches = in_batches(delivered)
+    blocked = batches.where(UNKNOWN_STATUS).selectExpr("batch", "true as is_blocked")
+    judged = batches.join(materialize(blocked.distinct(), "blocked"), "batch", "left")
+    judged = judged.where("case_id is not null")
+    version = F.struct("run_date", *PRECEDENCE)
+    winners = (
+        narrowed_to(judged, judged.where("is_blocked"), ["case_id"])
+        .groupBy("case_id")
+        .agg(
+            F.max(version).alias("due"),
+            F.max(F.when(F.col("is_blocked").isNull(), version)).alias("stored"),
+        )
+    )
+    due, stored = F.col("due"), F.col("stored")
+    compared = winners.select(
+        "case_id",
+        due["run_date"].alias("blocked_run_date"),
+        F.when(stored.isNull(), "missing").otherwise("outdated").alias("impact"),
+        F.when(stored.isNotNull(), differing_fields(stored, due, _CONTENT)).alias("stale_columns"),
+    )
+    return compared.where("impact = 'missing' or stale_columns is not null")
+
+
 def cases_after_each_run(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored, open and closed cases of each subject right after each run.
 

@@ -21,6 +21,12 @@ def full_vs_incremental_reconciliation(spark: SparkSession, data_dir: str) -> Da
     return merges.outdated_by_merging(inputs.history, inputs.changes)
 
 
+def blocked_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases to fetch again: those that a blocked run would have added or brought up to date."""
+    inputs = Inputs(spark, data_dir)
+    return merges.held_back_by_blocks(deliveries(inputs.history, inputs.changes))
+
+
 def warehouse_as_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many open and closed cases the warehouse showed per subject after each past run."""
     inputs = Inputs(spark, data_dir)
@@ -46,3 +52,9 @@ def case_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases handed from one subject to another, which shows where intake routes them wrongly."""
     inputs = Inputs(spark, data_dir)
     return timelines.transfers(deliveries(inputs.history, inputs.changes))
+
+
+def case_reopen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each type's closings that were taken back, a sign of closing cases too early."""
+    inputs = Inputs(spark, data_dir)
+    return timelines.reopenings(deliveries(inputs.history, inputs.changes), inputs.category_map)

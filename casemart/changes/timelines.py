@@ -7,10 +7,12 @@ A case can have any number of edits, so all ordering goes through
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.times import elapsed
+from casemart.models.categories import standardized
 from casemart.operators.ordered import Ordered, following, in_order, previous, sum_before
 from casemart.operators.upserts import distinct_keys, having_keys
 from casemart.operators.versions import deciding_columns, latest_per_case
-from casemart.schemas import CLOSED, OPEN, request_columns
+from casemart.schemas import CLOSED, NAMES, OPEN, request_columns
 from casemart.storage.namespace import Draft, Table
 
 EDIT = ["case_id", "last_update_datetime"]
@@ -90,6 +92,34 @@ def transfers(delivered: DataFrame) -> DataFrame:
     )
 
 
+def reopenings(delivered: DataFrame, category_map: DataFrame) -> DataFrame:
+    """How often, and how soon, cases closed under each subject and standard type were reopened."""
+    usable = delivered.where(F.col("case_status").isin(CLOSED, OPEN))
+    closings = (
+        timelines(edits(usable, [*NAMES, "case_status"]), usable)
+        .adding(status_before=previous("case_status"))
+        .where("case_status is distinct from status_before")
+        .adding(reopened_at=following("last_update_datetime"))
+        .rows.where(F.col("case_status") == CLOSED)
+    )
+    minutes = elapsed("MINUTE", F.col("last_update_datetime"), F.col("reopened_at"))
+    counts = closings.groupBy(*NAMES).agg(
+        F.count("*").alias("closed"),
+        F.count("reopened_at").alias("reopened"),
+        F.sum(minutes.cast("double")).alias("minutes"),
+    )
+    return (
+        standardized(counts, category_map)
+        .groupBy("subject_name", "type_name")
+        .agg(
+            F.sum("closed").alias("closed_count"),
+            F.sum("reopened").alias("reopened_count"),
+            (F.sum("reopened") / F.sum("closed")).alias("reopen_rate"),
+            F.try_divide(F.sum("minutes"), F.sum("reopened")).alias("mean_minutes_to_reopen"),
+        )
+    )
+
+
 def status_edits(rows: DataFrame) -> DataFrame:
     """Each case's status, closed or open, at each update time. Where rows disagree, it is open."""
     usable = rows.dropna(subset=EDIT).where(F.col("case_status").isin(CLOSED, OPEN))

@@ -44,9 +44,8 @@ def digest(*expressions: str) -> Column:
 
 
 def fingerprint(*expressions: str) -> Column:
-    """The :func:`digest` as 32 hex digits, to serve as the values' key."""
-    halves = (f"lpad(hex({_hash(expressions, seed)}), 16, '0')" for seed in (1, 2))
-    return F.expr(f"lower(concat({', '.join(halves)}))")
+    """The :func:`digest` as 32 lower-case hex digits, to serve as the values' key."""
+    return F.expr(f"md5(concat_ws('-', {_hash(expressions, 1)}, {_hash(expressions, 2)}))")
 
 
 def date_id() -> Column:

@@ -29,18 +29,14 @@ FACT_CASES = Table("fact_requests", _COLUMNS, key=["case_id"])
 
 def facts(requests: DataFrame) -> DataFrame:
     """One fact for each row."""
-    return requests.select(
-        "case_id",
-        "object_id",
-        *category_key(),
-        date_id(),
-        "case_status",
-        geography_id(),
-        open_year(),
-        open_month(),
-    )
+    return _with_other_keys(requests.select("*", *category_key()))
 
 
 def listed_facts(requests: DataFrame, category_map: DataFrame) -> DataFrame:
     """One fact for each row whose category is on the list, as a full rebuild keeps them."""
-    return facts(requests.join(category_map, NAMES, "left_semi"))
+    return _with_other_keys(requests.join(category_map.select(*NAMES, *category_key()), NAMES))
+
+
+def _with_other_keys(categorized: DataFrame) -> DataFrame:
+    keyed = categorized.select("*", date_id(), geography_id(), open_year(), open_month())
+    return keyed.selectExpr(*_COLUMNS)

@@ -31,4 +31,13 @@ def ranked(frequencies: DataFrame, group: Sequence[str], value: str) -> GroupedD
 
 def percentile(value: str, percent: int) -> Column:
     """Aggregate over :func:`ranked`: the value at ascending position ceil(n * percent / 100)."""
-    return F.min(F.when(F.col("_up_to") * 100 >= F.col("_total") * percent, F.col(value)))
+    return F.min(F.when(_has_reached(percent), F.col(value)))
+
+
+def share_above(percent: int) -> Column:
+    """Aggregate over :func:`ranked`: the share of rows that exceed the :func:`percentile`."""
+    return 1 - F.min(F.when(_has_reached(percent), F.col("_up_to") / F.col("_total")))
+
+
+def _has_reached(percent: int) -> Column:
+    return F.col("_up_to") * 100 >= F.col("_total") * percent

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from casemart.functions.coordinates import is_finite
 from casemart.functions.labels import most_frequent
 from casemart.functions.times import resolution_minutes
+from casemart.models.cases import standard_cases
+from casemart.operators.percentiles import histogram, percentile, ranked, share_above
 from casemart.operators.polygons import locate
 from casemart.operators.versions import latest_per_case
+from casemart.reports.resolution import TARGET_PERCENT
 from casemart.schemas import OPEN, request_columns
 from casemart.storage.namespace import Table
+from casemart.storage.scratch import materialize
 
 _POINT = ["geometry_x", "geometry_y"]
 
@@ -61,6 +65,41 @@ def scorecard(requests: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     )
 
 
+def service_equity(
+    requests: DataFrame, category_map: DataFrame, neighborhoods: DataFrame
+) -> DataFrame:
+    """Each neighborhood's late cases against those expected from its mix of request types.
+
+    A resolved case is late if it took longer than its type's citywide target. A ``late_ratio``
+    above 1 thus means slower service, and not merely requests of slower kinds.
+    """
+    cases = standard_cases(requests, category_map, "open_datetime", "closed_datetime", *_POINT)
+    cases = cases.select("type_name", resolution_minutes().alias("minutes"), *_POINT)
+    cases = materialize(cases.dropna(subset=["type_name", "minutes"]), "cases")
+    targets = ranked(histogram(cases, ["type_name"], "minutes"), ["type_name"], "minutes").agg(
+        percentile("minutes", TARGET_PERCENT).alias("target_minutes"),
+        share_above(TARGET_PERCENT).alias("late_share"),
+    )
+    measures = {
+        "resolved_count": F.count("*"),
+        "late_count": F.count_if(F.col("minutes") > F.col("target_minutes")),
+        "expected_late": F.sum("late_share"),
+    }
+    points = (
+        _on_the_map(cases)
+        .join(materialize(targets, "targets"), "type_name")
+        .groupBy(*_POINT)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+    return (
+        locate(points, *_POINT, neighborhoods, "neighborhood_id")
+        .where("neighborhood_id is not null")
+        .groupBy("neighborhood_id")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .withColumn("late_ratio", F.try_divide("late_count", "expected_late"))
+    )
+
+
 def _on_the_map(requests: DataFrame) -> DataFrame:
     x, y = map(F.col, _POINT)
     finite = requests.where(is_finite(x) & is_finite(y))

@@ -20,6 +20,12 @@ def neighborhood_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighborhoods.scorecard(inputs.history, inputs.neighborhoods)
 
 
+def neighborhood_service_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which neighborhoods wait longer than the rest of the city for the same kinds of request."""
+    inputs = Inputs(spark, data_dir)
+    return neighborhoods.service_equity(inputs.history, inputs.category_map, inputs.neighborhoods)
+
+
 def grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of requests on a 250-meter grid, with its local peaks marked."""
     return hotspots.heat_grid(Inputs(spark, data_dir).history)

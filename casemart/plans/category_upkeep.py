@@ -1,6 +1,7 @@
 """Maintaining the category list: loading it, previewing and applying edits, proposing new ones."""
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,4 +126,5 @@ def suggest_types(
 
 def _spelling(name: str) -> Column:
     """A name's ASCII letters and digits in lower case, so that spacing and case cost no edits."""
-    return F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
+    kept = F.regexp_replace(name, "[^A-Za-z0-9]", "")
+    return F.translate(kept, string.ascii_uppercase, string.ascii_lowercase)

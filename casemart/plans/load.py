@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from casemart.feed.documents import announced_counts, page_records
 from casemart.feed.watermarks import is_in_delta, year_states
-from casemart.models.staging import HISTORY, STAGING, Run
+from casemart.models.facts import FACT_CASES
+from casemart.models.staging import HISTORY, STAGING, Run, deliveries
 from casemart.plans import lake
 from casemart.plans.incremental_build import apply_run, merge_run
 from casemart.schemas import LOAD_RECORD, REQUEST
 from casemart.sources.landing import Landing
-from casemart.storage.namespace import Namespace, Table
+from casemart.storage.namespace import Namespace, Release, Table
 from casemart.storage.scratch import materialize
 
 STARTED, STAGED, MERGED, RECORDED = "started", "staged", "merged", "recorded"
@@ -92,6 +93,18 @@ def adopt_deliveries(warehouse: Namespace, delivered: DataFrame, category_map: D
         merge_run(draft, Run(HISTORY, delivered), category_map)
 
 
+def restore_from_lake(
+    target: Namespace, source: Release, history: DataFrame, category_map: DataFrame
+) -> None:
+    """Recover the star into an empty namespace, from the history and the lake that ``source`` has.
+
+    The service is not asked again, and archived runs serve as well as recent ones. No check blocks.
+    """
+    if target.latest().has(FACT_CASES):
+        raise ValueError(f"{target.path} already has a star schema")
+    adopt_deliveries(target, deliveries(history, lake.whole_lake(source)), category_map)
+
+
 def stage_changed_years(
     warehouse: Namespace, landing: Landing, run_date: date, years: Sequence[int] | None = None
 ) -> None:

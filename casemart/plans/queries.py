@@ -87,6 +87,15 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.whole_lake(warehouse.latest()).select(*REQUEST, "run_date", "tier")
 
 
+def warehouse_restore_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover a lost warehouse from the history and the compacted lake; return its report."""
+    inputs = Inputs(spark, data_dir)
+    surviving, restored = _with_lake(inputs), Namespace.scratch(spark)
+    lake.archive_expired(surviving)
+    load.restore_from_lake(restored, surviving.latest(), inputs.history, inputs.category_map)
+    return restored.read(MONTHLY_REPORT)
+
+
 def history_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by opening year, clustered by case, and describe each stored year."""
     warehouse = Namespace.scratch(spark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemart.models.categories import unlisted_names
 from casemart.models.staging import deliveries
-from casemart.quality import audits, checks, gate, profile, quarantine
+from casemart.quality import audits, checks, gate, profile, quarantine, shift
 from casemart.sources.inputs import Inputs
 from casemart.storage.namespace import Namespace
 
@@ -74,6 +74,12 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(Inputs(spark, data_dir).history)
 
 
+def run_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run's mix of subjects, channels, statuses and places is from earlier runs'."""
+    inputs = Inputs(spark, data_dir)
+    return shift.mix_shift(inputs.changes, inputs.category_map)
+
+
 def lake_audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log against the rows really in the lake: lost, unlogged and miscounted files."""
     inputs = Inputs(spark, data_dir)

@@ -86,6 +86,11 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.daily_backlog(Inputs(spark, data_dir).history)
 
 
+def month_end_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's unfinished cases by age at every month's end, to tell a rush from neglect."""
+    return resolution.backlog_by_age(Inputs(spark, data_dir).history)
+
+
 def closure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of cases still open after each number of days, counting unfinished ones fairly."""
     return resolution.survival(Inputs(spark, data_dir).history)

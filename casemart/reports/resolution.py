@@ -3,10 +3,20 @@
 A case is *resolved* if it closed at or after its opening, whatever its status says.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.times import elapsed, open_year, resolution_minutes, utc
+from casemart.functions.times import (
+    elapsed,
+    month_number,
+    month_start,
+    open_year,
+    resolution_minutes,
+    utc,
+)
 from casemart.models.cases import standard_cases
 from casemart.operators.counts import fill_with_zeros, for_each
 from casemart.operators.ordered import in_order, sum_before
@@ -17,6 +27,7 @@ from casemart.storage.scratch import materialize
 
 END_OF_HISTORY = "2023-01-01"
 TARGET_PERCENT = 90
+AGE_BAND_DAYS = (0, 7, 30, 90, 365)
 
 _SPAN = ["open_datetime", "closed_datetime"]
 
@@ -109,6 +120,50 @@ def daily_backlog(requests: DataFrame) -> DataFrame:
     return fill_with_zeros(in_span, grid).withColumn("backlog", backlog)
 
 
+def backlog_by_age(
+    requests: DataFrame, as_of: str = END_OF_HISTORY, bands: Sequence[int] = AGE_BAND_DAYS
+) -> DataFrame:
+    """Each subject's unfinished cases at the end of every month before ``as_of``, by age band.
+
+    A case is not repeated for each month that it stays open. It counts +1 in the month in which it
+    enters a band and -1 in that in which it leaves, and the backlog is the running sum.
+    """
+    band = ["subject_name", "older_than_days"]
+    month, end = F.col("month"), month_number(utc(as_of))
+
+    def at_age(days: str) -> Column:
+        return F.col("open_datetime") + F.make_dt_interval(days)
+
+    limits = ", ".join(f"{low}, {high}" for low, high in pairwise([*bands, "null"]))
+    steps = (
+        _plausible_cases(requests)
+        .selectExpr("*", f"stack({len(bands)}, {limits}) as (older_than_days, up_to_days)")
+        .withColumn("enters", month_number(at_age("older_than_days")))
+        .withColumn("leaves", month_number(F.least(at_age("up_to_days"), "closed_datetime")))
+        .where("leaves is null or enters < leaves")
+        .selectExpr(*band, "stack(2, enters, 1, leaves, -1) as (month, step)")
+        .where(month < end)
+        .groupBy(*band, month)
+        .agg(F.sum("step").alias("step"))
+    )
+    in_time = Window.partitionBy(*band).orderBy(month)
+    levels = steps.select(
+        *band,
+        F.sequence(month, F.coalesce(F.lead(month).over(in_time), end) - 1).alias("months"),
+        F.sum("step").over(in_time).alias("open_count"),
+    )
+    return (
+        levels.where("open_count > 0")
+        .withColumn("month", F.explode("months"))
+        .select(
+            "subject_name",
+            F.last_day(month_start(month)).alias("month_end"),
+            F.col("older_than_days").cast("bigint"),
+            "open_count",
+        )
+    )
+
+
 def survival(requests: DataFrame, as_of: str = END_OF_HISTORY) -> DataFrame:
     """Each subject's Kaplan-Meier curve: the share of cases still open after each number of days.
 

@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.upserts import last_per_key, upsert
+from casemart.operators.upserts import last_per_key
 from casemart.schemas import Columns, casts, ddl
 from casemart.storage import files
 from casemart.storage.buckets import bucket_count, read_bucketed, write_bucketed
@@ -84,7 +84,9 @@ class Release:
         parts = self._parts_of(table)
         if not table.key or len(parts) < 2:
             return self._scan(table, parts).selectExpr(*table.columns)
-        merged = upsert(self._scan(table, parts[:1]), self._added(table), table.key)
+        first, added = self._scan(table, parts[:1]), self._scan(table, parts[1:])
+        newest = added if len(parts) == 2 else _net_effect(table, added)
+        merged = first.join(added, list(table.key), "left_anti").unionByName(newest)
         return merged.where(f"{_REMOVED} is null").selectExpr(*table.columns)
 
     def create_views(self) -> None:
@@ -102,14 +104,6 @@ class Release:
             raise ValueError(f"{self.path} has a different {table.name}, with the key {stored_key}")
         return self.parts.get(table.name, [])
 
-    def _added(self, table: Table) -> DataFrame:
-        """The net effect of all parts after the first. Within a part, a row beats a removal."""
-        parts = self._parts_of(table)[1:]
-        rows = self._scan(table, parts)
-        if not table.key or len(parts) < 2:
-            return rows
-        return last_per_key(rows, table.key, f"struct(part, {_REMOVED} is null)")
-
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         columns = {**table.columns, _REMOVED: "boolean", "part": "string"}
         paths = [self._path(table, part.folder) for part in parts]
@@ -187,7 +181,8 @@ class Draft(Release):
         stored = self._parts_of(table)
         part = self._last_parts[table.name] = self._write(table, rows, position=len(stored))
         # Quiet runs are common, and their parts would cost every reader a merge for nothing.
-        is_empty = part.size <= _BARE_FOOTER_BYTES and self._scan(table, [part]).isEmpty()
+        may_be_empty = bool(table.key) and part.size <= _BARE_FOOTER_BYTES
+        is_empty = may_be_empty and self._scan(table, [part]).isEmpty()
         self._list(table, stored if is_empty else [*stored, part])
         if stored and not is_empty:
             self._tidy(table, max_added)
@@ -200,7 +195,8 @@ class Draft(Release):
         if lacks_buckets or (is_crowded and has_grown):
             self.compact(table)
         elif is_crowded:
-            self._list(table, [first, self._write(table, self._added(table), position=1)])
+            folded = _net_effect(table, self._scan(table, added))
+            self._list(table, [first, self._write(table, folded, position=1)])
 
     def _list(self, table: Table, parts: list[Part]) -> None:
         self.tables[table.name], self.parts[table.name] = table, parts
@@ -303,6 +299,13 @@ def _release_file(path: str, number: int) -> str:
     return f"{path}/_releases/{number:010d}.json"
 
 
+def _net_effect(table: Table, added: DataFrame) -> DataFrame:
+    """What the rows of several added parts come to. Within a part, a row beats a removal."""
+    if not table.key:
+        return added
+    return last_per_key(added, table.key, f"struct(part, {_REMOVED} is null)")
+
+
 def _buckets_for(table: Table, parts: Sequence[Part]) -> int:
     if not table.key or table.partition_by:
         return 0

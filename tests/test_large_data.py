@@ -16,6 +16,7 @@ from tests.support.plans import as_if_large
 
 QUERIES = named_queries()
 WITH_HOT_KEY_PATHS = [
+    "case_reopen_rates",
     "case_transfer_matrix",
     "case_version_history",
     "initial_backfill_load",
