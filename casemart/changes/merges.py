@@ -11,6 +11,7 @@ from casemart.functions.keys import digest
 from casemart.functions.labels import differing_fields
 from casemart.models.staging import deliveries
 from casemart.operators.counts import fill_with_zeros, for_each
+from casemart.operators.skew import salted_join
 from casemart.operators.upserts import narrowed_to
 from casemart.operators.versions import PRECEDENCE, greatest_row, latest_per_case
 from casemart.quality.checks import UNKNOWN_STATUS
@@ -139,7 +140,7 @@ def late_rows(changes: DataFrame) -> DataFrame:
         .groupBy(*version, "run_date", "feed_year")
         .agg(F.count("*").alias("copies"))
     )
-    first_run = F.min("run_date").over(Window.partitionBy(*version))
+    copies = copies.withColumn("first_run", F.min("run_date").over(Window.partitionBy(*version)))
 
     earlier_runs = _case_by_run().rowsBetween(Window.unboundedPreceding, -1)
     known_updates = (
@@ -150,8 +151,7 @@ def late_rows(changes: DataFrame) -> DataFrame:
         .where("known_update is not null")
     )
     return (
-        copies.withColumn("first_run", first_run)
-        .join(materialize(known_updates, "updates"), ["case_id", "run_date"], "left")
+        salted_join(copies, known_updates, ["case_id", "run_date"], "left", sized_by=changes)
         .groupBy("run_date", "feed_year")
         .agg(
             F.sum("copies").alias("row_count"),

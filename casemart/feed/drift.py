@@ -13,6 +13,7 @@ from casemart.feed.documents import (
 from casemart.feed.watermarks import is_in_delta, with_watermark
 from casemart.functions.documents import with_parsed
 from casemart.functions.labels import differing_fields
+from casemart.operators.skew import salted_join
 from casemart.operators.upserts import narrowed_to
 from casemart.operators.versions import latest_per_case
 from casemart.schemas import NAMES, REQUEST, TIMES
@@ -88,7 +89,7 @@ def unfetched_drift(fetches: DataFrame, load_log: DataFrame, delivered: DataFram
         .when(differs(NAMES), "category")
     )
     return (
-        source.join(stored, "case_id", "left")
+        salted_join(source, stored, ["case_id"], "left")
         .select(*RECORD, "case_id", drift.alias("drift"))
         .where("drift is not null")
     )

@@ -21,23 +21,29 @@ ZONE_CENTERS = Table(
 
 Centers = list[list[float]]
 
+# The block solver fails when seeding finds fewer than k centers.
+_K_MEANS = {"weightCol": "weight", "maxIter": 300, "initSteps": 4, "solver": "row"}
+
 
 def fit_centers(points: DataFrame, k: int, tolerance: float, starts: int) -> Centers:
-    """The best of several weighted k-means fits to ``features`` and ``weight``, in sorted order.
+    """The best of several k-means fits to distinct ``features`` and their ``weight``, sorted.
 
     A fit that leaves a center without points loses to one that uses them all.
     """
+    few = points.select("features").take(k + 1)
+    if len(few) <= k:
+        return sorted(row.features for row in few)
+
+    vectors = points.withColumn("features", array_to_vector("features"))
 
     def fit(seed: int) -> tuple[int, float, Centers]:
-        learner = KMeans(k=k, seed=seed, tol=tolerance, maxIter=300, initSteps=4, weightCol="weight")
-        model = learner.fit(points.withColumn("features", array_to_vector("features")))
+        model = KMeans(k=k, seed=seed, tol=tolerance, **_K_MEANS).fit(vectors)
         sizes = model.summary.clusterSizes
         used = [center.tolist() for center, size in zip(model.clusterCenters(), sizes) if size]
         return -len(used), model.summary.trainingCost, sorted(used)
 
-    if points.isEmpty():
-        return []
-    return min(side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(starts))))[2]
+    fits = side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+    return min(fits)[2]
 
 
 def nearest_center(coordinates: list[str], centers: Centers) -> Column:
@@ -82,7 +88,8 @@ def season_groups(requests: DataFrame, category_map: DataFrame, groups: int = 5)
     """Each standard type's volume, peak month and group of types with a similar yearly profile."""
     types = materialize(by_calendar_month(requests, category_map, ["type_name"]), "types")
     shares = [f"months[{month}] / total" for month in range(12)]
-    profiles = types.selectExpr(f"array({', '.join(shares)}) as features", "1 as weight")
+    profile = F.expr(f"array({', '.join(shares)}) as features")
+    profiles = types.groupBy(profile).agg(F.count("*").alias("weight"))
     centers = fit_centers(profiles, groups, tolerance=1e-6, starts=6)
     return types.select(
         "type_name",

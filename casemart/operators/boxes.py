@@ -44,6 +44,11 @@ def box_of(single: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def is_small(box: Column) -> Column:
+    """Whether a box has so few points that they can be looked at one by one."""
+    return box["size"] <= _SMALL_BOX
+
+
 def box_distance(one: Column, other: Column) -> Column:
     """The least distance that points of two boxes can have."""
 
@@ -137,24 +142,21 @@ def summarize(members: DataFrame, within: str, *extras: Column) -> DataFrame:
 def split(members: DataFrame, boxes: DataFrame, *, in_time: bool) -> DataFrame:
     """The points of the given boxes, each with the ``key`` of a smaller box.
 
-    A box falls into at most 64 parts: a small one into its single positions, a large one along a
-    grid over its extent. ``parent`` is the key of the box that a point was in before.
+    A large box is cut along a grid over its extent. A small one falls into its single positions
+    or, with ``in_time``, its single points. ``parent`` is the key that a point had before.
     """
     at, box = F.col("point"), F.col("box")
 
-    def part(value: Column, low: Column, high: Column, parts: Column) -> Column:
-        on_grid = F.least(F.floor(F.try_divide(value - low, high - low) * parts), parts - 1)
-        return F.when(box["size"] <= _SMALL_BOX, value).otherwise(on_grid)
-
-    across = F.lit(_PARTS_PER_AXIS)
-    at_one_place = (box["x0"] == box["x1"]) & (box["y0"] == box["y1"])
-    along = F.when(at_one_place, _PARTS_PER_AXIS**3).otherwise(across)
-    moment = part(at["t"], box["first"]["t"], box["last"]["t"], along) if in_time else F.lit(0)
-    x, y = (part(at[axis], box[f"{axis}0"], box[f"{axis}1"], across) for axis in "xy")
+    def part(axis: str) -> Column:
+        low, high = box[f"{axis}0"], box[f"{axis}1"]
+        on_grid = F.floor(F.try_divide(at[axis] - low, high - low) * _PARTS_PER_AXIS)
+        return F.when(is_small(box), at[axis]).otherwise(F.least(on_grid, F.lit(_PARTS_PER_AXIS - 1)))
 
-    chosen = materialize(boxes.distinct().select("box.key", "box"), "boxes")
-    inside = members.join(chosen, "key").selectExpr("point", "box", "key as parent")
-    return materialize(_keyed(inside, "parent", x, y, moment).drop("box"), "members")
+    moment = F.when(F.lit(in_time) & is_small(box), at["t"])
+    extents = boxes.select("box.key", box.dropFields("first", "last").alias("box")).distinct()
+    inside = members.select("key", "point").join(materialize(extents, "boxes"), "key")
+    parts = _keyed(inside.withColumnRenamed("key", "parent"), "parent", part("x"), part("y"), moment)
+    return materialize(parts.drop("box"), "members")
 
 
 def with_parts(rows: DataFrame, name: str, parts: DataFrame) -> DataFrame:

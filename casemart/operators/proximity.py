@@ -8,12 +8,16 @@ from casemart.operators.boxes import (
     Reach,
     box_of,
     distance,
+    is_small,
     split,
     summarize,
     with_parts,
 )
 from casemart.operators.components import connected_components
 from casemart.operators.counts import union_all
+from casemart.operators.ordered import following, in_order
+from casemart.operators.skew import salted_join
+from casemart.operators.upserts import narrowed_to
 from casemart.storage.scratch import materialize
 
 
@@ -21,34 +25,37 @@ def first_nearby(points: DataFrame, reach: Reach) -> DataFrame:
     """For each ``point`` that has near points before it, the ``first`` of them.
 
     A box whose first point is near has nothing better to offer, and neither has one that starts
-    after the best point found so far. Only the other boxes within reach are split.
+    after the best point found so far. Of the other boxes within reach, a large one that starts too
+    early is entered at its first point in time, and the rest are split.
     """
     at, box = F.col("point"), F.col("box")
     may_help = reach.may_reach(box, box_of(at)) & (box["first"] < F.col("best"))
     is_hit = reach.reaches(box["first"], at)
     best_hit = F.min(F.when(is_hit, box["first"])).over(Window.partitionBy(at["id"]))
+    starts_early = ~is_small(box) & (box["first"]["t"] < at["t"] - reach.window)
     # A part that starts after a near point of the part before it is dropped within the join.
     rival = F.lag(box["first"]).over(Window.partitionBy("parent").orderBy(box["first"]))
     is_outdone = F.coalesce(reach.reaches(F.col("rival"), at), F.lit(False))
 
-    members = materialize(reach.in_cells(points), "members")
-    cells = summarize(members, "kind")
-    probes = (
-        reach.cell_tiles.own(members, at)
-        .join(reach.cell_tiles.around(cells, box), TILE)
-        .select("point", "box", at.alias("best"))
-    )
+    members, tiles = materialize(reach.in_cells(points), "members"), reach.cell_tiles
+    cells = tiles.around(summarize(members, "kind"), box)
+    probes = salted_join(tiles.own(members, at), cells, TILE).select(at, box, at.alias("best"))
     hits = []
     while True:
         narrowed = probes.where(may_help).withColumn("best", F.least("best", best_hit))
         probes = materialize(narrowed.where(box["first"] <= F.col("best")), "probes")
         hits.append(probes.where(is_hit).select("point", "best"))
         undecided = probes.where(~is_hit)
-        if undecided.isEmpty():
+        remaining, early = undecided.agg(F.count("*"), F.count_if(starts_early)).first()
+        if not remaining:
             return union_all(hits).groupBy("point").agg(F.min("best").alias("first"))
-        members = split(members, undecided.select("box"), in_time=True)
-        parts = materialize(summarize(members, "parent").withColumn("rival", rival), "parts")
-        probes = with_parts(undecided, "box", parts).where(~is_outdone).drop("rival")
+        if early:
+            entered = _entered_in_time(undecided.where(starts_early), members, reach.window)
+            probes = undecided.where(~starts_early).unionByName(entered)
+        else:
+            members = split(members, undecided.select("box"), in_time=True)
+            parts = materialize(summarize(members, "parent").withColumn("rival", rival), "parts")
+            probes = with_parts(undecided, "box", parts).where(~is_outdone).drop("rival")
 
 
 def chained_clusters(points: DataFrame, reach: Reach) -> DataFrame:
@@ -69,7 +76,8 @@ def chained_clusters(points: DataFrame, reach: Reach) -> DataFrame:
     )
     clusters = materialize(clusters, "clusters")
     labelled = grouped.select("box.key", "component").join(clusters, "component")
-    return members.join(labelled, "key").select(*points.columns, "cluster_id", "cluster_size")
+    clustered = salted_join(members, labelled, ["key"])
+    return clustered.select(*points.columns, "cluster_id", "cluster_size")
 
 
 def sparse_neighbors(sparse: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
@@ -78,16 +86,31 @@ def sparse_neighbors(sparse: DataFrame, points: DataFrame, reach: Reach) -> Data
     Only for centers of which a cell holds a bounded number: each point then meets a bounded
     number of them. All points must have the same time.
     """
-    center = F.col("center")
-    centers = sparse.select("kind", F.col("point").alias("center"))
+    at, center, tiles = F.col("point"), F.col("center"), reach.point_tiles
+    centers = tiles.around(sparse.select("kind", at.alias("center")), box_of(center))
     return (
-        reach.point_tiles.own(points, F.col("point"))
-        .join(reach.point_tiles.around(centers, box_of(center)), TILE)
-        .where(distance(center, F.col("point")) <= reach.radius)
+        salted_join(tiles.own(points, at), centers, TILE)
+        .where(distance(center, at) <= reach.radius)
         .select("center", *points.columns)
     )
 
 
+def _entered_in_time(probes: DataFrame, members: DataFrame, window: int) -> DataFrame:
+    """Make each box's ``first`` its first point that is at most ``window`` before the probe's.
+
+    This is an as-of join: probes and points share one timeline per box.
+    """
+    asking = probes.selectExpr("*", "box.key", f"point.t - {window} as t", "false as is_member")
+    offered = narrowed_to(members, asking, ["key"])
+    timelines = asking.unionByName(
+        offered.selectExpr("key", "point", "point.t", "true as is_member"), allowMissingColumns=True
+    )
+    ordered = in_order(timelines, ["key"], ["t", "is_member", "point.id"])
+    answered = ordered.adding(entry=following("if(is_member, point, null)")).rows
+    box = F.col("box").withField("first", F.col("entry"))
+    return answered.where("not is_member").withColumn("box", box).select(probes.columns)
+
+
 def _links(members: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
     """The pairs of cells, ``source`` and ``target``, that hold a pair of near points.
 

@@ -4,7 +4,8 @@ Hot keys are spotted in a sample and known by their hash. Both only decide which
 to: a key that is missed, or mistaken for a hot one, gives the same result.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,36 +14,46 @@ HOT_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 
 _SAMPLED_HOT_ROWS = 100
-_SALTS = 1024
+_MAX_SALTS = 4096
 
 
-def hot_keys(keys: DataFrame) -> list[int]:
-    """Hashes of the rows that occur over :data:`HOT_ROWS` times, the most frequent first.
+def hot_keys(keys: DataFrame) -> dict[int, float]:
+    """The hash of each row that occurs over :data:`HOT_ROWS` times, and about how often it does.
 
-    At most :data:`MAX_HOT_KEYS` are named, so any other holds less than a thousandth of the rows.
+    Only the :data:`MAX_HOT_KEYS` most frequent are named; no other has a thousandth of the rows.
     """
     share = min(_SAMPLED_HOT_ROWS / HOT_ROWS, 1.0)
-    counts = keys.sample(share, seed=0).groupBy(F.xxhash64(*keys.columns).alias("key")).count()
+    counts = keys.sample(share, seed=0).groupBy(F.xxhash64(*keys.columns)).count()
     heaviest = counts.where(F.col("count") > share * HOT_ROWS).orderBy(F.desc("count"))
-    return [row.key for row in heaviest.take(MAX_HOT_KEYS)]
+    return {key: count / share for key, count in heaviest.take(MAX_HOT_KEYS)}
 
 
-def is_among(key: Sequence[str], hashes: Sequence[int]) -> Column:
+def is_among(key: Sequence[str], hashes: Iterable[int]) -> Column:
     """Whether a row's ``key`` columns are one of the :func:`hot_keys`."""
     return F.xxhash64(*key).isin(list(hashes))
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Sequence[int], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a ``lookup`` that has each key once, spreading the rows of ``hot`` keys.
+    """An inner or left join with a ``lookup`` of few rows per key, which spreads hot keys.
 
-    Such a row is salted with the partition that it comes from, which tells even exact copies apart
-    and is the same when a lost task is repeated. Only the hot keys' lookup rows are multiplied.
+    A hot key's rows are salted with the partition that they come from, which tells even exact
+    copies apart and is the same when a lost task is repeated. Only the hot keys' lookup rows are
+    multiplied. Where ``rows`` are costly, their keys are counted in ``sized_by`` instead.
     """
+    hot = hot_keys((rows if sized_by is None else sized_by).select(*key))
     if not hot:
         return rows.join(lookup, list(key), how)
-    salts = F.when(is_among(key, hot), _SALTS).otherwise(1)
+
+    ways = [min(math.ceil(4 * count / HOT_ROWS), _MAX_SALTS) for count in hot.values()]
+    position = F.array_position(F.lit(list(hot)), F.xxhash64(*key)) - 1
+    salts = F.when(is_among(key, hot), F.lit(ways)[position]).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")

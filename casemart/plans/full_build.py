@@ -11,7 +11,7 @@ from casemart.models.facts import FACT_REQUESTS, listed_facts
 from casemart.models.geography import DIM_GEOGRAPHY, distinct_locations
 from casemart.models.report import MONTHLY_REPORT, report_from_facts
 from casemart.models.staging import STAGING_VIEW, Run
-from casemart.operators.skew import hot_keys, salted_join
+from casemart.operators.skew import salted_join
 from casemart.quality.audits import star_integrity
 from casemart.quality.gate import passes_gate
 from casemart.session import side_by_side
@@ -51,7 +51,7 @@ def request_details(release: Release) -> DataFrame:
     """The fact table joined to its three dimensions: one row per fact."""
     facts = details = release.read(FACT_REQUESTS).drop("open_year")
     for dimension, key in ((DIM_GEOGRAPHY, ["geography_id"]), (DIM_DATES, ["date_id"])):
-        details = salted_join(details, release.read(dimension), key, hot_keys(facts.select(key)))
+        details = salted_join(details, release.read(dimension), key, sized_by=facts)
     return details.join(release.read(DIM_CATEGORIES), list(DIM_CATEGORIES.key))
 
 

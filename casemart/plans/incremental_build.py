@@ -18,7 +18,7 @@ from casemart.models.geography import DIM_GEOGRAPHY, distinct_locations
 from casemart.models.report import MONTHLY_REPORT, REPORT_GROUP, report_from_facts
 from casemart.models.staging import Run
 from casemart.operators.counts import changed_keys, table_checksum, union_all
-from casemart.operators.skew import hot_keys, salted_join
+from casemart.operators.skew import salted_join
 from casemart.operators.versions import latest_per_case
 from casemart.quality.gate import passes_gate
 from casemart.schemas import TIMES
@@ -98,9 +98,8 @@ def merge_geography(draft: Draft, run: Run) -> None:
 def case_details(release: Release) -> DataFrame:
     """The fact table joined to its three dimensions: one row per case."""
     cases = release.read(FACT_CASES).drop("date_id", "open_year")
-    busy_places = hot_keys(cases.select(*DIM_GEOGRAPHY.key))
     dated = cases.join(release.read(DIM_CASE_DATES), "case_id")
-    placed = salted_join(dated, release.read(DIM_GEOGRAPHY), DIM_GEOGRAPHY.key, busy_places)
+    placed = salted_join(dated, release.read(DIM_GEOGRAPHY), DIM_GEOGRAPHY.key, sized_by=cases)
     return placed.join(release.read(DIM_CATEGORIES), list(DIM_CATEGORIES.key))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.labels import names_that_hold
+from casemart.operators.skew import salted_join
 from casemart.quality import checks
 from casemart.schemas import REQUEST_CHANGE
 from casemart.session import side_by_side
@@ -27,11 +28,9 @@ def with_reasons(changes: DataFrame, category_map: DataFrame) -> DataFrame:
             "new_category": F.expr(checks.UNLISTED_CATEGORY),
         }
     )
-    return (
-        checks.with_listing(changes, category_map)
-        .join(repeated.selectExpr("*", "true as is_repeated"), repeated.columns, "left")
-        .select(*changes.columns, reasons.alias("reasons"))
-    )
+    marks = repeated.selectExpr("*", "true as is_repeated")
+    marked = checks.with_listing(salted_join(changes, marks, repeated.columns, "left"), category_map)
+    return marked.select(*changes.columns, reasons.alias("reasons"))
 
 
 def split_requests(warehouse: Namespace, changes: DataFrame, category_map: DataFrame) -> None:

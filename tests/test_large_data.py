@@ -19,9 +19,15 @@ WITH_HOT_KEY_PATHS = [
     "case_reopen_rates",
     "case_transfer_matrix",
     "case_version_history",
+    "density_hotspot_clusters",
+    "incident_clusters",
     "initial_backfill_load",
+    "late_row_audit",
+    "nearby_duplicate_reports",
     "overdue_open_cases",
     "repeat_after_closure",
+    "request_quarantine_split",
+    "source_warehouse_drift",
     "star_request_details",
     "stream_pull_completion",
     "stream_status_transitions",

@@ -7,11 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from casemart.learning import anomalies, forecast, intake, queries
+from casemart.learning import anomalies, forecast, grouping, intake, queries
 from casemart.learning.metrics import MODEL_METRICS
 from casemart.schemas import NAMES, PLACE
 from casemart.sources.inputs import Inputs
-from tests.support.rows import SNOW, by_key, closed, request, requests
+from tests.support.rows import SNOW, bag, by_key, closed, request, requests
 
 
 def history_of(data_dir: str) -> pd.DataFrame:
@@ -114,6 +114,14 @@ def test_season_groups_explain_the_profiles(spark, data_dirs, tables, unexplaine
     assert within.to_numpy().sum() <= unexplained * overall.to_numpy().sum()
 
 
+def test_fewer_profiles_than_groups_get_a_group_each(spark, category_map):
+    july = datetime(2022, 7, 1)
+    alike = grouping.season_groups(requests(spark, request(1), request(2, **SNOW)), category_map)
+    assert by_key(alike, "type_name", "group_id") == {"Pothole": 0, "Snow": 0}
+    unlike = requests(spark, request(1, open_datetime=july), request(2, **SNOW))
+    assert len(bag(grouping.season_groups(unlike, category_map), "group_id")) == 2
+
+
 def test_planted_oddities_rank_first_each_for_its_own_reason(spark, category_map):
     random = Random(6)
 

@@ -63,11 +63,10 @@ def test_salted_join_spreads_a_hot_key_and_changes_no_row(spark, monkeypatch):
     key = "case when id % 2 = 0 then 7 when id % 101 != 0 then id % 300 end as key"
     rows = spark.range(6000, numPartitions=48).selectExpr(key)
     lookup = spark.range(200).selectExpr("id as key", "-id as value")
-    hot = skew.hot_keys(rows)
-    assert len(hot) == 1
+    assert list(skew.hot_keys(rows).values()) == [pytest.approx(3000, rel=0.15)]
 
     with as_if_large(spark):
-        joined = skew.salted_join(rows, lookup, ["key"], hot, "left")
+        joined = skew.salted_join(rows, lookup, ["key"], "left")
         placed = joined.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[:2] for row in placed) == bag(rows.join(lookup, "key", "left"))
     assert max(Counter(row.task for row in placed).values()) < len(placed) / 4
@@ -160,7 +159,9 @@ def points_of(spark, crowd):
     return rows.select(F.lit("report").alias("kind"), point(*map(F.col, columns)))
 
 
-def test_first_nearby(spark, crowd):
+@pytest.mark.parametrize("hot_rows", [10_000, 60], ids=["no hot cell", "hot cells"])
+def test_first_nearby(spark, crowd, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
     expected = {later: earlier for earlier, later in reversed(near_pairs(crowd))}
     assert by_key(first_nearby(points_of(spark, crowd), REACH), "point.id", "first.id") == expected
 
