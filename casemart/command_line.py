@@ -1,7 +1,8 @@
 """The jobs as commands, for a scheduler or a shell.
 
-A command that was stopped can be given again as it was. The exit status is 0 on success and
-:data:`BLOCKED` if a data check kept the tables from being published.
+A command that was stopped can be given again as it was. The exit status is 0 on success,
+:data:`BLOCKED` if a data check kept the tables from being published, and :data:`INCOMPLETE` if
+they were published without a year that failed to arrive whole.
 """
 
 import argparse
@@ -11,10 +12,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casemart.catalog import named_queries
 from casemart.models.staging import Run
 from casemart.plans import category_upkeep, extract, full_build, incremental_build, lake, load
+from casemart.quality.gate import CHECK_RESULTS
 from casemart.schemas import REQUEST, ddl
 from casemart.session import start_session
 from casemart.sources.category_csv import read_lines
@@ -26,6 +29,9 @@ from casemart.streaming.jobs import STREAM_JOBS
 from casemart.streaming.runner import arriving, catch_up
 
 BLOCKED = 3
+INCOMPLETE = 4
+
+_log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -60,21 +66,34 @@ def _load(options: argparse.Namespace) -> int:
     landing = Landing(warehouse.spark, options.landing)
     categories = _category_list(warehouse)
     accepted = load.run_load(warehouse, landing, categories, options.run_date, options.years)
-    return 0 if accepted else BLOCKED
+    years = warehouse.read(load.YEAR_OUTCOMES).orderBy("feed_year").collect()
+    for year in years:
+        _log.info("year %d: %s, %d records", year.feed_year, year.outcome, year.record_cnt or 0)
+    has_gaps = any(year.outcome == "failed" for year in years)
+    return _verdict(warehouse, accepted) or (INCOMPLETE if has_gaps else 0)
 
 
 def _merge(options: argparse.Namespace) -> int:
     """Check one run of requests in Parquet files, and merge it into the star schema."""
     warehouse = _warehouse(options)
     run = Run.of(_requests(warehouse, options.requests), options.run_date)
-    return 0 if incremental_build.apply_run(warehouse, run, _category_list(warehouse)) else BLOCKED
+    accepted = incremental_build.apply_run(warehouse, run, _category_list(warehouse))
+    return _verdict(warehouse, accepted)
 
 
 def _rebuild(options: argparse.Namespace) -> int:
     """Check the whole history, and replace the star schema and the report."""
     warehouse = _warehouse(options)
     history = _requests(warehouse, options.requests)
-    return 0 if full_build.rebuild(warehouse, history, _category_list(warehouse)) else BLOCKED
+    return _verdict(warehouse, full_build.rebuild(warehouse, history, _category_list(warehouse)))
+
+
+def _restore(options: argparse.Namespace) -> None:
+    """Recover the star schema into a new target, from the history and another target's lake."""
+    warehouse = _warehouse(options)
+    source = Namespace(warehouse.spark, options.warehouse, options.source)
+    history = _requests(warehouse, options.requests)
+    load.restore_from_lake(warehouse, source.latest(), history, _category_list(source))
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -132,6 +151,16 @@ def _category_list(warehouse: Namespace) -> DataFrame:
     return warehouse.read(category_upkeep.CATEGORY_LIST)
 
 
+def _verdict(warehouse: Namespace, accepted: bool) -> int:
+    """Log the results of the checks that ran last, and give the exit status."""
+    results = warehouse.read(CHECK_RESULTS)
+    last_release = results.agg(F.max("release")).scalar()
+    for check in results.where(F.col("release") == last_release).collect():
+        level = logging.WARNING if check.failures else logging.INFO
+        _log.log(level, "check %s: %s, %d failing", check.check_name, check.outcome, check.failures)
+    return 0 if accepted else BLOCKED
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output is None:
         rows.show(truncate=False)
@@ -175,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--years", type=int, nargs="+", help="default: all that have landed")
     add(_merge, stored, requests, dated)
     add(_rebuild, stored, requests)
+    add(_restore, stored, requests).add_argument("--source", required=True, help="target to read")
 
     streaming = add(_stream, stored, data)
     streaming.add_argument("job", choices=STREAM_JOBS)

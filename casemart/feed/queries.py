@@ -44,10 +44,8 @@ def pull_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the fetches that hold no page, and list why and whether a retry made up for it."""
-    warehouse = Namespace.scratch(spark)
-    with warehouse.publishing() as draft:
-        draft.replace(pulls.PAGE_QUARANTINE, pulls.unusable_fetches(Inputs(spark, data_dir).pages))
-    quarantine = warehouse.read(pulls.PAGE_QUARANTINE)
+    unusable = pulls.unusable_fetches(Inputs(spark, data_dir).pages)
+    quarantine = Namespace.scratch(spark).publish(pulls.PAGE_QUARANTINE, unusable)
     return quarantine.select("fetch_id", *PAGE, "reason", "error_code", "recovered")
 
 

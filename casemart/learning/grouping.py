@@ -50,7 +50,7 @@ def nearest_center(coordinates: list[str], centers: Centers) -> Column:
     """The position in ``centers`` of the one nearest to a point, given as SQL expressions."""
 
     def squared_distance(center: list[float]) -> str:
-        return " + ".join(f"pow({own} - ({value!r}d), 2)" for own, value in zip(coordinates, center))
+        return " + ".join(f"pow({own} - ({at!r}d), 2)" for own, at in zip(coordinates, center))
 
     distances = F.array(*(F.expr(squared_distance(center)) for center in centers))
     distances = distances.cast("array<double>")

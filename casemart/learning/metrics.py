@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casemart.storage.namespace import Draft, Table
 
@@ -18,7 +19,8 @@ def report_metrics(draft: Draft, model: str, metrics: DataFrame) -> None:
     """Log a one-row table of metrics, and append them to :data:`MODEL_METRICS`."""
     release = draft.number + 1
     rows = metrics.unpivot([], metrics.columns, "metric", "value")
-    draft.append(MODEL_METRICS, rows.selectExpr("*", f"'{model}' as model", f"{release} as release"))
+    labels = {"model": F.lit(model), "release": F.lit(release)}
+    draft.append(MODEL_METRICS, rows.withColumns(labels))
     if _log.isEnabledFor(logging.INFO):
         for row in draft.read(MODEL_METRICS).where(f"release = {release}").collect():
             _log.info("%s: %s = %s", row.model, row.metric, row.value)

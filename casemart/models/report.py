@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemart.functions.keys import CATEGORY_KEY
 from casemart.functions.times import open_month, open_year
 from casemart.models.categories import standardized
-from casemart.operators.counts import totals_side_by_side
+from casemart.operators.counts import totals_side_by_side, union_all
 from casemart.schemas import NAMES, request_columns
 from casemart.storage.namespace import Table
 
@@ -47,8 +47,11 @@ def report_moves(
     report: DataFrame, leaving: DataFrame, arriving: DataFrame, category_map: DataFrame
 ) -> DataFrame:
     """Each group's ``old_count`` and ``new_count`` as cases leave the report and others arrive."""
-    signed = monthly_raw_counts(leaving).withColumn("rec_count", -F.col("rec_count"))
-    moved = standardized(signed.unionByName(monthly_raw_counts(arriving)), category_map)
+    signed = union_all(
+        cases.select(open_year(), open_month(), *NAMES, F.lit(sign).alias("rec_count"))
+        for sign, cases in ((-1, leaving), (1, arriving))
+    )
+    moved = standardized(_summed(signed), category_map)
     totals = totals_side_by_side(list(REPORT_GROUP), "rec_count", old_count=report, moved=moved)
     return totals.selectExpr(*REPORT_GROUP, "old_count", "old_count + moved as new_count")
 

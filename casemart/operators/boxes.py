@@ -83,7 +83,8 @@ class Tiles:
             edges = box[f"{axis}0"] - self.margin, box[f"{axis}1"] + self.margin
             return [_index(edge, self.side) for edge in edges]
 
-        along = [floor_to(t, self.span) for t in (box["first"]["t"], box["last"]["t"] + self.window)]
+        times = box["first"]["t"], box["last"]["t"] + self.window
+        along = [floor_to(time, self.span) for time in times]
         ends = {"tile_x": across("x"), "tile_y": across("y"), "tile_t": along}
         for name, both in ends.items():
             rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(*both))))
@@ -150,12 +151,14 @@ def split(members: DataFrame, boxes: DataFrame, *, in_time: bool) -> DataFrame:
     def part(axis: str) -> Column:
         low, high = box[f"{axis}0"], box[f"{axis}1"]
         on_grid = F.floor(F.try_divide(at[axis] - low, high - low) * _PARTS_PER_AXIS)
-        return F.when(is_small(box), at[axis]).otherwise(F.least(on_grid, F.lit(_PARTS_PER_AXIS - 1)))
+        last_part = F.lit(_PARTS_PER_AXIS - 1)
+        return F.when(is_small(box), at[axis]).otherwise(F.least(on_grid, last_part))
 
     moment = F.when(F.lit(in_time) & is_small(box), at["t"])
     extents = boxes.select("box.key", box.dropFields("first", "last").alias("box")).distinct()
-    inside = members.select("key", "point").join(materialize(extents, "boxes"), "key")
-    parts = _keyed(inside.withColumnRenamed("key", "parent"), "parent", part("x"), part("y"), moment)
+    chosen = materialize(extents, "boxes")
+    inside = members.join(chosen, "key").selectExpr("point", "box", "key as parent")
+    parts = _keyed(inside, "parent", part("x"), part("y"), moment)
     return materialize(parts.drop("box"), "members")
 
 

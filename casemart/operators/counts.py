@@ -40,7 +40,7 @@ def fill_with_zeros(counts: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def table_checksum(table: DataFrame) -> DataFrame:
-    """One row: the ``row_count``, and a ``checksum`` of all rows that their order doesn't affect."""
+    """One row: the ``row_count``, and a ``checksum`` of all rows, whatever their order."""
     return table.select(checksum(*table.columns).alias("row")).selectExpr(
         "count(*) as row_count",
         "array(count(*), bit_xor(row), sum(shiftright(row, 44))) as checksum",

@@ -107,7 +107,10 @@ class Ordered:
             .agg(*totals)
             .selectExpr(*_PIECE, *handed_on)
         )
-        joined = self.sliced.join(F.broadcast(carries), _PIECE, "left")
+        # Hashing would deal several slices to one task and none to another.
+        tasks = int(self.sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = self.sliced.repartitionById(tasks, "_slice")
+        joined = dealt.join(F.broadcast(carries), _PIECE, "left")
         return joined.selectExpr(*self.sliced.columns, *results)
 
 

@@ -1,16 +1,18 @@
 """Which areas contain which points, as an equi-join on grid cells.
 
-Each ring is filed on a grid whose cells are between a quarter of its own extent and all of it, so
-it lies in at most 25 cells whether it is a block or a county. A point looks into one cell of each
-grid in use, and is tested only against the rings there, and only against their edges at its level.
+Each ring is filed on a grid that suits its own extent, so it lies in a bounded number of cells
+whether it is a block or a county. Cells are flat strips, which few edges pass through. A point
+looks into one cell of each grid in use, and is tested only against the edges at its own level.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.coordinates import is_finite
+from casemart.storage.scratch import materialize
 
-_CELL = ["_side", "_cell_x", "_cell_y"]
+_CELL = ["_side", "_column", "_strip"]
+_STRIPS_PER_SIDE = 8
 
 
 def locate(points: DataFrame, x: str, y: str, areas: DataFrame, area_id: str) -> DataFrame:
@@ -20,18 +22,18 @@ def locate(points: DataFrame, x: str, y: str, areas: DataFrame, area_id: str) ->
     fewer than four points, or with a missing coordinate, contains nothing.
     """
     at_x, at_y = F.col(x), F.col(y)
-    rings = _measured(areas.select(area_id, "boundary"))
+    filed = materialize(_filed(_measured(areas.select(area_id, "boundary")), area_id), "rings")
     probes = (
-        points.withColumn("_side", rings.agg(F.collect_set("_side")).scalar())
+        points.withColumn("_side", filed.agg(F.collect_set("_side")).scalar())
         .withColumn("_side", F.explode_outer("_side"))
-        .withColumns({"_cell_x": _cell(at_x), "_cell_y": _cell(at_y)})
+        .withColumns({"_column": _column(at_x), "_strip": _strip(at_y)})
     )
     in_cell = [F.col(f"probe.{name}") == F.col(f"ring.{name}") for name in _CELL]
-    in_extent = at_x.between(F.col("_x0"), F.col("_x1")) & at_y.between(F.col("_y0"), F.col("_y1"))
+    in_extent = at_x.between(F.col("_x0"), F.col("_x1"))
     match = F.when(_encloses(F.col("_edges"), at_x, at_y), F.col(area_id))
     return (
         probes.alias("probe")
-        .join(_filed(rings).alias("ring"), [*in_cell, in_extent], "left")
+        .join(filed.alias("ring"), [*in_cell, in_extent], "left")
         .select(*points.columns, match.alias(area_id))
         .groupBy(*points.columns)
         .agg(F.min(area_id).alias(area_id), F.count(area_id).alias("match_count"))
@@ -57,39 +59,37 @@ def _measured(areas: DataFrame) -> DataFrame:
     )
 
 
-def _filed(rings: DataFrame) -> DataFrame:
-    """Each ring once per cell of its extent, with the ``_edges`` that touch that row of cells."""
-    ring, row = F.col("boundary"), F.col("_cell_y")
-
-    def edge_from(corner: Column, position: Column) -> Column:
-        return F.struct(corner.alias("start"), ring[(position + 1) % F.size(ring)].alias("end"))
-
-    def touches_row(edge: Column) -> Column:
-        ends = _cell(edge["start"]["y"]), _cell(edge["end"]["y"])
-        return row.between(F.least(*ends), F.greatest(*ends))
-
-    def cells(low: str, high: str) -> Column:
-        return F.explode(F.sequence(_cell(F.col(low)), _cell(F.col(high))))
-
+def _filed(rings: DataFrame, area_id: str) -> DataFrame:
+    """Each ring once per cell of its extent, with the ``_edges`` that touch that cell's strip."""
+    ring = [area_id, "_side", "_x0", "_x1"]
+    start, end = F.col("start"), F.col("end")
+    low, high = F.least(start["y"], end["y"]), F.greatest(start["y"], end["y"])
+    slope = (end["x"] - start["x"]) / (end["y"] - start["y"])
+    edge = F.struct("start.*", slope.alias("slope"), low.alias("low"), high.alias("high"))
     return (
-        rings.withColumn("_cell_y", cells("_y0", "_y1"))
-        .withColumn("_edges", F.filter(F.transform(ring, edge_from), touches_row))
-        .withColumn("_cell_x", cells("_x0", "_x1"))
-        .drop("boundary")
+        rings.select("*", F.posexplode("boundary").alias("position", "start"))
+        .selectExpr(*ring, "start", "boundary[(position + 1) % size(boundary)] as end")
+        .where(start["y"] != end["y"])
+        .withColumn("_strip", F.explode(F.sequence(_strip(low), _strip(high))))
+        .groupBy(*ring, "_strip")
+        .agg(F.collect_list(edge).alias("_edges"))
+        .withColumn("_column", F.explode(F.sequence(_column(F.col("_x0")), _column(F.col("_x1")))))
     )
 
 
-def _cell(coordinate: Column) -> Column:
-    return F.floor(coordinate / F.col("_side"))
+def _column(x: Column) -> Column:
+    return F.floor(x / F.col("_side"))
+
+
+def _strip(y: Column) -> Column:
+    return F.floor(y / F.col("_side") * _STRIPS_PER_SIDE)
 
 
 def _encloses(edges: Column, x: Column, y: Column) -> Column:
     """Whether a ray from the point toward greater x crosses an odd number of edges."""
 
     def is_crossed(edge: Column) -> Column:
-        start, end = edge["start"], edge["end"]
-        share = F.try_divide(y - start["y"], end["y"] - start["y"])
-        straddles = (start["y"] > y) != (end["y"] > y)
-        return straddles & (x < start["x"] + share * (end["x"] - start["x"]))
+        is_level = (edge["low"] <= y) & (y < edge["high"])
+        return is_level & (x < edge["x"] + (y - edge["y"]) * edge["slope"])
 
     return F.size(F.filter(edges, is_crossed)) % 2 == 1

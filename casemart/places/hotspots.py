@@ -35,14 +35,16 @@ def heat_grid(requests: DataFrame, cell_side: float = 250.0) -> DataFrame:
     )
     steps = F.explode(F.lit([-1, 0, 1]))
     is_own, rows = F.expr("dx = 0 and dy = 0"), F.col("rows")
+    own_rows, rival_rows = F.max(F.when(is_own, rows)), F.max(F.when(is_own, 0).otherwise(rows))
+    receiver = [F.try_add(name, step).alias(name) for name, step in zip(_CELL, ["dx", "dy"])]
     return (
         cells.withColumn("dx", steps)
         .withColumn("dy", steps)
-        .groupBy(F.try_add("cell_x", "dx").alias("cell_x"), F.try_add("cell_y", "dy").alias("cell_y"))
+        .groupBy(*receiver)
         .agg(
-            F.max(F.when(is_own, rows)).alias("rec_count"),
+            own_rows.alias("rec_count"),
             F.sum(rows).alias("block_count"),
-            (F.max(F.when(is_own, rows)) > F.max(F.when(is_own, 0).otherwise(rows))).alias("is_peak"),
+            (own_rows > rival_rows).alias("is_peak"),
             F.max(F.when(is_own, F.col("subject"))).alias("top_subject"),
         )
         .where("rec_count is not null")

@@ -37,7 +37,7 @@ def chronic_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trouble spots of any shape, where requests lie densely whatever the grid or district lines."""
+    """Trouble spots of any shape where requests lie densely, across grid and district lines."""
     return hotspots.dense_clusters(Inputs(spark, data_dir).history)
 
 

@@ -61,11 +61,12 @@ def restate_categories(draft: Draft, edits: DataFrame) -> DataFrame:
     )
 
 
-def publish_report(warehouse: Namespace, monthly_counts: DataFrame, category_map: DataFrame) -> None:
+def publish_report(
+    warehouse: Namespace, monthly_counts: DataFrame, category_map: DataFrame
+) -> None:
     """Publish just the report that a full rebuild with this list would give."""
     report = report_from_counts(monthly_counts, category_map, listed_only=True)
-    with warehouse.publishing() as draft:
-        draft.replace(MONTHLY_REPORT, report)
+    warehouse.publish(MONTHLY_REPORT, report)
 
 
 def report_differences(production: Namespace, development: Namespace) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A load publishes in steps, and each release notes how far it has come:
 
-* ``started``: staging is empty;
+* ``started``: staging is empty, and the lake no longer lists what an unfinished load had landed;
 * ``staged``: the deltas of all complete, changed years are in the lake and in staging;
 * ``merged``: they have passed the checks and are in the star schema and the report;
 * ``recorded``: the load log has their audit rows, which moves the watermarks.
@@ -26,7 +26,7 @@ from casemart.plans import lake
 from casemart.plans.incremental_build import apply_run, merge_run
 from casemart.schemas import LOAD_RECORD, REQUEST
 from casemart.sources.landing import Landing
-from casemart.storage.namespace import Namespace, Release, Table
+from casemart.storage.namespace import Draft, Namespace, Release, Table
 from casemart.storage.scratch import materialize
 
 STARTED, STAGED, MERGED, RECORDED = "started", "staged", "merged", "recorded"
@@ -115,6 +115,8 @@ def stage_changed_years(
     notes = {"load_date": run_date.isoformat(), "load_start": _clock()}
     with warehouse.publishing(load_step=STARTED, **notes) as draft:
         draft.clear(STAGING)
+        if draft.notes.get("load_step") == STAGED:
+            _withdraw_from_lake(draft, draft.notes["load_date"], _loaded_years(draft))
 
     with warehouse.publishing(load_step=STAGED) as draft:
         states = year_states(landing.read("layers"), draft.read(LOAD_LOG), years)
@@ -123,9 +125,9 @@ def stage_changed_years(
         records = materialize(_pulled_records(landing.read("pages"), pulls), "records")
 
         draft.replace(YEAR_OUTCOMES, _year_outcomes(pulls, records))
-        loaded = [row.feed_year for row in _loaded(draft.read(YEAR_OUTCOMES)).collect()]
+        loaded = _loaded_years(draft)
         delta = records.where(F.col("in_delta") & F.col("feed_year").isin(loaded))
-        draft.drop_partitions(lake.LAKE, [lake.lake_partition(run_date, year) for year in loaded])
+        _withdraw_from_lake(draft, run_date, loaded)
         lake.land(draft, delta.withColumn("run_date", F.lit(run_date)))
         lake.append_to_staging(draft, run_date, loaded)
 
@@ -137,7 +139,7 @@ def record_loads(warehouse: Namespace) -> None:
             F.lit(moment).cast("decimal(20,9)") for moment in (draft.notes["load_start"], _clock())
         )
         folder = f"{lake.LAKE.name}/{lake.lake_partition(draft.notes['load_date'], '%d')}"
-        audit_rows = _loaded(draft.read(YEAR_OUTCOMES)).withColumns(
+        audit_rows = _loaded(draft).withColumns(
             {
                 "job_start": start,
                 "job_end": end,
@@ -181,8 +183,16 @@ def _year_outcomes(pulls: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _loaded(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where("outcome = 'loaded'")
+def _loaded(release: Release) -> DataFrame:
+    return release.read(YEAR_OUTCOMES).where("outcome = 'loaded'")
+
+
+def _loaded_years(release: Release) -> list[int]:
+    return [row.feed_year for row in _loaded(release).collect()]
+
+
+def _withdraw_from_lake(draft: Draft, run_date: date | str, years: Sequence[int]) -> None:
+    draft.drop_partitions(lake.LAKE, [lake.lake_partition(run_date, year) for year in years])
 
 
 def _clock() -> str:

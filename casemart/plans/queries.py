@@ -4,6 +4,9 @@ Every function returns what its job published, read back from storage. To keep a
 the job itself with a :class:`~casemart.storage.namespace.Namespace` of your own.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from casemart.models.facts import FACT_CASES, FACT_REQUESTS
 from casemart.models.geography import DIM_GEOGRAPHY, distinct_locations
 from casemart.models.report import MONTHLY_REPORT, REPORT_GROUP, monthly_raw_counts, raw_counts
 from casemart.models.staging import HISTORY, Run, deliveries, runs_in_order, split_by_run
-from casemart.operators.counts import totals_side_by_side, union_all
+from casemart.operators.counts import totals_side_by_side
 from casemart.plans import (
     case_load,
     category_upkeep,
@@ -36,10 +39,16 @@ _FACT = ["case_id", "object_id", "category_id", "date_id", "case_status", "geogr
 _DURATIONS = ["duration_minutes", "duration_hours", "duration_days"]
 
 
-def incremental_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_load_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    years: Sequence[int] | None = None,
+    target: str = PRODUCTION,
+) -> DataFrame:
     """Run the scheduled load on top of all earlier runs, and return the monthly report."""
     inputs = Inputs(spark, data_dir)
-    warehouse = Namespace.scratch(spark)
+    warehouse = Namespace.scratch(spark, target)
 
     def adopt_earlier_runs() -> None:
         load.adopt_load_log(warehouse, inputs.load_log)
@@ -47,18 +56,24 @@ def incremental_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
         load.adopt_deliveries(warehouse, earlier, inputs.category_map)
 
     landing, _ = side_by_side(spark, lambda: _landed(inputs), adopt_earlier_runs)
-    load.run_load(warehouse, landing, inputs.category_map, load.today())
+    load.run_load(warehouse, landing, inputs.category_map, load.today(), years)
     return warehouse.read(MONTHLY_REPORT)
 
 
-def yearly_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_extract_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    years: Sequence[int] | None = None,
+    run_date: date | None = None,
+) -> DataFrame:
     """Land, stage and record each changed year, and say which were loaded, skipped or failed."""
     inputs = Inputs(spark, data_dir)
     warehouse = Namespace.scratch(spark)
     landing, _ = side_by_side(
         spark, lambda: _landed(inputs), lambda: load.adopt_load_log(warehouse, inputs.load_log)
     )
-    return load.load_years(warehouse, landing, load.today())
+    return load.load_years(warehouse, landing, run_date or load.today(), years)
 
 
 def initial_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +135,12 @@ def load_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_full_rebuild(
+    spark: SparkSession, data_dir: str, *, target: str = PRODUCTION
+) -> DataFrame:
     """Check the history, rebuild the whole star schema, and return its monthly report."""
     inputs = Inputs(spark, data_dir)
-    warehouse = Namespace.scratch(spark)
+    warehouse = Namespace.scratch(spark, target)
     full_build.rebuild(warehouse, inputs.history, inputs.category_map)
     return warehouse.read(MONTHLY_REPORT)
 

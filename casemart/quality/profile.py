@@ -32,6 +32,7 @@ def _value_frequencies(requests: DataFrame, kind: str) -> DataFrame:
     """The ``count`` of each value of each column of one type, per opening year."""
     names = [name for name in REQUEST if REQUEST[name] == kind]
     value = F.col("value")
+    is_placeholder = value.isin(PLACEHOLDERS) if kind == "string" else F.lit(False)
     cells = requests.select(open_year(), F.posexplode(F.array(*names)).alias("number", "value"))
     return (
         cells.groupBy(*cells.columns)
@@ -40,7 +41,7 @@ def _value_frequencies(requests: DataFrame, kind: str) -> DataFrame:
             "open_year",
             F.lit(names)[F.col("number")].alias("column_name"),
             value.isNull().alias("is_null"),
-            (value.isin(PLACEHOLDERS) if kind == "string" else F.lit(False)).alias("is_placeholder"),
+            is_placeholder.alias("is_placeholder"),
             "count",
         )
     )

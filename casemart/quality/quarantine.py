@@ -29,8 +29,9 @@ def with_reasons(changes: DataFrame, category_map: DataFrame) -> DataFrame:
         }
     )
     marks = repeated.selectExpr("*", "true as is_repeated")
-    marked = checks.with_listing(salted_join(changes, marks, repeated.columns, "left"), category_map)
-    return marked.select(*changes.columns, reasons.alias("reasons"))
+    marked = salted_join(changes, marks, repeated.columns, "left")
+    listed = checks.with_listing(marked, category_map)
+    return listed.select(*changes.columns, reasons.alias("reasons"))
 
 
 def split_requests(warehouse: Namespace, changes: DataFrame, category_map: DataFrame) -> None:

@@ -70,7 +70,7 @@ def request_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, the most frequent value's rows and placeholders, per year and column."""
+    """Each column's nulls, distinct values, top value's rows and placeholders, year by year."""
     return profile.column_profile(Inputs(spark, data_dir).history)
 
 

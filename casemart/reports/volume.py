@@ -98,7 +98,7 @@ def largest_categories(
 
 
 def monthly_volume(requests: DataFrame, category_map: DataFrame) -> DataFrame:
-    """Every month's volume, per subject and overall (null), against the same month a year before."""
+    """Every month's volume, per subject and overall (null), against that of a year before."""
     month = F.col("month")
     counts = listed_counts(
         dated(requests), category_map, ["subject_name"], month=month_number(F.col("open_datetime"))
@@ -149,7 +149,7 @@ def seasons(requests: DataFrame, category_map: DataFrame) -> DataFrame:
 
 
 def channel_mix(requests: DataFrame, category_map: DataFrame) -> DataFrame:
-    """Each channel's share of each type's requests in each year. A null source is no special one."""
+    """Each channel's share of each type's requests per year. Null is the ordinary channel."""
     kind = ["subject_name", "type_name"]
     counts = listed_counts(requests, category_map, [*kind, "source"], open_year=open_year())
     share = _share_within("open_year", *kind).alias("channel_share")

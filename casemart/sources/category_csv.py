@@ -38,7 +38,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_entries(parsed: DataFrame) -> DataFrame:
-    """The category list of :func:`parse_lines`. Of lines with the same names, the last one counts."""
+    """The category list of :func:`parse_lines`. Of lines with the same names, the last counts."""
     return (
         parsed.where("reason is null")
         .groupBy(*NAMES)

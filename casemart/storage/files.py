@@ -60,7 +60,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OwnFolder:
-    """A new, uniquely named folder: the only thing that the library ever removes."""
+    """A new, uniquely named folder, which is therefore safe to remove."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/{uuid.uuid4().hex}"

@@ -72,7 +72,9 @@ class Release:
         self.spark, self.path, self.number = spark, path, number
         stored = json.loads(files.read_text(spark, _release_file(path, number))) if number else {}
         self.tables = {declared["name"]: Table(**declared) for declared in stored.get("tables", [])}
-        self.parts = {name: [Part(**part) for part in stored["parts"][name]] for name in self.tables}
+        self.parts = {
+            name: [Part(**part) for part in stored["parts"][name]] for name in self.tables
+        }
         self.notes: dict[str, str | int] = stored.get("notes", {})
 
     def has(self, table: Table) -> bool:

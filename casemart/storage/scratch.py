@@ -1,10 +1,12 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="casemart-"))
-        folder = context.getCheckpointDir()
+        folder = _local_folder()
     return f"{folder.rstrip('/')}/casemart"
 
 
@@ -34,9 +35,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str], **options) -> None:
-    """Write a new folder. Nobody learns its name before it is whole, so it needs no marker file."""
-    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.options(**options).parquet(folder, partitionBy=list(partition_by))
+    """Write a new folder.
+
+    Nobody learns its name before it is whole, so it needs no marker file. A partitioned one still
+    gets it: without rows it would have no file, and so not exist on an object store.
+    """
+    marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": bool(partition_by)}
+    rows.write.options(**marker, **options).parquet(folder, partitionBy=list(partition_by))
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -65,3 +70,11 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folder.reset(token)
         folder.remove()
+
+
+@cache
+def _local_folder() -> str:
+    """A new temporary folder that lasts as long as this process."""
+    made = tempfile.TemporaryDirectory(prefix="casemart-", ignore_cleanup_errors=True)
+    atexit.register(made.cleanup)
+    return made.name

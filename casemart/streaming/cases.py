@@ -58,7 +58,7 @@ def keep_cases_current(
 def keep_report_live(
     warehouse: Namespace, history: DataFrame, changes: DataFrame, category_map: DataFrame
 ) -> DataStreamWriter:
-    """Keep :data:`LIVE_REPORT`, moving a case between groups when it is recategorized or redated."""
+    """Keep :data:`LIVE_REPORT`, moving recategorized and redated cases between its groups."""
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         upgrades = materialize(_upgrades(draft.read(REPORTED_CASES), rows), "upgrades")

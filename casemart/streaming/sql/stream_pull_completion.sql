@@ -1,5 +1,6 @@
 WITH moments AS (
-    SELECT pull_id, fetched_at AS t FROM feed_pages UNION SELECT pull_id, fetched_at FROM feed_counts
+    SELECT pull_id, fetched_at AS t FROM feed_pages
+    UNION SELECT pull_id, fetched_at FROM feed_counts
 ),
 fullest AS (
     SELECT m.pull_id, t, result_offset, max(len(features)) AS page_rows

@@ -1,9 +1,15 @@
 """The commands, as a scheduler would give them."""
 
+import json
+
 import pytest
 
 from casemart.command_line import BLOCKED, main
-from casemart.plans.category_upkeep import LINE_QUARANTINE
+from casemart.models.facts import FACT_CASES
+from casemart.plans import lake
+from casemart.plans.category_upkeep import CATEGORY_LIST, LINE_QUARANTINE
+from casemart.sources.landing import Landing
+from casemart.storage.namespace import PRODUCTION, Namespace
 from casemart.streaming.cases import CURRENT_CASES
 from tests.support.rows import bag, by_key, closed, request, requests
 
@@ -56,6 +62,31 @@ def test_from_csv_and_requests_to_an_exported_report(
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == {("Hole, in street", 2): 1}
 
 
+def test_restore_fills_only_an_empty_target(
+    spark, warehouse, tmp_path, category_map, command, stored
+):
+    with warehouse.publishing() as draft:
+        draft.replace(CATEGORY_LIST, category_map)
+        delivery = ["date'2023-01-01' as run_date", "2022 as feed_year"]
+        lake.land(draft, requests(spark, closed(1, 5)).selectExpr("*", *delivery))
+    history = stored("history", request(1), request(2))
+    options = ["--source", PRODUCTION, "--target", "restored", "--requests", history]
+
+    assert command("restore", *options) == 0
+    restored = Namespace(spark, str(tmp_path / "warehouse"), "restored")
+    assert by_key(restored.read(FACT_CASES), "case_id", "case_status") == {1: 0, 2: 1}
+    with pytest.raises(ValueError, match="already has"):
+        command("restore", *options)
+
+
+def test_extract_lands_the_failure_of_an_unreachable_service(spark, tmp_path, command):
+    nowhere, landing = f"{tmp_path.as_uri()}/{{year}}", Landing(spark, str(tmp_path / "landing"))
+    options = ["--layer-url", nowhere, "--years", 2022, "--attempts", 1]
+    assert command("extract", "--landing", landing.path, *options) == 0
+    assert "error" in json.loads(landing.read("layers").first().meta_json)
+    assert landing.read("pages").isEmpty()
+
+
 def test_stream_catches_up_with_arrived_files(warehouse, tmp_path, command, stored):
     stored("raw_requests.parquet", closed(1, 5))
     stored("request_changes.parquet", request(1), request(2))

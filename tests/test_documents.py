@@ -14,7 +14,8 @@ def fetches(spark, *texts):
     """Each text as the only fetch of a page of its own."""
     fetch = {"pull_id": 1, "feed_year": 2022, "fetched_at": NOON}
     numbered = (
-        fetch | {"fetch_id": n, "result_offset": n, "page_json": text} for n, text in enumerate(texts)
+        fetch | {"fetch_id": n, "result_offset": n, "page_json": text}
+        for n, text in enumerate(texts)
     )
     return frame(spark, PAGE_ANSWER, numbered)
 

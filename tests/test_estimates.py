@@ -42,7 +42,7 @@ def test_distinct_places_are_within_five_percent(spark, data_dir, located):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir, history):
-    rows = history[history.subject_name.notna() & (history.closed_datetime >= history.open_datetime)]
+    rows = history[history.closed_datetime >= history.open_datetime].dropna(subset="subject_name")
     minutes = (rows.closed_datetime - rows.open_datetime) // pd.Timedelta(minutes=1)
     groups = {None: minutes} | dict(list(minutes.groupby(rows.subject_name)))
 

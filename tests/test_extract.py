@@ -51,7 +51,7 @@ def landing(spark, tmp_path):
     return Landing(spark, str(tmp_path / "landing"))
 
 
-def test_extract_skips_unchanged_years_and_later_fetches_only_what_failed(spark, warehouse, landing):
+def test_extract_skips_unchanged_years_and_repeats_only_what_failed(spark, warehouse, landing):
     loaded = {"feed_year": 2021, "data_last_edit_date": Decimal(millis(EDITED))}
     load.adopt_load_log(warehouse, frame(spark, LOAD_RECORD, [loaded]))
 

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from casemart.functions.documents import whole_number
 from casemart.functions.keys import category_key, date_id, geography_id
-from casemart.functions.times import epoch_micros, from_epoch_micros, from_epoch_millis, minutes_open
+from casemart.functions.times import (
+    epoch_micros,
+    from_epoch_micros,
+    from_epoch_millis,
+    minutes_open,
+)
 from casemart.models.dates import distinct_dates
 from casemart.schemas import COORDINATES, TIMES
 from tests.support.rows import EPOCH, NOON, bag, by_key, closed, frame, names, request, requests

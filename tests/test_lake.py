@@ -46,9 +46,10 @@ def test_archiving_can_be_stopped_repeated_and_continued(warehouse):
     assert contents(warehouse) == before
 
     unkeyed = {(None, JANUARY, "archive"): 2}
+    in_both_tiers = {(1, JANUARY, "archive"): 1, (1, MARCH, "recent"): 1}
     for _ in range(2):
         lake.archive_expired(warehouse)
-        assert contents(warehouse) == unkeyed | {(1, JANUARY, "archive"): 1, (1, MARCH, "recent"): 1}
+        assert contents(warehouse) == unkeyed | in_both_tiers
 
     land(warehouse, APRIL, request(2))
     lake.archive_expired(warehouse)

@@ -53,7 +53,8 @@ def test_splitting_hot_keys_changes_no_result(with_hot_keys, data_dirs, name):
 def test_long_category_list_gives_the_same_suggestions(spark, data_dirs):
     inputs = Inputs(spark, data_dirs["small"])
     rows = suggest_types(inputs.history, inputs.category_map, entries_per_sheet=7).toArrow()
-    assert_matches_specification(rows, specifications()["new_category_suggestions"], inputs.data_dir)
+    specification = specifications()["new_category_suggestions"]
+    assert_matches_specification(rows, specification, inputs.data_dir)
 
 
 @pytest.mark.parametrize(

@@ -38,8 +38,8 @@ def test_resolution_model_beats_the_median_and_says_by_how_much(spark, warehouse
 
     alike = requests(spark, closed(1, 5), closed(2, 50_000), request(3))
     cases = intake.intake_cases(alike, inputs.category_map)
-    later = by_key(intake.predict_minutes(warehouse.latest(), cases), "case_id", "predicted_minutes")
-    assert later[1] == later[2] == later[3]
+    predictions = bag(intake.predict_minutes(warehouse.latest(), cases), "predicted_minutes")
+    assert list(predictions.values()) == [3], "how a case ends plays no part"
 
 
 def test_slowness_model_ranks_well_and_is_calibrated(spark, data_dirs):
@@ -67,22 +67,23 @@ def test_forecast_beats_a_flat_year(spark, data_dirs, tables, share_of_baseline)
     assert months.actual_count.sum() == (year == 2022).sum()
 
     flat = months.subject_name.map(history[year == 2021].subject_name.value_counts()).fillna(0) / 12
-    error, baseline = ((guess - months.actual_count).abs() for guess in (months.forecast_count, flat))
-    assert error.sum() < share_of_baseline * baseline.sum()
+    error = (months.forecast_count - months.actual_count).abs().sum()
+    assert error < share_of_baseline * (flat - months.actual_count).abs().sum()
 
 
 def test_forecast_does_not_look_at_its_own_year(spark, category_map):
     past = [request(n, open_datetime=datetime(2020 + n % 2, 1 + n % 5, 9)) for n in range(40)]
+    own_year = [request(99), request(98, **SNOW)]
     without, with_year = (
         by_key(forecast.forecast_year(rows, category_map, 2022), "open_month", "forecast_count")
-        for rows in (requests(spark, *past), requests(spark, *past, request(99), request(98, **SNOW)))
+        for rows in (requests(spark, *past), requests(spark, *past, *own_year))
     )
     assert sorted(without) == list(range(1, 13))
     assert min(without.values()) >= 0
     assert with_year == pytest.approx(without)
 
 
-@pytest.mark.parametrize("tables", ["odd", "medium"])
+@pytest.mark.parametrize("tables", ["odd", "small", "medium", "large"])
 def test_zone_centers_lie_amid_their_demand(spark, data_dirs, tables):
     places = queries.service_zone_clusters(spark, data_dirs[tables]).toPandas()
     at, weight = places[PLACE].to_numpy(), places.row_count.to_numpy()
@@ -100,7 +101,9 @@ def test_zone_centers_lie_amid_their_demand(spark, data_dirs, tables):
         assert off_center <= 0.02 * spread**0.5
 
 
-@pytest.mark.parametrize("tables, unexplained", [("small", 0.85), ("medium", 0.85), ("large", 0.55)])
+@pytest.mark.parametrize(
+    "tables, unexplained", [("small", 0.85), ("medium", 0.85), ("large", 0.55)]
+)
 def test_season_groups_explain_the_profiles(spark, data_dirs, tables, unexplained):
     history = listed_history_of(data_dirs[tables])
     profiles = pd.crosstab(history.std_type_name, history.open_datetime.dt.month, normalize="index")

@@ -7,11 +7,23 @@ from itertools import count
 import pytest
 
 from casemart import schemas
+from casemart.command_line import INCOMPLETE, main
 from casemart.models.facts import FACT_CASES
 from casemart.models.staging import STAGING
 from casemart.plans import lake, load
+from casemart.plans.category_upkeep import CATEGORY_LIST
 from casemart.sources.landing import Landing
-from tests.support.rows import NOON, bag, by_key, closed, frame, meta_json, millis, page_json, request
+from tests.support.rows import (
+    NOON,
+    bag,
+    by_key,
+    closed,
+    frame,
+    meta_json,
+    millis,
+    page_json,
+    request,
+)
 from tests.support.stopping import stop_before_release
 
 MONDAY, TUESDAY = date(2023, 8, 7), date(2023, 8, 8)
@@ -68,9 +80,10 @@ def test_second_load_takes_only_what_lies_beyond_the_watermark(warehouse, landed
 
 
 def test_failed_and_unchosen_years_leave_no_trace(spark, warehouse, landed):
-    landing = landed({2019: [], 2020: [request(0)], 2021: [request(1)], 2022: [request(2)]}, short=2021)
+    landing = landed({2019: []} | {2020 + n: [request(n)] for n in range(3)}, short=2021)
     outcomes = load.load_years(warehouse, landing, MONDAY, years=[2019, 2021, 2022])
-    assert by_key(outcomes, "feed_year", "outcome") == {2019: "loaded", 2021: "failed", 2022: "loaded"}
+    expected = {2019: "loaded", 2021: "failed", 2022: "loaded"}
+    assert by_key(outcomes, "feed_year", "outcome") == expected
     assert logged(warehouse) == {(2019, 0): 1, (2022, 1): 1}
     assert bag(warehouse.read(STAGING), "case_id") == {(2,): 1}
 
@@ -97,6 +110,19 @@ def test_blocked_load_leaves_its_delta_to_be_taken_again(warehouse, landed, cate
 
     assert load.run_load(warehouse, landed({2022: [request(1), request(2)]}), category_map, TUESDAY)
     assert statuses(warehouse) == {1: 1, 2: 1}
+    assert lake.landed_runs(warehouse.latest()) == [TUESDAY]
+
+
+def test_load_command_tells_the_scheduler_of_a_failed_year(
+    warehouse, tmp_path, landed, category_map, caplog
+):
+    warehouse.publish(CATEGORY_LIST, category_map)
+    landing = landed({2021: [request(1)], 2022: [request(2), request(2)]}, short=2021)
+    places = ["--warehouse", str(tmp_path / "warehouse"), "--landing", landing.path]
+    assert main(["load", *places]) == INCOMPLETE
+    assert statuses(warehouse) == {2: 1}
+    assert "year 2021: failed" in caplog.text
+    assert "check unique_case_id: warn, 1 failing" in caplog.text
 
 
 @pytest.mark.parametrize("release", [2, 3, 4], ids=["staging", "merging", "recording"])

@@ -54,8 +54,8 @@ def test_running_columns(spark, monkeypatch, hot_rows, max_hot_keys):
 
     ordered = in_order(numbers(spark, "g at value", rows), ["g"], ["at"])
     assert (ordered.sliced is None) == (hot_rows > len(rows))
-    ordered = ordered.adding(sum=sum_before("value"), last=previous("value"), next=following("value"))
-    assert bag(ordered.rows) == Counter(expected)
+    added = ordered.adding(sum=sum_before("value"), last=previous("value"), next=following("value"))
+    assert bag(added.rows) == Counter(expected)
 
 
 def test_salted_join_spreads_a_hot_key_and_changes_no_row(spark, monkeypatch):
@@ -149,7 +149,8 @@ def near_pairs(crowd):
     return [
         (earlier[1], later[1])
         for earlier, later in combinations(crowd, 2)
-        if later[0] - earlier[0] <= REACH.window and math.dist(earlier[2:], later[2:]) <= REACH.radius
+        if later[0] - earlier[0] <= REACH.window
+        and math.dist(earlier[2:], later[2:]) <= REACH.radius
     ]
 
 

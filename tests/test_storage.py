@@ -87,7 +87,8 @@ def test_upserts_and_removals_survive_folding(warehouse, rows, monkeypatch, rewr
     random, expected = Random(3), {}
     for step in range(7):
         gone, written = random.sample(range(12), 4), random.sample(range(12), 5)
-        upsert(warehouse, KEYED, *(rows(*((key, step) for key in keys)) for keys in (written, gone)))
+        new, outdated = (rows(*((key, step) for key in keys)) for keys in (written, gone))
+        upsert(warehouse, KEYED, new, outdated)
         expected = {key: value for key, value in expected.items() if key not in gone}
         expected |= dict.fromkeys(written, step)
         assert bag(warehouse.read(KEYED)) == Counter(expected.items())
