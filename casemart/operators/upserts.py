@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemart.storage.scratch import materialize
 
-# A key filter has at most this many words of 64 bits, some 50 MB when broadcast.
+# A key filter has at most this many words of 64 bits, under 100 MB when broadcast.
 _FILTER_WORDS = 2**21
 
 
@@ -59,6 +59,6 @@ def not_yet_in(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFr
     """The rows of a batch whose key a large table lacks. Each holds a key at most once.
 
     An anti join can't broadcast its left side, so it would shuffle the table however small the
-    batch is. Narrowing the table to the batch's keys first can.
+    batch is. The table is therefore narrowed to the batch's keys first.
     """
-    return batch.join(having_keys(table.select(*key), batch.select(*key)), list(key), "left_anti")
+    return batch.join(narrowed_to(table.select(*key), batch, key), list(key), "left_anti")

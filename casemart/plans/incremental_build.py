@@ -70,10 +70,15 @@ def merge_facts(draft: Draft, run: Run, category_map: DataFrame) -> None:
         draft.upsert(DIM_CASE_DATES, case_dates(cases, run.rows))
         return cases
 
+    def merge_categories_into_one_part() -> None:
+        """Every reader of the facts joins them to this table, and Spark can then tell its size."""
+        merge_categories(draft, run, category_map)
+        draft.compact(DIM_CATEGORIES)
+
     cases, *_ = side_by_side(
         draft.spark,
         merge_dates_keeping_cases,
-        lambda: merge_categories(draft, run, category_map),
+        merge_categories_into_one_part,
         lambda: merge_geography(draft, run),
     )
     draft.upsert(FACT_CASES, facts(cases))

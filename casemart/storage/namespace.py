@@ -176,8 +176,10 @@ class Draft(Release):
 
     def compact(self, table: Table) -> None:
         """Rewrite an appended or upserted table as one part, which any Parquet reader can read."""
-        buckets = _buckets_for(table, self._parts_of(table))
-        self._list(table, [self._write(table, self.read(table), position=0, buckets=buckets)])
+        parts = self._parts_of(table)
+        if len(parts) > 1:
+            buckets = _buckets_for(table, parts)
+            self._list(table, [self._write(table, self.read(table), position=0, buckets=buckets)])
 
     def _extend(self, table: Table, rows: DataFrame, max_added: int) -> None:
         stored = self._parts_of(table)
@@ -272,7 +274,7 @@ class Namespace:
         """Fold every upserted table's increments into it, so that reading it is a plain scan."""
         with self.publishing() as draft:
             for table in list(draft.tables.values()):
-                if table.key and len(draft.parts[table.name]) > 1:
+                if table.key:
                     draft.compact(table)
 
     def unused_folders(self, keep_releases: int) -> list[str]:

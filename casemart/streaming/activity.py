@@ -8,7 +8,7 @@ from casemart.functions.coordinates import has_place
 from casemart.functions.keys import CATEGORY_KEY, category_key
 from casemart.functions.times import MICROS_PER_HOUR, epoch_micros, from_epoch_micros
 from casemart.operators.sessions import sessions
-from casemart.operators.upserts import distinct_keys, having_keys, not_yet_in
+from casemart.operators.upserts import narrowed_to, not_yet_in
 from casemart.schemas import NAMES, PLACE, request_columns
 from casemart.session import side_by_side
 from casemart.storage.namespace import Draft, Namespace, Table
@@ -128,7 +128,7 @@ def _count_openings(draft: Draft, rows: DataFrame) -> None:
 def _regroup_places(draft: Draft, rows: DataFrame) -> None:
     """Work out anew the sessions of the batch's places, since a late opening can join two."""
     draft.append(PLACED_OPENINGS, rows.select(*PLACED_OPENINGS.columns).distinct())
-    touched = distinct_keys(draft.written(PLACED_OPENINGS), PLACE)
-    known = having_keys(draft.read(PLACED_OPENINGS), touched)
-    outdated = having_keys(draft.read(LOCATION_SESSIONS), touched)
+    arrived = draft.written(PLACED_OPENINGS)
+    known = narrowed_to(draft.read(PLACED_OPENINGS), arrived, PLACE)
+    outdated = narrowed_to(draft.read(LOCATION_SESSIONS), arrived, PLACE)
     draft.upsert(LOCATION_SESSIONS, bursts(known), outdated)

@@ -16,7 +16,7 @@ from casemart.models.report import (
     report_from_counts,
     report_moves,
 )
-from casemart.operators.upserts import distinct_keys, having_keys
+from casemart.operators.upserts import narrowed_to
 from casemart.operators.versions import PRECEDENCE, latest_per_case
 from casemart.schemas import REQUEST, request_columns
 from casemart.session import side_by_side
@@ -84,9 +84,9 @@ def follow_statuses(warehouse: Namespace, changes: DataFrame) -> DataStreamWrite
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         draft.append(STATUS_EDITS, status_edits(rows))
-        touched = distinct_keys(draft.written(STATUS_EDITS), ["case_id"])
-        known = having_keys(draft.read(STATUS_EDITS), touched)
-        outdated = having_keys(draft.read(STATUS_TRANSITIONS), touched)
+        arrived = draft.written(STATUS_EDITS)
+        known = narrowed_to(draft.read(STATUS_EDITS), arrived, ["case_id"])
+        outdated = narrowed_to(draft.read(STATUS_TRANSITIONS), arrived, ["case_id"])
         draft.upsert(STATUS_TRANSITIONS, status_transitions(known), outdated)
 
     return exactly_once(changes, warehouse, STATUS_TRANSITIONS.name, apply)
@@ -96,6 +96,5 @@ def _upgrades(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The cases of which ``rows`` bring a ``new`` version, with the ``old`` stored one if any."""
     version = F.struct(*PRECEDENCE)
     offered = latest_per_case(rows).select("case_id", version.alias("new"))
-    held = having_keys(stored, rows.select("case_id").distinct())
-    held = held.select("case_id", version.alias("old"))
+    held = narrowed_to(stored, rows, ["case_id"]).select("case_id", version.alias("old"))
     return offered.join(held, "case_id", "left").where("old is null or new > old")

@@ -9,7 +9,7 @@ from casemart.feed.pulls import BAD_FETCH, diagnosed
 from casemart.functions.coordinates import unsigned_zeros
 from casemart.functions.keys import fingerprint
 from casemart.operators.ordered import in_order, sum_before
-from casemart.operators.upserts import distinct_keys, having_keys, not_yet_in
+from casemart.operators.upserts import narrowed_to, not_yet_in
 from casemart.schemas import PAGE_ANSWER, REQUEST
 from casemart.session import side_by_side
 from casemart.storage.namespace import Draft, Namespace, Table
@@ -99,5 +99,5 @@ def _ingest(draft: Draft, fetches: DataFrame) -> None:
 
 def _judge_pulls(draft: Draft, evidence: DataFrame) -> None:
     draft.append(PULL_EVIDENCE, evidence)
-    touched = distinct_keys(draft.written(PULL_EVIDENCE), ["pull_id"])
-    draft.upsert(COMPLETED_PULLS, completed_pulls(having_keys(draft.read(PULL_EVIDENCE), touched)))
+    known = narrowed_to(draft.read(PULL_EVIDENCE), draft.written(PULL_EVIDENCE), ["pull_id"])
+    draft.upsert(COMPLETED_PULLS, completed_pulls(known))

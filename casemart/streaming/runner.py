@@ -1,7 +1,8 @@
 """Reading arriving files as a stream, and applying each batch to a namespace exactly once.
 
 Requests are edited years after they open, so no row is ever too late and there is no watermark.
-State that grows with the data therefore lives in the stored tables, not in a state store.
+State that grows with the data therefore lives in the stored tables, not in a state store. A
+batch picks out the stored rows of its own keys during the scan, and shuffles only those.
 """
 
 import math

@@ -1,6 +1,7 @@
 """Every ready-made query, on generated, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +51,11 @@ def test_every_exact_query_has_a_specification():
     assert set(SPECIFICATIONS) == set(QUERIES) - UNSPECIFIED
 
 
+def test_every_query_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []
+
+
 @pytest.mark.parametrize("name", SPECIFICATIONS)
 @pytest.mark.parametrize("tables", TABLES)
 def test_query_matches_its_specification(outcome, data_dirs, tables, name):
