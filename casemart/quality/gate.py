@@ -1,8 +1,9 @@
 """Running all checks on batches of requests, and deciding which batches may be built."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casemart.models.staging import HISTORY, Run
@@ -31,41 +32,26 @@ def check_results(
     expected_batch: str,
     checks: Sequence[Check] = STAGING_CHECKS,
 ) -> DataFrame:
-    """One :data:`RESULT` row per check and ``batch``; ``expected_batch`` has them even if empty.
-
-    All checks and batches share one scan and one aggregation.
-    """
-    grouping = list(dict.fromkeys(name for check in checks for name in check.per))
-
-    def as_suspect(number: int, check: Check) -> str:
-        group = (name if name in check.per else "null" for name in grouping)
-        return ", ".join([str(number), check.condition, *group])
+    """A :data:`RESULT` row per check and ``batch``; ``expected_batch`` has them even if empty."""
+    expected = requests.sparkSession.sql("select ? as batch", [expected_batch])
+    suspects = _suspects(with_listing(requests, category_map), checks)
 
-    def as_failures(number: int, check: Check) -> str:
+    def result(number: int, check: Check) -> Column:
         weight = f"bigint(count > {check.tolerated_rows})" if check.per else "count"
-        return f"sum(if(check_no = {number}, {weight}, 0L)) as {check.name}"
-
-    suspects = ", ".join(as_suspect(*numbered) for numbered in enumerate(checks))
-    columns = ", ".join(["check_no", "is_suspect", *grouping])
-    expected = requests.sparkSession.sql("select ? as batch", [expected_batch])
-    failures = (
-        with_listing(requests, category_map)
-        .selectExpr("batch", f"stack({len(checks)}, {suspects}) as ({columns})")
-        .where("is_suspect")
-        .groupBy("batch", "check_no", *grouping)
-        .count()
-        .unionByName(expected, allowMissingColumns=True)
-        .groupBy("batch")
-        .agg(*(F.expr(as_failures(*numbered)) for numbered in enumerate(checks)))
-    )
+        return F.struct(
+            F.lit(check.name).alias("check_name"),
+            F.lit(check.severity).alias("severity"),
+            F.expr(f"sum(if(check_no = {number}, {weight}, 0L)) as failures"),
+        )
 
-    results = ", ".join(f"'{check.name}', '{check.severity}', {check.name}" for check in checks)
-    errors = [f"{check.name} > 0" for check in checks if check.severity == ERROR]
     return (
-        failures.selectExpr(
+        suspects.unionByName(expected, allowMissingColumns=True)
+        .groupBy("batch")
+        .agg(F.array(*starmap(result, enumerate(checks))).alias("results"))
+        .selectExpr(
             "batch",
-            f"stack({len(checks)}, {results}) as (check_name, severity, failures)",
-            f"{' or '.join(errors or ['false'])} as blocked",
+            "inline(results)",
+            f"exists(results, one -> one.severity = '{ERROR}' and one.failures > 0) as blocked",
         )
         .withColumn("outcome", F.expr("if(failures = 0, 'pass', severity)"))
         .selectExpr(*RESULT)
@@ -88,3 +74,24 @@ def passes_gate(draft: Draft, run: Run, category_map: DataFrame) -> bool:
     """:func:`blocked_batches` for a single run."""
     requests = run.rows.withColumn("batch", F.lit(run.name))
     return not blocked_batches(draft, requests, category_map, run.name)
+
+
+def _suspects(requests: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The ``count`` of rows that meet a condition, per batch, ``check_no`` and the check's groups.
+
+    Each row is offered once to every check, with the grouping columns of the other checks blanked
+    out. All checks and batches thus share one scan and one aggregation.
+    """
+    grouping = list(dict.fromkeys(name for check in checks for name in check.per))
+
+    def offer(number: int, check: Check) -> str:
+        group = (name if name in check.per else "null" for name in grouping)
+        return ", ".join([str(number), check.condition, *group])
+
+    offers = F.expr(f"stack({len(checks)}, {', '.join(starmap(offer, enumerate(checks)))})")
+    return (
+        requests.select("batch", offers.alias("check_no", "is_suspect", *grouping))
+        .where("is_suspect")
+        .groupBy("batch", "check_no", *grouping)
+        .count()
+    )

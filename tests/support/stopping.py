@@ -1,10 +1,13 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""Disturbing jobs as a lost machine would."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from threading import Event
 
 import pytest
+from pyspark.sql import SparkSession
 
 from casemart.storage import files
 
@@ -26,3 +29,23 @@ def stop_before_release(number: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files, "create_text", create_or_stop)
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, at growing intervals."""
+    tracker, finished = spark._jsc.sc().env().mapOutputTracker(), Event()
+
+    def forget() -> None:
+        for turn in count():
+            if finished.wait(seconds * 1.1**turn):
+                return
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    with ThreadPoolExecutor(1) as pool:
+        forgetting = pool.submit(forget)
+        try:
+            yield
+        finally:
+            finished.set()
+    forgetting.result()

@@ -13,6 +13,7 @@ from casemart.sources.inputs import Inputs
 from casemart.specifications import specifications
 from tests.support.comparing import assert_matches_specification
 from tests.support.plans import as_if_large
+from tests.support.stopping import losing_shuffles
 
 QUERIES = named_queries()
 WITH_HOT_KEY_PATHS = [
@@ -36,16 +37,23 @@ WITH_HOT_KEY_PATHS = [
 
 @pytest.fixture(scope="module")
 def with_hot_keys(spark, data_dirs):
-    with pytest.MonkeyPatch.context() as patch, as_if_large(spark), ThreadPoolExecutor(4) as pool:
+    """The queries' results when nearly every key counts as hot, and stages have to be repeated."""
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dirs["odd"]).toArrow()
+
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        as_if_large(spark),
+        losing_shuffles(spark, seconds=1.0),
+        ThreadPoolExecutor(4) as pool,
+    ):
         patch.setattr(skew, "HOT_ROWS", 3)
-        return {
-            name: pool.submit(lambda query: query(spark, data_dirs["odd"]).toArrow(), QUERIES[name])
-            for name in WITH_HOT_KEY_PATHS
-        }
+        return {name: pool.submit(run, name) for name in WITH_HOT_KEY_PATHS}
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEY_PATHS)
-def test_splitting_hot_keys_changes_no_result(with_hot_keys, data_dirs, name):
+def test_splitting_hot_keys_and_losing_shuffles_changes_no_result(with_hot_keys, data_dirs, name):
     rows = with_hot_keys[name].result()
     assert_matches_specification(rows, specifications()[name], data_dirs["odd"])
 
