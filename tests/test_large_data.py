@@ -1,4 +1,4 @@
-"""Whole queries as they run on large data: what they read, and the paths taken for hot keys."""
+"""Whole queries as they run on large data: what they read, and the paths only it takes."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -6,38 +6,48 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from casemart.catalog import named_queries
-from casemart.operators import skew
+from casemart.operators import skew, upserts
 from casemart.plans.category_upkeep import suggest_types
 from casemart.schemas import NAMES, PLACE
 from casemart.sources.inputs import Inputs
 from casemart.specifications import specifications
+from casemart.storage import buckets
 from tests.support.comparing import assert_matches_specification
 from tests.support.plans import as_if_large
 from tests.support.stopping import losing_shuffles
 
 QUERIES = named_queries()
-WITH_HOT_KEY_PATHS = [
+WITH_OWN_PATHS_WHEN_LARGE = [
+    "blocked_run_impact",
     "case_reopen_rates",
     "case_transfer_matrix",
     "case_version_history",
     "density_hotspot_clusters",
+    "full_vs_incremental_reconciliation",
+    "idempotent_rerun",
     "incident_clusters",
     "initial_backfill_load",
     "late_row_audit",
+    "merge_change_feed",
+    "monthly_report_refresh",
     "nearby_duplicate_reports",
     "overdue_open_cases",
     "repeat_after_closure",
     "request_quarantine_split",
     "source_warehouse_drift",
     "star_request_details",
+    "stream_location_sessions",
+    "stream_monthly_report",
+    "stream_page_ingest",
     "stream_pull_completion",
     "stream_status_transitions",
+    "warehouse_incremental_build",
 ]
 
 
 @pytest.fixture(scope="module")
-def with_hot_keys(spark, data_dirs):
-    """The queries' results when nearly every key counts as hot, and stages have to be repeated."""
+def as_on_a_cluster(spark, data_dirs):
+    """Results when most keys are hot, tables bucketed, key filters crowded and shuffles lost."""
 
     def run(name: str):
         return QUERIES[name](spark, data_dirs["odd"]).toArrow()
@@ -49,12 +59,15 @@ def with_hot_keys(spark, data_dirs):
         ThreadPoolExecutor(4) as pool,
     ):
         patch.setattr(skew, "HOT_ROWS", 3)
-        return {name: pool.submit(run, name) for name in WITH_HOT_KEY_PATHS}
+        patch.setattr(buckets, "BUCKET_BYTES", 1)
+        patch.setattr(buckets, "MAX_BUCKETS", 2)
+        patch.setattr(upserts, "_FILTER_WORDS", 2)
+        return {name: pool.submit(run, name) for name in WITH_OWN_PATHS_WHEN_LARGE}
 
 
-@pytest.mark.parametrize("name", WITH_HOT_KEY_PATHS)
-def test_splitting_hot_keys_and_losing_shuffles_changes_no_result(with_hot_keys, data_dirs, name):
-    rows = with_hot_keys[name].result()
+@pytest.mark.parametrize("name", WITH_OWN_PATHS_WHEN_LARGE)
+def test_paths_for_large_data_change_no_result(as_on_a_cluster, data_dirs, name):
+    rows = as_on_a_cluster[name].result()
     assert_matches_specification(rows, specifications()[name], data_dirs["odd"])
 
 
