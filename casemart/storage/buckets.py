@@ -8,16 +8,22 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.schemas import Columns, ddl
+from casemart.storage import files
 
 BUCKET_BYTES = 256 * 2**20
 # A task reads one bucket, so fewer than this would cost more in parallelism than a shuffle does.
 MIN_BUCKETS = 16
 MAX_BUCKETS = 2**16
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def bucket_count(table_bytes: int) -> int:
     """A power of two that suits a table of this size; 0 for one too small to be bucketed."""
@@ -26,18 +32,50 @@ def bucket_count(table_bytes: int) -> int:
 
 
 def write_bucketed(
-    rows: DataFrame, folder: str, key: Sequence[str], buckets: int, **options: str
+    rows: DataFrame,
+    folder: str,
+    key: Sequence[str],
+    buckets: int,
+    partition_by: Sequence[str],
+    **options: str,
 ) -> None:
-    """Write one sorted file per bucket into a new folder."""
+    """Write a new folder with one sorted file per bucket and partition."""
     writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
     with _catalog_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=folder, **options)
+        writer.saveAsTable(name, "parquet", partitionBy=list(partition_by), path=folder, **options)
 
 
 def read_bucketed(
+    spark: SparkSession,
+    folder: str,
+    columns: Columns,
+    key: Sequence[str],
+    buckets: int,
+    partition_by: Sequence[str],
+) -> DataFrame:
+    """Open what :func:`write_bucketed` wrote.
+
+    The scan of a partitioned table would ask the catalog for its partitions when the entry is long
+    gone, so each partition is opened as a table of its own.
+    """
+    pattern = "/".join(f"{name}=*" for name in partition_by)
+    partitions = files.matching(spark, folder, pattern) if partition_by else []
+    if not partitions:
+        return _open(spark, folder, columns, key, buckets)
+
+    def open_partition(partition: str) -> DataFrame:
+        values = {
+            name: F.lit(None if text == _NULL_PARTITION else unquote(text)).cast(columns[name])
+            for name, text in (level.split("=") for level in partition.split("/"))
+        }
+        return _open(spark, f"{folder}/{partition}", columns, key, buckets).withColumns(values)
+
+    return reduce(DataFrame.union, map(open_partition, partitions))
+
+
+def _open(
     spark: SparkSession, folder: str, columns: Columns, key: Sequence[str], buckets: int
 ) -> DataFrame:
-    """Open what :func:`write_bucketed` wrote."""
     names = ", ".join(key)
     layout = f"clustered by ({names}) sorted by ({names}) into {buckets} buckets"
     location = folder.replace("\\", "\\\\").replace("'", "\\'")

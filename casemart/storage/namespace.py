@@ -113,7 +113,8 @@ class Release:
             nulls = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in columns.items())
             return self.spark.sql(f"select {nulls} where false")
         if len(parts) == 1 and parts[0].buckets:
-            return read_bucketed(self.spark, paths[0], columns, table.key, parts[0].buckets)
+            layout = table.key, parts[0].buckets, table.partition_by
+            return read_bucketed(self.spark, paths[0], columns, *layout)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._path(table, ""))
         return reader.parquet(*paths)
 
@@ -211,7 +212,8 @@ class Draft(Release):
         marker = [_REMOVED] if _REMOVED in rows.columns else []
         rows = rows.selectExpr(*casts(table.columns), *marker)
         if buckets:
-            write_bucketed(rows, path, table.key, buckets, compression=table.compression)
+            layout = table.key, buckets, table.partition_by
+            write_bucketed(rows, path, *layout, compression=table.compression)
         else:
             write_parquet(rows, path, table.partition_by, compression=table.compression)
         return self._measured(table, folder, buckets)
@@ -311,6 +313,4 @@ def _net_effect(table: Table, added: DataFrame) -> DataFrame:
 
 
 def _buckets_for(table: Table, parts: Sequence[Part]) -> int:
-    if not table.key or table.partition_by:
-        return 0
-    return bucket_count(sum(part.size for part in parts))
+    return bucket_count(sum(part.size for part in parts)) if table.key else 0

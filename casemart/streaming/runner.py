@@ -45,12 +45,16 @@ def exactly_once(
     """A writer that publishes ``apply(draft, batch)`` as one release per batch.
 
     The release notes its batch's number. Spark offers a batch again if it stopped before its own
-    checkpoint, and the note then shows that there is nothing left to do.
+    checkpoint, and the note then shows that there is nothing left to do. Any earlier batch means
+    that the checkpoint was lost, and skipping it could drop rows unnoticed.
     """
     note = f"{job}_batch"
 
     def publish(batch: DataFrame, number: int) -> None:
-        if number > warehouse.latest().notes.get(note, -1):
+        published = warehouse.latest().notes.get(note, -1)
+        if number < published:
+            raise RuntimeError(f"{job} is at batch {published}, but its checkpoint at {number}")
+        if number > published:
             with warehouse.publishing(**{note: number}) as draft:
                 apply(draft, batch)
         else:

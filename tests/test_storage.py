@@ -11,7 +11,7 @@ from casemart.storage import buckets, namespace
 from casemart.storage.namespace import DEVELOPMENT, Namespace, Table
 from casemart.storage.scratch import materialize, shared_folder
 from tests.support.plans import as_if_large, plan_of
-from tests.support.rows import bag, frame
+from tests.support.rows import bag, by_key, frame
 from tests.support.stopping import stop_before_release
 
 COLUMNS = {"id": "bigint", "year": "bigint"}
@@ -101,22 +101,25 @@ def test_empty_upsert_adds_no_part(warehouse, rows):
     assert warehouse.latest().parts == warehouse.release(1).parts
 
 
+@pytest.mark.parametrize("table", [KEYED, KEYED_YEARLY], ids=["flat", "partitioned"])
 def test_large_table_is_bucketed_and_then_merged_without_a_shuffle(
-    spark, warehouse, rows, monkeypatch
+    spark, warehouse, rows, monkeypatch, table
 ):
-    upsert(warehouse, KEYED, spark.range(3000).selectExpr("id", "id as year"))
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", warehouse.latest().parts["keyed"][0].size // 17)
-    upsert(warehouse, KEYED, rows((1, -1), (None, -1)))
-    upsert(warehouse, KEYED, rows((2, -2), (5000, -2)))
+    expected = {key: [2020, 2021, None][key % 3] for key in range(300)}
+    upsert(warehouse, table, rows(*expected.items()))
+    size = warehouse.latest().parts[table.name][0].size
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", size // buckets.MIN_BUCKETS)
+    for changes in ({1: 2020, None: 2020}, {2: 2022, 5000: None}):
+        upsert(warehouse, table, rows(*changes.items()))
+        expected |= changes
 
     with as_if_large(spark):
-        stored = warehouse.read(KEYED)
-        plan = plan_of(stored)
-        assert stored.count() == 3002
-        assert set(bag(stored.where("year < 0"))) == {(1, -1), (None, -1), (2, -2), (5000, -2)}
-    assert "Bucketed: true" in plan
-    assert plan.count("Exchange") == 1, "only the increment's keys are shuffled"
-    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+        plan = plan_of(warehouse.read(table))
+        assert by_key(warehouse.read(table), "id", "year") == expected
+    # Spark keeps a scan bucketed only where that spares it a shuffle.
+    assert "Bucketed: true" in plan and "Bucketed: false" not in plan
+    assert plan.count("Exchange") == plan.count("Join"), "only the increment's keys are shuffled"
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
 def test_compacted_table_is_plain_parquet(spark, warehouse, rows):

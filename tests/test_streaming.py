@@ -6,13 +6,14 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from casemart.sources.inputs import TABLES, Inputs
 from casemart.specifications import specifications
 from casemart.storage.namespace import Namespace
 from casemart.streaming import activity, cases, pages
 from casemart.streaming.jobs import STREAM_JOBS
-from casemart.streaming.runner import arriving, catch_up
+from casemart.streaming.runner import arriving, catch_up, replayed
 from tests.support.comparing import assert_same_rows, connect
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import arrow_table
@@ -84,3 +85,11 @@ def test_resumed_job_loses_and_doubles_nothing(finished, data_dirs, job):
 def test_ingest_quarantines_each_bad_fetch_once(finished, data_dirs):
     quarantine = finished["page_ingest"].result().read(pages.BAD_FETCHES)
     assert_holds(quarantine, "feed_page_quarantine", data_dirs["odd"])
+
+
+def test_job_refuses_to_run_when_its_checkpoint_is_lost(spark, warehouse, data_dirs):
+    with warehouse.publishing(**{f"{cases.STATUS_TRANSITIONS.name}_batch": 7}):
+        pass
+    changes = replayed(Inputs(spark, data_dirs["odd"]), "request_changes")
+    with pytest.raises(StreamingQueryException, match="at batch 7, but its checkpoint at 0"):
+        catch_up(cases.follow_statuses(warehouse, changes))
