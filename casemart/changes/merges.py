@@ -80,11 +80,11 @@ def held_back_by_blocks(delivered: DataFrame) -> DataFrame:
     """Cases that are 'missing' or 'outdated' because the last run to deliver them was blocked."""
     batches = in_batches(delivered)
     blocked = batches.where(UNKNOWN_STATUS).selectExpr("batch", "true as is_blocked")
-    judged = batches.join(materialize(blocked.distinct(), "blocked"), "batch", "left")
-    judged = judged.where("case_id is not null")
+    marked = batches.join(materialize(blocked.distinct(), "blocked"), "batch", "left")
+    marked = marked.where("case_id is not null")
     version = F.struct("run_date", *PRECEDENCE)
     winners = (
-        narrowed_to(judged, judged.where("is_blocked"), ["case_id"])
+        narrowed_to(marked, marked.where("is_blocked"), ["case_id"])
         .groupBy("case_id")
         .agg(
             F.max(version).alias("due"),

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT
         *,
         run > min(run) OVER (PARTITION BY case_id, precedence) AS is_repeat,
@@ -13,5 +13,5 @@ SELECT
     run_date, feed_year, count(*) AS row_count, count(*) FILTER (is_repeat) AS redelivered_rows,
     count(*) FILTER (is_stale) AS stale_rows,
     max(run_date - last_update_datetime::DATE) AS max_lag_days
-FROM judged
+FROM marked
 GROUP BY ALL

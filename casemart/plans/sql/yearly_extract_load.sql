@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT
         *,
         CASE
@@ -14,4 +14,4 @@ SELECT
     feed_year, outcome, watermark AS prior_watermark, data_last_edit_date, max_record_cnt,
     if(outcome = 'loaded', delta_rows, NULL) AS record_cnt,
     if(outcome = 'loaded', data_last_edit_date, watermark) AS new_watermark
-FROM judged
+FROM marked

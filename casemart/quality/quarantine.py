@@ -38,11 +38,11 @@ def split_requests(warehouse: Namespace, changes: DataFrame, category_map: DataF
     """Publish the clean table and the quarantine, provided that together they hold every row."""
     spark = warehouse.spark
     with warehouse.publishing() as draft:
-        judged = with_reasons(changes, category_map)
+        marked = with_reasons(changes, category_map)
         side_by_side(
             spark,
-            lambda: draft.replace(CLEAN_REQUESTS, judged.where("reasons is null")),
-            lambda: draft.replace(REQUEST_QUARANTINE, judged.where("reasons is not null")),
+            lambda: draft.replace(CLEAN_REQUESTS, marked.where("reasons is null")),
+            lambda: draft.replace(REQUEST_QUARANTINE, marked.where("reasons is not null")),
         )
         tables = [changes, draft.read(CLEAN_REQUESTS), draft.read(REQUEST_QUARANTINE)]
         delivered, clean, bad = side_by_side(spark, *(table.count for table in tables))

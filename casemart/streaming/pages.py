@@ -42,14 +42,14 @@ def track_pulls(warehouse: Namespace, counts: DataFrame, fetches: DataFrame) ->
     """Keep :data:`COMPLETED_PULLS`: when each pull first had as many records as it announced.
 
     Counts and pages may come in any order, so both streams are reduced to small rows of evidence,
-    and each batch judges the pulls that it has news of on all their evidence so far.
+    and each batch assesses the pulls that it has news of on all their evidence so far.
     """
     announced = announced_counts(counts).where("expected_rows is not null")
     landed = with_features(fetches).select(
         *PAGE, "fetched_at", F.array_size("features").alias("page_rows")
     )
     evidence = announced.unionByName(landed.where("page_rows > 0"), allowMissingColumns=True)
-    return exactly_once(evidence, warehouse, COMPLETED_PULLS.name, _judge_pulls)
+    return exactly_once(evidence, warehouse, COMPLETED_PULLS.name, _assess_pulls)
 
 
 def completed_pulls(evidence: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def _ingest(draft: Draft, fetches: DataFrame) -> None:
     )
 
 
-def _judge_pulls(draft: Draft, evidence: DataFrame) -> None:
+def _assess_pulls(draft: Draft, evidence: DataFrame) -> None:
     draft.append(PULL_EVIDENCE, evidence)
     known = narrowed_to(draft.read(PULL_EVIDENCE), draft.written(PULL_EVIDENCE), ["pull_id"])
     draft.upsert(COMPLETED_PULLS, completed_pulls(known))
