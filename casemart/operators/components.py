@@ -1,79 +1,71 @@
 """Connected components by randomized contraction (Boegeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node moves to the member of its neighborhood with the smallest hash. That
+In each pass every node moves to the member of its neighborhood with the smallest draw. That
 removes a constant share of the nodes whatever the graph's shape, so even a long chain needs only
-a logarithmic number of passes, each over less data than the one before.
+a logarithmic number of passes, each over less data than the one before. Contraction makes hubs,
+so every pass counts its nodes' edges and salts the joins on those with too many for one task.
 """
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.storage.scratch import materialize
+from casemart.operators import skew
+from casemart.storage.scratch import materialize, materialize_counted, materialize_result
 
-# Tasks receive this module's code with their work, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# These first passes draw the ids themselves. Callers tend to link a group to its least member, and
+# such a star is then gone at once, where random draws would only halve it.
+_PASSES_BY_ID = 2
 
-# A remainder of this many edges is 4 MB. One task finishes it faster than a pass can be scheduled.
-REMAINDER_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` on an edge (``source``, ``target``; both bigint).
 
-    A component is named after any one of its nodes. ``edges`` is read more than once.
+    A component is named after any one of its nodes. ``edges`` is read twice.
     """
-    moves = []
-    while edges.count() > remainder_edges:
-        moves.append(materialize(_move_to_neighbor(edges, seed=len(moves)), "moves"))
-        edges = materialize(_contract(edges, moves[-1]), "edges")
-
-    remainder = edges.select("source", "target").repartition(1)
-    labels = materialize(remainder.mapInArrow(_finish, "node bigint, component bigint"), "labels")
-    for moved in reversed(moves):
-        inherited = moved.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
-        component = F.coalesce("component", "parent").alias("component")
-        labels = materialize(inherited.select("node", component), "labels")
+    return materialize_result(edges.sparkSession, lambda: _label(edges), "components")
+
+
+def _label(edges: DataFrame) -> DataFrame:
+    earlier_passes = []
+    while True:
+        moves = materialize(_move_to_neighbor(edges, len(earlier_passes)), "moves")
+        hubs = skew.heaviest(moves.select(F.xxhash64("node"), "degree"))
+        moves = moves.select("node", "parent")
+        edges, edges_left = materialize_counted(_contract(edges, moves, hubs), "edges")
+        if not edges_left:
+            break
+        earlier_passes.append((moves, hubs))
+
+    labels = moves.toDF("node", "component")
+    for moves, hubs in reversed(earlier_passes):
+        of_parents = labels.toDF("parent", "component")
+        inherited = skew.salted_join(moves, of_parents, ["parent"], "left", hot=hubs)
+        labels = inherited.select("node", F.coalesce("component", "parent").alias("component"))
     return labels
 
 
-def _move_to_neighbor(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str):
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node"))
+def _move_to_neighbor(edges: DataFrame, turn: int) -> DataFrame:
+    def ticket(end: str) -> Column:
+        draw = F.col(end) if turn < _PASSES_BY_ID else F.xxhash64(end, F.lit(turn))
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
 
     offers = edges.select(
         F.explode(F.array("source", "target")).alias("node"),
         F.least(ticket("source"), ticket("target")).alias("ticket"),
     )
-    return offers.groupBy("node").agg(F.min_by("ticket.node", "ticket.draw").alias("parent"))
+    return offers.groupBy("node").agg(
+        F.min_by("ticket.node", "ticket.draw").alias("parent"), F.count("*").alias("degree")
+    )
 
 
-def _contract(edges: DataFrame, moved: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, moves: DataFrame, hubs: Mapping[int, float]) -> DataFrame:
+    edges = edges.select("source", "target")
+    for end, parent in (("source", "one"), ("target", "other")):
+        edges = skew.salted_join(edges, moves.toDF(end, parent), [end], hot=hubs)
     return (
-        edges.join(moved.toDF("source", "one"), "source")
-        .join(moved.toDF("target", "other"), "target")
-        .where("one != other")
+        edges.where("one != other")
         .selectExpr("least(one, other) as source", "greatest(one, other) as target")
         .distinct()
     )
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph by hooking roots onto smaller roots and flattening the trees."""
-    pieces = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not pieces:
-        return
-    nodes, ends = np.unique(np.hstack(pieces), return_inverse=True)
-    sources, targets = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[sources] != root[targets]).any():
-        one, other = root[sources], root[targets]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -5,7 +5,7 @@ to: a key that is missed, or mistaken for a hot one, gives the same result.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,14 @@ def hot_keys(keys: DataFrame) -> dict[int, float]:
     Only the :data:`MAX_HOT_KEYS` most frequent are named; no other has a thousandth of the rows.
     """
     share = min(_SAMPLED_HOT_ROWS / HOT_ROWS, 1.0)
-    counts = keys.sample(share, seed=0).groupBy(F.xxhash64(*keys.columns)).count()
-    heaviest = counts.where(F.col("count") > share * HOT_ROWS).orderBy(F.desc("count"))
-    return {key: count / share for key, count in heaviest.take(MAX_HOT_KEYS)}
+    counts = keys.sample(share, seed=0).groupBy(F.xxhash64(*keys.columns).alias("key")).count()
+    return heaviest(counts.select("key", F.col("count") / share))
+
+
+def heaviest(counts: DataFrame) -> dict[int, float]:
+    """The :func:`hot_keys` among rows of a key's hash and its known count."""
+    hot = counts.toDF("key", "rows").where(F.col("rows") > HOT_ROWS)
+    return dict(hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
 
 
 def is_among(key: Sequence[str], hashes: Iterable[int]) -> Column:
@@ -40,14 +45,17 @@ def salted_join(
     how: str = "inner",
     *,
     sized_by: DataFrame | None = None,
+    hot: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """An inner or left join with a ``lookup`` of few rows per key, which spreads hot keys.
 
     A hot key's rows are salted with the partition that they come from, which tells even exact
     copies apart and is the same when a lost task is repeated. Only the hot keys' lookup rows are
-    multiplied. Where ``rows`` are costly, their keys are counted in ``sized_by`` instead.
+    multiplied. Where ``rows`` are costly, their keys are counted in ``sized_by`` instead, and
+    where the ``hot`` ones are known, not at all.
     """
-    hot = hot_keys((rows if sized_by is None else sized_by).select(*key))
+    if hot is None:
+        hot = hot_keys((rows if sized_by is None else sized_by).select(*key))
     if not hot:
         return rows.join(lookup, list(key), how)
 

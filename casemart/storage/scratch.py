@@ -3,12 +3,13 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.storage.files import OwnFolder
 
@@ -56,6 +57,24 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows, which is counted as they are written."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("rows")), label)
+    return table, written.get["rows"]
+
+
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], label: str
+) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and give back the tables it wrote on the way."""
+    folder = scratch_folder(spark, label)
+    with temporary_scratch(spark):
+        rows = build()
+        write_parquet(rows, folder, ())
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give back, when the block ends, the scratch space taken inside it.

@@ -15,6 +15,8 @@ from casemart.operators.counts import changed_keys, table_checksum
 from casemart.operators.ordered import following, in_order, previous, sum_before
 from casemart.operators.proximity import chained_clusters, first_nearby
 from casemart.operators.sessions import sessions
+from casemart.storage import files
+from casemart.storage.scratch import shared_folder
 from tests.support.plans import as_if_large, plan_of
 from tests.support.rows import bag, by_key, frame
 
@@ -113,15 +115,18 @@ def test_sessions(spark):
     assert bag(found) == Counter(expected)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 100, 10_000])
-def test_components_of_a_chain_a_star_and_scraps(spark, remainder_edges):
+@pytest.mark.parametrize("hot_rows", [10_000, 10], ids=["no hub", "salted hubs"])
+def test_components_of_a_chain_a_star_and_scraps(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
     random = Random(3)
-    chain = [(node, node + 1) for node in range(200)]
+    chain = [(node, node + 1) for node in range(900)]
     star = [(-1, -leaf) for leaf in range(2, 100)]
     scraps = [tuple(random.sample(range(1000, 1200), 2)) for _ in range(80)]
     edges = chain + star + scraps * 2
-    labels = connected_components(numbers(spark, "source target", edges), remainder_edges)
+    before = files.matching(spark, shared_folder(spark), "*")
+    labels = connected_components(numbers(spark, "source target", edges))
     assert components_of(by_key(labels, "node", "component").items()) == components_of(edges)
+    assert len(files.matching(spark, shared_folder(spark), "*")) == len(before) + 1
 
 
 REACH = Reach(radius=50.0, window=100)
