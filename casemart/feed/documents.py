@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.documents import whole_number, with_document
+from casemart.functions.documents import real_number, whole_number, with_document
 from casemart.functions.times import from_epoch_millis
 from casemart.schemas import REQUEST
 
@@ -41,11 +41,12 @@ ERROR_DOCUMENT = "struct<error:struct<code:string>>"
 
 
 def layer_facts(layers: DataFrame) -> DataFrame:
-    """Each year's page size and time of last edit, null where the answer doesn't give them."""
-    return with_document(layers, "meta_json", METADATA_DOCUMENT).select(
-        "feed_year",
-        whole_number(F.col("document.maxRecordCount")).alias("max_record_cnt"),
-        whole_number(F.col("document.editingInfo.dataLastEditDate")).alias("data_last_edit_date"),
+    """Each year's page size and time of last edit, null where no answer gives them."""
+    described = with_document(layers, "meta_json", METADATA_DOCUMENT).groupBy("feed_year")
+    size, edited = F.col("document.maxRecordCount"), F.col("document.editingInfo.dataLastEditDate")
+    return described.agg(
+        F.min(whole_number(size)).alias("max_record_cnt"),
+        F.min(whole_number(edited)).alias("data_last_edit_date"),
     )
 
 
@@ -59,6 +60,12 @@ def announced_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def counted_pulls(counts: DataFrame) -> DataFrame:
+    """One row per pull, however often its count was asked for, with the ``expected_rows``."""
+    pulls = announced_counts(counts).groupBy("pull_id", "feed_year")
+    return pulls.agg(F.max("expected_rows").alias("expected_rows"))
+
+
 def with_features(fetches: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Add ``features``, each with the fields of these request columns; null unless a whole page.
 
@@ -101,7 +108,22 @@ def page_records(fetches: DataFrame, columns: Sequence[str] = tuple(REQUEST)) ->
 
 def request_values(columns: Sequence[str]) -> list[Column]:
     """Request columns, converted from an element of :func:`with_features` in column ``feature``."""
-    return [_converted(name).alias(name) for name in columns]
+    return [feature_value(F.col("feature"), name).alias(name) for name in columns]
+
+
+def feature_value(feature: Column, name: str) -> Column:
+    """One request column of an element of :func:`with_features`; null if it can't be converted."""
+    section, field = FEATURE_FIELDS[name]
+    text = feature[section][field]
+    match REQUEST[name]:
+        case "bigint":
+            return whole_number(text)
+        case "double":
+            return real_number(text)
+        case "timestamp_ntz":
+            return from_epoch_millis(whole_number(text))
+        case _:
+            return text
 
 
 def _feature_type(columns: Sequence[str]) -> str:
@@ -110,14 +132,3 @@ def _feature_type(columns: Sequence[str]) -> str:
         sections.setdefault(section, []).append(f"{field}:string")
     parts = (f"{name}:struct<{', '.join(fields)}>" for name, fields in sections.items())
     return f"struct<{', '.join(parts)}>"
-
-
-def _converted(name: str) -> Column:
-    text = F.col("feature." + ".".join(FEATURE_FIELDS[name]))
-    match REQUEST[name]:
-        case "bigint":
-            return whole_number(text)
-        case "timestamp_ntz":
-            return from_epoch_millis(whole_number(text))
-        case kind:
-            return text.try_cast(kind)

@@ -1,5 +1,7 @@
 """Strict parsing of JSON documents, and lenient conversion of the values in them."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# A name that no text can be expected to contain.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add a costly column so that it is computed just once per row.
@@ -25,17 +30,22 @@ def with_document(
     """Add the JSON in column ``text`` as a value of type ``kind``, or null unless all of it fits.
 
     ``from_json`` alone returns the start of a damaged document and ignores whatever follows a
-    complete one. Here the text is put inside an envelope whose end the parser only reaches if the
-    text is exactly one valid value.
+    complete one. Here the text is put inside an envelope that opens and closes with a secret name,
+    so the envelope only comes out as it went in if the text is exactly one valid value.
     """
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"sealed":true}'))
-    parsed = F.from_json(wrapped, f"body array<{kind}>, sealed boolean, damage string", _STRICT)
-    envelope = F.col(name)
-    is_whole = envelope["sealed"] & envelope["damage"].isNull() & (F.size(envelope["body"]) == 1)
-    document = F.when(is_whole, F.get(envelope["body"], 0))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"body":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+    parsed = F.from_json(wrapped, f"{_SEAL} map<string, array<{kind}>>, damage string", _STRICT)
+    envelope = F.col(name)[_SEAL]
+    is_sealed = F.col(name)["damage"].isNull() & (F.map_keys(envelope) == F.lit(["body", _SEAL]))
+    document = F.when(is_sealed & (F.size(envelope["body"]) == 1), F.get(envelope["body"], 0))
     return with_parsed(rows, name, parsed).withColumn(name, document)
 
 
+def real_number(text: Column) -> Column:
+    """Text as a double if it is a decimal number. A cast alone also takes ``12d`` and ``nan``."""
+    return F.when(text.rlike(r"^[-+.0-9eE\s]+$"), text.try_cast("double"))
+
+
 def whole_number(text: Column) -> Column:
     """Text as a bigint, also when written like ``12.0`` or ``1.2e1``; otherwise null."""
     number = text.try_cast("decimal(38,18)")

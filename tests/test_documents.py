@@ -47,6 +47,14 @@ def test_bad_value_spoils_neither_its_record_nor_its_page(spark):
     }
 
 
+def test_only_decimal_numbers_become_coordinates(spark):
+    values = {"12d": None, "1f": None, "nan": None, "-Infinity": None, "0x1p3": None, "1e": None}
+    values |= {"": None, " -1.5e2 ": -150.0, ".5": 0.5, 7: 7.0}
+    features = [{"geometry": {"x": value}} for value in values]
+    records = page_records(fetches(spark, json.dumps({"features": features})))
+    assert by_key(records, "feature_index", "geometry_x") == dict(enumerate(values.values()))
+
+
 def test_unusable_answers_give_no_records_and_are_told_apart(spark):
     reasons = {
         None: "empty",
@@ -55,6 +63,11 @@ def test_unusable_answers_give_no_records_and_are_told_apart(spark):
         PAGE[:-1]: "not_json",
         PAGE + "}": "not_json",
         PAGE + PAGE: "not_json",
+        PAGE + '],"sealed":true} junk': "not_json",
+        PAGE + '],"other":[null': "not_json",
+        'null],"body":[' + PAGE: "not_json",
+        PAGE + ']},"other":{"list":[1': "not_json",
+        PAGE + "]}}": "not_json",
         f"{PAGE},{PAGE}": "not_json",
         PAGE.replace('"', "'"): "not_json",
         '{"features": [{"geometry": {"x": NaN}}]}': "not_json",
