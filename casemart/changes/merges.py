@@ -12,7 +12,7 @@ from casemart.functions.labels import differing_fields
 from casemart.models.staging import deliveries
 from casemart.operators.counts import fill_with_zeros, for_each
 from casemart.operators.skew import salted_join
-from casemart.operators.upserts import narrowed_to
+from casemart.operators.upserts import distinct_keys, having_keys
 from casemart.operators.versions import PRECEDENCE, greatest_row, latest_per_case
 from casemart.quality.checks import UNKNOWN_STATUS
 from casemart.quality.gate import in_batches
@@ -84,7 +84,7 @@ def held_back_by_blocks(delivered: DataFrame) -> DataFrame:
     marked = marked.where("case_id is not null")
     version = F.struct("run_date", *PRECEDENCE)
     winners = (
-        narrowed_to(marked, marked.where("is_blocked"), ["case_id"])
+        having_keys(marked, distinct_keys(marked.where("is_blocked"), ["case_id"]))
         .groupBy("case_id")
         .agg(
             F.max(version).alias("due"),
@@ -172,8 +172,8 @@ def _replacements(delivered: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _around_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """All rows of the changed cases. Most other cases of the history are left out at the scan."""
-    narrowed = narrowed_to(history, changes, ["case_id"])
+    """All rows of the changed cases."""
+    narrowed = having_keys(history, distinct_keys(changes, ["case_id"]))
     return deliveries(narrowed, changes).where("case_id is not null")
 
 

@@ -13,7 +13,9 @@ from casemart.operators.ordered import Ordered, following, in_order, previous, s
 from casemart.operators.upserts import distinct_keys, having_keys
 from casemart.operators.versions import deciding_columns, latest_per_case
 from casemart.schemas import CLOSED, NAMES, OPEN, request_columns
+from casemart.session import side_by_side
 from casemart.storage.namespace import Draft, Table
+from casemart.storage.scratch import materialize
 
 EDIT = ["case_id", "last_update_datetime"]
 _TRACKED = ["case_status", "subject_name", "type_name"]
@@ -64,13 +66,18 @@ def versions(case_edits: DataFrame) -> DataFrame:
 def merge_versions(draft: Draft, delivered: DataFrame) -> None:
     """Add delivered rows to the stored history, working out anew the versions of their cases."""
     columns = list(CASE_EDITS.columns)
-    rows, outdated = delivered.select(columns), None
-    if draft.has(CASE_EDITS):
-        touched = distinct_keys(delivered, ["case_id"])
-        rows = rows.unionByName(having_keys(draft.read(CASE_EDITS), touched))
-        outdated = having_keys(draft.read(CASE_VERSIONS), touched)
-    draft.upsert(CASE_EDITS, edits(rows, columns))
-    draft.upsert(CASE_VERSIONS, versions(draft.written(CASE_EDITS)), outdated)
+    if not draft.has(CASE_EDITS):
+        draft.replace(CASE_EDITS, edits(delivered, columns))
+        draft.replace(CASE_VERSIONS, versions(draft.read(CASE_EDITS)))
+        return
+    touched = distinct_keys(delivered, ["case_id"])
+    rows = delivered.select(columns).unionByName(having_keys(draft.read(CASE_EDITS), touched))
+    merged = materialize(edits(rows, columns), "edits")
+    side_by_side(
+        draft.spark,
+        lambda: draft.exchange(CASE_EDITS, touched, merged),
+        lambda: draft.exchange(CASE_VERSIONS, touched, versions(merged)),
+    )
 
 
 def transfers(delivered: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A command that was stopped can be given again as it was. The exit status is 0 on success,
 :data:`BLOCKED` if a data check kept the tables from being published, and :data:`INCOMPLETE` if
-they were published without a year that failed to arrive whole.
+a year failed to arrive whole.
 """
 
 import argparse
@@ -16,9 +16,21 @@ from pyspark.sql import functions as F
 
 from casemart.catalog import named_queries
 from casemart.models.staging import Run
-from casemart.plans import category_upkeep, extract, full_build, incremental_build, lake, load
+from casemart.plans import (
+    category_upkeep,
+    corrections,
+    extract,
+    full_build,
+    history,
+    incremental_build,
+    journal,
+    lake,
+    load,
+    schedule,
+)
 from casemart.quality.gate import CHECK_RESULTS
-from casemart.schemas import REQUEST, ddl
+from casemart.reports import dashboard
+from casemart.schemas import DELIVERED_REQUEST, REQUEST, Columns, ddl
 from casemart.session import start_session
 from casemart.sources.category_csv import read_lines
 from casemart.sources.inputs import Inputs
@@ -48,16 +60,34 @@ def _categories(options: argparse.Namespace) -> None:
     category_upkeep.load_category_list(warehouse, read_lines(warehouse.spark, options.csv))
 
 
-def _extract(options: argparse.Namespace) -> None:
+def _run(options: argparse.Namespace) -> int:
+    """The scheduled job: extract and load, with the same arguments every time."""
+    warehouse = _warehouse(options)
+    accepted = schedule.extract_and_load(
+        warehouse,
+        options.landing,
+        FeatureService(options.layer_url),
+        options.years,
+        _category_list(warehouse),
+        options.run_date,
+        _fetch_policy(options),
+    )
+    return _load_verdict(warehouse, accepted)
+
+
+def _extract(options: argparse.Namespace) -> int:
     """Fetch the changed years from the live service into a landing folder."""
     warehouse = _warehouse(options)
-    extract.extract(
+    lacking = extract.extract(
         Landing(warehouse.spark, options.landing),
         FeatureService(options.layer_url),
         options.years,
         warehouse.read(load.LOAD_LOG),
-        FetchPolicy(options.connections, options.requests_per_second, options.attempts),
+        _fetch_policy(options),
     )
+    for year in lacking:
+        _log.warning("year %d: answers are lacking", year)
+    return INCOMPLETE if lacking else 0
 
 
 def _load(options: argparse.Namespace) -> int:
@@ -66,11 +96,7 @@ def _load(options: argparse.Namespace) -> int:
     landing = Landing(warehouse.spark, options.landing)
     categories = _category_list(warehouse)
     accepted = load.run_load(warehouse, landing, categories, options.run_date, options.years)
-    years = warehouse.read(load.YEAR_OUTCOMES).orderBy("feed_year").collect()
-    for year in years:
-        _log.info("year %d: %s, %d records", year.feed_year, year.outcome, year.record_cnt or 0)
-    has_gaps = any(year.outcome == "failed" for year in years)
-    return _verdict(warehouse, accepted) or (INCOMPLETE if has_gaps else 0)
+    return _load_verdict(warehouse, accepted)
 
 
 def _merge(options: argparse.Namespace) -> int:
@@ -81,19 +107,48 @@ def _merge(options: argparse.Namespace) -> int:
     return _verdict(warehouse, accepted)
 
 
+def _replay(options: argparse.Namespace) -> int:
+    """Release a blocked run: quarantine its bad rows, and merge the rest behind later runs."""
+    warehouse = _warehouse(options)
+    run = Run.of(_requests(warehouse, options.requests), options.run_date)
+    accepted = corrections.replay_blocked_run(warehouse, run, _category_list(warehouse))
+    return _verdict(warehouse, accepted)
+
+
+def _rollback(options: argparse.Namespace) -> None:
+    """Withdraw the runs of one day from the star schema, and keep all later ones."""
+    corrections.roll_back_run(_warehouse(options), options.run_date)
+
+
+def _history(options: argparse.Namespace) -> int:
+    """Store the history that a rebuild reads, or apply later runs to it, or both."""
+    warehouse, skipped = _warehouse(options), []
+    if options.requests:
+        history.store_history(warehouse, _requests(warehouse, options.requests))
+    if options.changes:
+        changes = _requests(warehouse, options.changes, DELIVERED_REQUEST)
+        skipped = history.update_history(warehouse, changes)
+    for run_date in skipped:
+        _log.warning("run %s: skipped for an unknown status", run_date)
+    return BLOCKED if skipped else 0
+
+
 def _rebuild(options: argparse.Namespace) -> int:
     """Check the whole history, and replace the star schema and the report."""
     warehouse = _warehouse(options)
-    history = _requests(warehouse, options.requests)
-    return _verdict(warehouse, full_build.rebuild(warehouse, history, _category_list(warehouse)))
+    categories = _category_list(warehouse)
+    if options.requests:
+        accepted = full_build.rebuild(warehouse, _requests(warehouse, options.requests), categories)
+    else:
+        accepted = history.rebuild_from_history(warehouse, categories)
+    return _verdict(warehouse, accepted)
 
 
 def _restore(options: argparse.Namespace) -> None:
-    """Recover the star schema into a new target, from the history and another target's lake."""
+    """Recover the star schema from the lake's journal of merged runs."""
     warehouse = _warehouse(options)
-    source = Namespace(warehouse.spark, options.warehouse, options.source)
-    history = _requests(warehouse, options.requests)
-    load.restore_from_lake(warehouse, source.latest(), history, _category_list(source))
+    source = Namespace(warehouse.spark, options.warehouse, options.source or options.target)
+    corrections.restore_from_lake(warehouse, source.latest())
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -110,14 +165,20 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _maintain(options: argparse.Namespace) -> None:
-    """Archive expired lake runs, compact upserted tables, and print the folders no longer used."""
+    """Archive expired lake runs, compact the tables, and print the folders no longer used."""
     warehouse = _warehouse(options)
     lake.archive_expired(warehouse, options.retention_days)
+    journal.fold_expired(warehouse, options.retention_days)
     warehouse.compact()
     for folder in warehouse.unused_folders(options.keep_releases):
         print(folder)
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    """Fill the dashboard's panels from the stored monthly report."""
+    _deliver(dashboard.panels(_warehouse(options)), options.output)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run Spark SQL on the published tables, each a view of its name."""
     warehouse = _warehouse(options)
@@ -141,8 +202,12 @@ def _warehouse(options: argparse.Namespace) -> Namespace:
     return Namespace(start_session(), options.warehouse, options.target)
 
 
-def _requests(warehouse: Namespace, path: str) -> DataFrame:
-    return warehouse.spark.read.schema(ddl(REQUEST)).parquet(path)
+def _requests(warehouse: Namespace, path: str, columns: Columns = REQUEST) -> DataFrame:
+    return warehouse.spark.read.schema(ddl(columns)).parquet(path)
+
+
+def _fetch_policy(options: argparse.Namespace) -> FetchPolicy:
+    return FetchPolicy(options.connections, options.requests_per_second, options.attempts)
 
 
 def _category_list(warehouse: Namespace) -> DataFrame:
@@ -161,6 +226,15 @@ def _verdict(warehouse: Namespace, accepted: bool) -> int:
     return 0 if accepted else BLOCKED
 
 
+def _load_verdict(warehouse: Namespace, accepted: bool) -> int:
+    """Log each year's outcome as well, and let a failed one show in the exit status."""
+    years = warehouse.read(load.YEAR_OUTCOMES).orderBy("feed_year").collect()
+    for year in years:
+        _log.info("year %d: %s, %d records", year.feed_year, year.outcome, year.record_cnt or 0)
+    has_gaps = any(year.outcome == "failed" for year in years)
+    return _verdict(warehouse, accepted) or (INCOMPLETE if has_gaps else 0)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output is None:
         rows.show(truncate=False)
@@ -176,10 +250,17 @@ def _parser() -> argparse.ArgumentParser:
 
     stored = shared("--warehouse", required=True, help="root folder of the warehouse")
     stored.add_argument("--target", default=PRODUCTION, help="namespace, such as development")
-    landing = shared("--landing", required=True, help="folder of one extract's answers")
+    landing = shared("--landing", required=True, help="folder for the service's answers")
     requests = shared("--requests", required=True, help="Parquet files of requests")
     data = shared("--data", required=True, help="folder of input tables")
     dated = shared("--run-date", type=date.fromisoformat, default=load.today(), help="YYYY-MM-DD")
+    past = shared("--run-date", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
+    usual = FetchPolicy()
+    service = shared("--layer-url", required=True, help="a data set's URL, with {year} in it")
+    service.add_argument("--years", required=True, type=int, nargs="+")
+    service.add_argument("--connections", type=int, default=usual.connections)
+    service.add_argument("--requests-per-second", type=float, default=usual.requests_per_second)
+    service.add_argument("--attempts", type=int, default=usual.attempts)
     output = shared("--output", help="new folder for the whole result; default: show its start")
 
     parser = argparse.ArgumentParser(prog="casemart", description="A service-request warehouse.")
@@ -193,18 +274,19 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_categories, stored).add_argument("--csv", required=True, help="the list's CSV file")
 
-    fetching, usual = add(_extract, stored, landing), FetchPolicy()
-    fetching.add_argument("--layer-url", required=True, help="a data set's URL, with {year} in it")
-    fetching.add_argument("--years", required=True, type=int, nargs="+")
-    fetching.add_argument("--connections", type=int, default=usual.connections)
-    fetching.add_argument("--requests-per-second", type=float, default=usual.requests_per_second)
-    fetching.add_argument("--attempts", type=int, default=usual.attempts)
-
+    add(_run, stored, landing, service, dated)
+    add(_extract, stored, landing, service)
     loading = add(_load, stored, landing, dated)
     loading.add_argument("--years", type=int, nargs="+", help="default: all that have landed")
     add(_merge, stored, requests, dated)
-    add(_rebuild, stored, requests)
-    add(_restore, stored, requests).add_argument("--source", required=True, help="target to read")
+    add(_replay, stored, requests, past)
+    add(_rollback, stored, past)
+    add(_restore, stored).add_argument("--source", help="target to read; default: the same one")
+
+    keeping = add(_history, stored)
+    keeping.add_argument("--requests", help="Parquet files that replace the stored history")
+    keeping.add_argument("--changes", help="Parquet files of later requests with their run_date")
+    add(_rebuild, stored).add_argument("--requests", help="default: the stored history")
 
     streaming = add(_stream, stored, data)
     streaming.add_argument("job", choices=STREAM_JOBS)
@@ -215,6 +297,7 @@ def _parser() -> argparse.ArgumentParser:
     upkeep.add_argument("--retention-days", type=int, default=lake.RETENTION_DAYS)
     upkeep.add_argument("--keep-releases", type=int, default=20)
 
+    add(_dashboard, stored, output)
     asking = add(_sql, stored, output)
     asking.add_argument("statement")
     asking.add_argument("--release", type=int, help="an earlier release; default: the newest")

@@ -14,7 +14,7 @@ from casemart.feed.watermarks import is_in_delta, with_watermark
 from casemart.functions.documents import with_parsed
 from casemart.functions.labels import differing_fields
 from casemart.operators.skew import salted_join
-from casemart.operators.upserts import narrowed_to
+from casemart.operators.upserts import having_keys
 from casemart.operators.versions import latest_per_case
 from casemart.schemas import NAMES, REQUEST, TIMES
 from casemart.storage.scratch import materialize
@@ -77,7 +77,7 @@ def unfetched_drift(fetches: DataFrame, load_log: DataFrame, delivered: DataFram
         ),
         "source",
     )
-    cases = latest_per_case(narrowed_to(delivered, source, ["case_id"]), compared, by_run=True)
+    cases = having_keys(latest_per_case(delivered, compared, by_run=True), source.select("case_id"))
     stored = materialize(cases.select("case_id", F.struct(*compared).alias("stored")), "stored")
 
     def differs(fields: list[str]) -> Column:

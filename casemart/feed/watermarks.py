@@ -1,6 +1,6 @@
 """How far each year has been loaded, and which of the source's records lie beyond that."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +24,14 @@ def with_watermark(rows: DataFrame, load_log: DataFrame) -> DataFrame:
     return marked.withColumn("cutoff", from_epoch_millis(floor_to(F.col("watermark"), 1000)))
 
 
-def is_after_cutoff(time: str) -> Column:
+def is_after_cutoff(time: Column) -> Column:
     """Whether a time is known and strictly after the row's ``cutoff``."""
-    return F.coalesce(F.col(time) > F.col("cutoff"), F.lit(False))
+    return F.coalesce(time > F.col("cutoff"), F.lit(False))
 
 
-def is_in_delta() -> Column:
-    """Whether a record was opened or updated since its year's last load."""
-    return is_after_cutoff("open_datetime") | is_after_cutoff("last_update_datetime")
+def is_in_delta(value: Callable[[str], Column] = F.col) -> Column:
+    """Whether a record, whose columns ``value`` gives, was opened or updated since the last load."""
+    return is_after_cutoff(value("last_update_datetime")) | is_after_cutoff(value("open_datetime"))
 
 
 def year_states(
@@ -52,6 +52,6 @@ def year_states(
 
 def delta_records(records: DataFrame, load_log: DataFrame) -> DataFrame:
     """The records beyond their year's cutoff, with ``change_kind`` 'opened' or 'updated'."""
-    kind = F.when(is_after_cutoff("open_datetime"), "opened").otherwise("updated")
+    kind = F.when(is_after_cutoff(F.col("open_datetime")), "opened").otherwise("updated")
     marked = with_watermark(records, load_log).where(is_in_delta())
     return marked.select(*records.columns, kind.alias("change_kind"))

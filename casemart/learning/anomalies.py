@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.coordinates import has_place
+from casemart.functions.keys import digest
 from casemart.functions.times import resolution_minutes
 from casemart.models.cases import standard_cases
 from casemart.operators.ordered import in_order, sum_before
+from casemart.operators.skew import look_up
 from casemart.schemas import PLACE
 from casemart.storage.scratch import materialize
 
@@ -40,9 +42,10 @@ def unusual_cases(requests: DataFrame, category_map: DataFrame) -> DataFrame:
     surprises = materialize(_learn_surprises(cases, list(aspects)), "surprises")
     scores = [f"{aspect}_surprise" for aspect in aspects]
     for aspect, score in zip(aspects, scores):
-        known = surprises.where(F.col("aspect") == aspect).drop("aspect")
-        known = known.withColumnsRenamed({"value": aspect, "surprise": score})
-        cases = cases.join(known, ["type_name", aspect], "left")
+        known = surprises.where(F.col("aspect") == aspect)
+        known = known.select(digest("type_name", "value").alias("trait"), known.surprise.alias(score))
+        traits = cases.withColumn("trait", digest("type_name", aspect))
+        cases = look_up(traits, known, ["trait"], "left")
 
     strongest = F.array_position(F.array(*scores), F.greatest(*scores)) - 1
     total = F.round(sum(map(F.col, scores)), 6)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.places.hotspots import weighted_places
-from casemart.reports.volume import by_calendar_month
+from casemart.reports.volume import by_calendar_month, monthly_counts
 from casemart.schemas import PLACE
 from casemart.session import side_by_side
 from casemart.storage.namespace import Namespace, Table
@@ -86,7 +86,8 @@ def service_zones(warehouse: Namespace, requests: DataFrame, zones: int = 8) ->
 
 def season_groups(requests: DataFrame, category_map: DataFrame, groups: int = 5) -> DataFrame:
     """Each standard type's volume, peak month and group of types with a similar yearly profile."""
-    types = materialize(by_calendar_month(requests, category_map, ["type_name"]), "types")
+    counts = monthly_counts(requests, category_map)
+    types = materialize(by_calendar_month(counts, ["type_name"]), "types")
     shares = [f"months[{month}] / total" for month in range(12)]
     profile = F.expr(f"array({', '.join(shares)}) as features")
     profiles = types.groupBy(profile).agg(F.count("*").alias("weight"))

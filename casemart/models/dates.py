@@ -21,7 +21,10 @@ _COLUMNS = {
 }
 DIM_DATES = Table("dim_dates", _COLUMNS, partition_by=["open_year"])
 DIM_CASE_DATES = Table(
-    "dim_dates", {"case_id": "bigint"} | _COLUMNS, key=["case_id"], partition_by=["open_year"]
+    "dim_dates",
+    {"case_id": "bigint"} | _COLUMNS | {"run_date": "date"},
+    key=["case_id"],
+    partition_by=["open_year"],
 )
 
 
@@ -30,10 +33,9 @@ def distinct_dates(requests: DataFrame) -> DataFrame:
     return _described(requests.select(*TIMES).distinct())
 
 
-def case_dates(cases: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row for each of ``cases``, and one for each of the ``requests`` that has no case id."""
-    without_id = requests.where("case_id is null").select("case_id", *TIMES)
-    return _described(cases.select("case_id", *TIMES).unionByName(without_id))
+def case_dates(cases: DataFrame) -> DataFrame:
+    """One row for each of ``cases``, with the ``run_date`` that delivered it."""
+    return _described(cases.select("case_id", *TIMES, "run_date"))
 
 
 def _described(times: DataFrame) -> DataFrame:

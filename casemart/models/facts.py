@@ -24,12 +24,14 @@ _COLUMNS = {
     "open_month": "bigint",
 }
 FACT_REQUESTS = Table("fact_requests", _COLUMNS)
-FACT_CASES = Table("fact_requests", _COLUMNS, key=["case_id"])
+FACT_CASES = Table(
+    "fact_requests", _COLUMNS | {"run_date": "date"}, key=["case_id"], partition_by=["open_year"]
+)
 
 
-def facts(requests: DataFrame) -> DataFrame:
-    """One fact for each row."""
-    return _with_other_keys(requests.select("*", *category_key()))
+def facts(cases: DataFrame) -> DataFrame:
+    """One fact for each row, with the ``run_date`` that delivered it."""
+    return _with_other_keys(cases.select("*", *category_key()), "run_date")
 
 
 def listed_facts(requests: DataFrame, category_map: DataFrame) -> DataFrame:
@@ -37,6 +39,6 @@ def listed_facts(requests: DataFrame, category_map: DataFrame) -> DataFrame:
     return _with_other_keys(requests.join(category_map.select(*NAMES, *category_key()), NAMES))
 
 
-def _with_other_keys(categorized: DataFrame) -> DataFrame:
+def _with_other_keys(categorized: DataFrame, *extra: str) -> DataFrame:
     keyed = categorized.select("*", date_id(), geography_id(), open_year(), open_month())
-    return keyed.selectExpr(*_COLUMNS)
+    return keyed.selectExpr(*_COLUMNS, *extra)

@@ -15,6 +15,10 @@ REPORT_GROUP = dict.fromkeys(MONTH, "bigint") | request_columns(*NAMES)
 
 MONTHLY_REPORT = Table("monthly_report", REPORT_GROUP | {"rec_count": "bigint"})
 
+# The report before names are looked up. Keys outlast a renaming, so these counts can be kept.
+_FACT_GROUP = CATEGORY_KEY | dict.fromkeys(MONTH, "bigint")
+FACT_COUNTS = Table("fact_counts", _FACT_GROUP | {"rec_count": "bigint"})
+
 
 def raw_counts(requests: DataFrame, *by: Column) -> DataFrame:
     """``rec_count`` per combination of raw names and ``by``.
@@ -37,9 +41,23 @@ def report_from_counts(
     return _summed(standardized(monthly_counts, category_map, listed_only=listed_only))
 
 
-def report_from_facts(facts: DataFrame, dim_categories: DataFrame) -> DataFrame:
-    """The report of the fact table, under the category dimension's names."""
-    counts = facts.groupBy(*CATEGORY_KEY, *MONTH).agg(F.count("*").alias("rec_count"))
+def fact_counts(facts: DataFrame) -> DataFrame:
+    """The :data:`FACT_COUNTS` of a whole fact table."""
+    return facts.groupBy(*_FACT_GROUP).agg(F.count("*").alias("rec_count"))
+
+
+def fact_counts_after(counts: DataFrame, leaving: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The :data:`FACT_COUNTS` once some facts have left and others arrived."""
+    moves = (
+        facts.selectExpr(*_FACT_GROUP, f"{sign}L as rec_count")
+        for sign, facts in ((-1, leaving), (1, arriving))
+    )
+    totals = union_all([counts, *moves]).groupBy(*_FACT_GROUP)
+    return totals.agg(F.sum("rec_count").alias("rec_count")).where("rec_count > 0")
+
+
+def named_report(counts: DataFrame, dim_categories: DataFrame) -> DataFrame:
+    """The report of :data:`FACT_COUNTS`, under the category dimension's names."""
     return _summed(counts.join(dim_categories, list(CATEGORY_KEY)))
 
 

@@ -31,6 +31,11 @@ class Run:
         rows = staging_view(requests).withColumn("run_date", F.lit(run_date).cast("date"))
         return cls(run_date.isoformat() if run_date else HISTORY, rows)
 
+    @property
+    def day(self) -> date | None:
+        """The run's date; the history has none."""
+        return None if self.name == HISTORY else date.fromisoformat(self.name)
+
 
 def staging_view(raw: DataFrame, *extra: str) -> DataFrame:
     """The request columns in their declared order and types, then any ``extra`` columns."""

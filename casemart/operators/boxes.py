@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from casemart.functions.coordinates import length
 from casemart.functions.keys import fingerprint
 from casemart.functions.times import floor_to
+from casemart.operators.skew import look_up
 from casemart.storage.scratch import materialize
 
 TILE = ["tile", "kind"]
@@ -157,7 +158,7 @@ def split(members: DataFrame, boxes: DataFrame, *, in_time: bool) -> DataFrame:
     moment = F.when(F.lit(in_time) & is_small(box), at["t"])
     extents = boxes.select("box.key", box.dropFields("first", "last").alias("box")).distinct()
     chosen = materialize(extents, "boxes")
-    inside = members.join(chosen, "key").selectExpr("point", "box", "key as parent")
+    inside = look_up(members, chosen, ["key"]).selectExpr("point", "box", "key as parent")
     parts = _keyed(inside, "parent", part("x"), part("y"), moment)
     return materialize(parts.drop("box"), "members")
 

@@ -17,8 +17,8 @@ from casemart.operators.components import connected_components
 from casemart.operators.counts import union_all
 from casemart.operators.ordered import following, in_order
 from casemart.operators.skew import salted_join
-from casemart.operators.upserts import narrowed_to
-from casemart.storage.scratch import materialize
+from casemart.operators.upserts import distinct_keys, having_keys
+from casemart.storage.scratch import materialize, materialize_result
 
 
 def first_nearby(points: DataFrame, reach: Reach) -> DataFrame:
@@ -28,6 +28,10 @@ def first_nearby(points: DataFrame, reach: Reach) -> DataFrame:
     after the best point found so far. Of the other boxes within reach, a large one that starts too
     early is entered at its first point in time, and the rest are split.
     """
+    return materialize_result(points.sparkSession, lambda: _first_nearby(points, reach), "nearby")
+
+
+def _first_nearby(points: DataFrame, reach: Reach) -> DataFrame:
     at, box = F.col("point"), F.col("box")
     may_help = reach.may_reach(box, box_of(at)) & (box["first"] < F.col("best"))
     is_hit = reach.reaches(box["first"], at)
@@ -69,7 +73,8 @@ def chained_clusters(points: DataFrame, reach: Reach) -> DataFrame:
     summaries = summarize(members, "kind", F.min("point.id").alias("least_id"))
     cells = materialize(summaries.withColumn("node", F.monotonically_increasing_id()), "cells")
 
-    grouped = cells.join(connected_components(_links(members, cells, reach)), "node", "left")
+    links = materialize_result(points.sparkSession, lambda: _links(members, cells, reach), "links")
+    grouped = cells.join(connected_components(links), "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     clusters = grouped.groupBy("component").agg(
         F.min("least_id").alias("cluster_id"), F.sum("box.size").alias("cluster_size")
@@ -101,7 +106,7 @@ def _entered_in_time(probes: DataFrame, members: DataFrame, window: int) -> Data
     This is an as-of join: probes and points share one timeline per box.
     """
     asking = probes.selectExpr("*", "box.key", f"point.t - {window} as t", "false as is_member")
-    offered = narrowed_to(members, asking, ["key"])
+    offered = having_keys(members, distinct_keys(asking, ["key"]))
     timelines = asking.unionByName(
         offered.selectExpr("key", "point", "point.t", "true as is_member"), allowMissingColumns=True
     )
@@ -134,7 +139,7 @@ def _links(members: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
         links.append(pairs.where(witnessed).select("source", "target").distinct())
         undecided = pairs.where(~witnessed).join(links[-1], ["source", "target"], "left_anti")
         if undecided.isEmpty():
-            return materialize(union_all(links), "links")
+            return union_all(links)
         boxes = undecided.select(F.explode(F.array(earlier, later)).alias("box"))
         members = split(members, boxes, in_time=False)
         parts = summarize(members, "parent")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 HOT_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 
+# A table of this many narrow rows takes some tens of megabytes once it is hashed.
+BROADCAST_ROWS = 500_000
+
 _SAMPLED_HOT_ROWS = 100
 _MAX_SALTS = 4096
 
@@ -65,3 +68,14 @@ def salted_join(
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join with a written ``table`` that has one row of bounded width per key.
+
+    The table is broadcast if it counts at most :data:`BROADCAST_ROWS`, and otherwise goes through
+    a :func:`salted_join`.
+    """
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, how)

@@ -3,62 +3,29 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from casemart.storage.scratch import materialize
 
-# A key filter has at most this many words of 64 bits, under 100 MB when broadcast.
-_FILTER_WORDS = 2**21
-
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """``target`` with matching rows replaced by ``source``, and the rest of ``source`` added."""
     return target.join(source, list(key), "left_anti").unionByName(source)
 
 
-def last_per_key(sources: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The one source that has the effect of a series of upserts, however long the series is.
-
-    Of the rows that share a key, the greatest by the expression ``order`` counts.
-    """
-    has_key = F.expr(" and ".join(f"{name} is not null" for name in key))
-    newest = (
-        sources.where(has_key)
-        .groupBy(*key)
-        .agg(F.expr(f"max_by(struct(*), {order}) as newest"))
-        .select("newest.*")
-    )
-    return newest.unionByName(sources.where(~has_key))
-
-
 def distinct_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A batch's keys, for :func:`having_keys`."""
+    """A batch's keys, written so that Spark knows their size, for :func:`having_keys`."""
     return materialize(batch.select(*key).distinct(), "keys")
 
 
 def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that match one of the distinct rows of ``keys``."""
+    """The rows of a large table that match a row of ``keys``."""
     return table.join(keys, keys.columns, "left_semi")
 
 
-def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A large table's rows of all keys in ``batch`` and of a few others, without a shuffle.
-
-    The batch's keys are broadcast as a blocked Bloom filter (Putze, Sanders and Singler, 2007).
-    Its size is fixed: for a huge batch it only lets more keys through, each with all its rows.
-    """
-    hashed = f"xxhash64({', '.join(key)})"
-    word = f"pmod({hashed}, {_FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (32, 40, 48))
-    words = batch.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
-    may_match = F.expr(f"_word = {word} and (_bits | {bits}) = _bits")
-    return table.join(F.broadcast(words), may_match, "left_semi")
-
-
 def not_yet_in(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key a large table lacks. Each holds a key at most once.
+    """The rows of a written batch whose key a large table lacks. Each holds a key at most once.
 
     An anti join can't broadcast its left side, so it would shuffle the table however small the
     batch is. The table is therefore narrowed to the batch's keys first.
     """
-    return batch.join(narrowed_to(table.select(*key), batch, key), list(key), "left_anti")
+    return batch.join(having_keys(table, batch.select(*key)), list(key), "left_anti")

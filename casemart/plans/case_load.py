@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from casemart.operators.versions import latest_per_case
 from casemart.schemas import LANDED_REQUEST
 from casemart.storage.namespace import Draft, Namespace, Table
+from casemart.storage.scratch import materialize
 
 DELIVERY = ["run_date", "feed_year"]
 
 STAGED_RUN = Table("staged_run", LANDED_REQUEST)
-LOADED_CASES = Table("loaded_cases", LANDED_REQUEST, key=["case_id"])
+LOADED_CASES = Table("loaded_cases", LANDED_REQUEST, key=["case_id"], partition_by=["feed_year"])
 RUN_AUDIT = Table("run_audit", {"run_date": "date", "feed_year": "bigint", "record_cnt": "bigint"})
 
 Step = Callable[[Draft, DataFrame], None]
@@ -30,7 +31,8 @@ def stage(draft: Draft, delivered: DataFrame) -> None:
 
 def publish(draft: Draft, _delivered: DataFrame) -> None:
     """Upsert the staged cases."""
-    draft.upsert(LOADED_CASES, latest_per_case(draft.read(STAGED_RUN), list(LANDED_REQUEST)))
+    cases = latest_per_case(draft.read(STAGED_RUN), list(LANDED_REQUEST))
+    draft.upsert(LOADED_CASES, materialize(cases, "cases"))
 
 
 def audit(draft: Draft, _delivered: DataFrame) -> None:

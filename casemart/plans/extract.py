@@ -1,6 +1,6 @@
 """Extracting the changed years from the live service into a landing zone.
 
-Run again on the same landing zone, an extract asks only for the pages that it still lacks.
+Run again on the same landing zone, an extract asks only for the answers that it still lacks.
 """
 
 from collections.abc import Sequence
@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.feed.documents import PAGE, announced_counts
+from casemart.feed.documents import PAGE, counted_pulls, layer_facts
 from casemart.feed.pulls import planned_pages, with_page_state
 from casemart.feed.watermarks import year_states
+from casemart.operators.counts import union_all
 from casemart.sources.landing import Landing
 from casemart.sources.service import Ask, FeatureService, FetchPolicy, fetch
 
@@ -21,22 +22,31 @@ def extract(
     years: Sequence[int],
     load_log: DataFrame,
     policy: FetchPolicy,
-) -> None:
-    """Land each year's metadata, then one count and all pages for each year that has changed."""
-    if not landing.has("layers"):
-        wanted = landing.spark.createDataFrame([(year,) for year in set(years)], "feed_year bigint")
-        layers = _final_answers(wanted, service.metadata, policy)
+) -> list[int]:
+    """Land each year's metadata, then one count and all pages for each year that has changed.
+
+    Returns the years of which a usable answer is still lacking.
+    """
+    if undescribed := _undescribed_years(landing, years):
+        asked = landing.spark.range(1).select(F.explode(F.lit(undescribed)).alias("feed_year"))
+        # Each pull is opened first, so that a load after a stop here can't take its year for empty.
+        landing.add(counts=_as_counts(asked.selectExpr("*", "null as fetched_at", "null as body")))
+        layers = _final_answers(asked, service.metadata, policy)
         landing.add(layers=layers.withColumnRenamed("body", "meta_json"))
-    if not landing.has("counts"):
-        counts = _final_answers(_changed_years(landing, load_log), service.count, policy)
-        landing.add(counts=counts.selectExpr("*", "feed_year as pull_id", "body as count_json"))
+
+    counts = _final_answers(_uncounted_years(landing, load_log), service.count, policy)
+    landing.add(counts=_as_counts(counts))
     land_pages(landing, missing_pages(landing, load_log), service.page, policy)
 
+    gaps = (rows(landing, load_log).select("feed_year") for rows in (_uncounted_years, missing_pages))
+    lacking = {row.feed_year for row in union_all(gaps).distinct().collect()}
+    return sorted(lacking.union(_undescribed_years(landing, years)))
+
 
 def page_states(landing: Landing, load_log: DataFrame) -> DataFrame:
     """Every page of the changed years' pulls, with what it takes to ask for it, and its state."""
     years = _changed_years(landing, load_log)
-    planned = planned_pages(announced_counts(landing.read("counts")).join(years, "feed_year"))
+    planned = planned_pages(counted_pulls(landing.read("counts")).join(years, "feed_year"))
     requests = planned.select(*PAGE, "feed_year", "cutoff_text", "expected_rows")
     return with_page_state(requests, landing.read("pages"))
 
@@ -54,6 +64,21 @@ def land_pages(landing: Landing, requests: DataFrame, ask: Ask, policy: FetchPol
     landing.add(pages=numbered.withColumnRenamed("body", "page_json"))
 
 
+def _undescribed_years(landing: Landing, years: Sequence[int]) -> list[int]:
+    described = layer_facts(landing.read("layers")).dropna()
+    return sorted(set(years) - {row.feed_year for row in described.collect()})
+
+
+def _uncounted_years(landing: Landing, load_log: DataFrame) -> DataFrame:
+    counted = counted_pulls(landing.read("counts")).dropna()
+    return _changed_years(landing, load_log).join(counted, "feed_year", "left_anti")
+
+
+def _as_counts(answers: DataFrame) -> DataFrame:
+    """A year is fetched in one pull, which has the year for its id."""
+    return answers.selectExpr("*", "feed_year as pull_id", "body as count_json")
+
+
 def _changed_years(landing: Landing, load_log: DataFrame) -> DataFrame:
     return year_states(landing.read("layers"), load_log).where("needs_load")
 

@@ -9,7 +9,7 @@ from casemart.models.categories import DIM_CATEGORIES, listed_categories
 from casemart.models.dates import DIM_DATES, distinct_dates
 from casemart.models.facts import FACT_REQUESTS, listed_facts
 from casemart.models.geography import DIM_GEOGRAPHY, distinct_locations
-from casemart.models.report import MONTHLY_REPORT, report_from_facts
+from casemart.models.report import MONTHLY_REPORT, fact_counts, named_report
 from casemart.models.staging import STAGING_VIEW, Run
 from casemart.operators.skew import salted_join
 from casemart.quality.audits import star_integrity
@@ -31,8 +31,8 @@ def rebuild(warehouse: Namespace, history: DataFrame, category_map: DataFrame) -
         if not passes_gate(draft, run, category_map):
             return False
         write_star(draft, run.rows, category_map)
-        report = report_from_facts(draft.read(FACT_REQUESTS), draft.read(DIM_CATEGORIES))
-        draft.replace(MONTHLY_REPORT, report)
+        counts = fact_counts(draft.read(FACT_REQUESTS))
+        draft.replace(MONTHLY_REPORT, named_report(counts, draft.read(DIM_CATEGORIES)))
     return True
 
 

@@ -1,8 +1,10 @@
 """Keeping the star schema current, run after run.
 
 A run's version of a case replaces the stored one, even if its update time is older, and nothing
-is ever deleted. Unlike a full rebuild, this keeps requests of unlisted categories. What a run
-writes is proportional to the run, not to the warehouse.
+is ever deleted. Unlike a full rebuild, this keeps requests of unlisted categories.
+
+A run rewrites the facts and dates of only those opening years in which it replaces a case. Known
+places are not written again, and the report comes from counts that the run moves.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -15,13 +17,21 @@ from casemart.models.categories import DIM_CATEGORIES, all_categories
 from casemart.models.dates import DIM_CASE_DATES, case_dates
 from casemart.models.facts import FACT_CASES, facts
 from casemart.models.geography import DIM_GEOGRAPHY, distinct_locations
-from casemart.models.report import MONTHLY_REPORT, REPORT_GROUP, report_from_facts
-from casemart.models.staging import Run
+from casemart.models.report import (
+    FACT_COUNTS,
+    MONTHLY_REPORT,
+    REPORT_GROUP,
+    fact_counts_after,
+    named_report,
+)
+from casemart.models.staging import HISTORY, Run
 from casemart.operators.counts import changed_keys, table_checksum, union_all
 from casemart.operators.skew import salted_join
+from casemart.operators.upserts import having_keys
 from casemart.operators.versions import latest_per_case
-from casemart.quality.gate import passes_gate
-from casemart.schemas import TIMES
+from casemart.plans import journal
+from casemart.quality.gate import blocked_batches, in_batches, passes_gate
+from casemart.schemas import DELIVERED_REQUEST, TIMES
 from casemart.session import side_by_side
 from casemart.storage.namespace import Draft, Namespace, Release
 from casemart.storage.scratch import materialize
@@ -42,6 +52,20 @@ def apply_run(warehouse: Namespace, run: Run, category_map: DataFrame, **notes:
     return True
 
 
+def apply_runs(warehouse: Namespace, delivered: DataFrame, category_map: DataFrame) -> list[Run]:
+    """Do in one pass what :func:`apply_run` would do for each ``run_date`` in turn.
+
+    Returns the runs that a check blocked, in order.
+    """
+    batches = in_batches(delivered)
+    with warehouse.publishing() as draft:
+        blocked = blocked_batches(draft, batches, category_map)
+        accepted = batches.where(~F.col("batch").isin(blocked)).drop("batch")
+        merge_run(draft, Run(HISTORY, accepted), category_map)
+    names = sorted(blocked, key=lambda name: (name != HISTORY, name))
+    return [Run(name, batches.where(F.col("batch") == name).drop("batch")) for name in names]
+
+
 def merge_each(warehouse: Namespace, runs: Iterable[Run], merge: Callable, *arguments) -> Release:
     """Publish ``merge(draft, run, *arguments)`` for each run in turn, without checking them."""
     for run in runs:
@@ -51,37 +75,47 @@ def merge_each(warehouse: Namespace, runs: Iterable[Run], merge: Callable, *argu
 
 
 def merge_run(draft: Draft, run: Run, category_map: DataFrame) -> None:
-    """Merge a run into the star, and rewrite the report from it."""
-    merge_facts(draft, run, category_map)
-    rewrite_report(draft)
+    """Merge a run into the star and the report, and enter it in the journal."""
 
+    def merge() -> None:
+        cases = latest_per_case(run.rows, list(DELIVERED_REQUEST), by_run=True)
+        merge_cases(draft, run, cases, category_map)
 
-def rewrite_report(draft: Draft) -> None:
-    """Count the stored facts under the category dimension's current names."""
-    report = report_from_facts(draft.read(FACT_CASES), draft.read(DIM_CATEGORIES))
-    draft.replace(MONTHLY_REPORT, report)
-
+    side_by_side(draft.spark, merge, lambda: journal.record(draft, run.rows))
 
-def merge_facts(draft: Draft, run: Run, category_map: DataFrame) -> None:
-    """Bring the three dimensions up to date, then upsert the run's cases as facts."""
 
-    def merge_dates_keeping_cases() -> DataFrame:
-        cases = materialize(latest_per_case(run.rows, by_run=True), "cases")
-        draft.upsert(DIM_CASE_DATES, case_dates(cases, run.rows))
-        return cases
+def merge_cases(draft: Draft, run: Run, cases: DataFrame, category_map: DataFrame) -> None:
+    """Bring the dimensions up to date with a run, then store ``cases`` of it as facts."""
 
-    def merge_categories_into_one_part() -> None:
-        """Every reader of the facts joins them to this table, and Spark can then tell its size."""
-        merge_categories(draft, run, category_map)
-        draft.compact(DIM_CATEGORIES)
+    def merge_dates_and_counts() -> DataFrame:
+        chosen = materialize(cases, "cases")
+        replaced = having_keys(draft.read(FACT_CASES), chosen.select("case_id"))
+        side_by_side(
+            draft.spark,
+            lambda: _upsert_dates(draft, run, chosen),
+            lambda: move_counts(draft, replaced, facts(chosen)),
+        )
+        return chosen
 
-    cases, *_ = side_by_side(
+    chosen, *_ = side_by_side(
         draft.spark,
-        merge_dates_keeping_cases,
-        merge_categories_into_one_part,
+        merge_dates_and_counts,
+        lambda: merge_categories(draft, run, category_map),
         lambda: merge_geography(draft, run),
     )
-    draft.upsert(FACT_CASES, facts(cases))
+    side_by_side(
+        draft.spark, lambda: draft.upsert(FACT_CASES, facts(chosen)), lambda: rewrite_report(draft)
+    )
+
+
+def move_counts(draft: Draft, leaving: DataFrame, arriving: DataFrame) -> None:
+    """Take some facts out of the counts behind the report, and add others."""
+    draft.replace(FACT_COUNTS, fact_counts_after(draft.read(FACT_COUNTS), leaving, arriving))
+
+
+def rewrite_report(draft: Draft) -> None:
+    """Sum the kept counts under the category dimension's current names. No fact is read."""
+    draft.replace(MONTHLY_REPORT, named_report(draft.read(FACT_COUNTS), draft.read(DIM_CATEGORIES)))
 
 
 def merge_categories(draft: Draft, run: Run, category_map: DataFrame) -> None:
@@ -91,21 +125,26 @@ def merge_categories(draft: Draft, run: Run, category_map: DataFrame) -> None:
 
 def merge_dates(draft: Draft, run: Run) -> None:
     """Upsert each case's times. A case redated into another year leaves its old one."""
-    cases = latest_per_case(run.rows, TIMES, by_run=True)
-    draft.upsert(DIM_CASE_DATES, case_dates(cases, run.rows))
+    cases = latest_per_case(run.rows, [*TIMES, "run_date"], by_run=True)
+    _upsert_dates(draft, run, materialize(cases, "cases"))
 
 
 def merge_geography(draft: Draft, run: Run) -> None:
-    """Upsert the run's locations."""
-    draft.upsert(DIM_GEOGRAPHY, distinct_locations(run.rows))
+    """Upsert the run's locations. A place never changes, so only unseen ones are written."""
+    draft.insert(DIM_GEOGRAPHY, distinct_locations(run.rows))
 
 
-def case_details(release: Release) -> DataFrame:
-    """The fact table joined to its three dimensions: one row per case."""
-    cases = release.read(FACT_CASES).drop("date_id", "open_year")
+def dated_cases(release: Release) -> DataFrame:
+    """The fact table joined to its dates and categories: one row per case."""
+    cases = release.read(FACT_CASES).drop("date_id", "open_year", "run_date")
     dated = cases.join(release.read(DIM_CASE_DATES), "case_id")
-    placed = salted_join(dated, release.read(DIM_GEOGRAPHY), DIM_GEOGRAPHY.key, sized_by=cases)
-    return placed.join(release.read(DIM_CATEGORIES), list(DIM_CATEGORIES.key))
+    return dated.join(release.read(DIM_CATEGORIES), list(DIM_CATEGORIES.key))
+
+
+def case_details(release: Release) -> DataFrame:
+    """The :func:`dated_cases` with their places."""
+    places, cases = release.read(DIM_GEOGRAPHY), release.read(FACT_CASES)
+    return salted_join(dated_cases(release), places, DIM_GEOGRAPHY.key, sized_by=cases)
 
 
 def table_changes(releases: Mapping[str, Release]) -> DataFrame:
@@ -133,3 +172,9 @@ def table_changes(releases: Mapping[str, Release]) -> DataFrame:
             changed = F.when(is_this, count).otherwise(changed)
     later = sums.where(F.col("release") != next(iter(releases)))
     return later.select("release", "table_name", "row_count", changed.alias("rows_changed"))
+
+
+def _upsert_dates(draft: Draft, run: Run, cases: DataFrame) -> None:
+    """The run's rows without a case id match no stored row, so each of them is added."""
+    without_id = run.rows.where("case_id is null").select(cases.columns)
+    draft.exchange(DIM_CASE_DATES, cases.select("case_id"), case_dates(cases.union(without_id)))

@@ -1,4 +1,4 @@
-"""The lake of delivered rows, the staging table loaded from it, and the stored raw history."""
+"""The lake of delivered rows, and the staging table loaded from it."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 from casemart.functions.times import open_year
 from casemart.models.staging import STAGING, STAGING_VIEW, staging_view
 from casemart.operators.versions import latest_per_case
-from casemart.schemas import LANDED_REQUEST, REQUEST
+from casemart.schemas import LANDED_REQUEST
 from casemart.storage.namespace import Draft, Namespace, Release, Table
 
 RETENTION_DAYS = 30
 
 LAKE = Table("lake", LANDED_REQUEST, partition_by=["run_date", "feed_year"], compression="gzip")
 ARCHIVE = Table("lake_archive", LANDED_REQUEST, partition_by=["feed_year"], compression="gzip")
-RAW_HISTORY = Table("raw_history", REQUEST | {"open_year": "bigint"}, partition_by=["open_year"])
-
-
-def lake_partition(run_date: date | str, feed_year: int | str) -> str:
-    """The name of the lake folder that holds one year's rows of one run."""
-    return f"run_date={run_date}/feed_year={feed_year}"
 
 
 def land(draft: Draft, delivered: DataFrame) -> None:
@@ -86,28 +80,5 @@ def whole_lake(release: Release) -> DataFrame:
     return recent.unionByName(release.read(ARCHIVE).withColumn("tier", F.lit("archive")))
 
 
-def store_history(warehouse: Namespace, history: DataFrame) -> None:
-    """Replace the raw history: a folder per opening year, in which files cover ranges of case ids.
-
-    The last range key, the partition a row came from, spreads the copies of one case over files.
-    """
-    rows = staging_view(history).select("*", open_year(), F.spark_partition_id().alias("origin"))
-    clustered = rows.repartitionByRange("open_year", "case_id", "origin")
-    with warehouse.publishing() as draft:
-        draft.replace(RAW_HISTORY, clustered.sortWithinPartitions("open_year", "case_id"))
-
-
-def history_by_year(stored: DataFrame) -> DataFrame:
-    """What each year of the stored history holds."""
-    return stored.groupBy("open_year").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("case_id").alias("case_count"),
-        F.min("case_id").alias("min_case_id"),
-        F.max("case_id").alias("max_case_id"),
-        F.min("open_datetime").alias("first_open"),
-        F.max("open_datetime").alias("last_open"),
-    )
-
-
 def _run_date_of(partition: str) -> date:
     return date.fromisoformat(partition.partition("/")[0].removeprefix("run_date="))

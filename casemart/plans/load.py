@@ -14,14 +14,21 @@ delta to be taken again, and one that stops after it only needs its audit rows.
 import time
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.feed.documents import announced_counts, page_records
+from casemart.feed.documents import (
+    PAGE,
+    counted_pulls,
+    feature_value,
+    request_values,
+    with_features,
+)
 from casemart.feed.watermarks import is_in_delta, year_states
-from casemart.models.facts import FACT_CASES
-from casemart.models.staging import HISTORY, STAGING, Run, deliveries
+from casemart.models.staging import HISTORY, STAGING, Run
+from casemart.operators.skew import look_up
 from casemart.plans import lake
 from casemart.plans.incremental_build import apply_run, merge_run
 from casemart.schemas import LOAD_RECORD, REQUEST
@@ -62,8 +69,7 @@ def run_load(
 
     Returns False if a check blocked the run. To restart after a stop, call it again.
     """
-    if warehouse.latest().notes.get("load_step") == MERGED:
-        record_loads(warehouse)
+    finish_stopped_load(warehouse)
     stage_changed_years(warehouse, landing, run_date, years)
     run = Run.of(warehouse.read(STAGING), run_date)
     if not apply_run(warehouse, run, category_map, load_step=MERGED):
@@ -72,6 +78,12 @@ def run_load(
     return True
 
 
+def finish_stopped_load(warehouse: Namespace) -> None:
+    """Write the audit rows of a load that stopped after it had merged."""
+    if warehouse.latest().notes.get("load_step") == MERGED:
+        record_loads(warehouse)
+
+
 def load_years(
     warehouse: Namespace, landing: Landing, run_date: date, years: Sequence[int] | None = None
 ) -> DataFrame:
@@ -93,18 +105,6 @@ def adopt_deliveries(warehouse: Namespace, delivered: DataFrame, category_map: D
         merge_run(draft, Run(HISTORY, delivered), category_map)
 
 
-def restore_from_lake(
-    target: Namespace, source: Release, history: DataFrame, category_map: DataFrame
-) -> None:
-    """Recover the star into an empty namespace, from the history and the lake that ``source`` has.
-
-    The service is not asked again, and archived runs serve as well as recent ones. No check blocks.
-    """
-    if target.latest().has(FACT_CASES):
-        raise ValueError(f"{target.path} already has a star schema")
-    adopt_deliveries(target, deliveries(history, lake.whole_lake(source)), category_map)
-
-
 def stage_changed_years(
     warehouse: Namespace, landing: Landing, run_date: date, years: Sequence[int] | None = None
 ) -> None:
@@ -120,47 +120,55 @@ def stage_changed_years(
 
     with warehouse.publishing(load_step=STAGED) as draft:
         states = year_states(landing.read("layers"), draft.read(LOAD_LOG), years)
-        pulls = states.join(announced_counts(landing.read("counts")), "feed_year", "left")
+        pulls = states.join(counted_pulls(landing.read("counts")), "feed_year", "left")
         pulls = materialize(pulls, "pulls")
-        records = materialize(_pulled_records(landing.read("pages"), pulls), "records")
+        pages = materialize(pulled_pages(landing.read("pages"), pulls), "pages")
 
-        draft.replace(YEAR_OUTCOMES, _year_outcomes(pulls, records))
+        draft.replace(YEAR_OUTCOMES, _year_outcomes(pulls, pages))
         loaded = _loaded_years(draft)
-        delta = records.where(F.col("in_delta") & F.col("feed_year").isin(loaded))
+        features = pages.where(F.col("feed_year").isin(loaded)).withColumn("feature", F.explode("delta"))
+        delta = features.select("feed_year", *request_values(list(REQUEST)))
         _withdraw_from_lake(draft, run_date, loaded)
         lake.land(draft, delta.withColumn("run_date", F.lit(run_date)))
         lake.append_to_staging(draft, run_date, loaded)
 
 
 def record_loads(warehouse: Namespace) -> None:
-    """Append an audit row for each year of the staged load, from stored state alone."""
+    """Append an audit row for each year of the staged load, from stored state alone.
+
+    Its ``pq_path`` is the lake folder that holds the year's delta, and null if that was empty.
+    """
     with warehouse.publishing(load_step=RECORDED) as draft:
         start, end = (
             F.lit(moment).cast("decimal(20,9)") for moment in (draft.notes["load_start"], _clock())
         )
-        folder = f"{lake.LAKE.name}/{lake.lake_partition(draft.notes['load_date'], '%d')}"
-        audit_rows = _loaded(draft).withColumns(
-            {
-                "job_start": start,
-                "job_end": end,
-                "job_runtime": end - start,
-                "pq_path": F.format_string(folder, "feed_year"),
-            }
-        )
-        draft.append(LOAD_LOG, audit_rows)
+        folders, path = draft.partitions(lake.LAKE), F.lit(None)
+        for year in _loaded_years(draft):
+            folder = folders.get(lake.LAKE.partition(draft.notes["load_date"], year))
+            path = F.when(F.col("feed_year") == year, folder).otherwise(path)
+        audit = {"job_start": start, "job_end": end, "job_runtime": end - start, "pq_path": path}
+        draft.append(LOAD_LOG, _loaded(draft).withColumns(audit))
 
 
-def _pulled_records(fetches: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The records of the changed years' pulls, each under its pull's year."""
+def pulled_pages(fetches: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The last good fetch of each page of the pulls that ``needs_load``, under its pull's year.
+
+    Only those pulls' fetches are parsed, and only a page's ``page_rows`` and the features of its
+    ``delta`` are shuffled.
+    """
     wanted = pulls.where("needs_load").select("pull_id", "feed_year", "cutoff")
-    records = page_records(fetches).drop("feed_year").join(wanted, "pull_id")
-    return records.select("pull_id", "feed_year", *REQUEST, is_in_delta().alias("in_delta"))
+    parsed = with_features(look_up(fetches.drop("feed_year"), wanted, ["pull_id"]), list(REQUEST))
+    delta = F.filter("features", lambda feature: is_in_delta(partial(feature_value, feature)))
+    page = F.struct("feed_year", F.size("features").alias("page_rows"), delta.alias("delta"))
+    good = parsed.where("features is not null").select(*PAGE, "fetch_id", page.alias("page"))
+    last = good.groupBy(*PAGE).agg(F.max_by("page", "fetch_id").alias("page"))
+    return last.selectExpr("pull_id", "page.*", "size(page.delta) as delta_rows")
 
 
-def _year_outcomes(pulls: DataFrame, records: DataFrame) -> DataFrame:
+def _year_outcomes(pulls: DataFrame, pages: DataFrame) -> DataFrame:
     """``pulls`` carry their year's state. A year without any has one row with a null pull."""
-    received = records.groupBy("pull_id").agg(
-        F.count("*").alias("received_rows"), F.count_if("in_delta").alias("delta_rows")
+    received = pages.groupBy("pull_id").agg(
+        F.sum("page_rows").alias("received_rows"), F.sum("delta_rows").alias("delta_rows")
     )
     is_bad = "pull_id is not null and expected_rows is distinct from zeroifnull(received_rows)"
     outcome = (
@@ -192,7 +200,7 @@ def _loaded_years(release: Release) -> list[int]:
 
 
 def _withdraw_from_lake(draft: Draft, run_date: date | str, years: Sequence[int]) -> None:
-    draft.drop_partitions(lake.LAKE, [lake.lake_partition(run_date, year) for year in years])
+    draft.drop_partitions(lake.LAKE, [lake.LAKE.partition(run_date, year) for year in years])
 
 
 def _clock() -> str:

@@ -21,8 +21,11 @@ from casemart.operators.counts import totals_side_by_side
 from casemart.plans import (
     case_load,
     category_upkeep,
+    corrections,
     full_build,
+    history,
     incremental_build,
+    journal,
     lake,
     load,
     report_refresh,
@@ -37,6 +40,7 @@ from casemart.storage.scratch import materialize, scratch_folder
 
 _FACT = ["case_id", "object_id", "category_id", "date_id", "case_status", "geography_id"]
 _DURATIONS = ["duration_minutes", "duration_hours", "duration_days"]
+_STORED_CASE = ["run_date as source_run_date", "subject_name", "type_name", "case_status", *TIMES]
 
 
 def incremental_load_run(
@@ -103,19 +107,68 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_restore_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover a lost warehouse from the history and the compacted lake; return its report."""
+    """Recover the warehouse of all accepted runs from its folded journal, and return the report."""
     inputs = Inputs(spark, data_dir)
-    surviving, restored = _with_lake(inputs), Namespace.scratch(spark)
-    lake.archive_expired(surviving)
-    load.restore_from_lake(restored, surviving.latest(), inputs.history, inputs.category_map)
+    live, _ = _with_accepted_runs(inputs)
+    live.publish(category_upkeep.CATEGORY_LIST, inputs.category_map)
+    journal.fold_expired(live, lake.RETENTION_DAYS)
+    restored = Namespace.scratch(spark)
+    corrections.restore_from_lake(restored, live.latest())
     return restored.read(MONTHLY_REPORT)
 
 
+def blocked_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the blocked runs without their bad rows, and list what that did to every case."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, blocked = _with_accepted_runs(inputs)
+    before = warehouse.read(FACT_CASES).selectExpr("case_id", "struct(run_date) as before")
+    for run in blocked:
+        corrections.replay_blocked_run(warehouse, run, inputs.category_map)
+    action = (
+        F.when(F.isnull("before"), "inserted")
+        .when(F.expr("before.run_date <=> run_date"), "kept")
+        .otherwise("replaced")
+    )
+    cases = incremental_build.dated_cases(warehouse.latest()).join(before, "case_id", "left")
+    judged = cases.withColumn("replay_action", action)
+    return judged.selectExpr("case_id", "replay_action", *_STORED_CASE)
+
+
+def merged_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the last merged run but one, and list what that did to each of its cases."""
+    warehouse, _ = _with_accepted_runs(Inputs(spark, data_dir))
+    mistaken = journal.merged_days(warehouse.latest())[-2:-1]
+    delivered = warehouse.read(journal.JOURNAL).where(F.col("run_date").isin(mistaken))
+    for run_date in mistaken:
+        corrections.roll_back_run(warehouse, run_date)
+    action = (
+        F.when(F.isnull("category_id"), "removed")
+        .when(F.expr("run_date > withdrawn"), "kept")
+        .otherwise("restored")
+    )
+    concerned = delivered.selectExpr("case_id", "run_date as withdrawn").dropna().distinct()
+    cases = concerned.join(incremental_build.dated_cases(warehouse.latest()), "case_id", "left")
+    judged = cases.withColumn("rollback_action", action)
+    return judged.selectExpr("case_id", "rollback_action", *_STORED_CASE)
+
+
 def history_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by opening year, clustered by case, and describe each stored year."""
     warehouse = Namespace.scratch(spark)
-    lake.store_history(warehouse, Inputs(spark, data_dir).history)
-    return lake.history_by_year(warehouse.read(lake.RAW_HISTORY))
+    history.store_history(warehouse, Inputs(spark, data_dir).history)
+    return history.history_by_year(warehouse.read(history.RAW_HISTORY))
+
+
+def stored_history_rebuild(
+    spark: SparkSession, data_dir: str, *, target: str = PRODUCTION
+) -> DataFrame:
+    """Apply the runs to the stored history, rebuild the star from it, and count both by month."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Namespace.scratch(spark, target)
+    history.store_history(warehouse, inputs.history)
+    history.update_history(warehouse, inputs.changes)
+    is_published = history.rebuild_from_history(warehouse, inputs.category_map)
+    return history.rows_by_month(warehouse.latest()).where(F.lit(is_published))
 
 
 def load_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +267,7 @@ def dim_geography_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_requests_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the fact table and its dimensions over all runs: one fact per case."""
     inputs = Inputs(spark, data_dir)
-    merged = _after_all_runs(inputs, incremental_build.merge_facts, inputs.category_map)
+    merged = _after_all_runs(inputs, incremental_build.merge_run, inputs.category_map)
     return merged.read(FACT_CASES).select(*_FACT)
 
 
@@ -302,6 +355,12 @@ def _with_lake(inputs: Inputs) -> Namespace:
     return warehouse
 
 
+def _with_accepted_runs(inputs: Inputs) -> tuple[Namespace, list[Run]]:
+    """An incremental warehouse of the history and all runs, and those of them that were blocked."""
+    warehouse, delivered = Namespace.scratch(inputs.spark), deliveries(inputs.history, inputs.changes)
+    return warehouse, incremental_build.apply_runs(warehouse, delivered, inputs.category_map)
+
+
 def _full_star(inputs: Inputs) -> Release:
     warehouse = Namespace.scratch(inputs.spark)
     with warehouse.publishing() as draft:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.times import open_year
 from casemart.models.report import MONTHLY_REPORT, REPORT_GROUP, report_after, report_moves
 from casemart.models.staging import Run
 from casemart.operators.upserts import having_keys
@@ -12,8 +13,13 @@ from casemart.session import side_by_side
 from casemart.storage.namespace import Draft, Table
 from casemart.storage.scratch import materialize
 
+_COUNTED = ["case_id", *NAMES, "open_datetime"]
+
 COUNTED_CASES = Table(
-    "counted_cases", request_columns("case_id", *NAMES, "open_datetime"), key=["case_id"]
+    "counted_cases",
+    request_columns(*_COUNTED) | {"open_year": "bigint"},
+    key=["case_id"],
+    partition_by=["open_year"],
 )
 REPORT_CHANGES = Table(
     "report_changes",
@@ -23,15 +29,14 @@ REPORT_CHANGES = Table(
 
 def refresh_report(draft: Draft, run: Run, category_map: DataFrame) -> None:
     """Move a run's cases out of their old groups and into their new ones, and log the changes."""
-    counted = draft.read(COUNTED_CASES)
-    draft.upsert(COUNTED_CASES, latest_per_case(run.rows, list(COUNTED_CASES.columns)))
-    cases = draft.written(COUNTED_CASES)
-    replaced = having_keys(counted, cases.select("case_id"))
+    cases = materialize(latest_per_case(run.rows, _COUNTED), "cases")
+    replaced = having_keys(draft.read(COUNTED_CASES), cases.select("case_id"))
     moves = report_moves(draft.read(MONTHLY_REPORT), replaced, cases, category_map)
     moves = materialize(moves, "moves")
     changed = moves.where("old_count != new_count").withColumn("batch", F.lit(run.name))
     side_by_side(
         draft.spark,
+        lambda: draft.upsert(COUNTED_CASES, cases.select("*", open_year())),
         lambda: draft.replace(MONTHLY_REPORT, report_after(moves)),
         lambda: draft.append(REPORT_CHANGES, changed),
     )

@@ -2,6 +2,4 @@ SELECT
     case_id, object_id, subject_name, reason_name, std_type AS type_name, std_title AS title,
     case_status, open_datetime, closed_datetime, last_update_datetime, duration_minutes,
     coord_x, coord_y
-FROM run_cases
-WHERE run NOT IN (SELECT run FROM delivered WHERE case_status NOT IN (0, 1))
-QUALIFY run = max(run) OVER (PARTITION BY case_id)
+FROM gated_cases

@@ -1,5 +1,5 @@
 SELECT
     open_year, open_month, subject_name, reason_name, std_type AS type_name, std_title AS title,
     count(*) AS rec_count
-FROM merged_cases
+FROM gated_cases
 GROUP BY ALL

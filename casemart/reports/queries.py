@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.models.report import monthly_raw_counts, report_from_counts
-from casemart.reports import estimates, resolution, volume
+from casemart.models.categories import standardized
+from casemart.models.report import monthly_raw_counts, raw_counts, report_from_counts
+from casemart.models.staging import deliveries
+from casemart.plans.incremental_build import apply_runs
+from casemart.reports import dashboard, estimates, resolution, volume
 from casemart.sources.inputs import Inputs
 from casemart.storage.namespace import Namespace
 
@@ -18,31 +21,37 @@ def monthly_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of request the city handles: the names on each level, listed and unlisted."""
     inputs = Inputs(spark, data_dir)
-    return volume.names_per_level(inputs.history, inputs.category_map)
+    counts = standardized(raw_counts(inputs.history), inputs.category_map)
+    return volume.names_per_level(counts, inputs.category_map)
 
 
 def category_volume_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request volume down the category hierarchy, with subtotals and shares."""
     inputs = Inputs(spark, data_dir)
-    return volume.volume_breakdown(inputs.history, inputs.category_map)
+    counts = volume.listed_counts(inputs.history, inputs.category_map, volume.HIERARCHY)
+    return volume.volume_breakdown(counts)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest subject and the two largest types, overall and in each year."""
-    inputs = Inputs(spark, data_dir)
-    return volume.largest_categories(inputs.history, inputs.category_map)
+    return volume.largest_categories(_monthly_counts(Inputs(spark, data_dir)))
 
 
 def monthly_volume_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume month by month, overall and per subject, against the same month a year earlier."""
-    inputs = Inputs(spark, data_dir)
-    return volume.monthly_volume(inputs.history, inputs.category_map)
+    return volume.monthly_volume(_monthly_counts(Inputs(spark, data_dir)))
 
 
 def seasonal_peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of the year in which each kind of request peaks."""
-    inputs = Inputs(spark, data_dir)
-    return volume.seasons(inputs.history, inputs.category_map)
+    return volume.seasons(_monthly_counts(Inputs(spark, data_dir)))
+
+
+def dashboard_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all accepted runs, then fill the dashboard's panels from the stored report alone."""
+    inputs, warehouse = Inputs(spark, data_dir), Namespace.scratch(spark)
+    apply_runs(warehouse, deliveries(inputs.history, inputs.changes), inputs.category_map)
+    return dashboard.panels(warehouse)
 
 
 def submission_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +120,7 @@ def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 def approx_heavy_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few addresses with a large share of requests, such as fallback points that skew maps."""
     return estimates.heavy_places(Inputs(spark, data_dir).history)
+
+
+def _monthly_counts(inputs: Inputs) -> DataFrame:
+    return volume.monthly_counts(inputs.history, inputs.category_map)

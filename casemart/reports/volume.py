@@ -2,22 +2,25 @@
 
 Each report counts the requests in one scan before it does anything else. What its joins and
 windows then see is bounded by the category list and the calendar.
+
+The reports that take ``counts`` run on :func:`monthly_counts` and on a warehouse's stored monthly
+report alike.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.times import month_number, open_month, open_year, quotient
+from casemart.functions.times import open_year, quotient
 from casemart.models.categories import standardized
-from casemart.models.report import raw_counts
+from casemart.models.report import monthly_raw_counts, raw_counts
 from casemart.operators.counts import fill_with_zeros, for_each, totals_side_by_side
 from casemart.schemas import NAMES
 from casemart.storage.scratch import materialize
 
 LOCAL_ZONE = "America/Chicago"
+HIERARCHY = NAMES[:3]
 
 _LEVELS = dict(zip(["subject", "reason", "type", "title"], NAMES))
-_HIERARCHY = NAMES[:3]
 
 
 def listed_counts(
@@ -29,12 +32,17 @@ def listed_counts(
     return listed.groupBy(*names, *by).agg(F.sum("rec_count").alias("rec_count"))
 
 
+def monthly_counts(requests: DataFrame, category_map: DataFrame) -> DataFrame:
+    """The rows of the monthly report, but with each channel's still apart."""
+    return standardized(monthly_raw_counts(requests), category_map, listed_only=True)
+
+
 def dated(requests: DataFrame) -> DataFrame:
     """The requests that have an opening time."""
     return requests.where("open_datetime is not null")
 
 
-def names_per_level(requests: DataFrame, category_map: DataFrame) -> DataFrame:
+def names_per_level(counts: DataFrame, category_map: DataFrame) -> DataFrame:
     """For each level of the hierarchy: the names requested, listed, and requested but unlisted."""
 
     def by_level(combinations: DataFrame) -> DataFrame:
@@ -45,30 +53,29 @@ def names_per_level(requests: DataFrame, category_map: DataFrame) -> DataFrame:
     uses = totals_side_by_side(
         ["category_level", "name"],
         "uses",
-        requested=by_level(standardized(requests.select(NAMES).distinct(), category_map)),
+        requested=by_level(counts),
         listed=by_level(standardized(category_map.select(NAMES), category_map)),
     )
-    counts = uses.groupBy("category_level").agg(
+    per_level = uses.groupBy("category_level").agg(
         F.expr("count_if(requested > 0) as name_count"),
         F.expr("count_if(listed > 0) as mapped_names"),
         F.expr("count_if(listed = 0) as unmapped_names"),
     )
     levels = F.explode(F.lit(list(_LEVELS))).alias("category_level")
-    return fill_with_zeros(counts, requests.sparkSession.range(1, numPartitions=1).select(levels))
+    return fill_with_zeros(per_level, counts.sparkSession.range(1, numPartitions=1).select(levels))
 
 
-def volume_breakdown(requests: DataFrame, category_map: DataFrame) -> DataFrame:
+def volume_breakdown(counts: DataFrame) -> DataFrame:
     """Volume in total (``depth`` 0) and by subject, reason and type, with shares."""
     depth = F.col("depth")
-    parent = F.slice(F.array(*_HIERARCHY), 1, F.greatest(depth - 1, F.lit(0)).cast("int"))
-    rolled_up = sum(F.grouping(name).cast("bigint") for name in _HIERARCHY)
+    parent = F.slice(F.array(*HIERARCHY), 1, F.greatest(depth - 1, F.lit(0)).cast("int"))
+    rolled_up = sum(F.grouping(name).cast("bigint") for name in HIERARCHY)
     return (
-        listed_counts(requests, category_map, _HIERARCHY)
-        .rollup(*_HIERARCHY)
-        .agg((len(_HIERARCHY) - rolled_up).alias("depth"), F.sum("rec_count").alias("rec_count"))
+        counts.rollup(*HIERARCHY)
+        .agg((len(HIERARCHY) - rolled_up).alias("depth"), F.sum("rec_count").alias("rec_count"))
         .select(
             "depth",
-            *_HIERARCHY,
+            *HIERARCHY,
             "rec_count",
             _share_within(depth).alias("share_of_total"),
             _share_within(depth, parent).alias("share_of_parent"),
@@ -76,17 +83,14 @@ def volume_breakdown(requests: DataFrame, category_map: DataFrame) -> DataFrame:
     )
 
 
-def largest_categories(
-    requests: DataFrame, category_map: DataFrame, subjects: int = 1, types: int = 2
-) -> DataFrame:
+def largest_categories(counts: DataFrame, subjects: int = 1, types: int = 2) -> DataFrame:
     """The largest subjects and types of each year, and of period 'all'. Names break ties."""
     names = ["subject_name", "type_name"]
     periods = F.array_compact(F.array(F.lit("all"), F.col("open_year").cast("string")))
     is_subject = F.col("category_level") == "subject"
     by_volume = Window.partitionBy("period", "category_level").orderBy(F.desc("rec_count"), *names)
     return (
-        listed_counts(requests, category_map, names, open_year=open_year())
-        .withColumn("period", F.explode(periods))
+        counts.withColumn("period", F.explode(periods))
         .withColumn("category_level", F.explode(F.lit(["subject", "type"])))
         .withColumn("type_name", F.when(~is_subject, F.col("type_name")))
         .groupBy("period", "category_level", *names)
@@ -97,13 +101,13 @@ def largest_categories(
     )
 
 
-def monthly_volume(requests: DataFrame, category_map: DataFrame) -> DataFrame:
+def monthly_volume(counts: DataFrame) -> DataFrame:
     """Every month's volume, per subject and overall (null), against that of a year before."""
     month = F.col("month")
-    counts = listed_counts(
-        dated(requests), category_map, ["subject_name"], month=month_number(F.col("open_datetime"))
+    counts = counts.where("open_year is not null").selectExpr(
+        "subject_name", "12 * open_year + open_month - 1 as month", "rec_count"
     )
-    with_overall = F.explode(F.array("subject_name", F.lit(None)))
+    with_overall = F.explode(F.array_distinct(F.array("subject_name", F.lit(None))))
     counts = materialize(counts, "counts").withColumn("subject_name", with_overall)
     months = counts.agg(F.sequence(F.min(month), F.max(month)))
     grid = for_each(counts.select("subject_name").distinct(), months, "month")
@@ -123,23 +127,23 @@ def monthly_volume(requests: DataFrame, category_map: DataFrame) -> DataFrame:
     )
 
 
-def by_calendar_month(requests: DataFrame, category_map: DataFrame, names: list[str]) -> DataFrame:
+def by_calendar_month(counts: DataFrame, names: list[str]) -> DataFrame:
     """Per standard ``names``: ``months``, twelve counts from January on, and their ``total``."""
-    counts = listed_counts(dated(requests), category_map, names, open_month=open_month())
+    counts = counts.where("open_month is not null")
     twelve = ", ".join(f"sum(if(open_month = {month}, rec_count, 0))" for month in range(1, 13))
     return counts.groupBy(*names).agg(
         F.expr(f"array({twelve}) as months"), F.sum("rec_count").alias("total")
     )
 
 
-def seasons(requests: DataFrame, category_map: DataFrame) -> DataFrame:
+def seasons(counts: DataFrame) -> DataFrame:
     """Each type's twelve calendar months, all years together, with their share and rank."""
-    by_volume = Window.partitionBy(*_HIERARCHY).orderBy(F.desc("rec_count"))
+    by_volume = Window.partitionBy(*HIERARCHY).orderBy(F.desc("rec_count"))
     return (
-        by_calendar_month(requests, category_map, _HIERARCHY)
+        by_calendar_month(counts, HIERARCHY)
         .select("*", F.posexplode("months").alias("position", "rec_count"))
         .select(
-            *_HIERARCHY,
+            *HIERARCHY,
             (F.col("position") + 1).cast("bigint").alias("open_month"),
             "rec_count",
             (F.col("rec_count") / F.col("total")).alias("month_share"),

@@ -31,7 +31,8 @@ PLACE = ["coord_x", "coord_y"]
 CLOSED = 0
 OPEN = 1
 
-LANDED_REQUEST = REQUEST | {"run_date": "date", "feed_year": "bigint"}
+DELIVERED_REQUEST = REQUEST | {"run_date": "date"}
+LANDED_REQUEST = DELIVERED_REQUEST | {"feed_year": "bigint"}
 REQUEST_CHANGE = LANDED_REQUEST | {"pq_path": "string"}
 
 # job_* are epoch seconds and seconds; data_last_edit_date is epoch milliseconds.

@@ -50,6 +50,13 @@ merged_cases AS (FROM run_cases QUALIFY run = max(run) OVER (PARTITION BY case_i
 newest_cases AS (
     FROM run_cases QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY precedence DESC) = 1
 ),
+-- The same as merged_cases, but without the runs that the status check blocks.
+blocked_runs AS (SELECT DISTINCT run FROM delivered WHERE case_status NOT IN (0, 1)),
+gated_cases AS (
+    FROM run_cases
+    WHERE run NOT IN (FROM blocked_runs)
+    QUALIFY run = max(run) OVER (PARTITION BY case_id)
+),
 watermarks AS (
     SELECT feed_year, floor(max(data_last_edit_date))::BIGINT AS watermark
     FROM load_log

@@ -1,68 +1,54 @@
 """Publishing a set of Parquet tables all at once.
 
 Overwriting a Parquet folder destroys it before the new rows are safe, and two folders can't be
-replaced together. So every write here goes to a new folder, a *part*, and a small numbered JSON
-file, a *release*, lists the parts of each table. Creating that file is the only step that readers
-can see: a job that stops before it has changed nothing.
+replaced together. So every write here goes to a new folder, and a small numbered JSON file, a
+*release*, lists the folders of each table. Creating that file is the only step that readers can
+see: a job that stops before it has changed nothing.
 
-An upsert writes only its own rows, as a part that readers merge with the table's first. A large
-first part is bucketed by key, so that this merge never shuffles it.
-
-A namespace has one writer at a time.
+A table is exactly the rows in its folders, for any Parquet reader. A namespace has one writer at a
+time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.upserts import last_per_key
+from casemart.operators.upserts import having_keys, not_yet_in
 from casemart.schemas import Columns, casts, ddl
 from casemart.storage import files
-from casemart.storage.buckets import bucket_count, read_bucketed, write_bucketed
-from casemart.storage.scratch import scratch_folder, temporary_scratch, write_parquet
+from casemart.storage.scratch import materialize, scratch_folder, temporary_scratch, write_parquet
 
 PRODUCTION = "production"
 DEVELOPMENT = "development"
 
-# The parts added to a table are folded into one when there are more than this many. Increments
-# cost each reader an aggregation, whereas appended parts only cost a listing.
-MAX_INCREMENTS = 16
-MAX_APPENDS = 256
-# The table's first part is rewritten along with them only if they have reached this share of it.
-REWRITE_SHARE = 0.25
-
-_REMOVED = "_removed"
-_BARE_FOOTER_BYTES = 3000
+# How Spark writes a null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of a stored table. Only a table with a ``key`` can be upserted."""
+    """The declaration of a stored table, whose layout is the same at every size.
+
+    Only a table with a ``key`` can be upserted. It is partitioned by whole numbers or dates, and
+    within a partition each file covers a range of ``cluster_by``.
+    """
 
     name: str
     columns: Columns
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
     compression: str = "snappy"
 
-
-@dataclass(frozen=True)
-class Part:
-    """A folder of a table, its size in bytes, and its number of buckets if it has any."""
-
-    folder: str
-    size: int
-    buckets: int = 0
-
-    @property
-    def partition(self) -> str:
-        """For a part that is one partition of a write: its name, such as ``a=1/b=2``."""
-        return self.folder.partition("/")[2]
+    def partition(self, *values) -> str:
+        """The name of the partition with these values, such as ``a=1/b=2``."""
+        texts = (_NULL_PARTITION if value is None else value for value in values)
+        return "/".join(f"{name}={text}" for name, text in zip(self.partition_by, texts, strict=True))
 
 
 class Release:
@@ -72,9 +58,7 @@ class Release:
         self.spark, self.path, self.number = spark, path, number
         stored = json.loads(files.read_text(spark, _release_file(path, number))) if number else {}
         self.tables = {declared["name"]: Table(**declared) for declared in stored.get("tables", [])}
-        self.parts = {
-            name: [Part(**part) for part in stored["parts"][name]] for name in self.tables
-        }
+        self.parts: dict[str, list[str]] = stored.get("parts", {})
         self.notes: dict[str, str | int] = stored.get("notes", {})
 
     def has(self, table: Table) -> bool:
@@ -83,143 +67,130 @@ class Release:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        parts = self._parts_of(table)
-        if not table.key or len(parts) < 2:
-            return self._scan(table, parts).selectExpr(*table.columns)
-        first, added = self._scan(table, parts[:1]), self._scan(table, parts[1:])
-        newest = added if len(parts) == 2 else _net_effect(table, added)
-        merged = first.join(added, list(table.key), "left_anti").unionByName(newest)
-        return merged.where(f"{_REMOVED} is null").selectExpr(*table.columns)
+        return self._scan(table, self._parts_of(table))
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for table in self.tables.values():
             self.read(table).createOrReplaceTempView(table.name)
 
+    def folders(self, table: Table) -> list[str]:
+        """Where the table's files lie."""
+        return [self._path(table, part) for part in self._parts_of(table)]
+
     def partitions(self, table: Table) -> dict[str, str]:
-        """For a table written by :meth:`Draft.replace_partitions`: ``a=1/b=2`` to its folder."""
-        return {part.partition: self._path(table, part.folder) for part in self._parts_of(table)}
+        """The name of each :meth:`Table.partition`, and the folder last written for it."""
+        return {_partition_of(part): self._path(table, part) for part in self._parts_of(table)}
 
-    def _parts_of(self, table: Table) -> list[Part]:
+    def _parts_of(self, table: Table) -> list[str]:
         stored_key = list(self.tables.get(table.name, table).key)
         if stored_key != list(table.key):
             raise ValueError(f"{self.path} has a different {table.name}, with the key {stored_key}")
         return self.parts.get(table.name, [])
 
-    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        columns = {**table.columns, _REMOVED: "boolean", "part": "string"}
-        paths = [self._path(table, part.folder) for part in parts]
+    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         if not parts:
-            nulls = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in columns.items())
-            return self.spark.sql(f"select {nulls} where false")
-        if len(parts) == 1 and parts[0].buckets:
-            layout = table.key, parts[0].buckets, table.partition_by
-            return read_bucketed(self.spark, paths[0], columns, *layout)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._path(table, ""))
-        return reader.parquet(*paths)
+            nulls = (f"cast(null as {kind}) as {name}" for name, kind in table.columns.items())
+            return self.spark.sql(f"select {', '.join(nulls)} where false")
+        reader = self.spark.read.schema(ddl({**table.columns, "part": "string"}))
+        reader = reader.option("basePath", self._path(table, ""))
+        return reader.parquet(*(self._path(table, part) for part in parts)).selectExpr(*table.columns)
 
-    def _path(self, table: Table, folder: str) -> str:
-        return f"{self.path}/{table.name}/{folder}"
+    def _path(self, table: Table, part: str) -> str:
+        return f"{self.path}/{table.name}/{part}"
 
 
 class Draft(Release):
     """The next release. It reads its own writes; different tables may be written concurrently."""
 
-    def __init__(self, spark: SparkSession, path: str, number: int):
-        super().__init__(spark, path, number)
-        self._last_parts: dict[str, Part] = {}
-
     def clear(self, table: Table) -> None:
         """Empty the table."""
         self._list(table, [])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._list(table, [self._write(table, rows, position=0)])
+        self._list(table, self._write(table, rows))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table without a key."""
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without a key, and return them as written."""
         if table.key:
             raise ValueError(f"{table.name} has a key; upsert into it")
-        self._extend(table, rows, MAX_APPENDS)
+        return self._scan(table, self._add(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+    def upsert(self, table: Table, rows: DataFrame) -> None:
         """Replace the stored rows that share a key with ``rows``, and add the others.
 
-        ``rows`` hold each key once; a null key matches nothing. Stored rows named in ``outdated``
-        go away unless ``rows`` brings them back. Only the change is written, as an increment that
-        hides older rows of its keys in whatever partition they lie.
+        ``rows`` hold each key once, and are read more than once. A null key matches nothing.
         """
-        if not table.key:
-            raise ValueError(f"{table.name} has no key; append to it")
-        if outdated is not None and self._parts_of(table):
-            removals = outdated.select(*table.key, F.lit(True).alias(_REMOVED))
-            rows = rows.unionByName(removals, allowMissingColumns=True)
-        self._extend(table, rows, MAX_INCREMENTS)
-
-    def written(self, table: Table) -> DataFrame:
-        """The rows just appended or upserted, read back instead of computed a second time."""
-        rows = self._scan(table, [self._last_parts[table.name]])
-        return rows.where(f"{_REMOVED} is null").selectExpr(*table.columns)
+        self.exchange(table, rows.select(_key_of(table)), rows)
+
+    def insert(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows whose key is new: all that an upsert does where the key decides the row."""
+        if self._parts_of(table):
+            rows = not_yet_in(self.read(table), materialize(rows, "offered"), _key_of(table))
+        self._add(table, rows)
+
+    def exchange(self, table: Table, outdated: DataFrame, rows: DataFrame) -> None:
+        """Take out the stored rows that match a row of ``outdated`` in its columns, and add ``rows``.
+
+        The partitions that lose a row are written anew, and the others are left as they are.
+        """
+        touched = self._partitions_holding(table, outdated)
+        rows = rows.selectExpr(*casts(table.columns))
+        if touched:
+            parts = [part for part in self._parts_of(table) if _partition_of(part) in touched]
+            kept = self._scan(table, parts).join(outdated, outdated.columns, "left_anti")
+            rows = kept.unionByName(rows)
+        self.drop_partitions(table, touched)
+        self._add(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall into, and leave the others."""
-        folder = self._write(table, rows, position=0).folder
-        pattern = "/".join(f"{name}=*" for name in table.partition_by)
-        partitions = files.matching(self.spark, self._path(table, folder), pattern)
-        self.drop_partitions(table, partitions)
-        self.parts[table.name] += [self._measured(table, f"{folder}/{name}") for name in partitions]
+        written = self._write(table, rows)
+        self.drop_partitions(table, map(_partition_of, written))
+        self.parts[table.name] += written
 
-    def drop_partitions(self, table: Table, partitions: Sequence[str]) -> None:
-        """Take partitions, named as in :meth:`partitions`, out of the table."""
-        dropped = set(partitions)
-        self._list(table, [part for part in self._parts_of(table) if part.partition not in dropped])
+    def drop_partitions(self, table: Table, partitions: Iterable[str]) -> None:
+        """Take partitions, named as by :meth:`Table.partition`, out of the table."""
+        dropped, parts = set(partitions), self._parts_of(table)
+        self._list(table, [part for part in parts if _partition_of(part) not in dropped])
 
     def compact(self, table: Table) -> None:
-        """Rewrite an appended or upserted table as one part, which any Parquet reader can read."""
-        parts = self._parts_of(table)
-        if len(parts) > 1:
-            buckets = _buckets_for(table, parts)
-            self._list(table, [self._write(table, self.read(table), position=0, buckets=buckets)])
-
-    def _extend(self, table: Table, rows: DataFrame, max_added: int) -> None:
+        """Rewrite each partition that has come to lie in several folders as one."""
         stored = self._parts_of(table)
-        part = self._last_parts[table.name] = self._write(table, rows, position=len(stored))
-        # Quiet runs are common, and their parts would cost every reader a merge for nothing.
-        may_be_empty = bool(table.key) and part.size <= _BARE_FOOTER_BYTES
-        is_empty = may_be_empty and self._scan(table, [part]).isEmpty()
-        self._list(table, stored if is_empty else [*stored, part])
-        if stored and not is_empty:
-            self._tidy(table, max_added)
-
-    def _tidy(self, table: Table, max_added: int) -> None:
-        first, *added = self._parts_of(table)
-        is_crowded = len(added) > max_added
-        has_grown = sum(part.size for part in added) >= REWRITE_SHARE * first.size
-        lacks_buckets = _buckets_for(table, [first]) and not first.buckets
-        if lacks_buckets or (is_crowded and has_grown):
-            self.compact(table)
-        elif is_crowded:
-            folded = _net_effect(table, self._scan(table, added))
-            self._list(table, [first, self._write(table, folded, position=1)])
-
-    def _list(self, table: Table, parts: list[Part]) -> None:
+        last = {_partition_of(part): part for part in stored}
+        scattered = {_partition_of(part) for part in stored if part != last[_partition_of(part)]}
+        if scattered:
+            rows = self._scan(table, [part for part in stored if _partition_of(part) in scattered])
+            self.replace_partitions(table, rows.hint("rebalance", *table.partition_by))
+
+    def _partitions_holding(self, table: Table, keys: DataFrame) -> set[str]:
+        stored = set(self.partitions(table))
+        if not stored or not table.partition_by:
+            return stored
+        values = having_keys(self.read(table), keys).select(*table.partition_by).distinct()
+        return {table.partition(*row) for row in values.collect()}
+
+    def _add(self, table: Table, rows: DataFrame) -> list[str]:
+        stored, written = self._parts_of(table), self._write(table, rows)
+        self._list(table, stored + written)
+        return written
+
+    def _list(self, table: Table, parts: list[str]) -> None:
         self.tables[table.name], self.parts[table.name] = table, parts
 
-    def _write(self, table: Table, rows: DataFrame, position: int, buckets: int = 0) -> Part:
-        folder = f"part={position:04d}-{uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write a new folder, and name its parts: one per partition."""
+        folder = f"part={uuid.uuid4().hex}"
         path = self._path(table, folder)
-        marker = [_REMOVED] if _REMOVED in rows.columns else []
-        rows = rows.selectExpr(*casts(table.columns), *marker)
-        if buckets:
-            layout = table.key, buckets, table.partition_by
-            write_bucketed(rows, path, *layout, compression=table.compression)
-        else:
-            write_parquet(rows, path, table.partition_by, compression=table.compression)
-        return self._measured(table, folder, buckets)
-
-    def _measured(self, table: Table, folder: str, buckets: int = 0) -> Part:
-        return Part(folder, files.size(self.spark, self._path(table, folder)), buckets)
+        rows = rows.selectExpr(*casts(table.columns))
+        if table.cluster_by:
+            rows = _clustered(rows, [*table.partition_by, *table.cluster_by])
+        write_parquet(rows, path, table.partition_by, compression=table.compression)
+        if not table.partition_by:
+            return [folder]
+        pattern = table.partition(*"*" * len(table.partition_by))
+        return [f"{folder}/{name}" for name in files.matching(self.spark, path, pattern)]
 
 
 class Namespace:
@@ -260,7 +231,7 @@ class Namespace:
             yield draft
         content = {
             "notes": draft.notes | notes,
-            "parts": {name: list(map(asdict, parts)) for name, parts in draft.parts.items()},
+            "parts": draft.parts,
             "tables": [asdict(table) for table in draft.tables.values()],
         }
         path = _release_file(self.path, draft.number + 1)
@@ -272,20 +243,24 @@ class Namespace:
             draft.replace(table, rows)
         return draft.read(table)
 
+    def note(self, **notes: str | int) -> None:
+        """Publish notes, and leave the tables as they are."""
+        with self.publishing() as draft:
+            draft.notes.update(notes)
+
     def compact(self) -> None:
-        """Fold every upserted table's increments into it, so that reading it is a plain scan."""
+        """:meth:`~Draft.compact` every table, so that readers have fewer and larger files."""
         with self.publishing() as draft:
             for table in list(draft.tables.values()):
-                if table.key:
-                    draft.compact(table)
+                draft.compact(table)
 
     def unused_folders(self, keep_releases: int) -> list[str]:
-        """Parts that none of the newest releases lists, to be expired while no job is writing."""
+        """Folders that none of the newest releases lists, to be expired while no job is writing."""
         if keep_releases < 1:
             raise ValueError("the newest release must be kept")
         newest = self._latest_number()
         used = {
-            f"{table}/{part.folder.partition('/')[0]}"
+            f"{table}/{part.partition('/')[0]}"
             for number in range(max(newest - keep_releases, 0) + 1, newest + 1)
             for table, parts in self.release(number).parts.items()
             for part in parts
@@ -305,12 +280,17 @@ def _release_file(path: str, number: int) -> str:
     return f"{path}/_releases/{number:010d}.json"
 
 
-def _net_effect(table: Table, added: DataFrame) -> DataFrame:
-    """What the rows of several added parts come to. Within a part, a row beats a removal."""
+def _partition_of(part: str) -> str:
+    return part.partition("/")[2]
+
+
+def _key_of(table: Table) -> list[str]:
     if not table.key:
-        return added
-    return last_per_key(added, table.key, f"struct(part, {_REMOVED} is null)")
+        raise ValueError(f"{table.name} has no key; append to it")
+    return list(table.key)
 
 
-def _buckets_for(table: Table, parts: Sequence[Part]) -> int:
-    return bucket_count(sum(part.size for part in parts)) if table.key else 0
+def _clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The last range key, the partition that a row came from, spreads equal rows over files."""
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    return ranged.drop("_origin").sortWithinPartitions(*order)

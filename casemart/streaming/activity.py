@@ -1,22 +1,23 @@
 """Jobs that watch what is coming in: unknown categories, rolling volume, bursts at an address."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casemart.functions.coordinates import has_place
 from casemart.functions.keys import CATEGORY_KEY, category_key
-from casemart.functions.times import MICROS_PER_HOUR, epoch_micros, from_epoch_micros
+from casemart.functions.times import MICROS_PER_HOUR, epoch_micros, from_epoch_micros, open_year
 from casemart.operators.sessions import sessions
-from casemart.operators.upserts import narrowed_to, not_yet_in
+from casemart.operators.upserts import having_keys, not_yet_in
 from casemart.schemas import NAMES, PLACE, request_columns
-from casemart.session import side_by_side
-from casemart.storage.namespace import Draft, Namespace, Table
+from casemart.storage.namespace import Draft, Namespace, Release, Table
 from casemart.storage.scratch import materialize
 from casemart.streaming.runner import exactly_once
 
 WINDOW_DAYS = 7
-BURST_GAP_HOURS = 24
+
+# The gap that ends a session. Being a day, it puts all of a place's openings on one date into one.
+_GAP_MICROS = 24 * MICROS_PER_HOUR
 
 CATEGORY_ALERTS = Table(
     "category_alerts",
@@ -36,11 +37,16 @@ _WINDOW = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "subj
 ROLLING_VOLUME = Table("rolling_volume", _WINDOW | {"opened_count": "bigint"})
 
 PLACED_OPENINGS = Table("placed_openings", request_columns(*PLACE, "case_id", "open_datetime"))
+_SESSION = request_columns(*PLACE) | {
+    "first_open": "timestamp_ntz",
+    "last_open": "timestamp_ntz",
+    "case_count": "bigint",
+}
 LOCATION_SESSIONS = Table(
     "location_sessions",
-    request_columns(*PLACE)
-    | {"first_open": "timestamp_ntz", "last_open": "timestamp_ntz", "case_count": "bigint"},
+    _SESSION | {"first_year": "bigint"},
     key=[*PLACE, "first_open"],
+    partition_by=["first_year"],
 )
 
 
@@ -69,7 +75,7 @@ def watch_categories(
         alerts,
         warehouse,
         CATEGORY_ALERTS.name,
-        lambda draft, updated: draft.upsert(CATEGORY_ALERTS, updated),
+        lambda draft, updated: draft.upsert(CATEGORY_ALERTS, materialize(updated, "alerts")),
     )
 
 
@@ -79,21 +85,47 @@ def count_rolling_volume(warehouse: Namespace, changes: DataFrame) -> DataStream
 
 
 def detect_bursts(warehouse: Namespace, changes: DataFrame) -> DataStreamWriter:
-    """Keep :data:`LOCATION_SESSIONS`: two or more cases at one address, less than a day apart."""
-    placed = _openings(changes).where(has_place())
-    return exactly_once(placed, warehouse, LOCATION_SESSIONS.name, _regroup_places)
+    """Keep :data:`LOCATION_SESSIONS`: the openings at one address, less than a day apart."""
+    return exactly_once(changes, warehouse, LOCATION_SESSIONS.name, extend_sessions)
+
+
+def bursts(release: Release) -> DataFrame:
+    """The stored sessions that have more than one case."""
+    return release.read(LOCATION_SESSIONS).where("case_count > 1").select(*_SESSION)
+
+
+def extend_sessions(draft: Draft, rows: DataFrame) -> None:
+    """Add a batch's openings, regrouping only the sessions that have one on a date next to them."""
+    known = draft.read(PLACED_OPENINGS)
+    placed = _openings(rows).where(has_place()).select(*PLACED_OPENINGS.columns).distinct()
+    arrived = draft.append(PLACED_OPENINGS, placed)
+
+    opened = F.to_date("open_datetime")
+    at_those_places = having_keys(draft.read(LOCATION_SESSIONS), arrived.select(*PLACE))
+    reach = _each_day(arrived, opened - 1, opened + 1).select(*PLACE, "day")
+    span = F.to_date("first_open"), F.to_date("last_open")
+    adjoining = having_keys(_each_day(at_those_places, *span), reach).drop("day").distinct()
+    adjoining = materialize(adjoining, "adjoining")
 
+    their_days = _each_day(adjoining, *span).select(*PLACE, "day")
+    openings = having_keys(known.withColumn("day", opened), their_days).drop("day")
+    regrouped = _sessions(openings.unionByName(arrived))
+    draft.exchange(LOCATION_SESSIONS, adjoining.select(*LOCATION_SESSIONS.key), regrouped)
 
-def bursts(openings: DataFrame) -> DataFrame:
-    """The sessions of openings at each place that have more than one case."""
+
+def _each_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    return rows.withColumn("day", F.explode(F.sequence(first, last)))
+
+
+def _sessions(openings: DataFrame) -> DataFrame:
     timed = openings.withColumn("micros", epoch_micros(F.col("open_datetime")))
-    found = sessions(timed, PLACE, "micros", BURST_GAP_HOURS * MICROS_PER_HOUR, "case_id")
-    return found.where("members > 1").select(
+    found = sessions(timed, PLACE, "micros", _GAP_MICROS, "case_id").select(
         *PLACE,
         from_epoch_micros(F.col("first")).alias("first_open"),
         from_epoch_micros(F.col("last")).alias("last_open"),
         F.col("members").alias("case_count"),
     )
+    return found.withColumn("first_year", F.year("first_open"))
 
 
 def _openings(changes: DataFrame) -> DataFrame:
@@ -103,7 +135,8 @@ def _openings(changes: DataFrame) -> DataFrame:
 def _count_openings(draft: Draft, rows: DataFrame) -> None:
     columns = list(COUNTED_OPENINGS.columns)
     offered = rows.withColumn("subject", F.struct("subject_name")).select(columns).distinct()
-    fresh = materialize(not_yet_in(draft.read(COUNTED_OPENINGS), offered, columns), "openings")
+    fresh = not_yet_in(draft.read(COUNTED_OPENINGS), materialize(offered, "openings"), columns)
+    fresh = draft.append(COUNTED_OPENINGS, fresh)
     midnight = F.col("open_datetime").cast("date").cast("timestamp_ntz").alias("day")
     added = (
         fresh.groupBy(midnight, "subject.subject_name")
@@ -118,17 +151,4 @@ def _count_openings(draft: Draft, rows: DataFrame) -> None:
         .groupBy(*_WINDOW)
         .agg(F.sum("opened_count").alias("opened_count"))
     )
-    side_by_side(
-        draft.spark,
-        lambda: draft.append(COUNTED_OPENINGS, fresh),
-        lambda: draft.replace(ROLLING_VOLUME, volume),
-    )
-
-
-def _regroup_places(draft: Draft, rows: DataFrame) -> None:
-    """Work out anew the sessions of the batch's places, since a late opening can join two."""
-    draft.append(PLACED_OPENINGS, rows.select(*PLACED_OPENINGS.columns).distinct())
-    arrived = draft.written(PLACED_OPENINGS)
-    known = narrowed_to(draft.read(PLACED_OPENINGS), arrived, PLACE)
-    outdated = narrowed_to(draft.read(LOCATION_SESSIONS), arrived, PLACE)
-    draft.upsert(LOCATION_SESSIONS, bursts(known), outdated)
+    draft.replace(ROLLING_VOLUME, volume)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casemart.changes.timelines import EDIT, status_edits, status_transitions
+from casemart.functions.times import epoch_micros, open_year
 from casemart.models.report import (
     MONTHLY_REPORT,
     monthly_raw_counts,
@@ -16,7 +17,8 @@ from casemart.models.report import (
     report_from_counts,
     report_moves,
 )
-from casemart.operators.upserts import narrowed_to
+from casemart.operators.skew import look_up
+from casemart.operators.upserts import distinct_keys, having_keys
 from casemart.operators.versions import PRECEDENCE, latest_per_case
 from casemart.schemas import REQUEST, request_columns
 from casemart.session import side_by_side
@@ -24,8 +26,10 @@ from casemart.storage.namespace import Draft, Namespace, Table
 from casemart.storage.scratch import materialize
 from casemart.streaming.runner import exactly_once
 
-CURRENT_CASES = Table("current_cases", REQUEST, key=["case_id"])
-REPORTED_CASES = Table("reported_cases", REQUEST, key=["case_id"])
+CURRENT_CASES, REPORTED_CASES = (
+    Table(name, REQUEST | {"open_year": "bigint"}, key=["case_id"], partition_by=["open_year"])
+    for name in ("current_cases", "reported_cases")
+)
 LIVE_REPORT = Table("live_report", MONTHLY_REPORT.columns)
 
 STATUS_EDITS = Table("status_edits", request_columns(*EDIT, "case_status"))
@@ -36,8 +40,10 @@ STATUS_TRANSITIONS = Table(
         "changed_at": "timestamp_ntz",
         "transition": "string",
         "previous_update": "timestamp_ntz",
+        "changed_year": "bigint",
     },
     key=["case_id", "changed_at"],
+    partition_by=["changed_year"],
 )
 
 
@@ -48,10 +54,10 @@ def keep_cases_current(
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         upgrades = _upgrades(draft.read(CURRENT_CASES), rows)
-        draft.upsert(CURRENT_CASES, upgrades.select("case_id", "new.*"))
+        draft.upsert(CURRENT_CASES, _filed(upgrades.select("case_id", "new.*")))
 
     if not warehouse.latest().has(CURRENT_CASES):
-        warehouse.publish(CURRENT_CASES, latest_per_case(history))
+        warehouse.publish(CURRENT_CASES, _filed(latest_per_case(history)))
     return exactly_once(changes, warehouse, CURRENT_CASES.name, apply)
 
 
@@ -61,19 +67,19 @@ def keep_report_live(
     """Keep :data:`LIVE_REPORT`, moving recategorized and redated cases between its groups."""
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        upgrades = materialize(_upgrades(draft.read(REPORTED_CASES), rows), "upgrades")
+        upgrades = _upgrades(draft.read(REPORTED_CASES), rows)
         leaving = upgrades.where("old is not null").select("old.*")
         arriving = upgrades.select("case_id", "new.*")
         moves = report_moves(draft.read(LIVE_REPORT), leaving, arriving, category_map)
         side_by_side(
             draft.spark,
-            lambda: draft.upsert(REPORTED_CASES, arriving),
+            lambda: draft.upsert(REPORTED_CASES, _filed(arriving)),
             lambda: draft.replace(LIVE_REPORT, report_after(moves)),
         )
 
     if not warehouse.latest().has(LIVE_REPORT):
         with warehouse.publishing() as first:
-            first.replace(REPORTED_CASES, latest_per_case(history))
+            first.replace(REPORTED_CASES, _filed(latest_per_case(history)))
             counts = monthly_raw_counts(first.read(REPORTED_CASES))
             first.replace(LIVE_REPORT, report_from_counts(counts, category_map))
     return exactly_once(changes, warehouse, LIVE_REPORT.name, apply)
@@ -81,20 +87,39 @@ def keep_report_live(
 
 def follow_statuses(warehouse: Namespace, changes: DataFrame) -> DataStreamWriter:
     """Keep :data:`STATUS_TRANSITIONS`. A late edit corrects or withdraws those around it."""
+    return exactly_once(changes, warehouse, STATUS_TRANSITIONS.name, revise_transitions)
 
-    def apply(draft: Draft, rows: DataFrame) -> None:
-        draft.append(STATUS_EDITS, status_edits(rows))
-        arrived = draft.written(STATUS_EDITS)
-        known = narrowed_to(draft.read(STATUS_EDITS), arrived, ["case_id"])
-        outdated = narrowed_to(draft.read(STATUS_TRANSITIONS), arrived, ["case_id"])
-        draft.upsert(STATUS_TRANSITIONS, status_transitions(known), outdated)
 
-    return exactly_once(changes, warehouse, STATUS_TRANSITIONS.name, apply)
+def revise_transitions(draft: Draft, rows: DataFrame) -> None:
+    """Add a batch's edits, and work out anew only the stretch of each timeline that they fall in.
+
+    Each task reduces a case's edits before that stretch to the last one, and those after it to the
+    first, so a long timeline is not shuffled.
+    """
+    at = epoch_micros(F.col("last_update_datetime"))
+    arrived = draft.append(STATUS_EDITS, status_edits(rows))
+    stretches = arrived.groupBy("case_id").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    known = look_up(draft.read(STATUS_EDITS), materialize(stretches, "stretches"), ["case_id"])
+
+    first, last = F.col("first"), F.col("last")
+    slot = F.greatest(first - 1, F.least(at, last + 1))
+    nearest = F.max_by(F.struct(*STATUS_EDITS.columns), F.struct(-F.abs(at - slot), "case_status"))
+    slots = known.groupBy("case_id", slot, (at >= first).alias("is_revised"))
+    edits = materialize(slots.agg(nearest.alias("edit")).select("edit.*", "is_revised"), "edits")
+
+    revised = edits.where("is_revised").select(*EDIT).toDF(*STATUS_TRANSITIONS.key)
+    transitions = status_transitions(edits).withColumn("changed_year", F.year("changed_at"))
+    draft.exchange(STATUS_TRANSITIONS, revised, transitions)
 
 
 def _upgrades(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The cases of which ``rows`` bring a ``new`` version, with the ``old`` stored one if any."""
     version = F.struct(*PRECEDENCE)
     offered = latest_per_case(rows).select("case_id", version.alias("new"))
-    held = narrowed_to(stored, rows, ["case_id"]).select("case_id", version.alias("old"))
-    return offered.join(held, "case_id", "left").where("old is null or new > old")
+    held = having_keys(stored, distinct_keys(rows, ["case_id"]))
+    compared = offered.join(held.select("case_id", version.alias("old")), "case_id", "left")
+    return materialize(compared.where("old is null or new > old"), "upgrades")
+
+
+def _filed(cases: DataFrame) -> DataFrame:
+    return cases.select("*", open_year())

@@ -9,7 +9,7 @@ from casemart.feed.pulls import BAD_FETCH, diagnosed
 from casemart.functions.coordinates import unsigned_zeros
 from casemart.functions.keys import fingerprint
 from casemart.operators.ordered import in_order, sum_before
-from casemart.operators.upserts import narrowed_to, not_yet_in
+from casemart.operators.upserts import distinct_keys, having_keys, not_yet_in
 from casemart.schemas import PAGE_ANSWER, REQUEST
 from casemart.session import side_by_side
 from casemart.storage.namespace import Draft, Namespace, Table
@@ -25,6 +25,11 @@ PULL_EVIDENCE = Table(
     dict.fromkeys([*PAGE, "feed_year", "expected_rows", "page_rows"], "bigint")
     | {"fetched_at": "timestamp_ntz"},
 )
+PULL_PROGRESS = Table(
+    "pull_progress",
+    dict.fromkeys(["pull_id", "expected_rows", "landed_rows"], "bigint"),
+    key=["pull_id"],
+)
 COMPLETED_PULLS = Table(
     "completed_pulls",
     dict.fromkeys(["pull_id", "feed_year", "expected_rows"], "bigint")
@@ -41,15 +46,48 @@ def ingest_pages(warehouse: Namespace, fetches: DataFrame) -> DataStreamWriter:
 def track_pulls(warehouse: Namespace, counts: DataFrame, fetches: DataFrame) -> DataStreamWriter:
     """Keep :data:`COMPLETED_PULLS`: when each pull first had as many records as it announced.
 
-    Counts and pages may come in any order, so both streams are reduced to small rows of evidence,
-    and each batch assesses the pulls that it has news of on all their evidence so far.
+    Counts and pages may come in any order, so both streams are reduced to small rows of evidence.
     """
     announced = announced_counts(counts).where("expected_rows is not null")
     landed = with_features(fetches).select(
         *PAGE, "fetched_at", F.array_size("features").alias("page_rows")
     )
     evidence = announced.unionByName(landed.where("page_rows > 0"), allowMissingColumns=True)
-    return exactly_once(evidence, warehouse, COMPLETED_PULLS.name, _assess_pulls)
+    return exactly_once(evidence, warehouse, COMPLETED_PULLS.name, assess_pulls)
+
+
+def assess_pulls(draft: Draft, evidence: DataFrame) -> None:
+    """Add a batch of evidence to its pulls' running totals, and date those that are complete.
+
+    Only the batch's own pages are compared with their earlier fetches. A pull's whole evidence is
+    read once its total is reached, and again only if news could have completed it sooner.
+    """
+    earlier = draft.read(PULL_EVIDENCE)
+    arrived = draft.append(PULL_EVIDENCE, evidence)
+    refetched = having_keys(earlier, arrived.select(*PAGE)).selectExpr(*PAGE, "page_rows as held")
+    pages = arrived.unionByName(refetched, allowMissingColumns=True).groupBy(*PAGE)
+    gains = pages.agg(
+        F.max("expected_rows").alias("expected_rows"),
+        F.expr("greatest(max(page_rows) - zeroifnull(max(held)), 0) as landed_rows"),
+        F.min("fetched_at").alias("news_from"),
+    )
+    so_far = having_keys(draft.read(PULL_PROGRESS), arrived.select("pull_id"))
+    pulls = gains.unionByName(so_far, allowMissingColumns=True).groupBy("pull_id")
+    progress = pulls.agg(
+        F.max("expected_rows").alias("expected_rows"),
+        F.sum("landed_rows").alias("landed_rows"),
+        F.min("news_from").alias("news_from"),
+    )
+    progress = materialize(progress, "progress")
+
+    def date_completions() -> None:
+        dated = draft.read(COMPLETED_PULLS).select("pull_id", "completed_at")
+        full = progress.where("landed_rows >= expected_rows").join(dated, "pull_id", "left")
+        due = distinct_keys(full.where("completed_at is null or news_from < completed_at"), ["pull_id"])
+        completed = completed_pulls(having_keys(draft.read(PULL_EVIDENCE), due))
+        draft.exchange(COMPLETED_PULLS, due, completed)
+
+    side_by_side(draft.spark, date_completions, lambda: draft.upsert(PULL_PROGRESS, progress))
 
 
 def completed_pulls(evidence: DataFrame) -> DataFrame:
@@ -95,9 +133,3 @@ def _ingest(draft: Draft, fetches: DataFrame) -> None:
         lambda: draft.append(FEED_RECORDS, fresh),
         lambda: draft.append(BAD_FETCHES, unusable),
     )
-
-
-def _assess_pulls(draft: Draft, evidence: DataFrame) -> None:
-    draft.append(PULL_EVIDENCE, evidence)
-    known = narrowed_to(draft.read(PULL_EVIDENCE), draft.written(PULL_EVIDENCE), ["pull_id"])
-    draft.upsert(COMPLETED_PULLS, completed_pulls(known))

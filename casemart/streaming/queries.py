@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.functions.keys import CATEGORY_KEY
+from casemart.schemas import REQUEST
 from casemart.sources.inputs import Inputs
 from casemart.storage.namespace import Namespace
 from casemart.streaming import activity, cases, pages
@@ -28,7 +29,7 @@ def stream_pull_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the case table current, never letting a late row overwrite a newer one."""
-    return _after_replay(spark, data_dir, "case_upsert").read(cases.CURRENT_CASES)
+    return _after_replay(spark, data_dir, "case_upsert").read(cases.CURRENT_CASES).select(*REQUEST)
 
 
 def stream_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def stream_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when each case is closed or reopened, even if its versions arrive out of order."""
-    return _after_replay(spark, data_dir, "status_transitions").read(cases.STATUS_TRANSITIONS)
+    warehouse = _after_replay(spark, data_dir, "status_transitions")
+    return warehouse.read(cases.STATUS_TRANSITIONS).drop("changed_year")
 
 
 def stream_new_category_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_location_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of requests at one address as they build up."""
-    return _after_replay(spark, data_dir, "location_sessions").read(activity.LOCATION_SESSIONS)
+    return activity.bursts(_after_replay(spark, data_dir, "location_sessions").latest())
 
 
 def _after_replay(spark: SparkSession, data_dir: str, job: str) -> Namespace:

@@ -3,7 +3,8 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -25,3 +26,17 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+@contextmanager
+def recording_writes() -> Iterator[list[str]]:
+    """Collect the physical plan of every Parquet table that any thread writes within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans

@@ -126,3 +126,8 @@ def by_key(rows: DataFrame, key: str, value: str) -> dict:
     pairs = rows.select(key, value).collect()
     assert len(pairs) == len(dict(pairs)), f"{key} repeats in {pairs}"
     return dict(pairs)
+
+
+def listing(*rows: tuple) -> Counter:
+    """Expected rows, to compare with a :func:`bag`."""
+    return Counter(rows)

@@ -86,6 +86,20 @@ def test_later_run_replaces_a_case_even_with_an_older_version(spark, warehouse,
     }
 
 
+def test_a_run_leaves_other_years_and_known_places_alone(spark, warehouse, category_map):
+    old = request(1, open_datetime=datetime(2015, 1, 1))
+    apply_run(warehouse, run_of(spark, 1, old, request(2)), category_map)
+    before = warehouse.latest()
+    apply_run(warehouse, run_of(spark, 2, closed(2, 5), request(3, coord_x=5.0)), category_map)
+    after = warehouse.latest()
+
+    for table in (FACT_CASES, DIM_CASE_DATES):
+        kept = set(before.folders(table)) & set(after.folders(table))
+        assert kept == {before.partitions(table)["open_year=2015"]}
+    assert bag(spark.read.parquet(after.folders(DIM_GEOGRAPHY)[-1]), "coord_x") == {(5.0,): 1}
+    assert by_key(after.read(MONTHLY_REPORT), "open_year", "rec_count") == {2015: 1, 2022: 2}
+
+
 def test_blocked_or_stopped_run_changes_no_table(spark, warehouse, category_map):
     apply_run(warehouse, run_of(spark, 1, request(1)), category_map)
     before = star_parts(warehouse)

@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from casemart.command_line import BLOCKED, main
+from casemart.command_line import BLOCKED, INCOMPLETE, main
 from casemart.models.facts import FACT_CASES
-from casemart.plans import lake
+from casemart.models.report import MONTHLY_REPORT
 from casemart.plans.category_upkeep import CATEGORY_LIST, LINE_QUARANTINE
 from casemart.sources.landing import Landing
 from casemart.storage.namespace import PRODUCTION, Namespace
@@ -62,27 +62,55 @@ def test_from_csv_and_requests_to_an_exported_report(
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == {("Hole, in street", 2): 1}
 
 
-def test_restore_fills_only_an_empty_target(
+def test_replay_rollback_and_restore(spark, warehouse, tmp_path, category_map, command, stored):
+    def statuses(target: str = PRODUCTION) -> dict:
+        facts = Namespace(spark, str(tmp_path / "warehouse"), target).read(FACT_CASES)
+        return by_key(facts, "case_id", "case_status")
+
+    warehouse.publish(CATEGORY_LIST, category_map)
+    first = ["--requests", stored("first", request(1), request(2)), "--run-date", "2023-01-01"]
+    second = ["--requests", stored("second", closed(1, 5), request(3, case_status=9))]
+    second += ["--run-date", "2023-02-01"]
+    assert (command("merge", *first), command("merge", *second)) == (0, BLOCKED)
+    assert command("replay", *second) == 0
+    assert statuses() == {1: 0, 2: 1}
+
+    elsewhere = ["--source", PRODUCTION, "--target", "restored"]
+    assert command("restore", *elsewhere) == 0
+    with pytest.raises(ValueError, match="already has"):
+        command("restore", *elsewhere)
+    assert command("rollback", "--target", "restored", "--run-date", "2023-02-01") == 0
+    assert statuses("restored") == {1: 1, 2: 1}
+
+    with warehouse.publishing() as draft:
+        draft.clear(FACT_CASES)
+    assert command("restore") == 0
+    assert statuses() == {1: 0, 2: 1}
+
+
+def test_from_the_stored_history_to_the_dashboard(
     spark, warehouse, tmp_path, category_map, command, stored
 ):
-    with warehouse.publishing() as draft:
-        draft.replace(CATEGORY_LIST, category_map)
-        delivery = ["date'2023-01-01' as run_date", "2022 as feed_year"]
-        lake.land(draft, requests(spark, closed(1, 5)).selectExpr("*", *delivery))
-    history = stored("history", request(1), request(2))
-    options = ["--source", PRODUCTION, "--target", "restored", "--requests", history]
-
-    assert command("restore", *options) == 0
-    restored = Namespace(spark, str(tmp_path / "warehouse"), "restored")
-    assert by_key(restored.read(FACT_CASES), "case_id", "case_status") == {1: 0, 2: 1}
-    with pytest.raises(ValueError, match="already has"):
-        command("restore", *options)
+    warehouse.publish(CATEGORY_LIST, category_map)
+    changes = requests(spark, request(2)).selectExpr("*", "date'2023-01-01' as run_date")
+    changes.write.parquet(str(tmp_path / "changes"))
+    given = ["--requests", stored("history", request(1)), "--changes", tmp_path / "changes"]
+    assert (command("history", *given), command("rebuild")) == (0, 0)
+    assert bag(warehouse.read(MONTHLY_REPORT), "rec_count") == {(2,): 1}
+    assert command("dashboard", "--output", tmp_path / "panels") == 0
+    assert bag(spark.read.parquet(str(tmp_path / "panels")), "rec_count") == {(2,): 6}
+
+
+def test_scheduled_run_tells_of_an_unreachable_service(warehouse, tmp_path, category_map, command):
+    warehouse.publish(CATEGORY_LIST, category_map)
+    options = ["--layer-url", f"{tmp_path.as_uri()}/{{year}}", "--years", 2022, "--attempts", 1]
+    assert command("run", "--landing", tmp_path / "landing", *options) == INCOMPLETE
 
 
 def test_extract_lands_the_failure_of_an_unreachable_service(spark, tmp_path, command):
     nowhere, landing = f"{tmp_path.as_uri()}/{{year}}", Landing(spark, str(tmp_path / "landing"))
     options = ["--layer-url", nowhere, "--years", 2022, "--attempts", 1]
-    assert command("extract", "--landing", landing.path, *options) == 0
+    assert command("extract", "--landing", landing.path, *options) == INCOMPLETE
     assert "error" in json.loads(landing.read("layers").first().meta_json)
     assert landing.read("pages").isEmpty()
 

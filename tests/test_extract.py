@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 import sys
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -12,8 +13,10 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 
-from casemart.plans import extract, load
+from casemart.models.facts import FACT_CASES
+from casemart.plans import extract, load, schedule
 from casemart.schemas import LOAD_RECORD
 from casemart.sources.landing import Landing
 from casemart.sources.service import Connection, FeatureService, FetchPolicy
@@ -31,18 +34,21 @@ PAGES = {offset: page_json(*RECORDS[offset : offset + 2]) for offset in (0, 2, 4
 
 @dataclass(frozen=True)
 class Answers:
-    """Opens URLs as a service would that has the same five records in every year."""
+    """Opens URLs as a service would that has the same five records in every year.
 
-    broken_offset: int | None = None
+    It fails on the URLs that match the pattern ``broken``.
+    """
+
+    broken: str | None = None
 
     def __call__(self, url: str, timeout: float) -> io.BytesIO:
+        if self.broken and re.search(self.broken, url):
+            raise HTTPError(url, 503, "Unavailable", None, None)
         asked = dict(parse_qsl(urlsplit(url).query))
         if "where" not in asked:
             return io.BytesIO(METADATA.encode())
         if "returnCountOnly" in asked:
             return io.BytesIO(json.dumps({"count": len(RECORDS)}).encode())
-        if int(asked["resultOffset"]) == self.broken_offset:
-            raise HTTPError(url, 503, "Unavailable", None, None)
         return io.BytesIO(PAGES[int(asked["resultOffset"])].encode())
 
 
@@ -62,7 +68,7 @@ def test_extract_skips_unchanged_years_and_repeats_only_what_failed(spark, wareh
         fetches = bag(landing.read("pages"), "feed_year", "result_offset")
         return by_key(outcomes, "feed_year", "outcome"), fetches
 
-    assert extract_and_load(Answers(broken_offset=2)) == (
+    assert extract_and_load(Answers(broken="resultOffset=2")) == (
         {2021: "skipped", 2022: "failed"},
         {(2022, 0): 1, (2022, 2): 3, (2022, 4): 1},
     )
@@ -73,6 +79,33 @@ def test_extract_skips_unchanged_years_and_repeats_only_what_failed(spark, wareh
     assert set(bag(landing.read("pages"), "fetch_id").values()) == {1}
 
 
+def test_scheduled_job_asks_again_for_failed_metadata_and_counts(warehouse, tmp_path, category_map):
+    def run(answers: Answers) -> list[str]:
+        service, root = FeatureService(URL, open_url=answers), str(tmp_path / "landing")
+        years, day = [2020, 2021, 2022], date(2023, 8, 1)
+        assert schedule.extract_and_load(warehouse, root, service, years, category_map, day, POLICY)
+        outcomes = by_key(warehouse.read(load.YEAR_OUTCOMES), "feed_year", "outcome")
+        return [outcomes[year] for year in years]
+
+    assert run(Answers(broken=r"2020\?|2021.*returnCountOnly")) == ["failed", "failed", "loaded"]
+    assert run(Answers(broken="/2022")) == ["loaded", "loaded", "skipped"]
+    assert len(list(tmp_path.glob("landing/*/*"))) == 1
+    assert run(Answers()) == ["skipped"] * 3
+    assert len(list(tmp_path.glob("landing/*/*"))) == 2
+    assert warehouse.read(FACT_CASES).count() == len(RECORDS)
+
+
+def test_a_year_is_not_taken_for_empty_if_the_extract_stopped_before_its_count(warehouse, landing):
+    class Interrupted(FeatureService):
+        def count(self, request):
+            raise InterruptedError
+
+    service, log = Interrupted(URL, open_url=Answers()), warehouse.read(load.LOAD_LOG)
+    with pytest.raises(PythonException):
+        extract.extract(landing, service, [2022], log, POLICY)
+    assert bag(load.load_years(warehouse, landing, date(2023, 8, 1)), "outcome") == {("failed",): 1}
+
+
 def test_service_is_asked_for_records_opened_or_updated_after_the_cutoff():
     def echo(url: str, timeout: float) -> io.BytesIO:
         return io.BytesIO(url.encode())

@@ -5,7 +5,8 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
-from casemart.plans import case_load, lake
+from casemart.models.report import MONTHLY_REPORT
+from casemart.plans import case_load, history, lake
 from casemart.schemas import LANDED_REQUEST
 from tests.support.plans import as_if_large, plan_of
 from tests.support.rows import NOON, bag, by_key, closed, frame, request, requests
@@ -58,13 +59,13 @@ def test_archiving_can_be_stopped_repeated_and_continued(warehouse):
 
 def test_history_is_replaced_pruned_by_year_and_clustered_by_case(spark, warehouse):
     rows = (request(n, open_datetime=NOON.replace(year=2020 + n % 2)) for n in range(200))
-    history = requests(spark, *rows)
+    raw = requests(spark, *rows)
     with as_if_large(spark):
-        lake.store_history(warehouse, history)
-        lake.store_history(warehouse, history)
-    assert bag(warehouse.read(lake.RAW_HISTORY).drop("open_year")) == bag(history)
+        history.store_history(warehouse, raw)
+        history.store_history(warehouse, raw)
+    assert bag(warehouse.read(history.RAW_HISTORY).drop("open_year")) == bag(raw)
 
-    year = warehouse.read(lake.RAW_HISTORY).where("open_year = 2021")
+    year = warehouse.read(history.RAW_HISTORY).where("open_year = 2021")
     assert "PartitionFilters: [isnotnull(open_year" in plan_of(year)
     files = year.groupBy(F.input_file_name()).agg(F.min("case_id"), F.max("case_id"))
     ranges = sorted(row[1:] for row in files.collect())
@@ -72,6 +73,23 @@ def test_history_is_replaced_pruned_by_year_and_clustered_by_case(spark, warehou
     assert all(one[1] < other[0] for one, other in pairwise(ranges))
 
 
+def test_runs_reach_the_stored_history_once_and_the_rebuild_reads_it(spark, warehouse, category_map):
+    earlier = NOON.replace(year=2020)
+    raw = [request(1, open_datetime=earlier), closed(1, 5), request(2), request(2), request(None)]
+    history.store_history(warehouse, requests(spark, *raw))
+    changes = delivered(spark, JANUARY, request(1), request(None))
+    changes = changes.union(delivered(spark, FEBRUARY, closed(2, 5), request(3, case_status=9)))
+    for _ in range(2):
+        assert history.update_history(warehouse, changes) == [FEBRUARY]
+
+    stored = bag(warehouse.read(history.RAW_HISTORY), "case_id", "case_status")
+    assert stored == {(1, 1): 1, (2, 1): 2, (None, 1): 2}
+    assert list(warehouse.latest().partitions(history.RAW_HISTORY)) == ["open_year=2022"]
+    assert history.rebuild_from_history(warehouse, category_map)
+    assert by_key(warehouse.read(MONTHLY_REPORT), "open_year", "rec_count") == {2022: 5}
+    assert bag(history.rows_by_month(warehouse.latest())) == {(2022, 3, 5, 1, 5, 1, 1): 1}
+
+
 def test_backlog_resumes_from_stored_state_and_repeats_no_step(spark, warehouse):
     runs = {
         JANUARY: delivered(spark, JANUARY, request(1), request(2)),

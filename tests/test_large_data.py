@@ -6,12 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from casemart.catalog import named_queries
-from casemart.operators import skew, upserts
+from casemart.operators import skew
 from casemart.plans.category_upkeep import suggest_types
 from casemart.schemas import NAMES, PLACE
 from casemart.sources.inputs import Inputs
 from casemart.specifications import specifications
-from casemart.storage import buckets
 from tests.support.comparing import assert_matches_specification
 from tests.support.plans import as_if_large
 from tests.support.stopping import losing_shuffles
@@ -19,6 +18,7 @@ from tests.support.stopping import losing_shuffles
 QUERIES = named_queries()
 WITH_OWN_PATHS_WHEN_LARGE = [
     "blocked_run_impact",
+    "blocked_run_replay",
     "case_reopen_rates",
     "case_transfer_matrix",
     "case_version_history",
@@ -29,6 +29,7 @@ WITH_OWN_PATHS_WHEN_LARGE = [
     "initial_backfill_load",
     "late_row_audit",
     "merge_change_feed",
+    "merged_run_rollback",
     "monthly_report_refresh",
     "nearby_duplicate_reports",
     "overdue_open_cases",
@@ -36,6 +37,7 @@ WITH_OWN_PATHS_WHEN_LARGE = [
     "request_quarantine_split",
     "source_warehouse_drift",
     "star_request_details",
+    "stored_history_rebuild",
     "stream_location_sessions",
     "stream_monthly_report",
     "stream_page_ingest",
@@ -47,7 +49,7 @@ WITH_OWN_PATHS_WHEN_LARGE = [
 
 @pytest.fixture(scope="module")
 def as_on_a_cluster(spark, data_dirs):
-    """Results when most keys are hot, tables bucketed, key filters crowded and shuffles lost."""
+    """Results when most keys are hot, nothing is broadcast and shuffles get lost."""
 
     def run(name: str):
         return QUERIES[name](spark, data_dirs["odd"]).toArrow()
@@ -59,9 +61,7 @@ def as_on_a_cluster(spark, data_dirs):
         ThreadPoolExecutor(4) as pool,
     ):
         patch.setattr(skew, "HOT_ROWS", 3)
-        patch.setattr(buckets, "BUCKET_BYTES", 1)
-        patch.setattr(buckets, "MAX_BUCKETS", 2)
-        patch.setattr(upserts, "_FILTER_WORDS", 2)
+        patch.setattr(skew, "BROADCAST_ROWS", -1)
         return {name: pool.submit(run, name) for name in WITH_OWN_PATHS_WHEN_LARGE}
 
 

@@ -9,12 +9,15 @@ import pytest
 from casemart import schemas
 from casemart.command_line import INCOMPLETE, main
 from casemart.models.facts import FACT_CASES
-from casemart.models.staging import STAGING
-from casemart.plans import lake, load
+from casemart.models.staging import STAGING, Run
+from casemart.plans import corrections, incremental_build, journal, lake, load
 from casemart.plans.category_upkeep import CATEGORY_LIST
 from casemart.sources.landing import Landing
+from casemart.storage.namespace import Namespace
+from tests.support.plans import plan_of
 from tests.support.rows import (
     NOON,
+    UNLISTED,
     bag,
     by_key,
     closed,
@@ -23,6 +26,7 @@ from tests.support.rows import (
     millis,
     page_json,
     request,
+    requests,
 )
 from tests.support.stopping import stop_before_release
 
@@ -90,9 +94,31 @@ def test_failed_and_unchosen_years_leave_no_trace(spark, warehouse, landed):
     audit = warehouse.read(load.LOAD_LOG).where("feed_year = 2022").first()
     assert audit.data_last_edit_date == millis(EDITED)
     assert audit.job_runtime == audit.job_end - audit.job_start > 0
-    (name, folder), *others = warehouse.latest().partitions(lake.LAKE).items()
-    assert name in audit.pq_path and not others
-    assert all(path.endswith(".gz.parquet") for path in spark.read.parquet(folder).inputFiles())
+    assert warehouse.latest().folders(lake.LAKE) == [audit.pq_path]
+
+
+def test_each_audit_row_names_the_folder_that_holds_its_records(spark, warehouse, landed):
+    first = landed({2020: [], 2021: [request(1)], 2022: [request(2), request(2)]})
+    second = landed({2022: [closed(n, 90) for n in range(3)]}, EDITED + timedelta(hours=1))
+    for landing in (first, second):
+        load.load_years(warehouse, landing, MONDAY)
+
+    assert logged(warehouse) == {(2020, 0): 1, (2021, 1): 1, (2022, 2): 1, (2022, 3): 1}
+    for audit in warehouse.read(load.LOAD_LOG).where("record_cnt > 0").collect():
+        records = spark.read.parquet(audit.pq_path)
+        assert records.count() == audit.record_cnt
+        assert all(path.endswith(".gz.parquet") for path in records.inputFiles())
+
+
+def test_pages_are_narrowed_to_the_changed_years_before_they_are_parsed(spark, landed):
+    pulls = spark.range(2021, 2023).selectExpr(
+        "id as pull_id", "id as feed_year", "id = 2022 as needs_load", "timestamp_ntz'2000' as cutoff"
+    )
+    pages = load.pulled_pages(landed({2021: [request(1)], 2022: [request(2)]}).read("pages"), pulls)
+    steps = plan_of(pages).splitlines()
+    (join,) = (number for number, step in enumerate(steps) if "Join" in step)
+    assert max(number for number, step in enumerate(steps) if "from_json" in step) < join
+    assert bag(pages, "feed_year", "page_rows", "delta_rows") == {(2022, 1, 1): 1}
 
 
 def test_unchanged_year_is_skipped_and_staging_is_emptied(warehouse, landed):
@@ -136,3 +162,27 @@ def test_restart_loses_and_doubles_nothing(warehouse, landed, category_map, rele
     assert statuses(warehouse) == {1: 1, 2: 0}
     assert logged(warehouse) == {(2021, 2): 1, (2022, 1): 1}
     assert bag(warehouse.read(lake.LAKE), "case_id") == {(1,): 1, (2,): 1, (None,): 1}
+
+
+def test_restore_gives_back_the_live_tables_and_watermarks(spark, warehouse, landed, category_map):
+    def loads(run_date: date, hours: int, *rows: dict) -> bool:
+        landing = landed({2022: list(rows)}, EDITED + timedelta(hours=hours))
+        return load.run_load(warehouse, landing, category_map, run_date)
+
+    warehouse.publish(CATEGORY_LIST, category_map)
+    assert loads(MONDAY, 0, request(1), request(2, coord_x=5.0, **UNLISTED), request(None))
+    assert loads(MONDAY, 1, closed(2, 90), closed(4, 90))
+    assert not loads(TUESDAY, 2, closed(1, 150), closed(3, 150, case_status=9))
+    misdated = Run.of(requests(spark, request(4)), MONDAY - timedelta(days=9))
+    assert incremental_build.apply_run(warehouse, misdated, category_map)
+    assert loads(TUESDAY + timedelta(days=60), 3, closed(5, 200))
+    lake.archive_expired(warehouse)
+    journal.fold_expired(warehouse, lake.RETENTION_DAYS)
+    warehouse.compact()
+
+    restored = Namespace.scratch(spark)
+    corrections.restore_from_lake(restored, warehouse.latest())
+    assert statuses(restored) == {1: 1, 2: 0, 4: 1, 5: 0}
+    assert restored.read(journal.JOURNAL).count() == 6
+    for table in (*incremental_build.TABLES, load.LOAD_LOG, CATEGORY_LIST):
+        assert bag(restored.read(table)) == bag(warehouse.read(table)), table.name

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from casemart.operators import skew, upserts
+from casemart.operators import skew
 from casemart.operators.boxes import Reach, point
 from casemart.operators.components import connected_components
 from casemart.operators.counts import changed_keys, table_checksum
@@ -74,18 +74,15 @@ def test_salted_join_spreads_a_hot_key_and_changes_no_row(spark, monkeypatch):
     assert max(Counter(row.task for row in placed).values()) < len(placed) / 4
 
 
-@pytest.mark.parametrize("words, most_keys", [(2**21, 100), (1, 2000)], ids=["roomy", "saturated"])
-def test_key_filter_keeps_all_rows_of_the_batchs_keys(spark, monkeypatch, words, most_keys):
-    monkeypatch.setattr(upserts, "_FILTER_WORDS", words)
-    table = spark.range(4000).selectExpr("id % 2000 as key")
-    batch = spark.range(0, 2000, 20).toDF("key")
+@pytest.mark.parametrize("bound, is_broadcast", [(200, True), (199, False)])
+def test_look_up_broadcasts_only_a_table_within_the_bound(spark, monkeypatch, bound, is_broadcast):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", bound)
+    rows = spark.range(900).selectExpr("id % 300 as key")
+    table = spark.range(200).selectExpr("id as key", "-id as value")
     with as_if_large(spark):
-        narrowed = upserts.narrowed_to(table, batch, ["key"])
-        assert "SortMergeJoin" not in plan_of(narrowed)
-    kept = bag(narrowed)
-    assert set(kept) >= set(bag(batch))
-    assert set(kept.values()) == {2}
-    assert len(kept) <= most_keys
+        joined = skew.look_up(rows, table, ["key"], "left")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+        assert bag(joined) == bag(rows.join(table, "key", "left"))
 
 
 def test_table_comparison_finds_added_lost_and_altered_rows(spark):

@@ -7,12 +7,14 @@ import pytest
 
 from casemart.catalog import named_queries
 from casemart.specifications import specifications
+from casemart.storage.scratch import materialize
 from tests.support.comparing import assert_matches_specification
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, recording_writes
 
 QUERIES = named_queries()
 SPECIFICATIONS = specifications()
 TABLES = ["small", "odd", "empty"]
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 # Estimates and models have no one right answer. Their own tests hold them to error bounds.
 UNSPECIFIED = {
@@ -29,7 +31,14 @@ UNSPECIFIED = {
 
 
 @pytest.fixture(scope="module")
-def outcome(request, spark, data_dirs):
+def write_plans():
+    """The plans of the tables that the queries publish or materialize on their way."""
+    with recording_writes() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcome(request, spark, data_dirs, write_plans):
     """A query's rows and final plan. The selected queries are small, so several run at once."""
 
     def run(tables: str, name: str):
@@ -72,7 +81,14 @@ def test_estimate_of_nothing_has_no_rows(outcome, tables, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["small"])
-def test_plan_has_no_all_pairs_join_and_no_python(outcome, tables, name):
-    _, plan = outcome(tables, name)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+def test_plans_have_no_all_pairs_join_and_no_python(outcome, write_plans, tables, name):
+    """Queries run side by side, so each test also takes all writes that none has looked at yet."""
+    _, final_plan = outcome(tables, name)
+    plans = [final_plan, *(write_plans.pop() for _ in range(len(write_plans)))]
+    assert [plan for plan in plans if any(operator in plan for operator in UNSCALABLE)] == []
+
+
+def test_the_plans_of_writes_are_seen(spark):
+    with recording_writes() as plans:
+        materialize(spark.range(2).join(spark.range(3), "id"), "joined")
+    assert any("Range (0, 3" in plan and "Join" in plan for plan in plans)

@@ -1,16 +1,15 @@
-"""Publishing, upserting and tidying tables, and the use of scratch space."""
+"""Publishing, upserting and compacting tables, and the use of scratch space."""
 
 from collections import Counter
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 
-from casemart.storage import buckets, namespace
 from casemart.storage.namespace import DEVELOPMENT, Namespace, Table
 from casemart.storage.scratch import materialize, shared_folder
-from tests.support.plans import as_if_large, plan_of
 from tests.support.rows import bag, by_key, frame
 from tests.support.stopping import stop_before_release
 
@@ -26,15 +25,22 @@ def rows(spark):
     return lambda *pairs: frame(spark, COLUMNS, (dict(zip(COLUMNS, pair)) for pair in pairs))
 
 
-def upsert(warehouse, table, *changes):
+def upsert(warehouse, table, changes):
     with warehouse.publishing() as draft:
-        draft.upsert(table, *changes)
+        draft.upsert(table, changes)
 
 
 def local_path(url: str) -> Path:
     return Path(url.removeprefix("file:"))
 
 
+def read_elsewhere(warehouse, table) -> Counter:
+    """The table as another Parquet reader finds it in the release's folders."""
+    patterns = [f"{local_path(folder)}/*.parquet" for folder in warehouse.latest().folders(table)]
+    rows = duckdb.read_parquet(patterns, hive_partitioning=True)
+    return Counter(rows.select("id, try_cast(year as bigint)").fetchall())
+
+
 def test_unwritten_table_is_empty_and_typed(warehouse):
     assert warehouse.read(KEYED).dtypes == list(COLUMNS.items())
     assert warehouse.read(KEYED).isEmpty()
@@ -73,60 +79,46 @@ def test_targets_are_separate(spark, tmp_path, rows):
 
 
 def test_upsert_moves_a_row_between_partitions_and_appends_null_keys(warehouse, rows):
-    upsert(warehouse, KEYED_YEARLY, rows((1, 2020), (2, None), (None, 2021)))
+    upsert(warehouse, KEYED_YEARLY, rows((1, 2020), (2, None), (3, 2019), (None, 2021)))
+    before = warehouse.latest().partitions(KEYED_YEARLY)
     upsert(warehouse, KEYED_YEARLY, rows((1, 2021), (None, 2021)))
-    stored = warehouse.read(KEYED_YEARLY)
-    assert bag(stored) == {(1, 2021): 1, (2, None): 1, (None, 2021): 2}
-    assert stored.where("year = 2020").isEmpty()
+    after = warehouse.latest().partitions(KEYED_YEARLY)
+
+    expected = {(1, 2021): 1, (2, None): 1, (3, 2019): 1, (None, 2021): 2}
+    assert bag(warehouse.read(KEYED_YEARLY)) == read_elsewhere(warehouse, KEYED_YEARLY) == expected
+    assert "year=2020" not in after
+    assert after["year=2019"] == before["year=2019"], "an untouched year is not written again"
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["whole table", "increments only"])
-def test_upserts_and_removals_survive_folding(warehouse, rows, monkeypatch, rewrite_share):
-    monkeypatch.setattr(namespace, "MAX_INCREMENTS", 2)
-    monkeypatch.setattr(namespace, "REWRITE_SHARE", rewrite_share)
+@pytest.mark.parametrize("table", [KEYED, KEYED_YEARLY], ids=["flat", "partitioned"])
+def test_every_release_is_plain_parquet_with_one_row_per_key(warehouse, rows, table):
     random, expected = Random(3), {}
-    for step in range(7):
-        gone, written = random.sample(range(12), 4), random.sample(range(12), 5)
-        new, outdated = (rows(*((key, step) for key in keys)) for keys in (written, gone))
-        upsert(warehouse, KEYED, new, outdated)
-        expected = {key: value for key, value in expected.items() if key not in gone}
-        expected |= dict.fromkeys(written, step)
-        assert bag(warehouse.read(KEYED)) == Counter(expected.items())
-        assert len(warehouse.latest().parts[KEYED.name]) <= 3
+    for _ in range(5):
+        gone = random.sample(range(12), 4)
+        written = {key: random.choice([2020, 2021, None]) for key in random.sample(range(12), 5)}
+        outdated = rows(*((key, 0) for key in [*gone, *written])).select("id")
+        with warehouse.publishing() as draft:
+            draft.exchange(table, outdated, rows(*written.items()))
+        expected = {key: year for key, year in expected.items() if key not in gone} | written
+        assert read_elsewhere(warehouse, table) == Counter(expected.items())
+    assert by_key(warehouse.read(table), "id", "year") == expected
 
 
-def test_empty_upsert_adds_no_part(warehouse, rows):
-    upsert(warehouse, KEYED, rows((1, 1)))
-    upsert(warehouse, KEYED, rows())
-    assert warehouse.latest().parts == warehouse.release(1).parts
+def test_insert_writes_only_unseen_keys(spark, warehouse, rows):
+    for offered in (rows((1, 1), (2, 2)), rows((2, 2), (3, 3))):
+        with warehouse.publishing() as draft:
+            draft.insert(KEYED, offered)
+    first, second = (spark.read.parquet(folder) for folder in warehouse.latest().folders(KEYED))
+    assert (bag(first), bag(second)) == ({(1, 1): 1, (2, 2): 1}, {(3, 3): 1})
 
 
-@pytest.mark.parametrize("table", [KEYED, KEYED_YEARLY], ids=["flat", "partitioned"])
-def test_large_table_is_bucketed_and_then_merged_without_a_shuffle(
-    spark, warehouse, rows, monkeypatch, table
-):
-    expected = {key: [2020, 2021, None][key % 3] for key in range(300)}
-    upsert(warehouse, table, rows(*expected.items()))
-    size = warehouse.latest().parts[table.name][0].size
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", size // buckets.MIN_BUCKETS)
-    for changes in ({1: 2020, None: 2020}, {2: 2022, 5000: None}):
-        upsert(warehouse, table, rows(*changes.items()))
-        expected |= changes
-
-    with as_if_large(spark):
-        plan = plan_of(warehouse.read(table))
-        assert by_key(warehouse.read(table), "id", "year") == expected
-    # Spark keeps a scan bucketed only where that spares it a shuffle.
-    assert "Bucketed: true" in plan and "Bucketed: false" not in plan
-    assert plan.count("Exchange") == plan.count("Join"), "only the increment's keys are shuffled"
-    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
-
-
-def test_compacted_table_is_plain_parquet(spark, warehouse, rows):
-    upsert(warehouse, KEYED, rows((1, 1), (2, 1)))
-    upsert(warehouse, KEYED, rows((2, 2)))
+def test_compacting_rewrites_only_scattered_partitions(warehouse, rows):
+    for added in (rows((1, 2019)), rows((2, 2020)), rows((3, 2020))):
+        with warehouse.publishing() as draft:
+            draft.append(YEARLY, added)
     warehouse.compact()
-    assert bag(spark.read.parquet(*warehouse.read(KEYED).inputFiles())) == {(1, 1): 1, (2, 2): 1}
+    assert read_elsewhere(warehouse, YEARLY) == {(1, 2019): 1, (2, 2020): 1, (3, 2020): 1}
+    assert len(warehouse.latest().folders(YEARLY)) == 2
     assert len(warehouse.unused_folders(keep_releases=1)) == 2
     assert warehouse.unused_folders(keep_releases=2) == []
 

@@ -1,6 +1,7 @@
 """Streaming jobs that are stopped, offered a batch again, and given rows in a random order."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -10,13 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from casemart.sources.inputs import TABLES, Inputs
 from casemart.specifications import specifications
-from casemart.storage.namespace import Namespace
+from casemart.storage.namespace import Draft, Namespace
 from casemart.streaming import activity, cases, pages
 from casemart.streaming.jobs import STREAM_JOBS
 from casemart.streaming.runner import arriving, catch_up, replayed
 from tests.support.comparing import assert_same_rows, connect
 from tests.support.odd_tables import odd_tables
-from tests.support.rows import arrow_table
+from tests.support.rows import NOON, arrow_table, bag, by_key, frame, request, requests
 
 KEPT_TABLES = {
     "page_ingest": pages.FEED_RECORDS,
@@ -79,7 +80,9 @@ def assert_holds(table, query: str, data_dir: str) -> None:
 def test_resumed_job_loses_and_doubles_nothing(finished, data_dirs, job):
     warehouse, table = finished[job].result(), KEPT_TABLES[job]
     assert warehouse.latest().notes[f"{table.name}_batch"] == 2
-    assert_holds(warehouse.read(table), f"stream_{job}", data_dirs["odd"])
+    is_sessions = table is activity.LOCATION_SESSIONS
+    rows = activity.bursts(warehouse.latest()) if is_sessions else warehouse.read(table)
+    assert_holds(rows, f"stream_{job}", data_dirs["odd"])
 
 
 def test_ingest_quarantines_each_bad_fetch_once(finished, data_dirs):
@@ -93,3 +96,71 @@ def test_job_refuses_to_run_when_its_checkpoint_is_lost(spark, warehouse, data_d
     changes = replayed(Inputs(spark, data_dirs["odd"]), "request_changes")
     with pytest.raises(StreamingQueryException, match="at batch 7, but its checkpoint at 0"):
         catch_up(cases.follow_statuses(warehouse, changes))
+
+
+@pytest.fixture
+def batch(warehouse, monkeypatch):
+    """Applies one batch, and gives the rows of a table that were worked out anew for it."""
+    exchange, recomputed = Draft.exchange, {}
+
+    def watched(draft, table, outdated, rows):
+        recomputed[table.name] = rows.collect()
+        exchange(draft, table, outdated, rows)
+
+    def apply(step, rows, table, column: str) -> list:
+        with warehouse.publishing() as draft:
+            step(draft, rows)
+        return sorted(row[column] for row in recomputed[table.name])
+
+    monkeypatch.setattr(Draft, "exchange", watched)
+    return apply
+
+
+def hour(number: int):
+    return NOON + timedelta(hours=number)
+
+
+def test_an_opening_at_a_busy_address_regroups_only_the_sessions_beside_it(spark, warehouse, batch):
+    def regrouped(*hours: int) -> list[int]:
+        rows = requests(spark, *(request(number, open_datetime=hour(number)) for number in hours))
+        return batch(activity.extend_sessions, rows, activity.LOCATION_SESSIONS, "case_count")
+
+    weekly = [week * 168 + offset for week in range(2, 100) for offset in (0, 1)]
+    assert len(regrouped(0, 23, 46, 86, *weekly)) == 100
+    assert regrouped(66) == [5]
+    assert regrouped(110) == [1, 5]
+    bursts = by_key(activity.bursts(warehouse.latest()), "first_open", "last_open")
+    assert len(bursts) == 99
+    assert bursts[hour(0)] == hour(86)
+
+
+def test_a_late_edit_revises_only_its_neighbors_on_a_long_timeline(spark, warehouse, batch):
+    def revised(statuses: dict[int, int]) -> list:
+        rows = (request(1, last_update_datetime=hour(n), case_status=statuses[n]) for n in statuses)
+        table = cases.STATUS_TRANSITIONS
+        return batch(cases.revise_transitions, requests(spark, *rows), table, "changed_at")
+
+    assert len(revised({10 * n: n // 2 % 2 for n in range(100)})) == 49
+    assert revised({45: 1}) == [hour(45), hour(50)]
+    assert revised({55: 1}) == [hour(55)]
+    stored = by_key(warehouse.read(cases.STATUS_TRANSITIONS), "changed_at", "transition")
+    assert len(stored) == 51
+    around = [stored.get(hour(n)) for n in (40, 45, 50, 55, 60)]
+    assert around == ["closed", "reopened", "closed", "reopened", None]
+
+
+def test_a_pull_is_dated_once_unless_news_could_complete_it_sooner(spark, warehouse, batch):
+    def dated(*evidence: dict) -> list:
+        rows = frame(spark, pages.PULL_EVIDENCE.columns, ({"pull_id": 1} | row for row in evidence))
+        return batch(pages.assess_pulls, rows, pages.COMPLETED_PULLS, "completed_at")
+
+    def page(offset: int, rows: int, at: int) -> dict:
+        return {"result_offset": offset, "page_rows": rows, "fetched_at": hour(at)}
+
+    assert dated({"expected_rows": 4, "fetched_at": hour(0)}, page(0, 2, at=1)) == []
+    assert dated(page(0, 2, at=2), page(2, 1, at=3)) == []
+    assert by_key(warehouse.read(pages.PULL_PROGRESS), "pull_id", "landed_rows") == {1: 3}
+    assert dated(page(2, 2, at=6)) == [hour(6)]
+    assert dated(page(2, 2, at=7)) == []
+    assert dated(page(2, 2, at=4)) == [hour(4)]
+    assert bag(warehouse.read(pages.COMPLETED_PULLS), "completed_at") == {(hour(4),): 1}
