@@ -85,14 +85,15 @@ class Pages:
     ) -> list[np.ndarray]:
         """Where a node lies relative to the title and to the *body*, its page's richest container.
 
-        A container is as rich as the prose of its own paragraphs. Prose counts for less the more
-        of it has come before, as comments follow their article.
+        A container is as rich as the prose of its own paragraphs. Prose counts for more beside the
+        title, and for less the more of it has come before, as comments follow their article.
         """
         shape, parent = self.shape, self._parent
         prose = self._prose * is_unhinted
         title = self._first(is_title & self.is_text)
         has_title = title < len(self._index)
-        is_before_title = has_title & (shape.upward(self._index, np.maximum) < title)
+        last_below = shape.upward(self._index, np.maximum)
+        is_before_title = has_title & (last_below < title)
 
         counted = prose * np.where(is_before_title, 0.2, 1)
         before = np.cumsum(counted) - counted
@@ -100,6 +101,7 @@ class Pages:
         in_paragraph = self._is("paragraph", "headline", "heading")[parent]
         is_only_child = np.bincount(parent, minlength=len(parent))[parent] == 1
         holder = np.where(in_paragraph | is_only_child, parent[parent], parent)
+        weight *= np.where(holder == np.append(holder, -1)[title], 3, 1)
         richness = np.bincount(holder, weight * ~is_title, len(parent))
         richness /= np.maximum(self._of_page(shape.upward(richness, np.maximum)), 1)
         is_body = self._index == self._first(richness > 0.999)
@@ -111,6 +113,7 @@ class Pages:
         return [
             self._share_of_page(prose_below),
             is_before_title,
+            self._index > self._of_page(shape.upward(last_below * is_body, np.maximum)),
             is_title & ~is_before_title & (self._index <= title),
             has_article & (shape.upward(prose * in_article) == 0) & ~in_article,
             holds_body,

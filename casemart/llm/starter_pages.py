@@ -21,6 +21,9 @@ _SEMANTIC_TAGS = {
     "form": "form",
 }
 
+# The ways to mark up a paragraph, and how often each is taken.
+_PARAGRAPHS = {"<p>{}</p>": 15, "<div>{}</div>": 3, "<div><p>{}</p></div>": 1, " {}<br><br>": 1}
+
 
 def starter_pages(count: int, seed: int = 0) -> list[str]:
     """The HTML of ``count`` pages, the same for the same seed."""
@@ -34,30 +37,32 @@ class _Site:
     def __init__(self, random: Random):
         self._random = random
         self._semantic, self._named = random.choice([(0.9, 0.6), (0.9, 1), (0.1, 0.9), (0, 0.1)])
-        self._paragraph_tag = "p" if self._chance(0.85) else "div"
+        self._in_table = self._semantic < 0.5 and self._chance(0.25)
+        self._paragraph_form = self._pick(_PARAGRAPHS)
 
     def page(self) -> str:
         """A whole page."""
         above = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
         after = self._some(0.4, self._related, self._advert, self._comments, self._form)
         column = self._some(0.2, self._menu, self._advert) + self._article() + after
-        if self._chance(0.6):
+        if self._chance(0.6) and not self._in_table:
             tag = "main" if self._chance(self._semantic) else "div"
             column = f"<{tag}{self._name('article')}>{column}</{tag}>"
         columns = [column, self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
-        middle = "".join(columns)
-        if self._chance(0.08):
-            middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
-        elif self._chance(0.5):
-            middle = f"<div{self._name(self._random.choice(['article', 'sidebar']))}>{middle}</div>"
+        below = self._some(0.9, self._footer) + self._some(0.2, self._notice)
 
-        body = above + middle + self._some(0.9, self._footer) + self._some(0.2, self._notice)
-        wrapper = self._random.choices(["body", "div", "form"], [12, 7, 1])[0]
+        body = above + "".join(columns) + below
+        if self._in_table:
+            body = f"<table><tr><td>{above}<tr><td>{'<td>'.join(columns)}<tr><td>{below}</table>"
+        elif self._chance(0.5):
+            name = self._name(self._random.choice(["article", "sidebar"]))
+            body = f"{above}<div{name}>{''.join(columns)}</div>{below}"
+        wrapper = self._pick({"body": 12, "div": 7, "form": 1})
         return f"<html><{wrapper}>{body}</{wrapper}></html>"
 
     def _article(self) -> str:
-        level = self._random.choices([1, 2], [8, 1])[0]
+        level = self._pick({1: 8, 2: 1})
         title = f"<h{level}{_MAIN}>{self._words(2, 14)}</h{level}>" if self._chance(0.92) else ""
         count = self._random.choice([1, 1, 2, 3, 5, 8, 14])
         blocks = [self._paragraph(25, 150), *(self._article_block() for _ in range(count - 1))]
@@ -65,8 +70,10 @@ class _Site:
         if self._chance(0.06 * self._semantic):
             blocks = [self._paragraph(1, 8)]
 
-        layout = self._random.choices(["flat", "body", "sections", "title apart"], [5, 3, 2, 1])[0]
+        layout = self._pick({"flat": 10, "body": 6, "sections": 4, "title apart": 2, "loose": 2})
         body = "".join(blocks)
+        if layout == "loose":
+            return f"<span{_MAIN}>{title}{body}</span>"
         if layout == "title apart":
             return title + self._part("article", body, _MAIN)
         if layout == "body":
@@ -77,7 +84,7 @@ class _Site:
         if self._chance(0.25):
             title = self._part("header", title + self._some(0.3, self._paragraph), _MAIN)
         closing = self._some(0.15, self._menu, self._related)
-        if self._named > 0.5:
+        if self._named > 0.5 and not self._in_table:
             closing += self._some(0.15, self._comments, self._footer)
         return self._part("article", title + body + closing, _MAIN)
 
@@ -101,7 +108,7 @@ class _Site:
             self._form: 1,
             self._related: 1,
         }
-        return self._random.choices(list(choices), list(choices.values()))[0]()
+        return self._pick(choices)()
 
     def _menu(self) -> str:
         return self._part("menu", self._links(3))
@@ -153,6 +160,8 @@ class _Site:
         self, hint: str, content: str, label: str = _NOT_MAIN, *, always_named: bool = False
     ) -> str:
         tag = _SEMANTIC_TAGS.get(hint, "div") if self._chance(self._semantic) else "div"
+        if self._in_table and hint in ("article", "footer") and not always_named:
+            tag = "td"
         return f"<{tag}{self._name(hint, always_named)}{label}>{content}</{tag}>"
 
     def _name(self, hint: str, always: bool = False) -> str:
@@ -168,7 +177,7 @@ class _Site:
         return self._random.choice([self._prose, self._paragraph])(2, self._random.choice([15, 70]))
 
     def _paragraph(self, fewest: int = 8, most: int = 120) -> str:
-        return f"<{self._paragraph_tag}>{self._prose(fewest, most)}</{self._paragraph_tag}>"
+        return self._paragraph_form.format(self._prose(fewest, most))
 
     def _prose(self, fewest: int, most: int) -> str:
         link = f" <a href=/>{self._words(1, 4)}</a>" if most > 10 and self._chance(0.2) else ""
@@ -180,5 +189,8 @@ class _Site:
     def _some(self, chance: float, *parts) -> str:
         return "".join(part() for part in parts if self._chance(chance))
 
+    def _pick(self, weighted: dict):
+        return self._random.choices(list(weighted), list(weighted.values()))[0]
+
     def _chance(self, chance: float) -> bool:
         return self._random.random() < chance
