@@ -3,11 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators import skew
-
-# A table of this many rows of a few numbers takes some tens of megabytes once it is hashed.
-BROADCAST_ROWS = 500_000
-
 DRAW_RANGE = 1 << 62
 
 
@@ -33,14 +28,3 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     for name, column in columns.items():
         row = row.withField(name, column)
     return rows.select(row.alias("row")).select("row.*")
-
-
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join with a written ``table`` that has one narrow row per key.
-
-    The table is broadcast if it counts at most :data:`BROADCAST_ROWS`. Otherwise both sides are
-    shuffled, and the hot keys of ``rows`` salted.
-    """
-    if table.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key, how)
-    return skew.salted_join(rows, table, [key], how)

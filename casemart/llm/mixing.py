@@ -17,7 +17,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.llm.frames import DRAW_RANGE, look_up, packed, seeded_draw, unpacked
+from casemart.llm.frames import DRAW_RANGE, packed, seeded_draw, unpacked
+from casemart.operators.skew import look_up
 from casemart.storage.scratch import materialize, materialize_result
 
 UNKNOWN = "unknown"
@@ -74,7 +75,7 @@ def mix_sources(
     replaced; all others pass through. An empty table gives an empty mix.
     """
     plan = plan_mix(documents, recipe, tokens).select("leaf", "whole_epochs", "last_draw")
-    planned = look_up(packed(documents, **_measures(recipe, tokens)), plan, "leaf")
+    planned = look_up(packed(documents, **_measures(recipe, tokens)), plan, ["leaf"])
 
     in_last_epoch = F.when(_last_epoch_draw(recipe) <= F.col("last_draw"), 1).otherwise(0)
     used = planned.withColumn("uses", F.col("whole_epochs") + in_last_epoch).where("uses > 0")
@@ -182,7 +183,7 @@ def _last_draws(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFra
         "budget - whole_epochs * tokens as wanted",
         f"{DRAW_RANGE} div ceil(sqrt(documents)) as width",
     )
-    drawn = look_up(sizes, unfinished, "leaf").withColumn("draw", _last_epoch_draw(recipe))
+    drawn = look_up(sizes, unfinished, ["leaf"]).withColumn("draw", _last_epoch_draw(recipe))
     drawn = drawn.withColumn("low", F.col("draw") - F.col("draw") % F.col("width"))
     drawn = drawn.withColumn("range", F.xxhash64("leaf", "low"))
 
@@ -194,6 +195,6 @@ def _last_draws(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFra
     ranges = with_running_total(drawn, "low", "range", "wanted")
     last_ranges = ranges.where("before < wanted and wanted <= before + own")
     last_ranges = materialize(last_ranges.selectExpr("range", "wanted - before as rest"), "ranges")
-    within = with_running_total(look_up(drawn, last_ranges, "range"), "draw", "low", "rest")
+    within = with_running_total(look_up(drawn, last_ranges, ["range"]), "draw", "low", "rest")
     last_draw = F.expr("max(if(2 * before + greatest(own, 1) <= 2 * rest, draw, low - 1))")
     return within.groupBy("leaf").agg(last_draw.alias("last_draw"))

@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from casemart.llm.frames import look_up, packed, unpacked, whole_text
+from casemart.llm.frames import packed, unpacked, whole_text
 from casemart.llm.lsh_forest import BANDS, FINDINGS, SYMBOL, Forest
 from casemart.operators.components import connected_components
 from casemart.operators.counts import union_all
+from casemart.operators.skew import look_up
 from casemart.storage.scratch import materialize, materialize_result
 
 # On average, a block has at most this many texts and bytes.
@@ -43,7 +44,7 @@ def near_duplicate_classes(documents: DataFrame, forest: Forest = Forest()) -> D
     columns are ignored.
     """
     classes = _classes(documents, forest)
-    rows = look_up(documents.select("doc_id", _digest().alias("digest")), classes, "digest", "left")
+    rows = look_up(documents.select("doc_id", _digest().alias("digest")), classes, ["digest"], "left")
     return rows.select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -57,7 +58,7 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     It is the row with the least ``doc_id``. Rows that tie on it are told apart by their content.
     """
     classes = _classes(documents, forest)
-    rows = look_up(packed(documents, digest=_digest()), classes, "digest", "left")
+    rows = look_up(packed(documents, digest=_digest()), classes, ["digest"], "left")
     heads = rows.where("is_head and row.doc_id <=> class_id").groupBy("digest")
     chosen = heads.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return unpacked(rows.where("is_head is null")).union(unpacked(chosen))
@@ -83,7 +84,7 @@ def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
         links = findings.groupBy("text_id").agg(F.sum("links").alias("links"))
         linked = materialize(links.join(components, "text_id"), "linked")
 
-        members = look_up(texts, linked, "text_id", "left").selectExpr(
+        members = look_up(texts, linked, ["text_id"], "left").selectExpr(
             "digest",
             "first_id",
             "coalesce(component, text_id) as component",
@@ -92,7 +93,7 @@ def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
         members = members.where("n_links > 0")
         head = F.min(F.struct(F.isnull("first_id").alias("has_no_id"), "first_id", "digest"))
         heads = materialize(members.groupBy("component").agg(head.alias("head")), "heads")
-        return look_up(members, heads, "component").selectExpr(
+        return look_up(members, heads, ["component"]).selectExpr(
             "digest", "head.first_id as class_id", "n_links", "digest = head.digest as is_head"
         )
 
@@ -121,7 +122,7 @@ def _search(documents: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame
     """The findings of every pass up the tries, until the recall is reached."""
     entries = _entries_in_company(texts, forest)
     blocks = _blocks(entries, texts)
-    entries = look_up(entries, blocks.select("text_id", "block"), "text_id")
+    entries = look_up(entries, blocks.select("text_id", "block"), ["text_id"])
     contents = _contents(documents, texts, blocks)
 
     passes, found = [], np.zeros(BANDS, np.int64)
@@ -149,7 +150,7 @@ def _entries_in_company(texts: DataFrame, forest: Forest) -> DataFrame:
     entries = tries.mapInArrow(in_company, "text_id bigint, label binary, matched int")
     entries = materialize(entries, "entries").withColumn("node", _node(least_depth))
     nodes = entries.groupBy("node").agg(F.min("text_id").alias("anchor"), F.count("*").alias("crowd"))
-    return look_up(entries, materialize(nodes.where("crowd > 1"), "nodes"), "node").drop("node")
+    return look_up(entries, materialize(nodes.where("crowd > 1"), "nodes"), ["node"]).drop("node")
 
 
 def _blocks(entries: DataFrame, texts: DataFrame) -> DataFrame:
@@ -162,16 +163,16 @@ def _blocks(entries: DataFrame, texts: DataFrame) -> DataFrame:
     anchored = materialize(anchored, "anchored")
     load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES)
     groups = anchored.groupBy("anchor").agg(F.ceil(load).alias("cuts")).where("cuts > 1")
-    cut = look_up(anchored, materialize(groups, "groups"), "anchor", "left")
+    cut = look_up(anchored, materialize(groups, "groups"), ["anchor"], "left")
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("text_id"), "cuts")).alias("block")
     return materialize(cut.select("text_id", "digest", "first_id", block), "blocks")
 
 
 def _contents(documents: DataFrame, texts: DataFrame, blocks: DataFrame) -> DataFrame:
     """All that verifying needs of each text in a block."""
-    named = look_up(documents.select("doc_id", "text", _digest().alias("digest")), blocks, "digest")
+    named = look_up(documents.select("doc_id", "text", _digest().alias("digest")), blocks, ["digest"])
     firsts = named.where("doc_id <=> first_id").select("text_id", "block", whole_text().alias("text"))
-    labels = look_up(texts.select("text_id", "copies", "labels"), blocks.select("text_id"), "text_id")
+    labels = look_up(texts.select("text_id", "copies", "labels"), blocks.select("text_id"), ["text_id"])
     return materialize(firsts.dropDuplicates(["text_id"]).join(labels, "text_id"), "contents")
 
 

@@ -9,7 +9,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.frames import look_up, packed, unpacked
+from casemart.llm.frames import packed, unpacked
+from casemart.operators.skew import look_up
 from casemart.storage.scratch import materialize, materialize_result
 
 # ASCII white space, which is stripped from both ends of a line.
@@ -58,7 +59,7 @@ def _dropped_positions(documents: DataFrame, min_documents: int, min_length: int
 
     spread = hashed.groupBy("line").agg(F.count_distinct("doc_id").alias("documents"))
     frequent = spread.where(F.col("documents") >= min_documents).select("line")
-    hits = look_up(hashed, materialize(frequent, "frequent-lines"), "line")
+    hits = look_up(hashed, materialize(frequent, "frequent-lines"), ["line"])
     return hits.groupBy("version").agg(F.collect_set("position").alias("positions"))
 
 

@@ -2,7 +2,6 @@
 
 import pytest
 
-from casemart.llm import frames
 from casemart.llm.queries import TOKENIZER_FILE
 from casemart.llm.tokens import read_tokenizer
 from casemart.operators import skew
@@ -15,7 +14,7 @@ def either_size(request, spark, monkeypatch):
     if request.param == "small":
         yield
         return
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(skew, "HOT_ROWS", 20)
     with as_if_large(spark):
         yield
