@@ -81,8 +81,8 @@ def from_text(text: Column) -> Column:
     """The sketch that :func:`to_text` wrote."""
 
     def read(numbers: Column) -> Column:
-        index, count, digests, checks = (F.conv(numbers[n], 16, -10) for n in range(4))
-        return _cell(index.cast("int"), count.cast("int"), digests.cast("long"), checks.cast("long"))
+        index, count, digests, checks = (F.conv(numbers[n], 16, -10).cast("long") for n in range(4))
+        return _cell(index.cast("int"), count.cast("int"), digests, checks)
 
     cells = F.regexp_extract_all(text, F.lit("[0-9A-F.]+"), 0)
     return F.transform(F.transform(cells, lambda cell: F.split(cell, r"\.")), read)
@@ -131,7 +131,9 @@ def _summed(entries: Column) -> Column:
             return F.aggregate(F.slice(ordered, start + 2, stop - start - 1), ordered[start], plus)
 
         def totals(ends: Column) -> Column:
-            return F.transform(ends, lambda stop, n: run_total(F.zeroifnull(F.get(ends, n - 1)), stop))
+            return F.transform(
+                ends, lambda stop, n: run_total(F.zeroifnull(F.get(ends, n - 1)), stop)
+            )
 
         return bound(F.filter(F.transform(ordered, run_end), lambda end: end.isNotNull()), totals)
 

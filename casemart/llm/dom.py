@@ -34,8 +34,8 @@ KINDS = {
 # What a tag, or a word of a class, id or role, hints that an element is.
 HINTS = {
     "article": "article articlebody body content entry main post prose story text",
-    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip "
-    "tags toc toolbar topnav",
+    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination "
+    "skip tags toc toolbar topnav",
     "header": "banner brand branding header logo masthead topbar",
     "footer": "colophon contentinfo copyright foot footer imprint legal",
     "sidebar": "aside complementary popular rail recommendations recommended related share sharing "

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm.bloom_lookup import bound, from_text, peel, sketch, subtract, to_text
 
-# The fingerprint's width, then that of each retry. Empty cells cost nothing, so the steps are large.
+# The fingerprint's width, then each retry's. Empty cells cost nothing, so the steps are large.
 WIDTHS = tuple(1 << bits for bits in range(4, 29, 4))
 
 

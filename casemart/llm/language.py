@@ -161,7 +161,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _normal_equations(
     sample: DataFrame, landmarks: _Landmarks, languages: Sequence[str]
 ) -> np.ndarray:
-    """``K'K`` beside ``K'Y``, for the sample's likeness ``K`` to the landmarks and targets ``Y``."""
+    """``K'K`` beside ``K'Y``, for likenesses ``K`` to the landmarks and targets ``Y``."""
 
     def add_up(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])

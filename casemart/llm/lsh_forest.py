@@ -151,7 +151,8 @@ class Forest:
         bands = np.bincount(edges.searchsorted(similarity[is_link], "right") - 1, minlength=BANDS)
         ids, links = tile["text_id"].to_numpy(), linked @ tile["copies"].to_numpy()
         counted = [None if place else bands for place in range(len(rows))]
-        return pa.table([ids[rows], ids[_roots(linked)[rows]], links[rows], counted], schema=FINDINGS)
+        roots = ids[_roots(linked)]
+        return pa.table([ids[rows], roots[rows], links[rows], counted], schema=FINDINGS)
 
     def _odd_numbers(self, count: int) -> np.ndarray:
         return words.scramble(np.arange(count, dtype=np.uint64) + np.uint64(self.seed << 32)) | 1

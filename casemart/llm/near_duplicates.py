@@ -44,7 +44,8 @@ def near_duplicate_classes(documents: DataFrame, forest: Forest = Forest()) -> D
     columns are ignored.
     """
     classes = _classes(documents, forest)
-    rows = look_up(documents.select("doc_id", _digest().alias("digest")), classes, ["digest"], "left")
+    digests = documents.select("doc_id", _digest().alias("digest"))
+    rows = look_up(digests, classes, ["digest"], "left")
     return rows.select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -149,7 +150,9 @@ def _entries_in_company(texts: DataFrame, forest: Forest) -> DataFrame:
     tries = labels.repartitionByRange("label", "text_id").sortWithinPartitions("label")
     entries = tries.mapInArrow(in_company, "text_id bigint, label binary, matched int")
     entries = materialize(entries, "entries").withColumn("node", _node(least_depth))
-    nodes = entries.groupBy("node").agg(F.min("text_id").alias("anchor"), F.count("*").alias("crowd"))
+    nodes = entries.groupBy("node").agg(
+        F.min("text_id").alias("anchor"), F.count("*").alias("crowd")
+    )
     return look_up(entries, materialize(nodes.where("crowd > 1"), "nodes"), ["node"]).drop("node")
 
 
@@ -170,9 +173,11 @@ def _blocks(entries: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _contents(documents: DataFrame, texts: DataFrame, blocks: DataFrame) -> DataFrame:
     """All that verifying needs of each text in a block."""
-    named = look_up(documents.select("doc_id", "text", _digest().alias("digest")), blocks, ["digest"])
-    firsts = named.where("doc_id <=> first_id").select("text_id", "block", whole_text().alias("text"))
-    labels = look_up(texts.select("text_id", "copies", "labels"), blocks.select("text_id"), ["text_id"])
+    rows = documents.select("doc_id", whole_text().alias("text"), _digest().alias("digest"))
+    firsts = look_up(rows, blocks, ["digest"]).where("doc_id <=> first_id")
+    firsts = firsts.select("text_id", "block", "text")
+    labels = texts.select("text_id", "copies", "labels")
+    labels = look_up(labels, blocks.select("text_id"), ["text_id"])
     return materialize(firsts.dropDuplicates(["text_id"]).join(labels, "text_id"), "contents")
 
 
@@ -183,7 +188,9 @@ def _tile_members(entries: DataFrame, depth: int) -> DataFrame:
     parts = materialize(by_block.agg(F.collect_list("text_id").alias("members"), salts), "parts")
 
     own = parts.selectExpr("node", "pmod(block, salts) as salt", "block", "members")
-    partners = parts.selectExpr("node", "explode(sequence(0, salts - 1)) as salt", "block as partner")
+    partners = parts.selectExpr(
+        "node", "explode(sequence(0, salts - 1)) as salt", "block as partner"
+    )
     meetings = own.join(partners, ["node", "salt"]).where("block != partner or size(members) > 1")
     tiles = meetings.groupBy(
         F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other")

@@ -125,7 +125,8 @@ def pack_documents(
 
     def merge_leftovers(leftovers: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
-        pieces = [Piece(**row) for row in leftovers.sort_by(order).select(Piece._fields).to_pylist()]
+        rows = leftovers.sort_by(order).select(Piece._fields).to_pylist()
+        pieces = [Piece(**row) for row in rows]
         windows = BestFit(length, len(pieces))
         numbers = count(leftovers["first_id"][0].as_py() + _IDS_PER_TASK // 2)
         return pa.table(_placed([*windows.place(pieces), *windows.open], numbers))
@@ -140,11 +141,12 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` unpadded, and the ``offsets`` at which pieces start."""
+    """One row per ``sequence_id``: its ``ids`` unpadded, and its pieces' ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = pieces.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    offsets = F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", ids.alias("ids"), offsets)
 
 
 def _cut(doc_id: int | None, ids: bytes, length: int) -> Iterator[Piece]:

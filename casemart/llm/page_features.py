@@ -108,19 +108,18 @@ class Pages:
 
         holds_body = shape.upward(is_body, np.logical_or)
         holds_both = holds_body & (shape.upward(self._index == title, np.logical_or) | ~has_title)
-        prose_below = shape.upward(prose)
-        has_article = self._of_page(shape.upward(prose * in_article)) > 0
+        article_prose = shape.upward(prose * in_article)
         return [
-            self._share_of_page(prose_below),
+            self._share_of_page(shape.upward(prose)),
             is_before_title,
             self._index > self._of_page(shape.upward(last_below * is_body, np.maximum)),
             is_title & ~is_before_title & (self._index <= title),
-            has_article & (shape.upward(prose * in_article) == 0) & ~in_article,
+            (self._of_page(article_prose) > 0) & (article_prose == 0) & ~in_article,
             holds_body,
             shape.downward(richness, np.maximum),
             shape.upward(richness[holder] * self.is_text, np.maximum),
-            *(self._steps_from(holds_body) == steps for steps in range(3)),
-            *(self._steps_from(holds_both) == steps for steps in range(2)),
+            *np.equal.outer(range(3), self._steps_from(holds_body)),
+            *np.equal.outer(range(2), self._steps_from(holds_both)),
             np.minimum(self.nodes.depth - self._depth_of_nearest(holds_body), 5) / 5,
         ]
 

@@ -105,9 +105,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     documents = read_table(spark, data_dir, "documents")
     tokenizer = read_tokenizer(TOKENIZER_FILE)
-    return pack_documents(documents, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = pack_documents(documents, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    checked = ["doc_id", "start", "length", "crc32(ids) as ids_crc32"]
+    return pieces.selectExpr(*checked, "doc_tokens", "sequence_id", "offset")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -42,7 +42,8 @@ class _Site:
 
     def page(self) -> str:
         """A whole page."""
-        above = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
+        above = self._some(0.7, self._header, self._menu)
+        above += self._some(0.3, self._notice, self._advert)
         after = self._some(0.4, self._related, self._advert, self._comments, self._form)
         column = self._some(0.2, self._menu, self._advert) + self._article() + after
         if self._chance(0.6) and not self._in_table:
@@ -147,7 +148,9 @@ class _Site:
 
     def _comments(self) -> str:
         tag = self._random.choice(["div", "li", "article" if self._semantic > 0.5 else "div"])
-        author = self._random.choice(["<div><a href=/>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""])
+        author = self._random.choice(
+            ["<div><a href=/>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""]
+        )
         comments = (
             f"<{tag}{self._name('comment')}>{author.format(self._words(1, 4))}"
             f"{self._paragraph(3, 90)}</{tag}>"

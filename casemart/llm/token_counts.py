@@ -45,7 +45,7 @@ def count_document_tokens(
 
     ``id_type`` is the NumPy type of an id. Bytes that make no whole id at the end of a file are
     ignored, as are rows without a path or length. A file that is listed twice is read once. One
-    that is shorter than listed fails the job.
+    that is shorter than listed fails the job. All files have been read when this returns.
     """
     id_dtype = np.dtype(id_type)
     if not np.iinfo(id_dtype).min <= separator <= np.iinfo(id_dtype).max:
@@ -105,5 +105,9 @@ def _stitched(blocks: DataFrame) -> DataFrame:
         )))""",
     )
     return ends.selectExpr(
-        "path", "document", "start", "stop - start as n_tokens", "stop < file_tokens as is_terminated"
+        "path",
+        "document",
+        "start",
+        "stop - start as n_tokens",
+        "stop < file_tokens as is_terminated",
     )

@@ -53,7 +53,8 @@ def test_stored_fingerprints_reveal_a_small_edit_of_a_long_text(spark):
     stored = versions(spark, pairs).select(*(fingerprint(F.col(n)).alias(n) for n in "ab"))
     found = stored.withColumn("found", compare_fingerprints(F.col("a"), F.col("b"))).collect()
 
-    gone, *came = spark.range(1).select(*(F.xxhash64(F.lit(paragraphs([n]))) for n in (0, 5000, 5001))).first()
+    digests = (F.xxhash64(F.lit(paragraphs([number]))) for number in (0, 5000, 5001))
+    gone, *came = spark.range(1).select(*digests).first()
     assert sorted((row.found for row in found), key=bool) == [None, ([gone], sorted(came))]
     assert max(len(row.a) for row in found) < 2100
 

@@ -75,7 +75,8 @@ def test_empty_tables(spark, model):
 def test_held_out_accuracy(spark, data_dirs):
     predicted = predicted_languages(spark, data_dirs["medium"])
     assert "Exchange" not in plan_of(predicted)
-    sql = """SELECT avg(held_out::INT) AS share, avg((lang = lang_pred)::INT) FILTER (held_out) AS hit
+    sql = """SELECT avg(held_out::INT) AS share,
+                 avg((lang = lang_pred)::INT) FILTER (held_out) AS hit
              FROM documents LEFT JOIN predicted USING (doc_id)"""
     (figures,) = duck(data_dirs["medium"], sql, predicted=predicted.toArrow()).to_pylist()
     assert figures["share"] == pytest.approx(1 / 3, abs=0.05)

@@ -27,7 +27,8 @@ LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>Local news</a><li><a href=/c>
 OTHER = "I have crossed that bridge for thirty years and never once saw anybody inspect it. " * 3
 
 LAYOUTS = {
-    "semantic": f"""<header><h1>The Daily</h1>{LINKS}</header><main><article><header>{TITLE}</header>
+    "semantic": f"""<header><h1>The Daily</h1>{LINKS}</header>
+        <main><article><header>{TITLE}</header>
         {BODY}<footer>Filed under roads.</footer></article><section id=comments><h2>Comments</h2>
         {f"<article><p>{OTHER}</p></article>" * 12}</section></main><aside><p>{OTHER}</aside>
         <footer><p>{OTHER}</footer>""",
@@ -79,7 +80,7 @@ def test_held_out_starter_pages(model):
 
 
 def test_markup_is_dropped_and_text_is_kept_as_read(model):
-    page = f"""﻿<!DOCTYPE html><title>Tab</title><script>let p = "</p>";</script><![odd[ x ]]>
+    page = f"""\ufeff<!DOCTYPE html><title>Tab</title><script>let p = "</p>";</script><![odd[ x ]]>
         <article><h1>Fish &amp;\n chips</h1><!-- note --><style>p {{}}</style></span></div>
         <p>un<b>believ</b>able &lt;b&gt; caf&eacute;&#33; <a href=/x>linked</a> 1 < 2<br>next
         <p hidden>unseen<p style="display: none">unseen</p><noscript><p>unseen</p></noscript>

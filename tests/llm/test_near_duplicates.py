@@ -53,11 +53,11 @@ def corpus():
     texts += [" ".join(stream[at : at + 100]) for at in range(0, 300, 8)]
     texts += [prose(random, 30)] * 60 + [f"{passage} {prose(random, 25)}" for _ in range(30)]
     texts += [long_text, edited(long_text, 300), long_text[:100_000] + " " + prose(random, 9000)]
-    texts += ["a b c d e f g h", "A b  c d e f g h\ni", "a b c d e f g h i j k", "Hi you", "hi\tYOU"]
-    texts += ["hi", None, None, "", " ", " "]
+    texts += ["a b c d e f g h", "A b  c d e f g h\ni", "a b c d e f g h i j k"]
+    texts += ["Hi you", "hi\tYOU", "hi", None, None, "", " ", " "]
     random.shuffle(texts)
     repeated, nameless = (900, prose(random, 9)), (None, prose(random, 9))
-    return [*enumerate(texts), repeated, repeated, nameless, nameless, (None, original), (0, "zero")]
+    return [*enumerate(texts), *[repeated, nameless] * 2, (None, original), (0, "zero")]
 
 
 def test_classes_and_links_equal_brute_force(spark, corpus, either_size, monkeypatch):

@@ -50,7 +50,8 @@ def test_every_stage_takes_effect(results):
 
     assert ids(given) - ids(good) == Counter(JUNK)
     assert ids(cleaned) == ids(good)
-    assert all(NOTICE not in row.text and row.n_chars == len(row.text) for row in cleaned if row.text)
+    assert all(NOTICE not in row.text for row in cleaned if row.text)
+    assert all(row.n_chars == len(row.text) for row in cleaned if row.text)
     assert ids(cleaned) - ids(distinct) == Counter([4, COPY, NEAR_COPY])
     assert set(ids(mixed)) <= set(ids(distinct))
     assert ids(mixed)[10] == 2

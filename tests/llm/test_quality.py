@@ -21,7 +21,7 @@ LABELS = "doc_id bigint, label int"
 
 
 def junk(random: Random, words: int) -> str:
-    """Deliberately corrupted text, made up for the test: symbol noise, or one word over and over."""
+    """Deliberately corrupted text, made up for the test: symbol noise, or one word repeated."""
     text = prose(random, words)
     return text.replace(" ", "#$ ") if words % 2 else f"{text.split()[0]} " * words
 
@@ -76,7 +76,8 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark, model):
     assert score_quality(documents(spark, []), model).isEmpty()
     some = documents(spark, [(1, "abc")])
-    assert score_quality(some, fit_quality_model(some, table(spark, LABELS, []))).first().score == 0.5
+    ignorant = fit_quality_model(some, table(spark, LABELS, []))
+    assert score_quality(some, ignorant).first().score == 0.5
 
 
 def test_held_out_accuracy(spark, data_dirs):

@@ -5,7 +5,7 @@ from casemart.llm.repeated_lines import drop_repeated_lines
 from casemart.llm.sql import REPEATED_LINE_REMOVAL
 from tests.llm.support import documents, duck, with_clashing_columns
 from tests.support.comparing import assert_same_rows
-from tests.support.rows import bag
+from tests.support.rows import bag, by_key, listing
 
 
 def test_hand_worked_rows(spark, either_size):
@@ -15,7 +15,7 @@ def test_hand_worked_rows(spark, either_size):
         (3, "\vmenu\f", "", 1),
         (3, "twice\nmenu\n", "twice\n", 1),
         (3, "twice\nmenu\n", "twice\n", 1),
-        (4, " menu\nÉTÉ\n", " menu\nÉTÉ\n", 0),
+        (4, "\u00a0menu\nÉTÉ\n", "\u00a0menu\nÉTÉ\n", 0),
         (None, "twice\nmenu", "twice", 1),
         (None, None, None, 0),
         (5, "", "", 0),
@@ -27,7 +27,7 @@ def test_hand_worked_rows(spark, either_size):
     expected = [(id_, kept, (text or "").count("\n") + 1, lost) for id_, text, kept, lost in cases]
     assert cleaned.columns == [*given.columns, "n_lines", "n_dropped"]
     found = bag(cleaned, "doc_id", "text", "n_lines", "n_dropped", "lines")
-    assert sorted(found.elements(), key=str) == sorted(((*row, "lines") for row in expected), key=str)
+    assert found == listing(*((*row, "lines") for row in expected))
 
 
 def test_short_keys_stay(spark):
@@ -38,7 +38,7 @@ def test_short_keys_stay(spark):
 def test_a_text_of_very_many_lines(spark):
     long_text = "\n".join(f"line {n}\nad" for n in range(100_000))
     cleaned = drop_repeated_lines(documents(spark, [(1, long_text), (2, "ad")]), 2)
-    assert dict(cleaned.select("doc_id", "text").collect()) == {1: long_text.replace("\nad", ""), 2: ""}
+    assert by_key(cleaned, "doc_id", "text") == {1: long_text.replace("\nad", ""), 2: ""}
 
 
 def test_empty_table(spark):
@@ -48,6 +48,7 @@ def test_empty_table(spark):
 def test_query_matches_its_sql(spark, data_dirs):
     found = repeated_line_removal(spark, data_dirs["medium"]).toArrow()
     expected = duck(data_dirs["medium"], REPEATED_LINE_REMOVAL)
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert sum(found["n_dropped"].to_pylist()) > 0
     assert_same_rows(found, expected)

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from casemart.llm.token_counts import count_document_tokens, list_token_files
 from tests.llm.support import table, with_clashing_columns
@@ -17,7 +18,9 @@ FILES = "path string, length bigint"
 SEPARATOR, IDS = 0x0102, [0x0200, 0x0001, 7]
 
 
-@pytest.mark.parametrize("id_type, block_tokens", [("<u2", 1), ("<u2", 16), ("<u4", 7), (">u2", 9999)])
+@pytest.mark.parametrize(
+    "id_type, block_tokens", [("<u2", 1), ("<u2", 16), ("<u4", 7), (">u2", 9999)]
+)
 def test_round_trip(spark, tmp_path, id_type, block_tokens):
     random, expected = Random(1), Counter()
     files = {
@@ -40,7 +43,7 @@ def test_round_trip(spark, tmp_path, id_type, block_tokens):
     listed = list_token_files(spark, str(tmp_path), "*.bin")
     listed = listed.union(listed).union(table(spark, FILES, [(None, 4), ("/unsized", None)]))
     counted = count_document_tokens(listed, SEPARATOR, id_type, block_tokens)
-    assert bag(counted.selectExpr("substring_index(path, '/', -1)", *counted.columns[1:])) == expected
+    assert bag(counted.withColumn("path", F.substring_index("path", "/", -1))) == expected
 
 
 def test_no_files(spark):

@@ -11,7 +11,7 @@ from casemart.llm import tokens
 from casemart.llm.tokens import TOKEN_ID, Encoder, read_tokenizer
 
 # Pieces of text at which normalizing or splitting could go astray.
-TRICKY = [*" \t\n\r\v\x1c\x85  'sStİıßΣσé̸́.,!?<=#1²", "'re", "<|endoftext|>"]
+TRICKY = [*" \t\n\r\v\x1c\x85\u00a0\u2003'sStİıßΣσé\u0301\u0338.,!?<=#1²", "'re", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -24,7 +24,9 @@ def plain_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_any_text(name, by_word, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHED_WORDS", 50)
     encoder, tokenizer = Encoder(read_tokenizer(name)), Tokenizer.from_str(read_tokenizer(name))
@@ -46,4 +48,5 @@ def test_every_early_character_within_and_after_a_word(tokenizer_json):
 
 def test_special_tokens_can_be_read_literally(tokenizer_json):
     [[special]] = ids_of(Encoder(tokenizer_json), ["<|endoftext|>"])
-    assert special not in ids_of(Encoder(tokenizer_json, literal_specials=True), ["<|endoftext|>"])[0]
+    [spelled_out] = ids_of(Encoder(tokenizer_json, literal_specials=True), ["<|endoftext|>"])
+    assert special not in spelled_out

@@ -73,7 +73,7 @@ def test_blocks_ties_repeats_and_ragged_vectors(spark):
 def test_unusable_rows_take_no_part(spark, tmp_path):
     usable = [(0, [1.0, -0.25]), (20, [0.5, 0.5]), (3, [-0.0078125, 2.0])]
     broken = [None, [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 0.0]]
-    rows = [*usable, *((40 + 20 * n, vector) for n, vector in enumerate(broken)), (None, [9.0, 9.0])]
+    rows = [*usable, *zip(range(40, 200, 20), broken), (None, [9.0, 9.0])]
     vectors = table(spark, REAL, rows)
     assert bag(top_k_inner_products(vectors, vectors, k=20)) == brute_force(usable, usable, 20)
 
@@ -84,11 +84,13 @@ def test_unusable_rows_take_no_part(spark, tmp_path):
 
 @pytest.mark.parametrize("queries, candidates", [([], [(1, [1])]), ([(1, [1])], []), ([], [])])
 def test_empty_tables(spark, queries, candidates):
-    assert top_k_inner_products(table(spark, WHOLE, queries), table(spark, WHOLE, candidates), 3).isEmpty()
+    tables = table(spark, WHOLE, queries), table(spark, WHOLE, candidates)
+    assert top_k_inner_products(*tables, k=3).isEmpty()
 
 
 def test_query_matches_its_sql(spark, data_dirs):
     found = nearest_embeddings(spark, data_dirs["large"]).toArrow()
     expected = duck(data_dirs["large"], NEAREST_EMBEDDINGS)
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
