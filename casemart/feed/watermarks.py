@@ -30,7 +30,7 @@ def is_after_cutoff(time: Column) -> Column:
 
 
 def is_in_delta(value: Callable[[str], Column] = F.col) -> Column:
-    """Whether a record, whose columns ``value`` gives, was opened or updated since the last load."""
+    """Whether a record, whose columns ``value`` gives, was opened or updated after the cutoff."""
     return is_after_cutoff(value("last_update_datetime")) | is_after_cutoff(value("open_datetime"))
 
 

@@ -43,7 +43,7 @@ def unusual_cases(requests: DataFrame, category_map: DataFrame) -> DataFrame:
     scores = [f"{aspect}_surprise" for aspect in aspects]
     for aspect, score in zip(aspects, scores):
         known = surprises.where(F.col("aspect") == aspect)
-        known = known.select(digest("type_name", "value").alias("trait"), known.surprise.alias(score))
+        known = known.select(digest("type_name", "value"), "surprise").toDF("trait", score)
         traits = cases.withColumn("trait", digest("type_name", aspect))
         cases = look_up(traits, known, ["trait"], "left")
 

@@ -1,6 +1,6 @@
 """Putting the incremental star right: after a blocked run, a wrong run, or the loss of its files.
 
-Each correction is one release, so readers never see half of it, and giving it again changes nothing.
+Each correction is one release, so readers never see half of it. Repeating it changes no row.
 """
 
 from datetime import date
@@ -102,5 +102,5 @@ def restore_from_lake(target: Namespace, source: Release) -> None:
         if is_elsewhere:
             for table in (JOURNAL, CATEGORY_LIST, LOAD_LOG):
                 draft.replace(table, source.read(table))
-            carried = (name for name in source.notes if name.startswith((*journal.NOTES, _REPLAYED)))
-            draft.notes.update((name, source.notes[name]) for name in carried)
+            carried = (*journal.NOTES, _REPLAYED)
+            draft.notes.update(note for note in source.notes.items() if note[0].startswith(carried))

@@ -38,8 +38,9 @@ def extract(
     landing.add(counts=_as_counts(counts))
     land_pages(landing, missing_pages(landing, load_log), service.page, policy)
 
-    gaps = (rows(landing, load_log).select("feed_year") for rows in (_uncounted_years, missing_pages))
-    lacking = {row.feed_year for row in union_all(gaps).distinct().collect()}
+    gaps = _uncounted_years(landing, load_log), missing_pages(landing, load_log)
+    with_gaps = union_all(rows.select("feed_year") for rows in gaps).distinct()
+    lacking = {row.feed_year for row in with_gaps.collect()}
     return sorted(lacking.union(_undescribed_years(landing, years)))
 
 

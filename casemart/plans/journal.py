@@ -79,7 +79,8 @@ def fold_expired(warehouse: Namespace, retention_days: int) -> None:
     with warehouse.publishing(**{_FOLDED_UP_TO: limit.isoformat()}) as draft:
         entries = draft.read(JOURNAL)
         stays = F.isnull("case_id") | (F.col("as_of") > limit).eqNullSafe(True)
-        needed = (_last_per(entries.where(~stays), key) for key in (["case_id"], COORDINATES, NAMES))
+        expired = entries.where(~stays)
+        needed = (_last_per(expired, key) for key in (["case_id"], COORDINATES, NAMES))
         folded = union_all(needed).distinct().unionByName(entries.where(stays))
         draft.replace(JOURNAL, folded.hint("rebalance", *JOURNAL.partition_by))
 

@@ -126,7 +126,8 @@ def stage_changed_years(
 
         draft.replace(YEAR_OUTCOMES, _year_outcomes(pulls, pages))
         loaded = _loaded_years(draft)
-        features = pages.where(F.col("feed_year").isin(loaded)).withColumn("feature", F.explode("delta"))
+        complete = pages.where(F.col("feed_year").isin(loaded))
+        features = complete.withColumn("feature", F.explode("delta"))
         delta = features.select("feed_year", *request_values(list(REQUEST)))
         _withdraw_from_lake(draft, run_date, loaded)
         lake.land(draft, delta.withColumn("run_date", F.lit(run_date)))

@@ -48,7 +48,7 @@ class Table:
     def partition(self, *values) -> str:
         """The name of the partition with these values, such as ``a=1/b=2``."""
         texts = (_NULL_PARTITION if value is None else value for value in values)
-        return "/".join(f"{name}={text}" for name, text in zip(self.partition_by, texts, strict=True))
+        return "/".join(f"{name}={text}" for name, text in zip(self.partition_by, texts))
 
 
 class Release:
@@ -94,7 +94,8 @@ class Release:
             return self.spark.sql(f"select {', '.join(nulls)} where false")
         reader = self.spark.read.schema(ddl({**table.columns, "part": "string"}))
         reader = reader.option("basePath", self._path(table, ""))
-        return reader.parquet(*(self._path(table, part) for part in parts)).selectExpr(*table.columns)
+        paths = (self._path(table, part) for part in parts)
+        return reader.parquet(*paths).selectExpr(*table.columns)
 
     def _path(self, table: Table, part: str) -> str:
         return f"{self.path}/{table.name}/{part}"
@@ -131,7 +132,7 @@ class Draft(Release):
         self._add(table, rows)
 
     def exchange(self, table: Table, outdated: DataFrame, rows: DataFrame) -> None:
-        """Take out the stored rows that match a row of ``outdated`` in its columns, and add ``rows``.
+        """Take out the rows that match a row of ``outdated`` in its columns, and add ``rows``.
 
         The partitions that lose a row are written anew, and the others are left as they are.
         """
@@ -292,5 +293,6 @@ def _key_of(table: Table) -> list[str]:
 
 def _clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The last range key, the partition that a row came from, spreads equal rows over files."""
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = traced.repartitionByRange(*order, "_origin")
     return ranged.drop("_origin").sortWithinPartitions(*order)

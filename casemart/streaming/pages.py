@@ -83,7 +83,8 @@ def assess_pulls(draft: Draft, evidence: DataFrame) -> None:
     def date_completions() -> None:
         dated = draft.read(COMPLETED_PULLS).select("pull_id", "completed_at")
         full = progress.where("landed_rows >= expected_rows").join(dated, "pull_id", "left")
-        due = distinct_keys(full.where("completed_at is null or news_from < completed_at"), ["pull_id"])
+        may_move = full.where("completed_at is null or news_from < completed_at")
+        due = distinct_keys(may_move, ["pull_id"])
         completed = completed_pulls(having_keys(draft.read(PULL_EVIDENCE), due))
         draft.exchange(COMPLETED_PULLS, due, completed)
 

@@ -12,7 +12,8 @@ def test_star_integrity_finds_lost_unused_and_doubled_rows(spark):
     def keys(*values):
         return frame(spark, {"key": "bigint"}, ({"key": value} for value in values))
 
-    found = audits.star_integrity(keys(*range(6)), keys(1, 1, 2, 3), places=(keys(1, 2, 2, 4), ["key"]))
+    staged, facts, places = keys(*range(6)), keys(1, 1, 2, 3), keys(1, 2, 2, 4)
+    found = audits.star_integrity(staged, facts, places=(places, ["key"]))
     assert bag(found) == listing(("staging", 6, 4, 2, 0), ("places", 4, 3, 1, 2))
 
 
@@ -44,7 +45,8 @@ def test_daily_loads_split_at_midnight_and_never_lower_the_watermark(spark):
 
 
 def test_mix_shift_compares_a_run_with_all_earlier_ones(spark, category_map):
-    runs = {1: [{}], 2: [{}, {}, SNOW], 3: [SNOW, SNOW, UNLISTED, POTHOLE_BY_APP | {"coord_x": 0.0}]}
+    placeless = POTHOLE_BY_APP | {"coord_x": 0.0}
+    runs = {1: [{}], 2: [{}, {}, SNOW], 3: [SNOW, SNOW, UNLISTED, placeless]}
     rows = (request(1, run_date=date(2023, n, 1), **values) for n in runs for values in runs[n])
     found = shift.mix_shift(frame(spark, DELIVERED_REQUEST, rows), category_map)
     assert bag(found, "run_date") == {(date(2023, 2, 1),): 5, (date(2023, 3, 1),): 5}

@@ -1,4 +1,4 @@
-"""Replaying a blocked run and rolling back a merged one, each against a star built without the mishap."""
+"""Replaying and rolling back runs, each against a star that was built without the mishap."""
 
 from datetime import date, datetime
 
@@ -46,7 +46,8 @@ def test_replay_is_as_if_the_bad_rows_had_never_arrived(spark, warehouse, catego
     (blocked,) = built(warehouse, RUNS | {SECOND: RUNS[SECOND] + BAD}, category_map)
     with stop_before_release(1):
         replay_blocked_run(warehouse, blocked, category_map)
-    assert by_key(warehouse.read(FACT_CASES), "case_id", "run_date") == {1: FIRST, 2: THIRD, 4: THIRD}
+    sources = by_key(warehouse.read(FACT_CASES), "case_id", "run_date")
+    assert sources == {1: FIRST, 2: THIRD, 4: THIRD}
 
     for _ in range(2):
         assert replay_blocked_run(warehouse, blocked, category_map)

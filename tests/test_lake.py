@@ -73,7 +73,7 @@ def test_history_is_replaced_pruned_by_year_and_clustered_by_case(spark, warehou
     assert all(one[1] < other[0] for one, other in pairwise(ranges))
 
 
-def test_runs_reach_the_stored_history_once_and_the_rebuild_reads_it(spark, warehouse, category_map):
+def test_runs_reach_the_stored_history_once_and_a_rebuild_reads_it(spark, warehouse, category_map):
     earlier = NOON.replace(year=2020)
     raw = [request(1, open_datetime=earlier), closed(1, 5), request(2), request(2), request(None)]
     history.store_history(warehouse, requests(spark, *raw))

@@ -112,7 +112,10 @@ def test_each_audit_row_names_the_folder_that_holds_its_records(spark, warehouse
 
 def test_pages_are_narrowed_to_the_changed_years_before_they_are_parsed(spark, landed):
     pulls = spark.range(2021, 2023).selectExpr(
-        "id as pull_id", "id as feed_year", "id = 2022 as needs_load", "timestamp_ntz'2000' as cutoff"
+        "id as pull_id",
+        "id as feed_year",
+        "id = 2022 as needs_load",
+        "timestamp_ntz'2000' as cutoff",
     )
     pages = load.pulled_pages(landed({2021: [request(1)], 2022: [request(2)]}).read("pages"), pulls)
     steps = plan_of(pages).splitlines()

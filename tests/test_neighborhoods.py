@@ -43,12 +43,15 @@ def test_scorecard_counts_cases_once_and_lists_every_area(spark, areas):
     rows = [request(1, **IN_SECOND), closed(1, 30, **IN_FIRST), request(2, **IN_BOTH, **SNOW)]
     rows += [request(3, **IN_SECOND), request(None, **IN_FIRST), request(4, **IN_NOTCH)]
     assert bag(neighborhoods.scorecard(requests(spark, *rows), areas)) == listing(
-        (1, 2, 1, 4.0, 30.0, "Sidewalks"), (2, 1, 1, None, None, "Streets"), (3, 0, 0, None, None, None)
+        (1, 2, 1, 4.0, 30.0, "Sidewalks"),
+        (2, 1, 1, None, None, "Streets"),
+        (3, 0, 0, None, None, None),
     )
 
 
 def test_service_equity_holds_each_type_to_its_own_target(spark, areas, category_map):
     potholes = [closed(n, n, **(IN_FIRST if n <= 5 else IN_SECOND)) for n in range(1, 11)]
-    history = requests(spark, *potholes, closed(11, 9999, **IN_FIRST, **SNOW), request(12, **IN_FIRST))
+    others = [closed(11, 9999, **IN_FIRST, **SNOW), request(12, **IN_FIRST)]
+    history = requests(spark, *potholes, *others)
     found = sorted(neighborhoods.service_equity(history, category_map, areas).collect())
     assert found == [pytest.approx((1, 6, 0, 0.5, 0.0)), pytest.approx((2, 5, 1, 0.5, 2.0))]

@@ -20,7 +20,8 @@ from tests.support.rows import (
     requests,
 )
 
-JANUARY, MARCH, NEXT_JANUARY = datetime(2021, 1, 31, 23, 59), datetime(2021, 3, 1), datetime(2022, 1, 1)
+JANUARY, MARCH = datetime(2021, 1, 31, 23, 59), datetime(2021, 3, 1)
+NEXT_JANUARY = datetime(2022, 1, 1)
 
 
 def cases(spark, *differences: dict):
@@ -52,7 +53,8 @@ def counts(request, listed, warehouse, category_map):
 
 def test_volume_reports(counts, category_map):
     levels = ("subject", "reason", "type", "title")
-    assert bag(volume.names_per_level(counts, category_map)) == listing(*((n, 2, 2, 0) for n in levels))
+    names = volume.names_per_level(counts, category_map)
+    assert bag(names) == listing(*((level, 2, 2, 0) for level in levels))
     assert bag(volume.volume_breakdown(counts)) == listing(
         (0, None, None, None, 6, 1.0, 1.0),
         (1, "Streets", None, None, 3, 0.5, 0.5),
@@ -109,14 +111,16 @@ def test_channels_share_a_standard_type(spark, category_map):
 
 def test_local_week_follows_daylight_saving(spark, category_map):
     times = [datetime(2022, 3, 13, 7, 59), datetime(2022, 3, 13, 8), datetime(2022, 3, 14, 5), None]
-    week = volume.local_week(cases(spark, *({"open_datetime": time} for time in times)), category_map)
+    history = cases(spark, *({"open_datetime": time} for time in times))
+    week = volume.local_week(history, category_map)
     assert bag(week, "local_weekday", "local_hour") == listing((7, 1), (7, 3), (1, 0))
 
 
 def test_a_spike_needs_a_full_past_and_exactly_the_factor(spark, category_map):
     per_day = [9, 1, 1, 3, 5, 0, 0, 2]
     days = [NOON + timedelta(day) for day, count in enumerate(per_day) for _ in range(count)]
-    found = volume.spikes(cases(spark, *({"open_datetime": day} for day in days)), category_map, days=2)
+    history = cases(spark, *({"open_datetime": day} for day in days))
+    found = volume.spikes(history, category_map, days=2)
     assert bag(found, "open_date", "rec_count", "prior_count") == listing((date(2022, 3, 4), 3, 2))
 
 
@@ -145,7 +149,7 @@ def test_overdue_cases_queue_by_age_and_then_by_id(spark, category_map):
 
 def test_daily_backlog_has_every_day_up_to_the_last_opening(spark):
     day, later = 24 * 60, NOON + timedelta(3)
-    history = cases(spark, lasting(0), lasting(day), lasting(None), lasting(-1), lasting(day, later))
+    history = cases(spark, *map(lasting, [0, day, None, -1]), lasting(day, later))
     days = resolution.daily_backlog(history).selectExpr("day(report_date) as day", "*")
     assert bag(days, "day", "opened_count", "closed_count", "backlog") == listing(
         (1, 3, 1, 2), (2, 0, 1, 1), (3, 0, 0, 1), (4, 1, 0, 2)
