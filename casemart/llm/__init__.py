@@ -1,4 +1,8 @@
-"""Preparing a text corpus for training a language model. Nothing else in the library needs it."""
+"""Preparing a text corpus for training a language model. Nothing else in the library needs it.
+
+Every operator reads whole texts of any length, and gives no rows for an empty table. Its docstring
+says what becomes of nulls, empty texts, ties, repeated rows and further columns.
+"""
 
 import sys
 

@@ -43,7 +43,11 @@ def fingerprint(version: Column) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """Add or replace the ``fingerprint`` of each row's ``text``; null counts as empty."""
+    """Add the ``fingerprint`` of each whole ``text``; null counts as empty.
+
+    Every row is kept, repeats included, and a column of that name is replaced. An empty table stays
+    empty.
+    """
     return documents.withColumn("fingerprint", fingerprint(sketched("text")))
 
 

@@ -147,7 +147,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is :data:`UNDETERMINED` with score 0. Of tied languages
     the first by name wins. Every row is kept, repeats included, and columns of the two names are
-    replaced. Nothing is shuffled.
+    replaced. An empty table stays empty. Nothing is shuffled.
     """
 
     @F.arrow_udf("language string, score double")

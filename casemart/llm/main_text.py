@@ -92,8 +92,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
 
     Character references are decoded, white space within a block becomes one space, and the blocks
     are joined in page order by one space. A page that is null or has no main text gives an empty
-    text. Every row is kept, repeats included, and a column named ``text`` is replaced. Nothing is
-    shuffled.
+    text. Every row is kept, repeats included, and a column named ``text`` is replaced. An empty
+    table stays empty. Nothing is shuffled.
     """
 
     @F.arrow_udf("string")

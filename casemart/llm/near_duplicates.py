@@ -38,10 +38,10 @@ _BLOCKS_PER_TASK = 64
 def near_duplicate_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """For every row, its ``doc_id``, its ``class_id`` and its number of links (``n_links``).
 
-    Two rows are linked if their texts reach the forest's threshold, as exact copies and repeated
-    rows do. A class is connected by links, and is named after its least ``doc_id``; the name is
-    null if no member has one. A text that is null or has no words is linked to nothing. Other
-    columns are ignored.
+    Two rows are linked if their whole texts reach the forest's threshold, as exact copies and
+    repeated rows do. A class is connected by links, and is named after its least ``doc_id``; the
+    name is null if no member has one. A text that is null or has no words is linked to nothing.
+    Other columns are ignored, and an empty table gives no rows.
     """
     classes = _classes(documents, forest)
     digests = documents.select("doc_id", _digest().alias("digest"))

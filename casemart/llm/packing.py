@@ -101,8 +101,8 @@ def pack_documents(
     unique but not consecutive, and the grouping depends on how the rows are partitioned.
 
     A null or empty text is just the end id. Every row is packed, also one that is repeated or has
-    no id; other columns are ignored. A merging task holds at most ``tasks_per_merge`` times
-    ``open_windows`` windows.
+    no id; other columns are ignored, and an empty table gives no pieces. A merging task holds at
+    most ``tasks_per_merge`` times ``open_windows`` windows.
     """
     if min(length, open_windows, tasks_per_merge) < 1:
         raise ValueError("length, open_windows and tasks_per_merge must be positive")

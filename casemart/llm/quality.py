@@ -135,7 +135,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add the ``score`` (0 to 1) that the model gives to the whole ``text``.
 
     A text that is null or has no words gives no evidence and scores 0.5. Every row is kept,
-    repeats included, and a column named ``score`` is replaced. Nothing is shuffled.
+    repeats included, and a column named ``score`` is replaced. An empty table stays empty. Nothing
+    is shuffled.
     """
     return documents.withColumn("score", _scorer(model)(whole_text()))
 

@@ -28,7 +28,8 @@ def drop_repeated_lines(
     Every row is kept, with an empty text if no line is left; a null text counts as one empty line
     and stays null. Documents are told apart by ``doc_id``: rows that repeat an id count once, and
     rows without one are cleaned but not counted. With ``counts``, the columns ``n_lines`` (before
-    dropping) and ``n_dropped`` are added or replaced; all others pass through.
+    dropping) and ``n_dropped`` are added or replaced; all others pass through. A text may have any
+    number of lines, and an empty table stays empty.
     """
     dropped = materialize_result(
         documents.sparkSession,

@@ -44,8 +44,9 @@ def count_document_tokens(
     an unterminated document; documents never continue in another file.
 
     ``id_type`` is the NumPy type of an id. Bytes that make no whole id at the end of a file are
-    ignored, as are rows without a path or length. A file that is listed twice is read once. One
-    that is shorter than listed fails the job. All files have been read when this returns.
+    ignored, as are rows without a path or length, and other columns. An empty file or table gives
+    no rows. A file that is listed twice is read once, and one that is shorter than listed fails the
+    job. All files have been read when this returns.
     """
     id_dtype = np.dtype(id_type)
     if not np.iinfo(id_dtype).min <= separator <= np.iinfo(id_dtype).max:
