@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of a session, the documents that its predecessor kept, and the folder of
-input tables. All but the last return the columns that they were given.
+input tables. All but the last return the columns that they were given, further ones included. Each
+works on whole texts of any length, and passes an empty table on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
