@@ -2,7 +2,8 @@
 
 A query's specification is ``sql/<query>.sql`` in its package. It is written for clarity, by brute
 force where that is clearest, and the tests compare the Spark job with it. It reads the input
-tables as views of their names, and may use the relations of ``shared_relations.sql``.
+tables as views of their names, and may use the relations of ``shared_relations.sql``. The files are
+read from a checkout; an installed package doesn't include them.
 """
 
 import re
