@@ -1,9 +1,6 @@
 """Tokenizing a task's texts with a ``tokenizers`` file, each distinct word only once."""
 
 import os
-import re
-from collections.abc import Sequence
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +13,12 @@ from casemart.llm.words import Words, split_words
 TOKEN_ID = np.dtype("<u4")
 
 _CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 100
+_WORDS_PER_PHRASE = 100
+_TEXTS_PER_CALL = 100
 
 # The Latin letters that stay letters when lower-cased, which the dotted capital I does not.
 _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
-_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_PLAIN_WORD = f"^[{_LETTERS}]+$"
 _WORD_AND_MARKS = f"^([{_LETTERS}]+)([!-&(-/:;?]+)$"
 
 _PROBE = " It's  two Words,\tone caf\u00e9!!\n12 e-mails (a.b) x?\r\n"
@@ -50,58 +48,60 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_specials
-        self._known: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         ids = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(ids.values()) + 1, bool)
         self._ends_word[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
-        self.goes_by_word = bool(suffix) and (
-            self._encode_by_word(pa.array([_PROBE])).to_pylist() == self._encode_each([_PROBE])
-        )
+        probe = pa.array([_PROBE])
+        self.goes_by_word = bool(suffix) and self._encode_by_word(probe) == self._encode_each(probe)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text, as consecutive :data:`TOKEN_ID` values."""
-        if self.goes_by_word:
-            return self._encode_by_word(texts)
-        return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
+        return self._encode_by_word(texts) if self.goes_by_word else self._encode_each(texts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
-        words = split_words(texts, pc.ascii_split_whitespace)
+        words = split_words(texts.cast(pa.string()), pc.ascii_split_whitespace)
         marks_apart = pc.replace_substring_regex(words.vocabulary, _WORD_AND_MARKS, r"\1 \2")
         parts = split_words(marks_apart, pc.ascii_split_whitespace)
         return _joined(words, _joined(parts, self._look_up(parts.vocabulary)))
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.BinaryArray:
-        known, words = self._known, vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        plain, others = [], []
-        for word in words:
-            if word not in known:
-                (plain if _PLAIN_WORD.fullmatch(word) else others).append(word)
-        known.update(zip(plain, self._encode_plain(plain)))
-        known.update(zip(others, self._encode_each(others)))
-        return pa.array([known.get(word) for word in words], pa.binary())
-
-    def _encode_plain(self, words: Sequence[str]) -> list[bytes]:
-        """Each of these words has one token that ends a word, so many can share a call."""
-        phrases = [" ".join(some) for some in _in_calls(words)]
-        encoded = b"".join(self._encode_each(phrases))
-        ends = np.flatnonzero(self._ends_word[np.frombuffer(encoded, TOKEN_ID)]) + 1
-        cuts = [0, *(ends * TOKEN_ID.itemsize).tolist()]
-        return [encoded[start:stop] for start, stop in pairwise(cuts)]
-
-    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for some in _in_calls(texts)
+    def _look_up(self, words: pa.Array) -> pa.BinaryArray:
+        if len(self._known) > _CACHED_WORDS:
+            # The words that came first are the most common ones.
+            common = slice(_CACHED_WORDS // 2)
+            self._known, self._known_ids = self._known[common], self._known_ids[common]
+        places = pc.index_in(words, self._known)
+        unknown = words.filter(places.is_null())
+        is_plain = pc.match_substring_regex(unknown, _PLAIN_WORD)
+        plain, others = unknown.filter(is_plain), unknown.filter(pc.invert(is_plain))
+
+        new = pa.concat_arrays([plain, others])
+        places = pc.coalesce(places, pc.add(pc.index_in(words, new), len(self._known)))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays(
+            [self._known_ids, self._encode_plain(plain), self._encode_each(others)]
         )
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        return self._known_ids.take(places)
 
-
-def _in_calls(items: Sequence[str]) -> list[Sequence[str]]:
-    return [items[at : at + _WORDS_PER_CALL] for at in range(0, len(items), _WORDS_PER_CALL)]
+    def _encode_plain(self, words: pa.Array) -> pa.BinaryArray:
+        """Each of these words has one token that ends a word, so they can be encoded as phrases."""
+        starts = [*range(0, len(words), _WORDS_PER_PHRASE), len(words)]
+        phrases = pc.binary_join(pa.ListArray.from_arrays(starts, words), " ")
+        encoded = b"".join(self._encode_each(phrases).to_pylist())
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(encoded, TOKEN_ID)]) + 1
+        offsets = np.append(0, ends * TOKEN_ID.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(encoded)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
+        ids = []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        return pa.array(ids, pa.binary())
 
 
 def _joined(words: Words, ids_by_word: pa.BinaryArray) -> pa.BinaryArray:
