@@ -12,7 +12,8 @@ is bounded and many equal vectors don't crowd it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+_QUERIES_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1024
 
@@ -34,7 +36,7 @@ def top_k_inner_products(
     k: int,
     *,
     segment_lengths: Sequence[int] = (16, 4, 2),
-    query_block: int = 4096,
+    query_block: int = 32_768,
     candidate_block: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
@@ -45,7 +47,7 @@ def top_k_inner_products(
 
     A row takes no part if its id or vector is null, or a component is null or not finite. A
     shorter vector counts as padded with zeros. Repeated candidates each take a rank; of queries
-    that share an id, the least vector is searched.
+    that share an id, the least vector is searched. An empty table gives no rows.
     """
     if min(k, query_block, candidate_block, *segment_lengths) < 1 or not segment_lengths:
         raise ValueError("k, the block sizes and at least one segment length must be positive")
@@ -81,23 +83,28 @@ def search_block(
 ) -> pa.Table:
     """The best ``k`` candidates of one block for each query of another."""
     candidates = candidates.sort_by("vec_id")
-    query_ids, candidate_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    together = pa.chunked_array(
-        queries["embedding"].chunks + candidates["embedding"].chunks, queries["embedding"].type
-    )
-    asking, offered = np.split(_matrix(together), [len(queries)])
-    best = _Best(len(queries), k, asking.dtype)
+    width = max(_longest(queries["embedding"]), _longest(candidates["embedding"]))
+    offered = list(_runs(candidates, _CANDIDATES_AT_ONCE, width, segment_lengths))
+    number = queries["embedding"].type.value_type
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": number})
+
+    found = []
+    for asking in _runs(queries, _QUERIES_AT_ONCE, width, segment_lengths):
+        best = _Best(len(asking.ids), k, asking.vectors.dtype)
+        for some in offered:
+            query, candidate = _survivors(asking, some, best.to_beat)
+            scores = _exact_scores(asking.vectors, query, some.vectors, candidate)
+            best.offer(query, some.ids[candidate], scores)
+        found.append(pa.record_batch([asking.ids[best.query], best.candidate, best.score], schema))
+    return pa.Table.from_batches(found, schema)
+
 
-    if len(queries):
-        resolutions = [(n, segment_statistics(asking, n)) for n in segment_lengths]
-        for start in range(0, len(offered), _CANDIDATES_AT_ONCE):
-            some = offered[start : start + _CANDIDATES_AT_ONCE]
-            query, candidate = _survivors(resolutions, some, best.to_beat)
-            is_other = query_ids[query] != candidate_ids[start + candidate]
-            query, candidate = query[is_other], start + candidate[is_other]
-            best.offer(query, candidate, _exact_scores(asking, query, offered, candidate))
-    found = [query_ids[best.query], candidate_ids[best.candidate], best.score]
-    return pa.table(found, ["query_id", "vec_id", "score"])
+class _Run(NamedTuple):
+    """A few vectors of a block, with their ``statistics`` at each resolution."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    statistics: list[np.ndarray]
 
 
 class _Best:
@@ -105,7 +112,7 @@ class _Best:
 
     def __init__(self, queries: int, k: int, number: np.dtype):
         self._k = k
-        self.query, self.candidate = np.empty((2, 0), np.intp)
+        self.query, self.candidate = np.empty((2, 0), np.int64)
         self.score = np.empty(0, number)
         self.to_beat = np.full(queries, -np.inf)
 
@@ -123,19 +130,17 @@ class _Best:
 
 
 def _survivors(
-    resolutions: Sequence[tuple[int, np.ndarray]], candidates: np.ndarray, to_beat: np.ndarray
+    queries: _Run, candidates: _Run, to_beat: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that no resolution rules out. A vector without any meets no finer resolution."""
-    rows, columns = np.arange(len(to_beat)), np.arange(len(candidates))
-    alive = np.ones((len(rows), len(columns)), bool)
-    for length, of_queries in resolutions:
-        bounds = of_queries[rows] @ segment_statistics(candidates[columns], length).T
+    rows, columns = np.arange(len(queries.ids)), np.arange(len(candidates.ids))
+    alive = queries.ids[:, None] != candidates.ids
+    for of_queries, of_candidates in zip(queries.statistics, candidates.statistics):
+        bounds = of_queries[rows] @ of_candidates[columns].T
         alive &= bounds >= to_beat[rows, None]
         live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
         rows, columns = rows[live_rows], columns[live_columns]
         alive = alive[live_rows].compress(live_columns, axis=1)
-        if not len(rows):
-            break
     row, column = np.nonzero(alive)
     return rows[row], columns[column]
 
@@ -151,11 +156,19 @@ def _exact_scores(
     return scores
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+def _runs(block: pa.Table, size: int, width: int, segment_lengths: Sequence[int]) -> Iterator[_Run]:
+    for start in range(0, len(block), size):
+        rows = block[start : start + size]
+        lengths = pc.list_value_length(rows["embedding"]).to_numpy()
+        values = pc.list_flatten(rows["embedding"]).to_numpy()
+        vectors = np.zeros((len(rows), width), values.dtype)
+        vectors[np.arange(width) < lengths[:, None]] = values
+        statistics = [segment_statistics(vectors, length) for length in segment_lengths]
+        yield _Run(rows["vec_id"].to_numpy(), vectors, statistics)
+
+
+def _longest(vectors: pa.ChunkedArray) -> int:
+    return pc.max(pc.list_value_length(vectors)).as_py() or 1
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
