@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm import words
-from casemart.llm.frames import packed, unpacked, whole_text
+from casemart.llm.frames import packed, seeded_draw, unpacked, whole_text
 from casemart.llm.sampling import collect_texts, sample_per_label
 
 THRESHOLD = 0.3
@@ -109,13 +109,13 @@ def fit_quality_model(
 
     The model is fitted on a seeded sample of whole texts, at most ``texts_per_label`` and
     ``bytes_per_label`` for each label; only that sample is collected. Null ids and other labels
-    are ignored, repeats count once, and a document with both labels is an example of each. A model
+    are ignored, copies count once, and a document with both labels is an example of each. A model
     without examples scores every text 0.5.
     """
     usable = labels.select("doc_id", "label").where(F.col("label").isin(0, 1))
     chosen = F.broadcast(sample_per_label(usable, "doc_id", texts_per_label, seed))
     sample = documents.select("doc_id", "text").join(chosen, "doc_id")
-    sample = sample.withColumn("text", whole_text())
+    sample = sample.withColumn("text", whole_text()).withColumn("draw", seeded_draw(seed, "text"))
     examples = collect_texts(sample, texts_per_label, bytes_per_label)
 
     texts = examples["text"].combine_chunks()
