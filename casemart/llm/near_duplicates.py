@@ -40,8 +40,8 @@ def near_duplicate_classes(documents: DataFrame, forest: Forest = Forest()) -> D
 
     Two rows are linked if their whole texts reach the forest's threshold, as exact copies and
     repeated rows do. A class is connected by links, and is named after its least ``doc_id``; the
-    name is null if no member has one. A text that is null or has no words is linked to nothing.
-    Other columns are ignored, and an empty table gives no rows.
+    name is null if no member has one. A text without words is linked only to its exact copies, and
+    a null text to nothing. Other columns are ignored, and an empty table gives no rows.
     """
     classes = _classes(documents, forest)
     digests = documents.select("doc_id", _digest().alias("digest"))
@@ -66,7 +66,7 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
 
 
 def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
+    return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
 
 
 def _node(depth: int) -> Column:
@@ -106,7 +106,7 @@ def _distinct_texts(documents: DataFrame, forest: Forest) -> DataFrame:
     def forest_labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(forest.labels, batches)
 
-    signed = documents.select(
+    signed = documents.where("text is not null").select(
         "doc_id",
         _digest().alias("digest"),
         F.octet_length("text").alias("size"),
@@ -115,8 +115,7 @@ def _distinct_texts(documents: DataFrame, forest: Forest) -> DataFrame:
     texts = signed.groupBy("digest", "size", "labels").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
-    numbered = texts.withColumn("text_id", F.monotonically_increasing_id())
-    return materialize(numbered.where("size(labels) > 0"), "texts")
+    return materialize(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
 
 
 def _search(documents: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:

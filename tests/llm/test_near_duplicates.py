@@ -26,7 +26,8 @@ def brute_force(rows) -> Counter:
     classes, links = [{place} for place in range(len(rows))], Counter()
     for one, other in combinations(range(len(rows)), 2):
         common = len(sets[one] & sets[other])
-        if common and 5 * common >= 4 * (len(sets[one]) + len(sets[other]) - common):
+        is_copy = rows[one][1] == rows[other][1] and rows[one][1] is not None
+        if is_copy or common and 5 * common >= 4 * (len(sets[one]) + len(sets[other]) - common):
             links.update([one, other])
             merged = classes[one] | classes[other]
             for member in merged:
