@@ -44,7 +44,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least ``doc_id`` of each group of exact and near copies.
 
-    Repeated rows are copies. A null or blank text is a copy of nothing and stays.
+    Repeated rows are copies, and so are the texts that lost all their lines. A null text stays.
     """
     return drop_near_duplicates(docs)
 
