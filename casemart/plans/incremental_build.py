@@ -87,24 +87,27 @@ def merge_run(draft: Draft, run: Run, category_map: DataFrame) -> None:
 def merge_cases(draft: Draft, run: Run, cases: DataFrame, category_map: DataFrame) -> None:
     """Bring the dimensions up to date with a run, then store ``cases`` of it as facts."""
 
-    def merge_dates_and_counts() -> DataFrame:
+    def merge_dates_and_counts() -> tuple[DataFrame, set[str]]:
         chosen = materialize(cases, "cases")
         replaced = having_keys(draft.read(FACT_CASES), chosen.select("case_id"))
-        side_by_side(
+        years, _ = side_by_side(
             draft.spark,
             lambda: _upsert_dates(draft, run, chosen),
             lambda: move_counts(draft, replaced, facts(chosen)),
         )
-        return chosen
+        return chosen, years
 
-    chosen, *_ = side_by_side(
+    (chosen, years), *_ = side_by_side(
         draft.spark,
         merge_dates_and_counts,
         lambda: merge_categories(draft, run, category_map),
         lambda: merge_geography(draft, run),
     )
+    # A case's fact lies in the same year as its dates, so the years aren't looked for again.
     side_by_side(
-        draft.spark, lambda: draft.upsert(FACT_CASES, facts(chosen)), lambda: rewrite_report(draft)
+        draft.spark,
+        lambda: draft.exchange(FACT_CASES, chosen.select("case_id"), facts(chosen), years),
+        lambda: rewrite_report(draft),
     )
 
 
@@ -174,7 +177,7 @@ def table_changes(releases: Mapping[str, Release]) -> DataFrame:
     return later.select("release", "table_name", "row_count", changed.alias("rows_changed"))
 
 
-def _upsert_dates(draft: Draft, run: Run, cases: DataFrame) -> None:
-    """The run's rows without a case id match no stored row, so each of them is added."""
-    without_id = run.rows.where("case_id is null").select(cases.columns)
-    draft.exchange(DIM_CASE_DATES, cases.select("case_id"), case_dates(cases.union(without_id)))
+def _upsert_dates(draft: Draft, run: Run, cases: DataFrame) -> set[str]:
+    """Returns the years that lost a row. Rows without a case id match none, so each is added."""
+    rows = cases.union(run.rows.where("case_id is null").select(cases.columns))
+    return draft.exchange(DIM_CASE_DATES, cases.select("case_id"), case_dates(rows))

@@ -131,12 +131,16 @@ class Draft(Release):
             rows = not_yet_in(self.read(table), materialize(rows, "offered"), _key_of(table))
         self._add(table, rows)
 
-    def exchange(self, table: Table, outdated: DataFrame, rows: DataFrame) -> None:
+    def exchange(
+        self, table: Table, outdated: DataFrame, rows: DataFrame, touched: set[str] | None = None
+    ) -> set[str]:
         """Take out the rows that match a row of ``outdated`` in its columns, and add ``rows``.
 
-        The partitions that lose a row are written anew, and the others are left as they are.
+        Only the partitions that lose a row are written anew. They are looked for unless the caller
+        knows them as ``touched``, and are returned.
         """
-        touched = self._partitions_holding(table, outdated)
+        if touched is None:
+            touched = self._partitions_holding(table, outdated)
         rows = rows.selectExpr(*casts(table.columns))
         if touched:
             parts = [part for part in self._parts_of(table) if _partition_of(part) in touched]
@@ -144,6 +148,7 @@ class Draft(Release):
             rows = kept.unionByName(rows)
         self.drop_partitions(table, touched)
         self._add(table, rows)
+        return touched
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall into, and leave the others."""
