@@ -45,7 +45,8 @@ def replay_blocked_run(warehouse: Namespace, run: Run, category_map: DataFrame)
         if not passes_gate(draft, rest, category_map):
             return False
         offered = latest_per_case(rest.rows, list(DELIVERED_REQUEST))
-        cases = offered.join(journal.merged_after(draft, run.day), "case_id", "left_anti")
+        later = journal.merged_after(draft, run.day).select("case_id").distinct()
+        cases = materialize(offered.join(later, "case_id", "left_anti"), "cases")
         side_by_side(
             draft.spark,
             lambda: incremental_build.merge_cases(draft, rest, cases, category_map),
@@ -97,7 +98,7 @@ def restore_from_lake(target: Namespace, source: Release) -> None:
     with target.publishing() as draft:
         for table in (*incremental_build.TABLES, FACT_COUNTS):
             draft.clear(table)
-        cases = journal.standing_cases(entries)
+        cases = materialize(journal.standing_cases(entries), "cases")
         incremental_build.merge_cases(draft, Run(HISTORY, entries), cases, category_map)
         if is_elsewhere:
             for table in (JOURNAL, CATEGORY_LIST, LOAD_LOG):

@@ -45,11 +45,13 @@ def apply_run(warehouse: Namespace, run: Run, category_map: DataFrame, **notes:
     Returns False if a check blocks. Its results are kept then, and nothing else changes.
     """
     with warehouse.publishing() as draft:
-        if not passes_gate(draft, run, category_map):
-            return False
-        merge_run(draft, run, category_map)
-        draft.notes.update(notes)
-    return True
+        accepted, cases = side_by_side(
+            draft.spark, lambda: passes_gate(draft, run, category_map), lambda: _last_versions(run)
+        )
+        if accepted:
+            merge_run(draft, run, category_map, cases)
+            draft.notes.update(notes)
+    return accepted
 
 
 def apply_runs(warehouse: Namespace, delivered: DataFrame, category_map: DataFrame) -> list[Run]:
@@ -74,39 +76,35 @@ def merge_each(warehouse: Namespace, runs: Iterable[Run], merge: Callable, *argu
     return warehouse.latest()
 
 
-def merge_run(draft: Draft, run: Run, category_map: DataFrame) -> None:
-    """Merge a run into the star and the report, and enter it in the journal."""
+def merge_run(
+    draft: Draft, run: Run, category_map: DataFrame, cases: DataFrame | None = None
+) -> None:
+    """Merge a run into the star and the report, and enter it in the journal.
+
+    ``cases`` are the run's last versions, if the caller has already chosen them.
+    """
 
     def merge() -> None:
-        cases = latest_per_case(run.rows, list(DELIVERED_REQUEST), by_run=True)
-        merge_cases(draft, run, cases, category_map)
+        merge_cases(draft, run, _last_versions(run) if cases is None else cases, category_map)
 
     side_by_side(draft.spark, merge, lambda: journal.record(draft, run.rows))
 
 
 def merge_cases(draft: Draft, run: Run, cases: DataFrame, category_map: DataFrame) -> None:
-    """Bring the dimensions up to date with a run, then store ``cases`` of it as facts."""
-
-    def merge_dates_and_counts() -> tuple[DataFrame, set[str]]:
-        chosen = materialize(cases, "cases")
-        replaced = having_keys(draft.read(FACT_CASES), chosen.select("case_id"))
-        years, _ = side_by_side(
-            draft.spark,
-            lambda: _upsert_dates(draft, run, chosen),
-            lambda: move_counts(draft, replaced, facts(chosen)),
-        )
-        return chosen, years
-
-    (chosen, years), *_ = side_by_side(
+    """Bring the dimensions up to date with a run, then store its written ``cases`` as facts."""
+    case_ids = cases.select("case_id")
+    replaced = having_keys(draft.read(FACT_CASES), case_ids)
+    years, *_ = side_by_side(
         draft.spark,
-        merge_dates_and_counts,
+        lambda: _upsert_dates(draft, run, cases),
         lambda: merge_categories(draft, run, category_map),
         lambda: merge_geography(draft, run),
+        lambda: move_counts(draft, replaced, facts(cases)),
     )
     # A case's fact lies in the same year as its dates, so the years aren't looked for again.
     side_by_side(
         draft.spark,
-        lambda: draft.exchange(FACT_CASES, chosen.select("case_id"), facts(chosen), years),
+        lambda: draft.exchange(FACT_CASES, case_ids, facts(cases), years),
         lambda: rewrite_report(draft),
     )
 
@@ -177,6 +175,10 @@ def table_changes(releases: Mapping[str, Release]) -> DataFrame:
     return later.select("release", "table_name", "row_count", changed.alias("rows_changed"))
 
 
+def _last_versions(run: Run) -> DataFrame:
+    return materialize(latest_per_case(run.rows, list(DELIVERED_REQUEST), by_run=True), "cases")
+
+
 def _upsert_dates(draft: Draft, run: Run, cases: DataFrame) -> set[str]:
     """Returns the years that lost a row. Rows without a case id match none, so each is added."""
     rows = cases.union(run.rows.where("case_id is null").select(cases.columns))
