@@ -1,10 +1,25 @@
 """DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.llm.words import SLICE_BYTES
+
 DRAW_RANGE = 1 << 62
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a slice at a time, unless the session has a batch size of its own.
+
+    Spark's default is some twenty times that, and a task holds several copies of a batch outside
+    the executor's heap. No result depends on the setting.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the row that exceeds the limit, so some room is left for that row.
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text as Python can take it: empty if it is null, and with broken UTF-8 replaced."""

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.frames import packed, unpacked, whole_text
+from casemart.llm.frames import packed, unpacked, use_small_batches, whole_text
 from casemart.llm.sampling import collect_texts, sample_per_label
 from casemart.llm.words import code_points, gram_hashes
 from casemart.storage.scratch import materialize, temporary_scratch
@@ -154,6 +154,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(model.predict, batches)
 
+    use_small_batches(documents.sparkSession)
     predicted = packed(documents, best=predict(whole_text()))
     return unpacked(predicted, lang_pred=F.col("best.language"), score=F.col("best.score"))
 

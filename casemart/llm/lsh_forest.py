@@ -22,7 +22,7 @@ BANDS = 20
 
 # Each MinHash function passes over a run of texts, whose shingles should stay in a core's cache.
 _SIGNED_BYTES = 1 << 20
-_SHINGLES_AT_ONCE = 8192
+_SHINGLES_AT_ONCE = 2048
 
 FINDINGS = pa.schema(
     {"text_id": pa.int64(), "root": pa.int64(), "links": pa.int64(), "bands": pa.list_(pa.int64())}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm.dom import LABEL_ATTRIBUTE
-from casemart.llm.frames import whole_text
+from casemart.llm.frames import use_small_batches, whole_text
 from casemart.llm.page_features import Pages
 from casemart.llm.sampling import collect_texts, sample_per_label
 from casemart.llm.starter_pages import starter_pages
@@ -102,4 +102,5 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
             for part in slices(htmls, _SLICE_BYTES):
                 yield pa.array(model.main_texts(htmls[part].to_pylist(), threshold), pa.string())
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", main_text(whole_text("html")))

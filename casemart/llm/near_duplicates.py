@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from casemart.llm.frames import packed, unpacked, whole_text
+from casemart.llm.frames import packed, unpacked, use_small_batches, whole_text
 from casemart.llm.lsh_forest import BANDS, FINDINGS, SYMBOL, Forest
 from casemart.operators.components import connected_components
 from casemart.operators.counts import union_all
@@ -106,6 +106,7 @@ def _distinct_texts(documents: DataFrame, forest: Forest) -> DataFrame:
     def forest_labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(forest.labels, batches)
 
+    use_small_batches(documents.sparkSession)
     signed = documents.where("text is not null").select(
         "doc_id",
         _digest().alias("digest"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from casemart.llm.frames import whole_text
+from casemart.llm.frames import use_small_batches, whole_text
 from casemart.llm.tokens import TOKEN_ID, Encoder
 from casemart.llm.words import slices
 from casemart.storage.scratch import materialize
@@ -131,6 +131,7 @@ def pack_documents(
         numbers = count(leftovers["first_id"][0].as_py() + _IDS_PER_TASK // 2)
         return pa.table(_placed([*windows.place(pieces), *windows.open], numbers))
 
+    use_small_batches(documents.sparkSession)
     schema = from_arrow_schema(_PLACED)
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     placed = materialize(texts.mapInArrow(pack_online, schema), "pieces")

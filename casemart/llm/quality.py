@@ -12,11 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.llm import words
-from casemart.llm.frames import packed, seeded_draw, unpacked, whole_text
+from casemart.llm.frames import packed, seeded_draw, unpacked, use_small_batches, whole_text
 from casemart.llm.sampling import collect_texts, sample_per_label
 
 THRESHOLD = 0.3
@@ -138,14 +138,14 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     repeats included, and a column named ``score`` is replaced. An empty table stays empty. Nothing
     is shuffled.
     """
-    return documents.withColumn("score", _scorer(model)(whole_text()))
+    return documents.withColumn("score", _score(documents.sparkSession, model))
 
 
 def keep_good_documents(
     documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows, unchanged, to which :func:`score_quality` gives at least ``threshold``."""
-    scored = packed(documents, score=_scorer(model)(whole_text()))
+    scored = packed(documents, score=_score(documents.sparkSession, model))
     return unpacked(scored.where(F.col("score") >= threshold))
 
 
@@ -158,12 +158,13 @@ def _split_with_dittos(texts: pa.Array) -> words.Words:
     return words.Words(vocabulary, codes, split.offsets)
 
 
-def _scorer(model: QualityModel):
+def _score(spark: SparkSession, model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(model.score, batches)
 
-    return quality_score
+    use_small_batches(spark)
+    return quality_score(whole_text())
 
 
 def _descend(

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # The arrays made from a slice take ten to twenty times its size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 # Odd multipliers that spread bits well: the golden ratio in 32 and 64 bits, and SplitMix64's two.
 _GOLDEN_32 = np.uint32(0x9E3779B1)
@@ -17,13 +17,19 @@ _SPLITMIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of at most ``max_bytes``; a longer text is a run of its own."""
+    """Cut a batch into runs of at most ``max_bytes``; a longer text is a run of its own.
+
+    Freed memory is given back after each run. A worker serves many tasks, and Arrow's heap and
+    NumPy's would otherwise each stay as large as they have ever been.
+    """
     bounds = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
         fitting = int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1
         stop = max(fitting, start + 1)
         yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         start = stop
 
 
