@@ -63,10 +63,10 @@ def fit_content_model(
     *,
     max_pages: int = 200,
     max_bytes: int = 16 << 20,
-    starters: int = 1000,
-    steps: int = 500,
-    learning_rate: float = 0.2,
-    penalty: float = 1e-5,
+    starters: int = 2000,
+    steps: int = 1000,
+    learning_rate: float = 0.4,
+    penalty: float = 1e-6,
     seed: int = 0,
 ) -> ContentModel:
     """Learn from the labelled ``html`` of some pages, and from a number of ``starters``.
