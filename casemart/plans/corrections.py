@@ -68,7 +68,7 @@ def roll_back_run(warehouse: Namespace, run_date: date) -> None:
         return
     with warehouse.publishing() as draft:
         journal.withdraw(draft, run_date)
-        that_day = draft.spark.sql("select ? as run_date", [run_date])
+        that_day = materialize(draft.spark.sql("select ? as run_date", [run_date]), "day")
         leaving = draft.read(FACT_CASES).where(F.col("run_date") == run_date)
         other_versions = having_keys(draft.read(JOURNAL), distinct_keys(leaving, ["case_id"]))
         cases = materialize(journal.standing_cases(other_versions), "cases")
