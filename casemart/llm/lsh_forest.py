@@ -24,6 +24,9 @@ BANDS = 20
 _SIGNED_BYTES = 1 << 20
 _SHINGLES_AT_ONCE = 2048
 
+# A bound that proves links is tightened by this share, far more than rounding can loosen it.
+_SLACK = 1e-9
+
 FINDINGS = pa.schema(
     {"text_id": pa.int64(), "root": pa.int64(), "links": pa.int64(), "bands": pa.list_(pa.int64())}
 )
@@ -119,6 +122,27 @@ class Forest:
         around = np.pad(shared, 1, constant_values=self.depth)
         return np.maximum(around[1:], around[:-1])[: len(symbols)].astype(np.int32)
 
+    def consensus(self, texts: pa.Array) -> bytes:
+        """The sorted hashes of the shingles that more than half of the texts have."""
+        shingles, owners = np.unique(np.concatenate(self._sets(texts)), return_counts=True)
+        return shingles[2 * owners > len(texts)].tobytes()
+
+    def are_close(self, texts: pa.Array, consensuses: pa.Array) -> pa.BooleanArray:
+        """Whether each text is so close to its :meth:`consensus` that any two such are linked.
+
+        If two texts lack m1 and m2 of its n shingles and have e1 and e2 others, their similarity
+        is at least (n - m1 - m2) / (n + e1 + e2). That reaches the threshold t if m + t * e is at
+        most (1 - t) * n / 2 for each of them, which is what close means.
+        """
+        allowance, close = (1 - self.threshold) * (1 - _SLACK) / 2, []
+        for part in words.slices(texts, _SIGNED_BYTES):
+            for own, consensus in zip(self._sets(texts[part]), consensuses[part]):
+                agreed = np.frombuffer(consensus.as_py(), np.uint64)
+                common = len(np.intersect1d(own, agreed, assume_unique=True))
+                missing, extra = len(agreed) - common, len(own) - common
+                close.append(missing + self.threshold * extra <= allowance * len(agreed))
+        return pa.array(close, pa.bool_())
+
     def verify(self, tile: pa.Table, depth: int, searched: int) -> pa.Table:
         """The :data:`FINDINGS` among the texts of one block, or between those of two.
 
@@ -168,10 +192,13 @@ class Forest:
         prefixes = symbols[:, :, 1 : depth + 1] @ self._odd_numbers(depth)
         return (prefixes[left, None] == prefixes[None, right]).any(axis=2)
 
+    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
+        shingles, counts = self.shingles(texts)
+        return [np.unique_counts(own).values for own in np.split(shingles, np.cumsum(counts)[:-1])]
+
     def _similarities(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The Jaccard similarities of whole sets, by products of text-by-shingle matrices."""
-        shingles, counts = self.shingles(texts)
-        sets = [np.unique_counts(own).values for own in np.split(shingles, np.cumsum(counts)[:-1])]
+        sets = self._sets(texts)
         sizes = np.array([len(own) for own in sets])
         common = np.zeros((len(left), len(right)))
         for has_shingle in _shared_columns(np.concatenate(sets), sizes):

@@ -10,7 +10,11 @@
 Pairs of texts are never listed. Texts are dealt into blocks of bounded size, neighbors together,
 and a *tile* is a pair of blocks that meet in some node. Each pair of texts belongs to one tile, so
 it is counted once however many trees it meets in, and a crowded node is spread over many tasks.
-Counting the links among n different close copies still takes n squared comparisons.
+
+A crowd of close copies would still need a tile for every two of its blocks. So each of its texts is
+first verified once, against the crowd's consensus. Those close enough to it form a *core*, whose
+members are all proven to be linked: their links are counted, and no tile lies within a core. Only
+the texts outside it are compared with their candidates one by one.
 """
 
 from collections.abc import Iterator
@@ -25,7 +29,7 @@ from casemart.llm.frames import packed, unpacked, use_small_batches, whole_text
 from casemart.llm.lsh_forest import BANDS, FINDINGS, SYMBOL, Forest
 from casemart.operators.components import connected_components
 from casemart.operators.counts import union_all
-from casemart.operators.skew import look_up
+from casemart.operators.skew import look_up, salted_join
 from casemart.storage.scratch import materialize, materialize_result
 
 # On average, a block has at most this many texts and bytes.
@@ -34,6 +38,9 @@ BLOCK_BYTES = 4 << 20
 
 _BLOCKS_PER_TASK = 64
 
+# A core is named after its least text, and text ids aren't negative.
+_NO_CORE = -1
+
 
 def near_duplicate_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """For every row, its ``doc_id``, its ``class_id`` and its number of links (``n_links``).
@@ -65,8 +72,8 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     return unpacked(rows.where("is_head is null")).union(unpacked(chosen))
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
+def _digest(column: str = "text") -> Column:
+    return F.unhex(F.substring(F.sha2(column, 256), 1, 32))
 
 
 def _node(depth: int) -> Column:
@@ -120,12 +127,15 @@ def _distinct_texts(documents: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _search(documents: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """The findings of every pass up the tries, until the recall is reached."""
+    """The findings within cores, and of every pass up the tries until the recall is reached."""
     entries = _entries_in_company(texts, forest)
-    blocks = _blocks(entries, texts)
-    entries = look_up(entries, blocks.select("text_id", "block"), ["text_id"])
-    contents = _contents(documents, texts, blocks)
+    contents = _contents(documents, texts, entries)
+    cores = _cores(contents, forest)
+    entries = look_up(entries, _blocks(contents, cores), ["text_id"])
 
+    proven = cores.selectExpr(
+        "text_id", "core as root", "links", "cast(null as array<bigint>) as bands"
+    )
     passes, found = [], np.zeros(BANDS, np.int64)
     depth, searched = forest.depth, forest.depth + 1
     while depth < searched:
@@ -134,11 +144,11 @@ def _search(documents: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame
         totals = passes[-1].agg(*(F.zeroifnull(F.sum(F.get("bands", n))) for n in range(BANDS)))
         found += totals.first()
         depth, searched = forest.depth_for(found, depth), depth
-    return union_all(passes)
+    return union_all([proven, *passes])
 
 
 def _entries_in_company(texts: DataFrame, forest: Forest) -> DataFrame:
-    """The labels that share a node of the least depth, with its ``crowd`` and its least text."""
+    """The labels that share a node of the least depth, with its least text, the ``anchor``."""
 
     def in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,50 +163,101 @@ def _entries_in_company(texts: DataFrame, forest: Forest) -> DataFrame:
     nodes = entries.groupBy("node").agg(
         F.min("text_id").alias("anchor"), F.count("*").alias("crowd")
     )
-    return look_up(entries, materialize(nodes.where("crowd > 1"), "nodes"), ["node"]).drop("node")
-
+    shared = materialize(nodes.where("crowd > 1").drop("crowd"), "nodes")
+    return look_up(entries, shared, ["node"]).drop("node")
 
-def _blocks(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Deal texts into blocks. Any dealing gives the same links; this one needs few tiles.
 
-    Texts go with the least text that they share a node with, and such a group is cut to size.
-    """
+def _contents(documents: DataFrame, texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """All that verifying needs of each text in company, and the least ``anchor`` of its nodes."""
     anchors = entries.groupBy("text_id").agg(F.min("anchor").alias("anchor"))
-    anchored = anchors.join(texts.select("text_id", "digest", "first_id", "size"), "text_id")
+    anchored = anchors.join(texts.select("text_id", "digest", "first_id"), "text_id")
     anchored = materialize(anchored, "anchored")
-    load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES)
-    groups = anchored.groupBy("anchor").agg(F.ceil(load).alias("cuts")).where("cuts > 1")
-    cut = look_up(anchored, materialize(groups, "groups"), ["anchor"], "left")
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("text_id"), "cuts")).alias("block")
-    return materialize(cut.select("text_id", "digest", "first_id", block), "blocks")
-
 
-def _contents(documents: DataFrame, texts: DataFrame, blocks: DataFrame) -> DataFrame:
-    """All that verifying needs of each text in a block."""
     rows = documents.select("doc_id", whole_text().alias("text"), _digest().alias("digest"))
-    firsts = look_up(rows, blocks, ["digest"]).where("doc_id <=> first_id")
-    firsts = firsts.select("text_id", "block", "text")
-    labels = texts.select("text_id", "copies", "labels")
-    labels = look_up(labels, blocks.select("text_id"), ["text_id"])
+    firsts = look_up(rows, anchored, ["digest"]).where("doc_id <=> first_id")
+    firsts = firsts.select("text_id", "anchor", "text")
+    labels = texts.select("text_id", "size", "copies", "labels")
+    labels = look_up(labels, anchored.select("text_id"), ["text_id"])
     return materialize(firsts.dropDuplicates(["text_id"]).join(labels, "text_id"), "contents")
 
 
+def _with_cut(texts: DataFrame, group: str) -> DataFrame:
+    """Add the ``cut`` of its group that a text falls in, which is null if one block holds all."""
+    load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES)
+    crowds = texts.groupBy(group).agg(F.ceil(load).alias("cuts")).where("cuts > 1")
+    counted = look_up(texts, materialize(crowds, "crowds"), [group], "left")
+    return counted.withColumn("cut", F.pmod(F.xxhash64("text_id"), "cuts"))
+
+
+def _cores(contents: DataFrame, forest: Forest) -> DataFrame:
+    """For each ``text_id`` in a ``core``, its ``links`` to the documents of the other members.
+
+    The texts of one anchor that outgrow a block are a crowd, and its first cut gives the consensus.
+    Any consensus gives the same links; a good one leaves few of them to the tiles.
+    """
+
+    def agree(cut: pa.Table) -> pa.Table:
+        consensus = forest.consensus(cut["text"].combine_chunks())
+        return pa.table({"anchor": cut["anchor"][:1], "consensus": [consensus]})
+
+    @F.arrow_udf("boolean")
+    def is_close(texts: pa.Array, consensuses: pa.Array) -> pa.Array:
+        return forest.are_close(texts, consensuses)
+
+    crowded = _with_cut(contents, "anchor").where("cut is not null")
+    first_cuts = crowded.where("cut = 0").select("anchor", "text").groupBy("anchor")
+    agreed = first_cuts.applyInArrow(agree, "anchor bigint, consensus binary")
+    agreed = materialize(agreed.withColumn("center", _digest("consensus")), "consensuses")
+
+    close = salted_join(contents, agreed, ["anchor"]).where(is_close("text", "consensus"))
+    close = materialize(close.select("text_id", "copies", "center"), "close")
+    cores = close.groupBy("center").agg(
+        F.min("text_id").alias("core"), F.sum("copies").alias("documents")
+    )
+    members = look_up(close, materialize(cores, "cores"), ["center"])
+    return members.selectExpr("text_id", "core", "documents - copies as links")
+
+
+def _blocks(contents: DataFrame, cores: DataFrame) -> DataFrame:
+    """Deal texts into blocks. Any dealing that keeps cores apart gives the same links.
+
+    This one needs few tiles: texts go with their core or else their anchor, and are cut to size.
+    """
+    texts = contents.select("text_id", "size", "anchor").join(cores, "text_id", "left")
+    group = F.xxhash64(F.isnull("core"), F.coalesce("core", "anchor")).alias("group")
+    core = F.coalesce("core", F.lit(_NO_CORE)).alias("core")
+    cut = _with_cut(texts.select("text_id", "size", core, group), "group")
+    block = F.xxhash64("group", "cut").alias("block")
+    return materialize(cut.select("text_id", "core", block), "blocks")
+
+
 def _tile_members(entries: DataFrame, depth: int) -> DataFrame:
-    """The texts that each tile (``one``, ``other``) needs: those with a candidate in it."""
-    salts = F.ceil(F.max("crowd") / (BLOCK_TEXTS * _BLOCKS_PER_TASK)).alias("salts")
-    by_block = entries.where(F.col("matched") >= depth).groupBy(_node(depth), "block")
-    parts = materialize(by_block.agg(F.collect_list("text_id").alias("members"), salts), "parts")
-
-    own = parts.selectExpr("node", "pmod(block, salts) as salt", "block", "members")
-    partners = parts.selectExpr(
-        "node", "explode(sequence(0, salts - 1)) as salt", "block as partner"
+    """The texts that each tile (``one``, ``other``) needs: those with a candidate in it.
+
+    A node has one *side* for each core in it and one for all other texts. A block is sent to every
+    side but its own core's, so the pairs of blocks within a core never arise.
+    """
+    by_block = entries.where(F.col("matched") >= depth).groupBy(_node(depth), "core", "block")
+    parts = materialize(by_block.agg(F.collect_list("text_id").alias("members")), "parts")
+    salts = F.ceil(F.count("*") / _BLOCKS_PER_TASK).alias("salts")
+    sides = parts.groupBy("node", F.col("core").alias("side")).agg(salts)
+    facing = salted_join(parts, sides, ["node"])
+
+    own = facing.where("side = core").selectExpr(
+        "node", "side", "pmod(block, salts) as salt", "block", "members"
+    )
+    partners = facing.where(f"side != core or side = {_NO_CORE}").selectExpr(
+        "node", "side", "explode(sequence(0, salts - 1)) as salt", "block as partner"
     )
-    meetings = own.join(partners, ["node", "salt"]).where("block != partner or size(members) > 1")
-    tiles = meetings.groupBy(
-        F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other")
+    meetings = own.join(partners, ["node", "side", "salt"])
+    halves = meetings.where("block != partner or size(members) > 1").groupBy("block", "partner")
+    members = halves.agg(F.array_distinct(F.flatten(F.collect_set("members"))).alias("members"))
+    return members.selectExpr(
+        "least(block, partner) as one",
+        "greatest(block, partner) as other",
+        "block",
+        "explode(members) as text_id",
     )
-    members = tiles.agg(F.array_distinct(F.flatten(F.collect_set("members"))).alias("members"))
-    return members.select("one", "other", F.explode("members").alias("text_id"))
 
 
 def _verified(tiles: DataFrame, forest: Forest, depth: int, searched: int) -> DataFrame:

@@ -1,12 +1,13 @@
 """The similarity join against a comparison of all pairs."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, compress
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from casemart.llm import near_duplicates
 from casemart.llm.lsh_forest import BANDS, Forest
@@ -76,6 +77,53 @@ def test_one_row_of_each_class_stays(spark, corpus):
     assert bag(kept, "doc_id", "row") == expected
 
 
+def test_a_crowd_of_close_copies_is_counted_without_tiles_of_its_own(spark, monkeypatch):
+    random, verified, tile_rows = Random(3), near_duplicates._verified, []
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return verified(tiles, *arguments)
+
+    words = prose(random, 200).split()
+    crowd = [" ".join([*words[: n % 200], f"w{n}", *words[n % 200 + 1 :]]) for n in range(600)]
+    outsider = " ".join([*words[:182], prose(random, 18)])
+    rows = list(enumerate([*crowd, *crowd[:5], outsider]))
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    assert bag(near_duplicate_classes(documents(spark, rows))) == brute_force(rows)
+    assert 0 < max(tile_rows) < 2 * len(crowd)
+
+
+def test_links_between_two_cores_are_kept(spark, monkeypatch):
+    def by_first_word(*arguments):
+        return contents(*arguments).withColumn("anchor", F.xxhash64(F.substring("text", 1, 3)))
+
+    random, contents = Random(4), near_duplicates._contents
+    body = prose(random, 140)
+    heads = [f"{name} {prose(random, 14)}" for name in ("one", "two")]
+    rows = [(n, f"{heads[n % 2]} {body} {prose(random, 1 + n % 5)}") for n in range(120)]
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(near_duplicates, "_contents", by_first_word)
+    expected = brute_force(rows)
+    assert any(59 < links < 119 for _, _, links in expected)
+    assert bag(near_duplicate_classes(documents(spark, rows))) == expected
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9, 1.0])
+def test_any_two_texts_close_to_a_consensus_are_linked(threshold):
+    random, forest = Random(5), Forest(threshold=threshold)
+    words = prose(random, 104).split()
+    texts = [" ".join(words), " ".join(words).upper()]
+    for _ in range(200):
+        kept = words[random.randrange(12) : 104 - random.randrange(12)]
+        texts.append(" ".join([*kept, prose(random, random.choice([0, 3, 8, 60]))]))
+    consensus = forest.consensus(pa.array(texts[:3]))
+    are_close = forest.are_close(pa.array(texts), pa.repeat(consensus, len(texts))).to_pylist()
+    close = [shingles(text) for text in compress(texts, are_close)]
+    assert 2 <= len(close) < len(texts)
+    assert min(len(a & b) / len(a | b) for a, b in combinations(close, 2)) >= threshold
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
