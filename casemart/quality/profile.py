@@ -1,24 +1,33 @@
 """Completeness, variety and skew of every request column."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.times import open_year
+from casemart.operators import skew
 from casemart.operators.counts import union_all
 from casemart.schemas import REQUEST
+from casemart.session import side_by_side
 
 # What a missing text turns into when it passes through a careless conversion.
 PLACEHOLDERS = ["", "None", "nan"]
 
+# A task holds every different value that it counts, and nearly all ids and times differ.
+CELLS_PER_TASK = 1_000_000
+
 
 def column_profile(requests: DataFrame) -> DataFrame:
     """Exact counts per opening year and column.
 
     The columns of one type are unpivoted and counted together, so that values are compared as they
-    are stored, never printed. Each type's scan reads only its own columns.
+    are stored, never printed. Each type's scans read only its own columns.
     """
-    kinds = dict.fromkeys(REQUEST.values())
-    frequencies = union_all(_value_frequencies(requests, kind) for kind in kinds)
+    kinds, row_count = dict.fromkeys(REQUEST.values()), requests.count()
+    steps = (partial(_value_frequencies, requests, row_count, kind) for kind in kinds)
+    frequencies = union_all(side_by_side(requests.sparkSession, *steps))
     return frequencies.groupBy("open_year", "column_name").agg(
         F.expr("sum(count) as row_count"),
         F.expr("sum(if(is_null, count, 0)) as null_count"),
@@ -28,20 +37,30 @@ def column_profile(requests: DataFrame) -> DataFrame:
     )
 
 
-def _value_frequencies(requests: DataFrame, kind: str) -> DataFrame:
+def _value_frequencies(requests: DataFrame, row_count: int, kind: str) -> DataFrame:
     """The ``count`` of each value of each column of one type, per opening year."""
     names = [name for name in REQUEST if REQUEST[name] == kind]
     value = F.col("value")
     is_placeholder = value.isin(PLACEHOLDERS) if kind == "string" else F.lit(False)
     cells = requests.select(open_year(), F.posexplode(F.array(*names)).alias("number", "value"))
-    return (
-        cells.groupBy(*cells.columns)
-        .count()
-        .select(
-            "open_year",
-            F.lit(names)[F.col("number")].alias("column_name"),
-            value.isNull().alias("is_null"),
-            is_placeholder.alias("is_placeholder"),
-            "count",
-        )
+    return _counted(cells, row_count * len(names)).select(
+        "open_year",
+        F.lit(names)[F.col("number")].alias("column_name"),
+        value.isNull().alias("is_null"),
+        is_placeholder.alias("is_placeholder"),
+        "count",
     )
+
+
+def _counted(cells: DataFrame, cell_count: int) -> DataFrame:
+    """The ``count`` of each different cell, in tasks whose size doesn't grow with the table.
+
+    The few hot values are counted where they are read. The others are first dealt out to as many
+    tasks as their number calls for, whatever the size of the files and the session's partitions.
+    """
+    key = ["number", "value"]
+    is_hot = skew.is_among(key, skew.hot_keys(cells.select(*key)))
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(cell_count / CELLS_PER_TASK), cores)
+    shares = cells.where(is_hot), cells.where(~is_hot).repartition(tasks, *cells.columns)
+    return union_all(share.groupBy(*cells.columns).count() for share in shares)

@@ -1,5 +1,6 @@
 """Looking at physical plans."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -40,3 +41,19 @@ def recording_writes() -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", record_and_write)
         yield plans
+
+
+@contextmanager
+def recording_stages(spark: SparkSession) -> Iterator[list]:
+    """Collect, when the block ends, Spark's figures for each stage that ran within it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages += map(store.lastStageAttempt, filter(tracker.getStageInfo, numbers))
