@@ -4,12 +4,14 @@ The choice is an aggregate, not a window: each task reduces its own rows before
 case with a billion copies costs no more than a billion cases.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.operators.key_sets import KeySet
 from casemart.schemas import REQUEST
+from casemart.storage.scratch import materialize
 
 # Versions compare by update time, then column by column, nulls lowest. Every column takes part,
 # so the winner never depends on the order in which rows are read.
@@ -51,3 +53,19 @@ def latest_per_case(
         .agg(greatest_row([name for name in ranked if name not in keys]).alias("winner"))
         .selectExpr(*keys, *(f"winner.{name}" for name in needed if name not in keys))
     )
+
+
+def repeated_cases(rows: DataFrame) -> KeySet:
+    """The case ids that several rows share. Only the ids are shuffled to find them."""
+    counted = rows.groupBy("case_id").count()
+    return KeySet.of(materialize(counted.where("count > 1").select("case_id"), "repeated"))
+
+
+def one_per_case(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One whole row for each non-null ``case_id``, written. ``choose`` decides among several.
+
+    A case's only row has nothing to be compared with, and is neither sorted nor shuffled.
+    """
+    identified = rows.where("case_id is not null")
+    contested, single = repeated_cases(identified).sift(identified)
+    return materialize(single.unionByName(choose(contested)), "cases")

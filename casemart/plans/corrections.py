@@ -13,7 +13,7 @@ from casemart.models.facts import FACT_CASES, facts
 from casemart.models.report import FACT_COUNTS
 from casemart.models.staging import HISTORY, Run
 from casemart.operators.upserts import distinct_keys, having_keys
-from casemart.operators.versions import latest_per_case
+from casemart.operators.versions import latest_per_case, one_per_case
 from casemart.plans import incremental_build, journal
 from casemart.plans.category_upkeep import CATEGORY_LIST
 from casemart.plans.journal import JOURNAL
@@ -98,7 +98,7 @@ def restore_from_lake(target: Namespace, source: Release) -> None:
     with target.publishing() as draft:
         for table in (*incremental_build.TABLES, FACT_COUNTS):
             draft.clear(table)
-        cases = materialize(journal.standing_cases(entries), "cases")
+        cases = one_per_case(entries, journal.standing_cases)
         incremental_build.merge_cases(draft, Run(HISTORY, entries), cases, category_map)
         if is_elsewhere:
             for table in (JOURNAL, CATEGORY_LIST, LOAD_LOG):

@@ -28,7 +28,7 @@ from casemart.models.staging import HISTORY, Run
 from casemart.operators.counts import changed_keys, table_checksum, union_all
 from casemart.operators.skew import salted_join
 from casemart.operators.upserts import having_keys
-from casemart.operators.versions import latest_per_case
+from casemart.operators.versions import latest_per_case, one_per_case
 from casemart.plans import journal
 from casemart.quality.gate import blocked_batches, in_batches, passes_gate
 from casemart.schemas import DELIVERED_REQUEST, TIMES
@@ -176,7 +176,8 @@ def table_changes(releases: Mapping[str, Release]) -> DataFrame:
 
 
 def _last_versions(run: Run) -> DataFrame:
-    return materialize(latest_per_case(run.rows, list(DELIVERED_REQUEST), by_run=True), "cases")
+    delivered = run.rows.select(*DELIVERED_REQUEST)
+    return one_per_case(delivered, lambda rows: latest_per_case(rows, rows.columns, by_run=True))
 
 
 def _upsert_dates(draft: Draft, run: Run, cases: DataFrame) -> set[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casemart.operators.counts import union_all
-from casemart.operators.versions import PRECEDENCE, greatest_row
+from casemart.operators.versions import PRECEDENCE, greatest_row, repeated_cases
 from casemart.schemas import COORDINATES, DELIVERED_REQUEST, NAMES
 from casemart.storage.namespace import Draft, Namespace, Release, Table
 
@@ -68,7 +68,7 @@ def fold_expired(warehouse: Namespace, retention_days: int) -> None:
     """Of the rows that are ``retention_days`` older than the newest, keep what the star needs.
 
     That is the last row of each case, of each place and of each category, and the rows without a
-    case id.
+    case id. A case's only row is needed whatever else it is the last of, and is just copied.
     """
     notes = warehouse.latest().notes
     if _LAST_DAY not in notes:
@@ -80,9 +80,13 @@ def fold_expired(warehouse: Namespace, retention_days: int) -> None:
         entries = draft.read(JOURNAL)
         stays = F.isnull("case_id") | (F.col("as_of") > limit).eqNullSafe(True)
         expired = entries.where(~stays)
-        needed = (_last_per(expired, key) for key in (["case_id"], COORDINATES, NAMES))
-        folded = union_all(needed).distinct().unionByName(entries.where(stays))
-        draft.replace(JOURNAL, folded.hint("rebalance", *JOURNAL.partition_by))
+        repeated = repeated_cases(expired)
+        contested, single = repeated.sift(expired)
+        last_uses = union_all(_last_per(expired, key) for key in (COORDINATES, NAMES))
+        contested_uses, _ = repeated.sift(last_uses)
+        needed = _last_per(contested, ["case_id"]).unionByName(contested_uses).distinct()
+        folded = needed.hint("rebalance", *JOURNAL.partition_by)
+        draft.replace(JOURNAL, union_all([single, folded, entries.where(stays)]))
 
 
 def _last_per(entries: DataFrame, key: list[str]) -> DataFrame:
