@@ -44,6 +44,16 @@ class KeySet:
         suspects, cleared = looked_up.where(may_match), looked_up.where(~may_match)
         return suspects.select(table.columns), cleared.select(table.columns)
 
+    def matching(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys."""
+        suspects, _ = self.sift(table)
+        return suspects if self.sieve is None else having_keys(suspects, self.keys)
+
+    def others(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows that have none of the keys."""
+        suspects, cleared = self.sift(table)
+        return cleared if self.sieve is None else cleared.union(self._lacking(suspects))
+
     def _lacking(self, table: DataFrame) -> DataFrame:
         return table.join(self.keys, self.keys.columns, "left_anti").select(table.columns)
 

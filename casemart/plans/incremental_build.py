@@ -26,8 +26,8 @@ from casemart.models.report import (
 )
 from casemart.models.staging import HISTORY, Run
 from casemart.operators.counts import changed_keys, table_checksum, union_all
+from casemart.operators.key_sets import KeySet
 from casemart.operators.skew import salted_join
-from casemart.operators.upserts import having_keys
 from casemart.operators.versions import latest_per_case, one_per_case
 from casemart.plans import journal
 from casemart.quality.gate import blocked_batches, in_batches, passes_gate
@@ -92,11 +92,11 @@ def merge_run(
 
 def merge_cases(draft: Draft, run: Run, cases: DataFrame, category_map: DataFrame) -> None:
     """Bring the dimensions up to date with a run, then store its written ``cases`` as facts."""
-    case_ids = cases.select("case_id")
-    replaced = having_keys(draft.read(FACT_CASES), case_ids)
+    case_ids = draft.key_set(FACT_CASES, cases.select("case_id"))
+    replaced = case_ids.matching(draft.read(FACT_CASES))
     years, *_ = side_by_side(
         draft.spark,
-        lambda: _upsert_dates(draft, run, cases),
+        lambda: _upsert_dates(draft, run, cases, case_ids),
         lambda: merge_categories(draft, run, category_map),
         lambda: merge_geography(draft, run),
         lambda: move_counts(draft, replaced, facts(cases)),
@@ -126,8 +126,8 @@ def merge_categories(draft: Draft, run: Run, category_map: DataFrame) -> None:
 
 def merge_dates(draft: Draft, run: Run) -> None:
     """Upsert each case's times. A case redated into another year leaves its old one."""
-    cases = latest_per_case(run.rows, [*TIMES, "run_date"], by_run=True)
-    _upsert_dates(draft, run, materialize(cases, "cases"))
+    cases = materialize(latest_per_case(run.rows, [*TIMES, "run_date"], by_run=True), "cases")
+    _upsert_dates(draft, run, cases, draft.key_set(DIM_CASE_DATES, cases.select("case_id")))
 
 
 def merge_geography(draft: Draft, run: Run) -> None:
@@ -180,7 +180,7 @@ def _last_versions(run: Run) -> DataFrame:
     return one_per_case(delivered, lambda rows: latest_per_case(rows, rows.columns, by_run=True))
 
 
-def _upsert_dates(draft: Draft, run: Run, cases: DataFrame) -> set[str]:
+def _upsert_dates(draft: Draft, run: Run, cases: DataFrame, case_ids: KeySet) -> set[str]:
     """Returns the years that lost a row. Rows without a case id match none, so each is added."""
     rows = cases.union(run.rows.where("case_id is null").select(cases.columns))
-    return draft.exchange(DIM_CASE_DATES, cases.select("case_id"), case_dates(rows))
+    return draft.exchange(DIM_CASE_DATES, case_ids, case_dates(rows))

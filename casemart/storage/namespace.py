@@ -18,7 +18,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.upserts import having_keys, not_yet_in
+from casemart.operators.key_sets import KeySet
+from casemart.operators.upserts import not_yet_in
 from casemart.schemas import Columns, casts, ddl
 from casemart.storage import files
 from casemart.storage.scratch import materialize, scratch_folder, temporary_scratch, write_parquet
@@ -132,24 +133,34 @@ class Draft(Release):
         self._add(table, rows)
 
     def exchange(
-        self, table: Table, outdated: DataFrame, rows: DataFrame, touched: set[str] | None = None
+        self,
+        table: Table,
+        outdated: DataFrame | KeySet,
+        rows: DataFrame,
+        touched: set[str] | None = None,
     ) -> set[str]:
         """Take out the rows that match a row of ``outdated`` in its columns, and add ``rows``.
 
         Only the partitions that lose a row are written anew. They are looked for unless the caller
-        knows them as ``touched``, and are returned.
+        knows them as ``touched``, and are returned. The rows that stay are copied, not shuffled.
         """
+        if isinstance(outdated, DataFrame):
+            outdated = self.key_set(table, outdated)
         if touched is None:
             touched = self._partitions_holding(table, outdated)
         rows = rows.selectExpr(*casts(table.columns))
         if touched:
             parts = [part for part in self._parts_of(table) if _partition_of(part) in touched]
-            kept = self._scan(table, parts).join(outdated, outdated.columns, "left_anti")
-            rows = kept.unionByName(rows)
+            rows = outdated.others(self._scan(table, parts)).unionByName(rows)
         self.drop_partitions(table, touched)
         self._add(table, rows)
         return touched
 
+    def key_set(self, table: Table, keys: DataFrame) -> KeySet:
+        """Keys to look for in a table. They take no preparing while nothing is stored."""
+        typed = keys.selectExpr(*casts({name: table.columns[name] for name in keys.columns}))
+        return KeySet.of(typed) if self._parts_of(table) else KeySet(typed)
+
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall into, and leave the others."""
         written = self._write(table, rows)
@@ -170,11 +181,11 @@ class Draft(Release):
             rows = self._scan(table, [part for part in stored if _partition_of(part) in scattered])
             self.replace_partitions(table, rows.hint("rebalance", *table.partition_by))
 
-    def _partitions_holding(self, table: Table, keys: DataFrame) -> set[str]:
+    def _partitions_holding(self, table: Table, keys: KeySet) -> set[str]:
         stored = set(self.partitions(table))
         if not stored or not table.partition_by:
             return stored
-        values = having_keys(self.read(table), keys).select(*table.partition_by).distinct()
+        values = keys.matching(self.read(table)).select(*table.partition_by).distinct()
         return {table.partition(*row) for row in values.collect()}
 
     def _add(self, table: Table, rows: DataFrame) -> list[str]:

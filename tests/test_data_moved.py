@@ -5,14 +5,15 @@ from datetime import date
 import pytest
 
 from casemart.models.facts import FACT_CASES
+from casemart.models.report import MONTHLY_REPORT
 from casemart.models.staging import Run
-from casemart.operators import skew
+from casemart.operators import key_sets, skew
 from casemart.plans import corrections, incremental_build, journal
 from casemart.plans.category_upkeep import CATEGORY_LIST
-from casemart.plans.incremental_build import merge_each, merge_run
+from casemart.plans.incremental_build import case_details, merge_each, merge_run
 from casemart.storage.namespace import Namespace, Release
 from tests.support.plans import as_if_large, recording_stages
-from tests.support.rows import UNLISTED, bag, closed, request, requests
+from tests.support.rows import UNLISTED, bag, by_key, closed, frame, listing, request, requests
 
 CASES = 2000
 HISTORY = [closed(number, number) for number in range(CASES)]
@@ -55,3 +56,25 @@ def test_fold_and_restore_shuffle_only_the_id_of_a_case_with_one_row(
     for table in incremental_build.TABLES:
         assert bag(restored.read(table)) == bag(warehouse.read(table)), table.name
     assert 0 < rows_shuffled(stages) < 2.5 * CASES
+
+
+def test_a_run_does_not_shuffle_the_stored_cases(spark, merge, large):
+    merge(None, *HISTORY)
+    with recording_stages(spark) as stages:
+        after = merge(JANUARY, request(7), request(CASES))
+
+    statuses = dict.fromkeys(range(CASES), 0) | {7: 1, CASES: 1}
+    assert by_key(case_details(after), "case_id", "case_status") == statuses
+    assert by_key(after.read(MONTHLY_REPORT), "open_year", "rec_count") == {2022: CASES + 1}
+    assert 0 < rows_shuffled(stages) < CASES / 10
+
+
+def test_an_overfull_sieve_changes_no_result(spark, monkeypatch, large):
+    def ids(values):
+        return frame(spark, {"id": "bigint"}, ({"id": value} for value in values))
+
+    monkeypatch.setattr(key_sets, "_SIEVE_WORDS", 2)
+    even, others = [*range(0, 120, 2), 0], [*range(1, 120, 2), 1, None]
+    keys, table = key_sets.KeySet.of(ids([*even, None, 500])), ids(even + others)
+    assert bag(keys.matching(table)) == listing(*zip(even))
+    assert bag(keys.others(table)) == listing(*zip(others))
