@@ -37,7 +37,7 @@ class KeySet:
     def sift(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and the rest. Equal keys stay together."""
         if self.sieve is None:
-            return having_keys(table, self.keys).select(table.columns), self._lacking(table)
+            return self._having(table), self._lacking(table)
         word, bits = _position(self.keys.columns)
         looked_up = table.join(F.broadcast(self.sieve), word == F.col("_word"), "left")
         may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
@@ -47,13 +47,16 @@ class KeySet:
     def matching(self, table: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys."""
         suspects, _ = self.sift(table)
-        return suspects if self.sieve is None else having_keys(suspects, self.keys)
+        return suspects if self.sieve is None else self._having(suspects)
 
     def others(self, table: DataFrame) -> DataFrame:
         """Exactly the rows that have none of the keys."""
         suspects, cleared = self.sift(table)
         return cleared if self.sieve is None else cleared.union(self._lacking(suspects))
 
+    def _having(self, table: DataFrame) -> DataFrame:
+        return having_keys(table, self.keys).select(table.columns)
+
     def _lacking(self, table: DataFrame) -> DataFrame:
         return table.join(self.keys, self.keys.columns, "left_anti").select(table.columns)
 

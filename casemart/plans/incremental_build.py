@@ -3,7 +3,7 @@
 A run's version of a case replaces the stored one, even if its update time is older, and nothing
 is ever deleted. Unlike a full rebuild, this keeps requests of unlisted categories.
 
-A run rewrites the facts and dates of only those opening years in which it replaces a case. Known
+A run rewrites the facts and dates of only those opening years in which it changes a case. Known
 places are not written again, and the report comes from counts that the run moves.
 """
 
@@ -13,6 +13,7 @@ from itertools import pairwise, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.keys import digest
 from casemart.models.categories import DIM_CATEGORIES, all_categories
 from casemart.models.dates import DIM_CASE_DATES, case_dates
 from casemart.models.facts import FACT_CASES, facts
@@ -92,6 +93,7 @@ def merge_run(
 
 def merge_cases(draft: Draft, run: Run, cases: DataFrame, category_map: DataFrame) -> None:
     """Bring the dimensions up to date with a run, then store its written ``cases`` as facts."""
+    cases = _not_yet_stored(draft, run, cases)
     case_ids = draft.key_set(FACT_CASES, cases.select("case_id"))
     replaced = case_ids.matching(draft.read(FACT_CASES))
     years, *_ = side_by_side(
@@ -180,6 +182,21 @@ def _last_versions(run: Run) -> DataFrame:
     return one_per_case(delivered, lambda rows: latest_per_case(rows, rows.columns, by_run=True))
 
 
+def _not_yet_stored(draft: Draft, run: Run, cases: DataFrame) -> DataFrame:
+    """The written ``cases`` without those that are stored exactly as they would be again.
+
+    A fact holds the key of its dates, so it stands for both rows. It also holds its run date, so
+    only the facts of this run's day can be equal, and only their digests are shuffled.
+    """
+    stored = draft.read(FACT_CASES).where(F.col("run_date").eqNullSafe(run.day))
+    if stored.isEmpty():
+        return cases
+    version = digest(*FACT_CASES.columns).alias("version")
+    offered, held = (rows.select("case_id", version) for rows in (facts(cases), stored))
+    changed = offered.join(held, offered.columns, "left_anti").select("case_id")
+    return materialize(KeySet.of(materialize(changed, "changed")).matching(cases), "cases")
+
+
 def _upsert_dates(draft: Draft, run: Run, cases: DataFrame, case_ids: KeySet) -> set[str]:
     """Returns the years that lost a row. Rows without a case id match none, so each is added."""
     rows = cases.union(run.rows.where("case_id is null").select(cases.columns))

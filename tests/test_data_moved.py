@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from casemart.models.dates import DIM_CASE_DATES
 from casemart.models.facts import FACT_CASES
 from casemart.models.report import MONTHLY_REPORT
 from casemart.models.staging import Run
@@ -78,3 +79,17 @@ def test_an_overfull_sieve_changes_no_result(spark, monkeypatch, large):
     keys, table = key_sets.KeySet.of(ids([*even, None, 500])), ids(even + others)
     assert bag(keys.matching(table)) == listing(*zip(even))
     assert bag(keys.others(table)) == listing(*zip(others))
+
+
+@pytest.mark.parametrize("day", [None, JANUARY], ids=["history", "dated run"])
+def test_a_rerun_rewrites_only_the_years_that_it_changes(merge, day):
+    undated = request(1, open_datetime=None)
+    first, again = (merge(day, undated, closed(2, 5)) for _ in range(2))
+    edited = merge(day, undated, closed(2, 9), request(3))
+
+    for table in (FACT_CASES, DIM_CASE_DATES):
+        assert again.folders(table) == first.folders(table)
+        kept = set(first.folders(table)) & set(edited.folders(table))
+        assert kept == {first.partitions(table)[table.partition(None)]}
+    assert by_key(case_details(edited), "case_id", "duration_minutes") == {1: None, 2: 9, 3: None}
+    assert by_key(edited.read(MONTHLY_REPORT), "open_year", "rec_count") == {None: 1, 2022: 2}
