@@ -25,6 +25,7 @@ DIM_CASE_DATES = Table(
     {"case_id": "bigint"} | _COLUMNS | {"run_date": "date"},
     key=["case_id"],
     partition_by=["open_year"],
+    compression="zstd",
 )
 
 

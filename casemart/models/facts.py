@@ -24,8 +24,13 @@ _COLUMNS = {
     "open_month": "bigint",
 }
 FACT_REQUESTS = Table("fact_requests", _COLUMNS)
+# Runs rewrite whole years, mostly hex keys, which zstd halves and Snappy can't shorten.
 FACT_CASES = Table(
-    "fact_requests", _COLUMNS | {"run_date": "date"}, key=["case_id"], partition_by=["open_year"]
+    "fact_requests",
+    _COLUMNS | {"run_date": "date"},
+    key=["case_id"],
+    partition_by=["open_year"],
+    compression="zstd",
 )
 
 

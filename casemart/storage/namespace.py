@@ -129,7 +129,9 @@ class Draft(Release):
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is new: all that an upsert does where the key decides the row."""
         if self._parts_of(table):
-            rows = not_yet_in(self.read(table), materialize(rows, "offered"), _key_of(table))
+            offered, key = materialize(rows, "offered"), _key_of(table)
+            suspects, _ = self.key_set(table, offered.select(key)).sift(self.read(table))
+            rows = not_yet_in(suspects, offered, key)
         self._add(table, rows)
 
     def exchange(

@@ -2,10 +2,12 @@
 
 from datetime import date
 
+import duckdb
 import pytest
 
 from casemart.models.dates import DIM_CASE_DATES
 from casemart.models.facts import FACT_CASES
+from casemart.models.geography import DIM_GEOGRAPHY
 from casemart.models.report import MONTHLY_REPORT
 from casemart.models.staging import Run
 from casemart.operators import key_sets, skew
@@ -93,3 +95,21 @@ def test_a_rerun_rewrites_only_the_years_that_it_changes(merge, day):
         assert kept == {first.partitions(table)[table.partition(None)]}
     assert by_key(case_details(edited), "case_id", "duration_minutes") == {1: None, 2: 9, 3: None}
     assert by_key(edited.read(MONTHLY_REPORT), "open_year", "rec_count") == {None: 1, 2022: 2}
+
+
+def test_a_run_does_not_shuffle_the_stored_places(spark, merge, large):
+    merge(None, *(request(number, coord_x=float(number)) for number in range(CASES)))
+    with recording_stages(spark) as stages:
+        after = merge(JANUARY, request(1, coord_x=7.0), request(2, coord_x=-7.0))
+
+    assert bag(after.read(DIM_GEOGRAPHY), "coord_x") == listing(*zip([-7, *range(CASES)]))
+    assert 0 < rows_shuffled(stages) < CASES / 10
+
+
+def test_rewritten_tables_store_a_key_in_fewer_bytes_than_its_digits(merge):
+    release = merge(None, *HISTORY)
+    for table in (FACT_CASES, DIM_CASE_DATES):
+        (folder,) = release.folders(table)
+        chunks = duckdb.sql(f"from parquet_metadata('{folder.removeprefix('file:')}/*.parquet')")
+        keys = chunks.filter("path_in_schema = 'date_id'")
+        assert keys.sum("total_compressed_size").fetchall()[0][0] < 24 * CASES, table.name
