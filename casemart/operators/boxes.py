@@ -174,7 +174,7 @@ def with_parts(rows: DataFrame, name: str, parts: DataFrame) -> DataFrame:
 
 def _keyed(points: DataFrame, within: str, *position: Column) -> DataFrame:
     placed = points.withColumn("key", F.struct(*position))
-    return placed.withColumn("key", fingerprint(within, "key"))
+    return placed.withColumn("key", F.unhex(fingerprint(within, "key")))
 
 
 def _index(coordinate: Column, side: float) -> Column:

@@ -15,6 +15,7 @@ from casemart.operators.boxes import (
 )
 from casemart.operators.components import connected_components
 from casemart.operators.counts import union_all
+from casemart.operators.key_sets import KeySet
 from casemart.operators.ordered import following, in_order
 from casemart.operators.skew import salted_join
 from casemart.operators.upserts import distinct_keys, having_keys
@@ -67,7 +68,7 @@ def chained_clusters(points: DataFrame, reach: Reach) -> DataFrame:
 
     Adds ``cluster_id``, the least id in each point's cluster, and ``cluster_size``. A cell is
     connected in itself, so the graph that is searched has cells for nodes, each with a bounded
-    number of edges.
+    number of edges. The only point of a cell without edges is its own cluster, and needs no join.
     """
     members = materialize(reach.in_cells(points), "members")
     summaries = summarize(members, "kind", F.min("point.id").alias("least_id"))
@@ -75,14 +76,22 @@ def chained_clusters(points: DataFrame, reach: Reach) -> DataFrame:
 
     links = materialize_result(points.sparkSession, lambda: _links(members, cells, reach), "links")
     grouped = cells.join(connected_components(links), "node", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    grouped = grouped.where("component is not null or box.size > 1").selectExpr(
+        "box.key", "box.size", "least_id", "coalesce(component, node) as component"
+    )
+    grouped = materialize(grouped, "grouped")
     clusters = grouped.groupBy("component").agg(
-        F.min("least_id").alias("cluster_id"), F.sum("box.size").alias("cluster_size")
+        F.min("least_id").alias("cluster_id"), F.sum("size").alias("cluster_size")
     )
     clusters = materialize(clusters, "clusters")
-    labelled = grouped.select("box.key", "component").join(clusters, "component")
-    clustered = salted_join(members, labelled, ["key"])
-    return clustered.select(*points.columns, "cluster_id", "cluster_size")
+    labelled = grouped.select("key", "component").join(clusters, "component")
+    accompanied, alone = KeySet.of(grouped.select("key")).sift(members)
+    clustered = salted_join(accompanied, labelled, ["key"], "left", sized_by=members)
+    return clustered.unionByName(alone, allowMissingColumns=True).select(
+        *points.columns,
+        F.coalesce("cluster_id", "point.id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    )
 
 
 def sparse_neighbors(sparse: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:

@@ -17,7 +17,7 @@ from casemart.operators.proximity import chained_clusters, first_nearby
 from casemart.operators.sessions import sessions
 from casemart.storage import files
 from casemart.storage.scratch import shared_folder
-from tests.support.plans import as_if_large, plan_of
+from tests.support.plans import as_if_large, plan_of, recording_stages
 from tests.support.rows import bag, by_key, frame
 
 
@@ -174,3 +174,17 @@ def test_chained_clusters(spark, crowd):
     expected = {(member, min(cluster), len(cluster)) for cluster in clusters for member in cluster}
     found = chained_clusters(points_of(spark, crowd), REACH)
     assert bag(found, "point.id", "cluster_id", "cluster_size") == Counter(expected)
+
+
+@pytest.mark.parametrize("broadcast_rows", [10_000, -1], ids=["few clusters", "many clusters"])
+def test_lone_points_are_labelled_without_being_shuffled(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    lone = [(0, number, 500.0 * number, 0.0) for number in range(4, 1000)]
+    pairs = [(0, 0, 0.0, 0.0), (1, 1, 0.0, 0.0), (0, 2, 500.0, 0.0), (1, 3, 549.0, 0.0)]
+    with as_if_large(spark):
+        found = chained_clusters(points_of(spark, lone + pairs), REACH)
+        with recording_stages(spark) as stages:
+            labels = bag(found, "point.id", "cluster_id", "cluster_size")
+    own = [(number, number, 1) for number in range(4, 1000)]
+    assert labels == Counter([(0, 0, 2), (1, 0, 2), (2, 2, 2), (3, 2, 2), *own])
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 100
